@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_store
 from tests.support import write_tables
 from tillscope.session import session_builder
 
@@ -37,6 +38,17 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def stores(sample_data: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The folders of the stores that tests only read."""
+    return {
+        "small": str(sample_data / "sf0.001"),
+        "medium": str(sample_data / "sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_store.tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
 @pytest.fixture
 def make_store(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes tables, given as lists of tuples, to a new folder; the tables left out are empty."""

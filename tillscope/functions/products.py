@@ -27,11 +27,13 @@ def is_charge(stock_code: Column) -> Column:
     return stock_code.rlike(f"(?i)^(?:{'|'.join(CHARGE_PREFIXES)})")
 
 
-def keyword_category(description: Column) -> Column:
-    """The category that ``CATEGORY_KEYWORDS`` give a description; keywords also match inside words."""
-    lowered = F.lower(description)
-    matches = (F.when(lowered.rlike("|".join(words)), name) for name, words in CATEGORY_KEYWORDS.items())
-    return F.coalesce(*matches, F.lit(DEFAULT_CATEGORY))
+def keyword_category(lowered: str) -> Column:
+    """The category that ``CATEGORY_KEYWORDS`` give a column of lower-case text; they also match inside words."""
+    branches = []
+    for category, words in CATEGORY_KEYWORDS.items():
+        mentioned = " OR ".join(f"contains(`{lowered}`, '{word}')" for word in words)
+        branches.append(F.when(F.expr(mentioned), category))
+    return F.coalesce(*branches, F.lit(DEFAULT_CATEGORY))
 
 
 def short_label(text: Column) -> Column:

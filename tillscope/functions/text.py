@@ -5,24 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
-    + (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+# The code points with the Unicode White_Space property, as ranges with both ends included.
+WHITE_SPACE_RANGES = (
+    (0x0009, 0x000D),
+    (0x0020, 0x0020),
+    (0x0085, 0x0085),
+    (0x00A0, 0x00A0),
+    (0x1680, 0x1680),
+    (0x2000, 0x200A),
+    (0x2028, 0x2029),
+    (0x202F, 0x202F),
+    (0x205F, 0x205F),
+    (0x3000, 0x3000),
 )
+WHITE_SPACE = "".join(chr(code) for first, last in WHITE_SPACE_RANGES for code in range(first, last + 1))
 # How exports spell a missing value.
 MISSING_VALUES = ("", "nan", "None")
 
 
-def tidy_text(text: Column) -> Column:
-    """``text`` without surrounding white space; null if it is one of the ``MISSING_VALUES``."""
-    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
-    # Trimming by a character set decodes the whole string, while two byte comparisons clear most values.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(unpadded, _unless_missing(text)).otherwise(_unless_missing(trimmed))
-
-
-def _unless_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_VALUES), text)
+def tidy_text(column: str) -> Column:
+    """A text column without surrounding white space; null where that leaves one of the ``MISSING_VALUES``."""
+    text = f"`{column}`"
+    trimmed = f"btrim({text}, '{WHITE_SPACE}')"
+    # Trimming by a character set decodes the whole string, while a look at its two ends clears most values.
+    return F.expr(f"""
+        CASE WHEN {text} IN {MISSING_VALUES} THEN NULL
+             WHEN {text} >= '!' AND {text} < '~' AND substring(binary({text}), -1, 1) BETWEEN X'21' AND X'7E'
+                  THEN {text}
+             WHEN {trimmed} NOT IN {MISSING_VALUES} THEN {trimmed}
+        END
+    """)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators import cleaning, normalising
+from tillscope.operators.layout import spread
 from tillscope.plans.raw_exports import clean_invoice_lines
 from tillscope.sources import csv_export
 from tillscope.sources.scratch import local_frame, materialize
@@ -31,7 +32,7 @@ def report_document(counts: dict) -> dict:
 
 def parse_csv_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Parse archived CSV lines into ``invoice_lines`` and ``unreadable_lines``; returns each line's status."""
-    parsed = materialize(csv_export.parse_lines(open_store(spark, source).table("csv_lines")))
+    parsed = materialize(csv_export.parse_lines(spread(open_store(spark, source).table("csv_lines"), "line_no")))
     readable = F.col("status") == csv_export.READABLE
     tables = {
         "invoice_lines": parsed.where(readable).select("line_no", *cleaning.FIELDS),

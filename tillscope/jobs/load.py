@@ -41,11 +41,11 @@ def load_rows(
     lines = cleaning.lines_of(outcome)
     datasets = {
         "customers": normalising.customers_of(lines),
-        "products": normalising.products_of(lines),
+        "products": lambda: normalising.products_of(lines),
         "transaction_headers": normalising.headers_of(lines),
         "transaction_items": normalising.items_of(lines),
         "unpriced_lines": lines.where(F.col("unit_price").isNull()),
-        REPORT: report_document(cleaning.counts_of(outcome).first().asDict()),
+        REPORT: lambda: report_document(cleaning.counts_of(outcome).first().asDict()),
         **(extra or {}),
     }
     store.publish(datasets, check=validate_sales)

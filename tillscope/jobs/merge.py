@@ -64,8 +64,8 @@ MERGES = {
 }
 
 
-def merge_rows(raw: DataFrame, store: Store, tables: Sequence[str] = tuple(MERGES)) -> None:
-    """Clean ``raw`` and merge it into ``tables``; readers see all of them before or all of them after."""
+def merge_rows(raw: DataFrame, store: Store, tables: Sequence[str] = tuple(MERGES)) -> bool:
+    """Clean ``raw`` and merge it into ``tables``, which change together. Returns False if they had it already."""
     needed = sorted({column for table in tables for column in MERGES[table][1]})
     lines = materialize(cleaning.clean_lines(raw).select(*cleaning.LINE_KEY, *needed))
     size, checksum = lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*lines.columns))).first()
@@ -73,6 +73,7 @@ def merge_rows(raw: DataFrame, store: Store, tables: Sequence[str] = tuple(MERGE
     pending = [table for table in tables if store.labels(table) != [fingerprint]]
     if pending:
         store.publish({table: MERGES[table][0](store.table(table), lines) for table in pending}, label=fingerprint)
+    return bool(pending)
 
 
 def upsert_transaction_items(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.concurrency import run_together
 from tillscope.operators import kmeans
 from tillscope.operators.features import RFM, SCALED_RFM, with_scaled_rfm
 from tillscope.operators.scaling import with_map_coordinates
@@ -56,17 +58,18 @@ def run_segmentation(
     if recorded := runs.run_for_request(store, request):
         return recorded
     with cached(with_scaled_rfm(current_customers(store))) as customers:
-        n_points = len(kmeans.distinct_points(customers, SCALED_RFM, max(k or 0, SCANNED_COUNTS.stop)))
+        n_points = kmeans.count_distinct_points(customers, SCALED_RFM, max(k or 0, SCANNED_COUNTS.stop))
         scanned = [count for count in SCANNED_COUNTS if count < n_points] if scan or k is None else []
         if not (scanned if k is None else 1 <= k <= n_points):
             raise TooFewCustomers(f"{n_points} distinct customers cannot fill {k or 'several'} segments")
-        fits = _fit(customers, sorted({*scanned, k} - {None}), SCAN_STARTS if k is None else STARTS, seed)
+        fit = partial(_fit, customers, sorted({*scanned, k} - {None}), SCAN_STARTS if k is None else STARTS, seed)
+        fits, mapped = run_together(store.spark, [fit, partial(with_map_coordinates, customers, SCALED_RFM)])
 
         files = {}
         if scanned:
             files[SCAN] = _scan_document({count: fits[count] for count in scanned})
             k = k or files[SCAN]["best_k"]
-        return _record(store, customers, fits[k], seed, files, request)
+        return _record(store, mapped, fits[k], seed, files, request)
 
 
 def segment_customers(
@@ -139,7 +142,7 @@ def _record(store: Store, customers: DataFrame, fit: Segmentation, seed: int, fi
         "past_centroids": assigned.groupBy("cluster_label").agg(*size_and_means()).withColumn("centroid_json", centre),
         "past_assignments": assigned.withColumns({stored: F.col(name) for stored, name in STORED_RFM.items()}),
     }
-    files = {**files, CUSTOMER_MAP: with_map_coordinates(assigned, SCALED_RFM).select(*MAP_COLUMNS)}
+    files = {**files, CUSTOMER_MAP: assigned.select(*MAP_COLUMNS)}
     params = {
         "k": len(fit.centres),
         "silhouette": fit.silhouette,

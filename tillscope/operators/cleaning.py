@@ -1,77 +1,64 @@
 """From raw export rows to one clean line per invoice and product.
 
 Texts are tidied, repeated rows count once, rows that break a rule are dropped, and what is left is merged
-per invoice and product. Both groupings are aggregations, not windows: tasks combine their own rows first,
-so a row that is repeated a billion times costs no more than any other.
+per invoice and product. Equal rows share their invoice and product, so one shuffle on those serves every step.
+The rows of a hot pair go another way, on which tasks combine their own rows first: a row that is repeated a
+billion times never meets its copies in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import fixed_format_date
 from tillscope.functions.products import is_charge
 from tillscope.functions.text import tidy_text
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import lookup, split_hot
 from tillscope.operators.layout import evaluate_once
 from tillscope.sources.schemas import EXPORT_FIELDS
 from tillscope.sources.scratch import materialize
 
 FIELDS = tuple(EXPORT_FIELDS)
 LINE_KEY = ("invoice_no", "stock_code")
+OTHER_TEXTS = ("description", "invoice_date", "customer_id", "country")
 DUPLICATE = "duplicate"
 
 DateReader = Callable[[Column], Column]
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A reason to drop a tidied row. A test that gives null does not drop it."""
-
-    reason: str
-    test: Callable[[], Column]
-
-
 def is_cancelled() -> Column:
     return F.col("invoice_no").startswith("C")
 
 
-# A row is dropped for the first rule that it breaks.
-RULES = (
-    Rule("cancelled", is_cancelled),
-    Rule("no_customer", lambda: F.col("customer_id").isNull()),
-    Rule("non_product", lambda: is_charge(F.col("stock_code"))),
-    Rule("bad_qty_price", lambda: (F.col("quantity") <= 0) | (F.col("unit_price") <= 0)),
-    Rule("bad_date", lambda: F.col("parsed_date").isNull()),
-    Rule("no_key", lambda: F.col("invoice_no").isNull() | F.col("stock_code").isNull()),
-)
+def rules() -> dict[str, Column]:
+    """The reasons to drop a tidied row, in the order they are tried. A test that gives null does not drop it."""
+    return {
+        "cancelled": is_cancelled(),
+        "no_customer": F.col("customer_id").isNull(),
+        "non_product": is_charge(F.col("stock_code")),
+        "bad_qty_price": (F.col("quantity") <= 0) | (F.col("unit_price") <= 0),
+        "bad_date": F.col("parsed_date").isNull(),
+        "no_key": F.col("invoice_no").isNull() | F.col("stock_code").isNull(),
+    }
 
 
-def tidy_fields() -> list[Column]:
-    """The eight fields, with texts trimmed and the spellings of a missing value made null."""
-    return [
-        tidy_text(F.col(name)).alias(name) if kind == "string" else F.col(name)
-        for name, kind in EXPORT_FIELDS.items()
-    ]
+def tidied(raw: DataFrame, texts: Iterable[str] = LINE_KEY + OTHER_TEXTS) -> DataFrame:
+    """The rows with their texts trimmed, and the spellings of a missing value made null."""
+    return raw.withColumns({name: tidy_text(name) for name in texts})
 
 
-def tidied(raw: DataFrame) -> DataFrame:
-    return raw.select("line_no", *tidy_fields())
-
-
-def distinct_rows(raw: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each tidied row once, with its lowest ``line_no`` and its number of ``copies``."""
-    return tidied(raw).groupBy(*FIELDS).agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"))
+    return rows.groupBy(*FIELDS).agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"))
 
 
 def with_reason(rows: DataFrame, read_date: DateReader = fixed_format_date) -> DataFrame:
     """Add to tidied rows ``parsed_date`` and ``reason``: the first rule broken, null for an accepted row."""
     dated = evaluate_once(rows, parsed_date=read_date(F.col("invoice_date")))
-    return dated.withColumn("reason", F.coalesce(*(F.when(rule.test(), rule.reason) for rule in RULES)))
+    return dated.withColumn("reason", F.coalesce(*(F.when(test, reason) for reason, test in rules().items())))
 
 
 def first_present(name: str, order: Column | str) -> Column:
@@ -80,31 +67,28 @@ def first_present(name: str, order: Column | str) -> Column:
     return F.min_by(name, F.when(F.col(name).isNotNull(), position)).alias(name)
 
 
-def merged_fields() -> list[Column]:
-    """The aggregates that merge the accepted rows of one invoice and product."""
-    return [
-        first_present("description", "line_no"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
-        F.min_by("parsed_date", "line_no").alias("invoice_date"),
-        *(first_present(name, "line_no") for name in ("unit_price", "customer_id", "country")),
-    ]
-
-
 def clean_lines(raw: DataFrame, read_date: DateReader = fixed_format_date) -> DataFrame:
     """One merged line per invoice and product, with the eight fields and ``invoice_date`` parsed."""
-    accepted = with_reason(distinct_rows(raw), read_date).where(F.col("reason").isNull())
-    return accepted.groupBy(*LINE_KEY).agg(*merged_fields())
+
+    def merge(rows: DataFrame) -> DataFrame:
+        accepted = with_reason(distinct_rows(rows), read_date).where(F.col("reason").isNull())
+        return accepted.groupBy(*LINE_KEY).agg(*_merged_fields())
+
+    return _per_line(raw, merge, merge)
 
 
 def cleaning_outcome(raw: DataFrame, read_date: DateReader = fixed_format_date) -> DataFrame:
-    """The clean lines (``reason`` is null) and one more row for each reason, from a single pass.
+    """The clean lines (``reason`` is null) and what was dropped from each line, for ``lines_of`` and ``counts_of``.
 
     Every row says how many raw rows (``copies``) and distinct rows (``n_rows``) it stands for.
     """
-    judged = with_reason(distinct_rows(raw), read_date)
-    key = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in LINE_KEY)
-    tallies = (F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
-    return judged.groupBy("reason", *key).agg(*merged_fields(), *tallies)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        judged = with_reason(distinct_rows(rows), read_date)
+        tallies = (F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
+        return judged.groupBy(*LINE_KEY, "reason").agg(*_merged_fields(), *tallies)
+
+    return _per_line(raw, merge, merge)
 
 
 def lines_of(outcome: DataFrame) -> DataFrame:
@@ -113,13 +97,16 @@ def lines_of(outcome: DataFrame) -> DataFrame:
 
 def counts_of(outcome: DataFrame) -> DataFrame:
     """One row: what each step removed, which with ``clean_rows`` adds up to ``raw_rows``, and what remains."""
-    reason, clean = F.col("reason"), F.col("reason").isNull()
+    clean = F.col("reason").isNull()
 
     def total(count: Column) -> Column:
         return F.coalesce(F.sum(count), F.lit(0))
 
-    def dropped(name: str) -> Column:
-        return total(F.when(reason == name, F.col("n_rows")))
+    def dropped(reason: str) -> Column:
+        return total(F.when(F.col("reason") == reason, F.col("n_rows")))
+
+    def remaining(name: str) -> Column:
+        return F.when(clean, F.col(name))
 
     return outcome.agg(
         total(F.col("copies")).alias("raw_rows"),
@@ -129,31 +116,52 @@ def counts_of(outcome: DataFrame) -> DataFrame:
         dropped("non_product").alias("junk_stockcode_removed"),
         dropped("bad_qty_price").alias("bad_qty_price_removed"),
         dropped("bad_date").alias("bad_dates_removed"),
-        (dropped("no_key") + total(F.when(clean, F.col("n_rows") - 1))).alias("deduped_pairs"),
+        (dropped("no_key") + total(remaining("n_rows") - 1)).alias("deduped_pairs"),
         F.count_if(clean).alias("clean_rows"),
-        F.count_distinct(F.when(clean, F.col("customer_id"))).alias("n_customers"),
-        F.count_distinct("stock_code").alias("n_products"),
-        F.count_distinct("invoice_no").alias("n_transactions"),
-        F.min(F.when(clean, F.col("invoice_date"))).alias("date_min"),
-        F.max(F.when(clean, F.col("invoice_date"))).alias("date_max"),
+        F.count_distinct(remaining("customer_id")).alias("n_customers"),
+        F.count_distinct(remaining("stock_code")).alias("n_products"),
+        F.count_distinct(remaining("invoice_no")).alias("n_transactions"),
+        F.min(remaining("invoice_date")).alias("date_min"),
+        F.max(remaining("invoice_date")).alias("date_max"),
     )
 
 
 def verdicts(raw: DataFrame, read_date: DateReader = fixed_format_date) -> DataFrame:
     """Every raw row: its tidied fields, its ``original`` ones, and ``reason`` and ``duplicate_of`` if any."""
-    content = F.struct(*FIELDS).alias("content")
-    repeated = distinct_rows(raw).where(F.col("copies") > 1).select(content, F.col("line_no").alias("first"))
-    rows = raw.select("line_no", F.struct(*FIELDS).alias("original"), F.struct(*tidy_fields()).alias("content"))
-    marked = lookup(rows, materialize(repeated), "content", "left", spread_by="line_no")
-    return with_duplicates(with_reason(marked.select("line_no", "content.*", "original", "first"), read_date))
 
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("first", F.min("line_no").over(Window.partitionBy(*FIELDS)))
 
-def with_duplicates(judged: DataFrame) -> DataFrame:
-    """Given the ``first`` line of each row's content, reject the other copies ahead of any other reason."""
+    def by_lookup(rows: DataFrame) -> DataFrame:
+        # As members of a struct, null fields are equal in a join.
+        content = F.struct(*FIELDS).alias("content")
+        repeated = distinct_rows(rows).where(F.col("copies") > 1).select(content, F.col("line_no").alias("first"))
+        return lookup(rows.select("*", content), materialize(repeated), "content", "left", spread_by="line_no")
+
+    judged = with_reason(_per_line(raw, by_window, by_lookup), read_date)
     repeat = F.col("line_no") != F.col("first")
-    return judged.withColumns(
-        {
-            "reason": F.when(repeat, DUPLICATE).otherwise(F.col("reason")),
-            "duplicate_of": F.when(repeat, F.col("first")),
-        }
-    ).drop("first")
+    reason = F.when(repeat, DUPLICATE).otherwise(F.col("reason"))
+    return judged.withColumns({"reason": reason, "duplicate_of": F.when(repeat, F.col("first"))}).drop("first")
+
+
+def _per_line(
+    raw: DataFrame, ordinary_step: Callable[[DataFrame], DataFrame], hot_step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step to the tidied rows, which also have their ``original`` fields; each sees whole lines."""
+    keyed = tidied(raw.select("line_no", *FIELDS, F.struct(*LINE_KEY).alias("original")), LINE_KEY)
+    original = F.struct("original.*", *FIELDS[len(LINE_KEY) :])
+    ordinary, hot = split_hot(keyed, LINE_KEY)
+    result = ordinary_step(tidied(ordinary.withColumn("original", original), OTHER_TEXTS))
+    if hot is None:
+        return result
+    return result.union(hot_step(tidied(hot.withColumn("original", original), OTHER_TEXTS)).select(*result.columns))
+
+
+def _merged_fields() -> list[Column]:
+    """The aggregates that merge the accepted rows of one invoice and product."""
+    return [
+        first_present("description", "line_no"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
+        F.min_by("parsed_date", "line_no").alias("invoice_date"),
+        *(first_present(name, "line_no") for name in ("unit_price", "customer_id", "country")),
+    ]

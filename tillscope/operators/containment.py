@@ -24,15 +24,14 @@ class SetIndex:
         rarest = F.min_by("product_id", F.struct("n_sets", "product_id")).alias("product_id")
         self._filed = materialize(members.join(usage, "product_id").groupBy("items").agg(rarest))
 
-    @property
-    def products(self) -> DataFrame:
-        """The ``product_id`` of every member of every set, with repeats."""
-        return self._filed.select(F.explode("items").alias("product_id"))
+    def relevant(self, lines: DataFrame) -> DataFrame:
+        """The lines whose product is in any set. A basket of those can be no larger than the index."""
+        products = self._filed.select(F.explode("items").alias("product_id"))
+        return lookup(lines, products, "product_id", "left_semi", spread_by="transaction_id")
 
     def baskets(self, lines: DataFrame) -> DataFrame:
-        """Per transaction, the ``product_ids`` that are in any set, which bounds a basket's size."""
-        relevant = lookup(lines, self.products, "product_id", "left_semi", spread_by="transaction_id")
-        return relevant.groupBy("transaction_id").agg(F.collect_list("product_id").alias("product_ids"))
+        """Each transaction with its relevant ``product_ids``."""
+        return self.relevant(lines).groupBy("transaction_id").agg(F.collect_list("product_id").alias("product_ids"))
 
     def matches(self, baskets: DataFrame) -> DataFrame:
         """Each row of ``baskets`` once for every set, ``items``, that its ``product_ids`` hold whole."""

@@ -1,17 +1,22 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.layout import estimated_bytes
-from tillscope.sources.scratch import materialize
+from tillscope.operators.layout import fits_broadcast, shuffle_partitions
+from tillscope.sources.scratch import local_frame, materialize
 
-# A key with this share of the rows is hot. There are at most 200 such keys.
-HOT_SHARE = 0.005
+# A key with more rows than this is hot. A sample finds the hottest few; it steers the plan, never the result.
+HOT_ROWS = 20_000
+MAX_HOT_KEYS = 10_000
+SAMPLE_FRACTION = 0.01
+# A stream cannot be sampled, so each of its keys is split this many ways.
+STREAM_WAYS = 16
 
 
 def lookup(
@@ -19,20 +24,35 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has few rows per key (inner, left, semi or anti).
 
-    A dimension within the session's broadcast threshold is broadcast. Beyond it, one pass finds the hot
-    keys; their facts are salted over all partitions by the column ``spread_by``, and only their dimension
-    rows are copied. The salt is a hash, so a retried task sends each row the same way.
+    A dimension within the session's broadcast threshold is broadcast. Beyond it, the facts of hot keys are
+    salted by the column ``spread_by``, and only those keys' dimension rows are copied. The salt is a hash, so a
+    retried task sends each row the same way.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    settings = facts.sparkSession._jconf
-    if estimated_bytes(dimension) <= settings.autoBroadcastJoinThreshold():
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    key_hash = F.xxhash64(*keys)
-    hot = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    ways = F.when(key_hash.isin(hot), settings.defaultNumShufflePartitions()).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    if facts.isStreaming:
+        facts, dimension = (side.withColumn("_ways", F.lit(STREAM_WAYS)) for side in (facts, dimension))
+    elif (hot := _hot_keys(facts, keys)) is not None:
+        facts, dimension = (_with_ways(side, keys, hot) for side in (facts, dimension))
+    else:
+        return facts.join(dimension, keys, how)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), "_ways"))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_ways")
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, partitioned by key, and those of hot keys, if there are any, where they lie.
+
+    Any chain of groupings and windows within the keys then costs the ordinary rows this one shuffle, while
+    the hot rows are left to steps that aggregate before they shuffle.
+    """
+    hot = _hot_keys(rows, keys)
+    if hot is None:
+        return rows.repartition(*keys), None
+    marked = _with_ways(rows, keys, hot)
+    return marked.where("_ways = 1").drop("_ways").repartition(*keys), marked.where("_ways > 1").drop("_ways")
 
 
 def with_totals(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
@@ -42,13 +62,26 @@ def with_totals(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
     """
     summary = rows.agg(*(total.alias(name) for name, total in totals.items()))
     # Passing the values as text keeps them clear of Python's time zone; doubles survive it exactly.
-    texts = summary.select(*(F.col(name).cast("string") for name in totals)).first()
-    return rows.withColumns({f.name: F.lit(texts[f.name]).cast(f.dataType) for f in summary.schema})
+    (texts,) = summary.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in totals)).collect()
+    return rows.withColumns({name: F.lit(texts[name]).cast(kind) for name, kind in summary.dtypes})
 
 
-def with_group_totals(
-    rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column], *, spread_by: str
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column], *, spread_by: str) -> DataFrame:
     """Attach aggregates over each group to its rows, without gathering any group in one task."""
     summary = materialize(rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items())))
     return lookup(rows, summary, by, spread_by=spread_by)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """At most ``MAX_HOT_KEYS`` rows: the hash of a hot key, and over how many tasks its rows should be split."""
+    sampled = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("_key")).count()
+    per_task = HOT_ROWS * SAMPLE_FRACTION
+    hottest = sampled.where(F.col("count") > per_task).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    most = max(2, shuffle_partitions(rows))
+    ways = [(key, min(most, math.ceil(count / per_task))) for key, count in hottest]
+    return local_frame(rows.sparkSession, ways, "_key long, _ways int") if ways else None
+
+
+def _with_ways(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+    return marked.drop("_key").fillna(1, "_ways")

@@ -77,16 +77,21 @@ def fit_kmeans(
     """The centres for each k, by falling last feature. ``points`` needs ``max(ks)`` distinct points."""
     starts = _best_starts(points, key, features, ks, n_starts, seed)
     if any(len(centres) < k for k, centres in starts.items()):
-        spare = distinct_points(points, features, max(ks))
+        spare = _lowest_points(points, features, max(ks))
         starts = {k: _filled(centres, spare, k) for k, centres in starts.items()}
     fits = refine(points, features, starts, FIT_TOLERANCE)
     return {k: fits[k].centres[np.lexsort(-fits[k].centres.T)] for k in ks}
 
 
-def distinct_points(points: DataFrame, features: Sequence[str], at_most: int) -> np.ndarray:
-    """The lowest few distinct points; their number tells how many clusters the data can fill."""
-    lowest = points.select(*features).distinct().orderBy(*features).take(at_most)
-    return np.array(lowest, dtype=float).reshape(-1, len(features))
+def count_distinct_points(points: DataFrame, features: Sequence[str], at_most: int) -> int:
+    """How many clusters, up to ``at_most``, the data can fill. The first few rows usually settle it."""
+    if len(set(points.select(*features).take(4 * at_most))) >= at_most:
+        return at_most
+    return len(_lowest_points(points, features, at_most))
+
+
+def _lowest_points(points: DataFrame, features: Sequence[str], count: int) -> np.ndarray:
+    return np.array(points.select(*features).distinct().orderBy(*features).take(count), dtype=float)
 
 
 def _best_starts(

@@ -1,4 +1,4 @@
-"""Control over where and how often Spark evaluates costly per-row work."""
+"""Sizes, and control over where and how often Spark evaluates costly per-row work."""
 
 from __future__ import annotations
 
@@ -14,6 +14,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores by a unique ``key``. A large one is returned unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

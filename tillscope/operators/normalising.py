@@ -14,6 +14,12 @@ def line_total() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def with_category(rows: DataFrame) -> DataFrame:
+    """Add the ``category`` that keywords in the ``description`` give."""
+    lowered = rows.withColumn("_lowered", F.lower("description"))
+    return lowered.withColumn("category", keyword_category("_lowered")).drop("_lowered")
+
+
 def customers_of(lines: DataFrame) -> DataFrame:
     return lines.groupBy("customer_id").agg(
         first_present("country", F.struct(*LINE_KEY)),
@@ -26,11 +32,8 @@ def products_of(lines: DataFrame) -> DataFrame:
     """Each product with its keyword category and exact median price. ``lines`` is read several times."""
     names = lines.groupBy("stock_code").agg(first_present("description", "invoice_no"))
     prices = exact_quantiles(lines, "stock_code", "unit_price", [0.5])
-    return names.join(prices, "stock_code").select(
-        F.col("stock_code").alias("product_id"),
-        "description",
-        keyword_category(F.col("description")).alias("category"),
-        F.col("quantiles")[0].alias("unit_price"),
+    return with_category(names.join(prices, "stock_code")).select(
+        F.col("stock_code").alias("product_id"), "description", "category", F.col("quantiles")[0].alias("unit_price")
     )
 
 

@@ -9,22 +9,26 @@ bound meets the tolerance.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.arrays import chunks, matrix, squared_distances
 from tillscope.operators.joins import with_group_totals
+from tillscope.operators.layout import shuffle_partitions
 from tillscope.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Cells per cluster radius, near the cluster's centre, in the order they are tried.
 RESOLUTIONS = (3, 6, 12, 24)
-# Points are scored in blocks of about this many; each block gets a copy of its grouping's cells.
-BLOCK_POINTS = 50_000
-CHUNK_DISTANCES = 1 << 16
+# A cluster's points are scored in blocks of about this many; each block gets a copy of its grouping's cells.
+BLOCK_POINTS = 5_000
+CHUNK_DISTANCES = 1 << 15
 
 
 def mean_silhouettes(
@@ -35,64 +39,52 @@ def mean_silhouettes(
     ``inertia``, the summed squared distance to the own cluster's mean, comes with them at no cost.
     A point alone in its cluster scores 0. A grouping with a single cluster has no silhouette.
     """
-    shape = {f"_centre_{name}": F.avg(name) for name in features}
-    shape["_radius"] = F.sqrt(_variance(features))
-    shape["_blocks"] = F.ceil(F.count("*") / BLOCK_POINTS)
-    placed = with_group_totals(points.select(by, key, label, *features), [by, label], shape, spread_by=key)
+    shape = {f"centre_{name}": F.avg(name) for name in features}
+    shape |= {"radius": F.sqrt(_variance(features)), "n_blocks": F.ceil(F.count("*") / BLOCK_POINTS)}
+    named = points.select(by, key, label, *features).toDF("model", "key", "label", *features)
+    placed = with_group_totals(named, ["model", "label"], shape, spread_by="key")
     for resolution in RESOLUTIONS:
-        scores = materialize(_scored(placed, by, key, label, features, resolution))
+        scores = materialize(_scores(placed, _cells(placed, features, resolution), features))
         if scores.where(F.col("error_bound") > tolerance).isEmpty():
             break
-    return scores
+    else:
+        logger.warning("the finest grid does not prove every silhouette to be within %s", tolerance)
+    return scores.withColumnRenamed("model", by)
 
 
 def _variance(features: Sequence[str]) -> Column:
     return sum(F.var_pop(name) for name in features)
 
 
-def _scored(
-    placed: DataFrame, by: str, key: str, label: str, features: Sequence[str], resolution: int
-) -> DataFrame:
+def _cells(placed: DataFrame, features: Sequence[str], resolution: int) -> DataFrame:
     # Cells widen with their distance from the centre, so their number hardly grows with the data.
-    offsets = (F.try_divide(F.col(name) - F.col(f"_centre_{name}"), "_radius") for name in features)
-    cells = placed.groupBy(by, label, *(F.floor(F.asinh(offset) * resolution) for offset in offsets)).agg(
+    offsets = (F.try_divide(F.col(name) - F.col(f"centre_{name}"), "radius") for name in features)
+    return placed.groupBy("model", "label", *(F.floor(F.asinh(offset) * resolution) for offset in offsets)).agg(
         F.count("*").alias("n"),
         _variance(features).alias("variance"),
-        F.sum(F.col("_radius") * F.col("_radius")).alias("inertia"),
-        F.max("_blocks").alias("_blocks"),
+        F.sum(F.col("radius") * F.col("radius")).alias("inertia"),
+        F.max("n_blocks").alias("n_blocks"),
         *(F.avg(name).alias(name) for name in features),
     )
-    last_block = F.expr(f"max(_blocks) OVER (PARTITION BY `{by}`) - 1")
-    copies = cells.withColumn("_last", last_block).select(
-        F.col(by).alias("_grouping"),
-        F.explode(F.sequence(F.lit(0), "_last")).alias("_block"),
-        label,
-        "n",
-        "variance",
-        "inertia",
-        *features,
-    )
+
+
+def _scores(placed: DataFrame, cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    counted = cells.withColumn("n_blocks", F.max("n_blocks").over(Window.partitionBy("model")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    copies = counted.select("model", every_block, "label", "n", "variance", "inertia", *features)
     # Naming the columns anew lets the planner tell them from those of the cells, which have the same origin.
-    blocks = placed.select(by, F.pmod(F.xxhash64(key), "_blocks"), label, *features).toDF(by, "_block", label, *features)
-
-    def score_block(block: pa.Table, grid: pa.Table) -> pa.Table:
-        grid = grid.sort_by(label)
-        labels, first_cells = np.unique(grid.column(label).to_numpy(), return_index=True)
-        own = np.searchsorted(labels, block.column(label).to_numpy())
-        members, centres, weights = matrix(block, features), matrix(grid, features), matrix(grid, ["n", "variance"])
-        sums = np.zeros(3)
-        for rows in chunks(np.arange(len(block) if len(labels) > 1 else 0), CHUNK_DISTANCES // len(grid)):
-            distances = _distance_sums(members[rows], centres, *weights.T, first_cells)
-            sums += _silhouette_sums(distances, own[rows], np.add.reduceat(weights[:, 0], first_cells))
-        totals = {name: [total] for name, total in zip(("low", "estimate", "high"), sums, strict=True)}
-        overall = {"clusters": [len(labels)], "inertia": [matrix(grid, ["inertia"]).sum()]}
-        return pa.table({by: grid.column("_grouping")[:1], **overall, "n": [len(block)], **totals})
-
-    by_type = placed.schema[by].dataType.simpleString()
-    schema = f"`{by}` {by_type}, clusters long, inertia double, n long, low double, estimate double, high double"
-    sums = blocks.groupBy(by, "_block").cogroup(copies.groupBy("_grouping", "_block"))
+    blocks = placed.select("model", F.pmod(F.xxhash64("key"), "n_blocks"), "label", *features)
+    blocks = blocks.toDF("model", "block", "label", *features)
+
+    tasks = shuffle_partitions(placed)
+    members, grids = (side.repartition(tasks, "model", "block").groupBy("model", "block") for side in (blocks, copies))
+    model_type = dict(placed.dtypes)["model"]
+    sums = members.cogroup(grids).applyInArrow(
+        lambda block, grid: _score_block(block, grid.sort_by("label"), features),
+        f"model {model_type}, clusters long, inertia double, n long, low double, estimate double, high double",
+    )
     n, estimate, defined = F.sum("n"), F.sum("estimate"), F.max("clusters") > 1
-    return sums.applyInArrow(score_block, schema).groupBy(by).agg(
+    return sums.groupBy("model").agg(
         n.alias("n_points"),
         F.max("clusters").cast("int").alias("n_clusters"),
         F.max("inertia").alias("inertia"),
@@ -101,6 +93,20 @@ def _scored(
     )
 
 
+def _score_block(block: pa.Table, grid: pa.Table, features: Sequence[str]) -> pa.Table:
+    labels, first_cells = np.unique(grid.column("label").to_numpy(), return_index=True)
+    own = np.searchsorted(labels, block.column("label").to_numpy())
+    centres, (sizes, variances, inertias) = matrix(grid, features), matrix(grid, ["n", "variance", "inertia"]).T.copy()
+    low = estimate = high = 0.0
+    if len(labels) > 1:
+        parts = chunks(matrix(block, features), CHUNK_DISTANCES // len(grid))
+        distances = np.hstack([_distance_sums(part, centres, sizes, variances, first_cells) for part in parts])
+        low, estimate, high = _silhouette_sums(distances, own, np.add.reduceat(sizes, first_cells))
+    overall = {"clusters": [len(labels)], "inertia": [inertias.sum()]}
+    sums = {"n": [len(block)], "low": [low], "estimate": [estimate], "high": [high]}
+    return pa.table({"model": grid.column("model")[:1], **overall, **sums})
+
+
 def _distance_sums(
     points: np.ndarray, centres: np.ndarray, sizes: np.ndarray, variances: np.ndarray, first_cells: np.ndarray
 ) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.features import basket_totals
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import lookup, with_totals
 from tillscope.operators.quantiles import exact_quantiles
 from tillscope.operators.ranking import top_rows
 from tillscope.operators.sampling import draw_sample
@@ -101,12 +101,17 @@ def outlier_reason_rows(spark: SparkSession, source: Source, run_id: str | None
 
 
 def outlier_score_histogram(
-    spark: SparkSession, source: Source, run_id: str | None = None, bins: int = 40
+    spark: SparkSession, source: Source, run_id: str | None = None, bins: int = 40, by_flag: bool = True
 ) -> DataFrame:
-    """Equally wide bins of the scores, empty ones included, for normal and flagged transactions apart."""
+    """Equally wide bins of the scores, empty ones included, for normal and flagged transactions apart.
+
+    Without ``by_flag``, both share the bins of the whole run, so that their counts can be stacked.
+    """
     scores = run_results(open_store(spark, source), "past_outliers", run_id)
     score, low, high = F.col("anomaly_score"), F.col("lo"), F.col("hi")
     ranges = materialize(scores.groupBy("is_outlier").agg(F.min(score).alias("lo"), F.max(score).alias("hi")))
+    if not by_flag:
+        ranges = with_totals(ranges, {"lo": F.min(low), "hi": F.max(high)})
     number = F.when(high > low, F.least(F.floor((bins * (score - low)) / (high - low)), F.lit(bins - 1)))
     placed = lookup(scores, ranges, "is_outlier", spread_by="anomaly_score")
     counts = placed.groupBy("is_outlier", number.otherwise(0).cast("int").alias("bin")).count()

@@ -71,7 +71,7 @@ def _column_rules() -> dict[str, dict[str, Column]]:
     required_texts = ("invoice_no", "stock_code", "description", "invoice_date")
     return {
         "invoice_lines": {
-            **{name: tidy_text(F.col(name)).isNotNull() for name in required_texts},
+            **{name: tidy_text(name).isNotNull() for name in required_texts},
             **{name: F.col(name).isNotNull() for name in ("quantity", "unit_price")},
         },
         "transaction_items": {name: F.col(name) > 0 for name in ("quantity", "unit_price")},

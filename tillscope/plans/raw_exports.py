@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.dates import fixed_format_date, free_form_date
-from tillscope.functions.products import is_charge, keyword_category
+from tillscope.functions.products import is_charge
 from tillscope.functions.text import tidy_text
 from tillscope.operators import cleaning
 from tillscope.operators.layout import evaluate_once
+from tillscope.operators.normalising import with_category
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, open_store
 
@@ -21,8 +22,7 @@ def clean_invoice_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def categorize_descriptions(spark: SparkSession, source: Source) -> DataFrame:
     """The category that keywords in its description give each export row."""
-    raw = open_store(spark, source).table("invoice_lines")
-    return raw.select("line_no", keyword_category(F.col("description")).alias("category"))
+    return with_category(open_store(spark, source).table("invoice_lines")).select("line_no", "category")
 
 
 def recover_free_form_dates(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,7 +33,7 @@ def recover_free_form_dates(spark: SparkSession, source: Source) -> DataFrame:
     """
     raw = open_store(spark, source).table("invoice_lines")
     text = F.col("date_text")
-    dated = evaluate_once(raw, date_text=tidy_text(F.col("invoice_date")))
+    dated = evaluate_once(raw, date_text=tidy_text("invoice_date"))
     unread = materialize(dated.where(text.isNotNull() & fixed_format_date(text).isNull()).drop("date_text"))
     return cleaning.verdicts(unread, lambda date_text: free_form_date(date_text).date).select(
         "line_no",
@@ -48,7 +48,7 @@ def recover_free_form_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 def product_return_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each product comes back on cancelled invoices, against how much is sold."""
-    rows = cleaning.distinct_rows(open_store(spark, source).table("invoice_lines"))
+    rows = cleaning.distinct_rows(cleaning.tidied(open_store(spark, source).table("invoice_lines")))
     quantity, returned = F.col("quantity").cast("long"), cleaning.is_cancelled()
     usable = returned.isNotNull() & quantity.isNotNull() & ~is_charge(F.col("stock_code"))
     invoices = (

@@ -75,6 +75,13 @@ def search_line_items(
     return lines.select("transaction_id", "product_id", "invoice_date", "description", "quantity", "line_total")
 
 
+def transaction_lines(spark: SparkSession, source: Source, transaction_id: str | None = None) -> DataFrame:
+    """The contents of every basket, or of one, with the products' details."""
+    lines = sold_lines(open_store(spark, source)).where(equal_to(transaction_id=transaction_id))
+    details = ("description", "category", "quantity", "unit_price", "line_total")
+    return lines.select("transaction_id", "product_id", *details)
+
+
 def newest_line_items(spark: SparkSession, source: Source, count: int = 400) -> DataFrame:
     """The newest sold lines, labelled for display."""
     order = [F.desc("invoice_date"), "transaction_id", "product_id"]

@@ -14,6 +14,11 @@ SELECT transaction_id, product_id, invoice_date, description, quantity, line_tot
 WHERE category = 'Kitchen' AND (contains(lower(product_id), 'tea') OR contains(lower(description), 'tea'))
 """
 
+TRANSACTION_LINES_SQL = f"""
+WITH {SOLD_LINES}
+SELECT transaction_id, product_id, description, category, quantity, unit_price, line_total FROM sold
+"""
+
 NEWEST_LINE_ITEMS_SQL = f"""
 WITH {SOLD_LINES}
 SELECT transaction_id, product_id,

@@ -6,7 +6,7 @@ cleaning needs, and could not say why a line is unreadable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.joins import lookup
@@ -17,13 +17,19 @@ from tillscope.sources.scratch import materialize
 HEADER_START = "InvoiceNo,"
 READABLE = "ok"
 
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EXPORT_FIELDS)
+_DIALECT = {"quote": '"', "escape": '"'}
 # A field with its leading comma. Only a quote at its very start opens a quoted stretch.
-_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
-_QUOTED = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?(.*)\z'
+_FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+")?[^,]*+'
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The readable rows of the CSV files in ``folder``, in the shape of ``invoice_lines``."""
+    return parse_lines(read_lines(spark, folder)).where(F.col("status") == READABLE).select("line_no", *EXPORT_FIELDS)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in ``folder``: ``file_name``, ``line_in_file``, ``line_text`` and ``line_no``.
 
@@ -61,27 +67,25 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the eight typed fields, which are unquoted, untrimmed, and null unless readable."""
     text = F.col("line_text")
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD))
-    split = evaluate_once(lines, fields=F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, ",")))
-
-    texts = {}
-    for place, name in enumerate(EXPORT_FIELDS):
-        field = F.get("fields", place)
-        inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2)))
-        texts[name] = F.nullif(unquoted.otherwise(field), F.lit(""))
-
-    quantity, price = F.col("quantity"), F.col("unit_price")
-    bad_quantity = quantity.isNotNull() & (~quantity.rlike(_INTEGER) | quantity.try_cast("int").isNull())
-    status = (
+    most = len(EXPORT_FIELDS)
+    n_fields = F.regexp_count(F.concat(F.lit(","), text), F.lit(_FIELD))
+    misshapen = (
         F.when(text == "", "blank")
         .when(text.startswith(HEADER_START), "header")
-        .when((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1, "bad_quotes")
-        .when(F.size("fields") > len(EXPORT_FIELDS), "extra_fields")
-        .when(bad_quantity | ~price.rlike(_DECIMAL), "bad_number")
-        .otherwise(READABLE)
+        .when(_occurrences(text, '"') % 2 == 1, "bad_quotes")
+        .when((_occurrences(text, ",") >= most) & (n_fields > most), "extra_fields")
     )
-    judged = evaluate_once(split.withColumns(texts), status=status)
+    # Numbers are read as text first, since the CSV reader accepts forms such as 1e3 and NaN.
+    fields = F.when(F.col("status").isNull(), F.from_csv(text, _TEXT_SCHEMA, _DIALECT))
+    split = evaluate_once(evaluate_once(lines, status=misshapen), fields=fields)
+
+    quantity, price = F.col("fields.quantity"), F.col("fields.unit_price")
+    bad_quantity = quantity.isNotNull() & (~quantity.rlike(_INTEGER) | quantity.try_cast("int").isNull())
+    verdict = F.when(bad_quantity | ~price.rlike(_DECIMAL), "bad_number").otherwise(READABLE)
     readable = F.col("status") == READABLE
-    typed = (F.when(readable, F.col(name).try_cast(kind)).alias(name) for name, kind in EXPORT_FIELDS.items())
-    return judged.select(*lines.columns, "status", *typed)
+    typed = (F.when(readable, F.col("fields")[name].try_cast(kind)).alias(name) for name, kind in EXPORT_FIELDS.items())
+    return evaluate_once(split, status=F.coalesce("status", verdict)).select(*lines.columns, "status", *typed)
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

@@ -53,9 +53,6 @@ class Location:
             stream.close()
         return not self.exists() and self._fs.rename(draft, self._path)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path, epoch_millis, -1)
-
     def discard_on_exit(self) -> None:
         """Remove this path when the application ends. Only for folders that the application just made."""
         self._fs.deleteOnExit(self._path)

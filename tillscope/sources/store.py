@@ -61,6 +61,10 @@ class Store:
         (manifests / _manifest_name(_newest_version(manifests) + 1)).create("{}")
         return cls(spark, location)
 
+    def reopened(self) -> Store:
+        """The same location as of its newest manifest."""
+        return Store(self.spark, self.location)
+
     def __contains__(self, name: str) -> bool:
         return name in self._datasets
 

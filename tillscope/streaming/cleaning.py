@@ -1,74 +1,73 @@
-"""Clean lines and their quarantine, kept current while export rows arrive late, repeated and in any order."""
+"""Clean lines and their quarantine, kept current while export rows arrive late, repeated and in any order.
+
+The state is one entry per distinct row. Everything derived from it is a minimum, a maximum or a sum, so neither
+table depends on how the rows are batched or on the order of the batches.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.operators import cleaning
-from tillscope.operators.cleaning import FIELDS, LINE_KEY
-from tillscope.operators.joins import lookup
-from tillscope.operators.layout import evaluate_once
-from tillscope.sources.scratch import materialize
+from tillscope.operators.cleaning import DUPLICATE, FIELDS, LINE_KEY, tidied, with_reason
 from tillscope.sources.store import Source, Store, open_store, output_store
 from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import LiveTable, finish
-
+from tillscope.streaming.upserts import LiveTable, follow
 
-def clean_lines_table(store: Store) -> LiveTable:
-    return LiveTable(store, "clean_lines", LINE_KEY)
+# These fields go by the lowest line that has them. Each is stored with that line, as a later batch may undercut it.
+FIRST_PRESENT = ("description", "invoice_date", "unit_price", "customer_id", "country")
 
 
-def quarantine_table(store: Store) -> LiveTable:
-    return LiveTable(store, "quarantined_lines", ["line_no"])
+def _merged(column: str) -> Column:
+    if column in FIRST_PRESENT:
+        return F.min_by(column, f"{column}_line")
+    return F.sum(column) if column == "quantity" else F.min(column)
 
 
-def maintain_clean_lines(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert the merged line of every invoice and product that a batch touches.
+CLEAN_LINES = LiveTable("clean_lines", LINE_KEY, _merged)
+# The dropped rows with their reason. The repeats of a row share one entry, which has their number, ``n_rows``,
+# the last one's ``line_no``, and the line they are a ``duplicate_of``.
+QUARANTINE = LiveTable("quarantined_lines", (*FIELDS, "reason"))
 
-    A quantity must count once per distinct row, while the other fields go by the lowest ``line_no``, which
-    a later copy may bring. So every copy competes for the fields, and only the first brings its quantity.
-    """
-    accepted = _judged(raw).where(F.col("reason").isNull())
-    quantities = accepted.select(*LINE_KEY, "quantity", "content").dropDuplicates(["content"])
-    contributions = accepted.drop("quantity").unionByName(quantities, allowMissingColumns=True)
-    return clean_lines_table(store).follow(contributions.groupBy(*LINE_KEY).agg(*cleaning.merged_fields()), every)
 
+def maintain_clean_lines(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Upsert the lines that each batch of streamed export rows touches, and quarantine the rows that it drops."""
+    # In a stream the current time is the batch's own, and a retried batch gets the same one.
+    distinct = (
+        tidied(raw)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(*FIELDS)
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.max("line_no").alias("last_line_no"),
+            F.count("*").alias("copies"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+        )
+    )
+    return follow(with_reason(distinct), store, {CLEAN_LINES: _line_changes, QUARANTINE: _dropped_rows}, every)
 
-def maintain_quarantine(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Store every dropped row with its original values and reason.
 
-    Of equal rows, the one that is no duplicate is the lowest ``line_no`` of the first batch that brought any.
-    """
-    judged = _judged(raw).select("line_no", "reason", *LINE_KEY, "original", "content")
-    # In a stream the current time is the batch's own, and a retried batch gets the same one.
-    timed = judged.withColumn("arrival", F.struct(F.current_timestamp(), "line_no"))
-    firsts = timed.groupBy("content").agg(F.min_by("line_no", "arrival").alias("first"), F.count("*").alias("copies"))
-    repeated = firsts.where(F.col("copies") > 1).select("content", "first")
-    return quarantine_table(store).follow(judged.unionByName(repeated, allowMissingColumns=True), every, _rejected)
+def current_clean_lines(store: Store) -> DataFrame:
+    return CLEAN_LINES.read(store).select(*FIELDS)
 
 
 def stream_clean_invoice_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Replay the export through both streams and return the clean lines that result."""
+    """Replay the export as a stream and return the clean lines that result."""
     store = output_store(spark, output)
-    raw = replay(open_store(spark, source), "invoice_lines", "line_no", store)
-    finish(maintain_clean_lines(raw, store), maintain_quarantine(raw, store))
-    return clean_lines_table(store).read()
-
-
-def _judged(raw: DataFrame) -> DataFrame:
-    """Tidied rows with their ``reason`` and, to keep long descriptions out of the state, a digest of them."""
-    tidy_fields = dict(zip(FIELDS, cleaning.tidy_fields(), strict=True))
-    tidy = evaluate_once(raw.withColumn("original", F.struct(*FIELDS)), **tidy_fields)
-    return cleaning.with_reason(tidy).withColumn("content", F.unhex(F.sha2(F.to_json(F.struct(*FIELDS)), 256)))
-
-
-def _rejected(batch: DataFrame) -> DataFrame:
-    """``batch`` holds the arrived rows and, without a ``line_no``, the first line of each repeated content."""
-    batch = materialize(batch)
-    arrived = F.col("line_no").isNotNull()
-    repeated = batch.where(~arrived).select("content", "first")
-    marked = lookup(batch.where(arrived).drop("first"), repeated, "content", "left", spread_by="line_no")
-    rejected = cleaning.with_duplicates(marked).where(F.col("reason").isNotNull())
-    return rejected.select("line_no", "reason", "duplicate_of", *LINE_KEY, "original")
+    maintain_clean_lines(replay(open_store(spark, source), "invoice_lines", store), store).awaitTermination()
+    return current_clean_lines(store)
+
+
+def _line_changes(rows: DataFrame) -> DataFrame:
+    """A row that was seen before may have a lower line now, but its quantity has been counted."""
+    accepted = rows.where(F.col("reason").isNull()).withColumn("invoice_date", F.col("parsed_date"))
+    quantity = F.coalesce(F.when(F.col("is_new"), F.col("quantity")), F.lit(0)).alias("quantity")
+    lines = (F.when(F.col(name).isNotNull(), F.col("line_no")).alias(f"{name}_line") for name in FIRST_PRESENT)
+    return CLEAN_LINES.combined(accepted.select(*LINE_KEY, quantity, *FIRST_PRESENT, *lines))
+
+
+def _dropped_rows(rows: DataFrame) -> DataFrame:
+    broken = rows.where("reason IS NOT NULL").select(*FIELDS, "reason", "line_no", F.lit(None), F.lit(1))
+    repeats = rows.where("copies > 1").select(*FIELDS, F.lit(DUPLICATE), "last_line_no", "line_no", F.col("copies") - 1)
+    return broken.union(repeats).toDF(*FIELDS, "reason", "line_no", "duplicate_of", "n_rows")

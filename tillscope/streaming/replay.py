@@ -10,27 +10,20 @@ from tillscope.operators.layout import estimated_bytes
 from tillscope.sources.store import Store
 
 BATCHES = 3
-FILE_BYTES = 128 << 20
+SMALLEST_FILE_BYTES, LARGEST_FILE_BYTES = 128 << 10, 128 << 20
 
 
-def replay(origin: Store, table: str, order_by: str, store: Store, batches: int = BATCHES) -> DataFrame:
-    """A stream that delivers a table of ``origin`` in about ``batches`` parts, in the order of ``order_by``.
+def replay(origin: Store, table: str, store: Store, batches: int = BATCHES) -> DataFrame:
+    """A stream that delivers a table of ``origin`` in about ``batches`` parts, in no particular order.
 
-    The parts are files in ``store``. They are written once, so a restarted query meets the same ones.
+    A folder with enough files is read where it is. Any other table is first cut into files in ``store``, once,
+    so that a restarted query meets the same ones.
     """
-    rows, name = origin.table(table), f"replayed_{table}"
-    if name not in store:
-        cores = store.spark.sparkContext.defaultParallelism
-        files_per_batch = max(cores, math.ceil(estimated_bytes(rows) / batches / FILE_BYTES))
-        parts = rows.repartitionByRange(batches * files_per_batch, order_by, rows.columns[0])
-        store.publish({name: parts}, check=lambda draft: _date_in_order(draft, name))
-    (folder,) = store.paths(name)
+    rows, folders, copy = origin.table(table), origin.paths(table), f"replayed_{table}"
+    if copy not in store and (len(folders) != 1 or len(folders[0].names()) < batches):
+        size, cores = estimated_bytes(rows) / batches, store.spark.sparkContext.defaultParallelism
+        files = max(1, min(cores, size // SMALLEST_FILE_BYTES), size // LARGEST_FILE_BYTES)
+        store.publish({copy: rows.repartition(batches * int(files), rows.columns[0])})
+    (folder,) = store.paths(copy) or folders
     per_trigger = max(1, math.ceil(len(folder.names()) / batches))
     return store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger).parquet(str(folder))
-
-
-def _date_in_order(store: Store, name: str) -> None:
-    """The file source goes by modification time, which parallel writers leave in no particular order."""
-    (folder,) = store.paths(name)
-    for second, file_name in enumerate(folder.names(), 1):
-        (folder / file_name).set_modified(1000 * second)

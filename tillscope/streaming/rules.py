@@ -11,13 +11,10 @@ from tillscope.operators.containment import SetIndex
 from tillscope.sources.runs import run_results
 from tillscope.sources.store import Source, Store, open_store, output_store
 from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import LiveTable, finish
+from tillscope.streaming.upserts import LiveTable, follow
 
 WATCHED_RULES = "watched_rules"
-
-
-def set_counts_table(store: Store) -> LiveTable:
-    return LiveTable(store, "monthly_set_counts", ["items", "month_start"], additive=True)
+SET_COUNTS = LiveTable("monthly_set_counts", ("items", "month_start"), F.sum)
 
 
 def maintain_rule_counts(
@@ -34,7 +31,7 @@ def maintain_rule_counts(
     index = SetIndex(store.table(WATCHED_RULES).select(counted_sets.alias("items")))
 
     # In a stream the current time is the batch's own, so it tells this batch's lines from the earlier ones.
-    lines = items.join(index.products, "product_id", "left_semi").withColumn("batch", F.current_timestamp())
+    lines = index.relevant(items).withColumn("batch", F.current_timestamp())
     baskets = lines.groupBy("transaction_id").agg(F.collect_set(F.struct("product_id", "batch")).alias("arrivals"))
     earlier = F.filter("arrivals", lambda arrival: arrival.batch != F.current_timestamp())
     grown = baskets.select(
@@ -49,12 +46,12 @@ def maintain_rule_counts(
         completed = held.where(~holds_all(F.col("earlier_ids"), F.col("items")))
         return completed.groupBy("items", "month_start").agg(F.count("*").alias("n_baskets"))
 
-    return set_counts_table(store).follow(grown, every, newly_held)
+    return follow(grown, store, {SET_COUNTS: newly_held}, every)
 
 
 def current_rule_confidence(store: Store) -> DataFrame:
     """Each watched rule's confidence in every month in which a basket holds its antecedent."""
-    counts = set_counts_table(store).read()
+    counts = SET_COUNTS.read(store)
     rules = store.table(WATCHED_RULES).withColumns({"left": parse_ids("antecedent"), "both": both_sides()})
     return (
         rules.join(counts.toDF("left", "month_start", "n_antecedent"), "left")
@@ -66,9 +63,9 @@ def current_rule_confidence(store: Store) -> DataFrame:
 
 
 def stream_rule_confidence(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Replay the items product by product and return the monthly confidence of the latest strong rules."""
+    """Replay the items as a stream and return the monthly confidence of the latest strong rules."""
     origin, store = open_store(spark, source), output_store(spark, output)
-    items = replay(origin, "transaction_items", "product_id", store)
+    items = replay(origin, "transaction_items", store)
     rules = run_results(origin, "past_rules").where(is_strong())
-    finish(maintain_rule_counts(items, origin.table("transaction_headers"), rules, store))
+    maintain_rule_counts(items, origin.table("transaction_headers"), rules, store).awaitTermination()
     return current_rule_confidence(store)

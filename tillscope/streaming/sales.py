@@ -11,28 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.operators.features import RFM, basket_totals, with_recency
-from tillscope.operators.normalising import line_total
+from tillscope.plans.sales import listed_items
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store, output_store
 from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import LiveTable, finish
+from tillscope.streaming.upserts import LiveTable, follow, unchanged
 
-
-def daily_revenue_table(store: Store) -> LiveTable:
-    return LiveTable(store, "daily_revenue", ["invoice_day"])
-
-
-def customer_activity_table(store: Store) -> LiveTable:
-    return LiveTable(store, "customer_activity", ["customer_id"])
+DAILY_REVENUE = LiveTable("daily_revenue", ("invoice_day",))
+CUSTOMER_ACTIVITY = LiveTable("customer_activity", ("customer_id",))
 
 
 def maintain_daily_revenue(
     items: DataFrame, headers: DataFrame, products: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each day that a batch of streamed ``items`` touches; a late line corrects its own day."""
-    lines = items.join(products.select("product_id"), "product_id")
     days = (
-        _with_markers(lines.select("transaction_id", line_total().alias("line_total")), "transaction_id")
+        _with_markers(listed_items(items, products).select("transaction_id", "line_total"), "transaction_id")
         .join(headers, "transaction_id")
         .groupBy(F.col("invoice_date").cast("date").alias("invoice_day"))
         .agg(
@@ -41,7 +35,7 @@ def maintain_daily_revenue(
             F.count("line_total").alias("n_lines"),
         )
     )
-    return daily_revenue_table(store).follow(days, every)
+    return follow(days, store, {DAILY_REVENUE: unchanged}, every)
 
 
 def maintain_customer_activity(
@@ -59,27 +53,27 @@ def maintain_customer_activity(
             F.sum("total_value").alias("monetary"),
         )
     )
-    return customer_activity_table(store).follow(activity, every)
+    return follow(activity, store, {CUSTOMER_ACTIVITY: unchanged}, every)
 
 
 def current_rfm(store: Store) -> DataFrame:
     """The maintained figures. Recency changes for everyone with each sale, so it is derived when reading."""
-    return with_recency(customer_activity_table(store).read()).select("customer_id", "last_purchase", *RFM)
+    return with_recency(CUSTOMER_ACTIVITY.read(store)).select("customer_id", "last_purchase", *RFM)
 
 
 def stream_daily_revenue(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Replay the items product by product, which splits the baskets, and return the days that result."""
+    """Replay the items as a stream and return the days that result."""
     origin, store = open_store(spark, source), output_store(spark, output)
-    items = replay(origin, "transaction_items", "product_id", store)
-    finish(maintain_daily_revenue(items, origin.table("transaction_headers"), origin.table("products"), store))
-    return daily_revenue_table(store).read()
+    headers, products = origin.table("transaction_headers"), origin.table("products")
+    maintain_daily_revenue(replay(origin, "transaction_items", store), headers, products, store).awaitTermination()
+    return DAILY_REVENUE.read(store)
 
 
 def stream_customer_rfm(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Replay the headers and return each customer's figures at the end."""
+    """Replay the headers as a stream and return each customer's figures at the end."""
     origin, store = open_store(spark, source), output_store(spark, output)
-    headers = replay(origin, "transaction_headers", "transaction_id", store)
-    finish(maintain_customer_activity(headers, origin.table("transaction_items"), store))
+    headers = replay(origin, "transaction_headers", store)
+    maintain_customer_activity(headers, origin.table("transaction_items"), store).awaitTermination()
     return current_rfm(store)
 
 

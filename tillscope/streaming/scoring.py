@@ -14,7 +14,7 @@ from tillscope.operators.quantiles import exact_quantile
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store, output_store
 from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import finish, start
+from tillscope.streaming.upserts import start
 
 TREES = "scoring_trees"
 MODEL = "scoring_model.json"
@@ -56,7 +56,7 @@ def maintain_scores(headers: DataFrame, totals: DataFrame, store: Store, every:
     scored = with_verdict(with_raw_score(described, model["features"], store.table(TREES)), model["cutoff"])
     scores = scored.select("transaction_id", "invoice_date", "n_items", "total_value", "anomaly_score", "is_outlier")
     writer = scores.writeStream.format("parquet").option("path", str(store.location / "scores"))
-    return start(writer, str(store.location / "checkpoints" / "scores"), every)
+    return start(writer, store, "scores", every)
 
 
 def current_scores(store: Store) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_score_transactions(
     totals = materialize(basket_totals(origin.table("transaction_items")))
     if MODEL not in store:
         fit_scoring_model(known_purchases(origin.table("transaction_headers"), totals), store, first_scored_day)
-    finish(maintain_scores(replay(origin, "transaction_headers", "transaction_id", store), totals, store))
+    maintain_scores(replay(origin, "transaction_headers", store), totals, store).awaitTermination()
     return current_scores(store)
 
 

@@ -1,17 +1,24 @@
-"""Tables that a stream keeps current, with every micro-batch applied exactly once."""
+"""Tables that a stream keeps current, with every micro-batch applied exactly once.
+
+A batch never rewrites a table. It adds its changed rows under its batch number, and the rows of a key are
+combined when the table is read, and now and then for good.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillscope.sources.scratch import cached
 from tillscope.sources.store import Store
 
-# Readers merge at most this many sets of changes; then the writer folds them into one.
-COMPACT_AFTER = 32
+# Readers combine at most this many sets of changes; then the writer folds them into one.
+COMPACT_AFTER = 64
 
 # State without a watermark outgrows the heap. A session that sets these itself keeps its own values.
 STATE_SETTINGS = {
@@ -21,71 +28,72 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-Step = Callable[[DataFrame], DataFrame]
 
+def latest(column: str) -> Column:
+    return F.max_by(column, "_batch")
 
-class LiveTable:
-    """A table of the store in which the latest change to each key wins or, if ``additive``, changes add up.
 
-    A batch writes only its changes, under its batch number; it does not rewrite the table.
-    """
+@dataclass(frozen=True)
+class LiveTable:
+    """A keyed table of a store; ``combine`` gives the aggregate that merges a column's values for one key."""
 
-    def __init__(self, store: Store, name: str, key: Sequence[str], additive: bool = False) -> None:
-        self._spark, self._location = store.spark, store.location
-        self.name, self.key, self.additive = name, key, additive
+    name: str
+    key: tuple[str, ...]
+    combine: Callable[[str], Column] = latest
 
-    def read(self) -> DataFrame:
+    def read(self, store: Store) -> DataFrame:
         """The table as of the last batch that was applied."""
-        return self._merged(Store(self._spark, self._location).table(self.name)).drop("_batch")
-
-    def follow(self, updates: DataFrame, every: str | None = None, prepare: Step | None = None) -> StreamingQuery:
-        """Start applying a stream's updated rows, each batch after ``prepare`` has turned it into changes."""
-        writer = updates.writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda batch, number: self.apply(batch, number, prepare))
-        settings = self._spark.conf
-        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, STATE_SETTINGS[name])
-            return start(writer, str(self._location / "checkpoints" / self.name), every)
-        finally:
-            # A query copies the settings when it starts.
-            for name in unset:
-                settings.unset(name)
-
-    def apply(self, batch: DataFrame, number: int, prepare: Step | None = None) -> None:
-        """Store one batch's changes, unless a run that stopped before its checkpoint has done so."""
-        store = Store(self._spark, self._location)
-        applied = [int(label) for label in store.labels(self.name)]
-        if applied and number < applied[-1]:
-            raise RuntimeError(f"{self.name} is at batch {applied[-1]}, ahead of its checkpoint")
-        if number in applied:
-            # Spark rebuilds the batch's state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        changes = (prepare(batch) if prepare else batch).withColumn("_batch", F.lit(number).cast("long"))
-        if len(applied) < COMPACT_AFTER:
-            store.publish(append={self.name: changes}, label=str(number))
-        else:
-            store.publish({self.name: self._merged(changes.union(store.table(self.name)))}, label=str(number))
+        return self.combined(store.reopened().table(self.name)).drop("_batch")
 
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        values = changes.drop(*self.key, "_batch").columns
-        merged = ((F.sum(name) if self.additive else F.max_by(name, "_batch")).alias(name) for name in values)
-        return changes.groupBy(*self.key).agg(*merged, F.max("_batch").alias("_batch")).select(*changes.columns)
+    def combined(self, changes: DataFrame) -> DataFrame:
+        values = changes.drop(*self.key).columns
+        merged = ((F.max(name) if name == "_batch" else self.combine(name)).alias(name) for name in values)
+        return changes.groupBy(*self.key).agg(*merged).select(*changes.columns)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that polls at the interval ``every`` or, without one, stops when it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+# Per table, the function that turns a batch of updated rows into that table's changes.
+Targets = Mapping[LiveTable, Callable[[DataFrame], DataFrame]]
+
 
+def unchanged(batch: DataFrame) -> DataFrame:
+    return batch
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries; if one fails, none is left running."""
+
+def follow(updates: DataFrame, store: Store, targets: Targets, every: str | None = None) -> StreamingQuery:
+    """Start upserting a stream's updated rows into the tables of ``targets``."""
+    writer = updates.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda batch, number: apply_batch(batch, number, store.reopened(), targets))
+    settings = store.spark.conf
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
     try:
-        for query in queries:
-            query.awaitTermination()
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        return start(writer, store, next(iter(targets)).name, every)
     finally:
-        for query in queries:
-            query.stop()
+        # A query copies the settings when it starts.
+        for name in unset:
+            settings.unset(name)
+
+
+def apply_batch(batch: DataFrame, number: int, store: Store, targets: Targets) -> None:
+    """Publish a batch's changes to all tables together, unless a run that stopped before its checkpoint did."""
+    applied = [int(label) for label in store.labels(next(iter(targets)).name)]
+    if applied and number < applied[-1]:
+        raise RuntimeError(f"the tables at {store.location} are at batch {applied[-1]}, ahead of their checkpoint")
+    if number in applied:
+        # Spark rebuilds the batch's state only if the batch is computed.
+        batch.write.format("noop").mode("append").save()
+        return
+    with cached(batch) if len(targets) > 1 else nullcontext():
+        changes = {table: step(batch).withColumn("_batch", F.lit(number)) for table, step in targets.items()}
+        if len(applied) < COMPACT_AFTER:
+            store.publish(append={table.name: rows for table, rows in changes.items()}, label=str(number))
+        else:
+            whole = {table.name: table.combined(rows.union(store.table(table.name))) for table, rows in changes.items()}
+            store.publish(whole, label=str(number))
+
+
+def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
+    """Start a query that polls at the interval ``every`` or, without one, stops when it has caught up."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", str(store.location / "checkpoints" / name)).trigger(**trigger).start()
