@@ -130,7 +130,9 @@ def _association_runs(draw: random.Random) -> dict[str, list[tuple]]:
         for extras in [draw.choice([(None, None), (0.01, 0.0)])]
     ]
     itemsets = [
-        (run, text(ids), len(ids), draw.choice([0.02, 0.5])) for run in ("a3", "a4") for ids in draw.sample(sets[:60], 9)
+        (run, text(ids), len(ids), draw.choice([0.02, 0.5]))
+        for run in ("a3", "a4")
+        for ids in draw.sample(sets[:60], 9)
     ]
     return {"past_rules": rules, "past_itemsets": itemsets}
 

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CLOCK = r"\d{1,2}:\d\d(?::\d\d)?"
+_CLOCK = r"\d\d?:\d\d?(?::\d\d?)?"
 _YEAR = r"(?!0000)\d{4}"
-# M/d/yyyy H:mm[:ss] and yyyy-M-d[ H:mm[:ss]], the latter also with T.
+# M/d/yyyy H:mm[:ss] and yyyy-M-d[ H:mm[:ss]], the latter also with T. Leading zeros are optional.
 _FIXED_FORMATS = rf"\A(?:\d\d?/\d\d?/{_YEAR} {_CLOCK}|{_YEAR}-\d\d?-\d\d?(?:[ T]{_CLOCK})?)\z"
 
-MONTHS = (
-    "january february march april may june july august september october november december"
-).split()
+MONTHS = "january february march april may june july august september october november december".split()
 
 _MONTH_NAME = "|".join([*MONTHS, "sept", *(month[:3] for month in MONTHS)])
 _DAY = r"(\d\d?)(?:st|nd|rd|th)?"

@@ -23,7 +23,7 @@ class InvalidLoad(ValueError):
 
 def load_csv_folder(folder: str, store: Store, free_form_dates: bool = False) -> None:
     """Replace the store's sales with the CSV exports in ``folder``; lines that cannot be read are kept aside."""
-    parsed = materialize(csv_export.parse_lines(csv_export.read_lines(store.spark, folder)))
+    parsed = csv_export.read_lines(store.spark, folder)
     readable = F.col("status") == csv_export.READABLE
     unreadable = parsed.where(~readable).select("file_name", "line_in_file", "line_no", "status", "line_text")
     load_rows(parsed.where(readable), store, free_form_dates, {"unreadable_lines": unreadable})

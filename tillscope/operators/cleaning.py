@@ -1,9 +1,9 @@
 """From raw export rows to one clean line per invoice and product.
 
 Texts are tidied, repeated rows count once, rows that break a rule are dropped, and what is left is merged
-per invoice and product. Equal rows share their invoice and product, so one shuffle on those serves every step.
-The rows of a hot pair go another way, on which tasks combine their own rows first: a row that is repeated a
-billion times never meets its copies in one task.
+per invoice and product. All of that happens within an invoice, so one shuffle serves every step, and it leaves
+each basket's lines together for whatever comes next. The rows of a hot invoice go another way, on which tasks
+combine their own rows first: a row that is repeated a billion times never meets its copies in one task.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from tillscope.sources.scratch import materialize
 
 FIELDS = tuple(EXPORT_FIELDS)
 LINE_KEY = ("invoice_no", "stock_code")
-OTHER_TEXTS = ("description", "invoice_date", "customer_id", "country")
+TEXTS = tuple(name for name, kind in EXPORT_FIELDS.items() if kind == "string")
 DUPLICATE = "duplicate"
 
 DateReader = Callable[[Column], Column]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def is_cancelled() -> Column:
@@ -45,7 +46,7 @@ def rules() -> dict[str, Column]:
     }
 
 
-def tidied(raw: DataFrame, texts: Iterable[str] = LINE_KEY + OTHER_TEXTS) -> DataFrame:
+def tidied(raw: DataFrame, texts: Iterable[str] = TEXTS) -> DataFrame:
     """The rows with their texts trimmed, and the spellings of a missing value made null."""
     return raw.withColumns({name: tidy_text(name) for name in texts})
 
@@ -74,7 +75,7 @@ def clean_lines(raw: DataFrame, read_date: DateReader = fixed_format_date) -> Da
         accepted = with_reason(distinct_rows(rows), read_date).where(F.col("reason").isNull())
         return accepted.groupBy(*LINE_KEY).agg(*_merged_fields())
 
-    return _per_line(raw, merge, merge)
+    return _per_invoice(raw, merge, merge)
 
 
 def cleaning_outcome(raw: DataFrame, read_date: DateReader = fixed_format_date) -> DataFrame:
@@ -88,7 +89,7 @@ def cleaning_outcome(raw: DataFrame, read_date: DateReader = fixed_format_date)
         tallies = (F.count("*").alias("n_rows"), F.sum("copies").alias("copies"))
         return judged.groupBy(*LINE_KEY, "reason").agg(*_merged_fields(), *tallies)
 
-    return _per_line(raw, merge, merge)
+    return _per_invoice(raw, merge, merge)
 
 
 def lines_of(outcome: DataFrame) -> DataFrame:
@@ -138,23 +139,21 @@ def verdicts(raw: DataFrame, read_date: DateReader = fixed_format_date) -> DataF
         repeated = distinct_rows(rows).where(F.col("copies") > 1).select(content, F.col("line_no").alias("first"))
         return lookup(rows.select("*", content), materialize(repeated), "content", "left", spread_by="line_no")
 
-    judged = with_reason(_per_line(raw, by_window, by_lookup), read_date)
+    judged = with_reason(_per_invoice(raw, by_window, by_lookup), read_date)
     repeat = F.col("line_no") != F.col("first")
     reason = F.when(repeat, DUPLICATE).otherwise(F.col("reason"))
     return judged.withColumns({"reason": reason, "duplicate_of": F.when(repeat, F.col("first"))}).drop("first")
 
 
-def _per_line(
-    raw: DataFrame, ordinary_step: Callable[[DataFrame], DataFrame], hot_step: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply a step to the tidied rows, which also have their ``original`` fields; each sees whole lines."""
-    keyed = tidied(raw.select("line_no", *FIELDS, F.struct(*LINE_KEY).alias("original")), LINE_KEY)
-    original = F.struct("original.*", *FIELDS[len(LINE_KEY) :])
-    ordinary, hot = split_hot(keyed, LINE_KEY)
-    result = ordinary_step(tidied(ordinary.withColumn("original", original), OTHER_TEXTS))
+def _per_invoice(raw: DataFrame, ordinary_step: Step, hot_step: Step) -> DataFrame:
+    """Apply a step to whole invoices of tidied rows, which also have their ``original`` fields."""
+    keyed = tidied(raw.select("line_no", *FIELDS, F.col("invoice_no").alias("untidy_no")), ["invoice_no"])
+    original = F.struct(F.col("untidy_no").alias("invoice_no"), *FIELDS[1:])
+    ordinary, hot = split_hot(keyed, ["invoice_no"])
+    result = ordinary_step(tidied(ordinary.withColumn("original", original), TEXTS[1:]))
     if hot is None:
         return result
-    return result.union(hot_step(tidied(hot.withColumn("original", original), OTHER_TEXTS)).select(*result.columns))
+    return result.union(hot_step(tidied(hot.withColumn("original", original), TEXTS[1:])).select(*result.columns))
 
 
 def _merged_fields() -> list[Column]:

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """One row per ``node`` of ``links`` (two string columns), with its component's lowest node as ``root``."""
     links = links.toDF("node", "root")
     while True:
-        contracted = _neighbourhoods(links).repartition("node").mapInArrow(_contract, "node string, root string")
+        contracted = _neighbourhoods(links).repartition("node").mapInArrow(_join_up, "node string, root string")
         links = materialize(contracted)
         # A piece's root links to itself, so a node has one root only if all pieces agree on it.
         roots = links.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival"))
@@ -33,7 +33,7 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
     return links.union(links.select("root", "node"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents: dict[str, str] = {}
 
     def root_of(node: str) -> str:

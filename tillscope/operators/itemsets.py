@@ -26,7 +26,7 @@ from tillscope.operators.arrays import chunks, matrix
 from tillscope.sources.scratch import local_frame, materialize
 
 # The most counters (candidates times groups) in one pass. This bounds what is broadcast and collected.
-MAX_COUNTERS = 250_000
+MAX_COUNTERS = 500_000
 # A pass also counts the larger sets that its candidates could lead to, while they stay this few.
 LOOK_AHEAD = 5_000
 CHUNK_CANDIDATES = 512

@@ -52,7 +52,7 @@ def exact_quantiles(
 
     quantiles = [F.percentile(_clamped(F.col("brackets")[i]), p) for i, p in enumerate(probabilities)]
     with_brackets = lookup(values, brackets, by, "left", spread_by="value")
-    return with_brackets.groupBy(by).agg(F.array(*quantiles).alias("quantiles"))
+    return with_brackets.groupBy(by).agg(F.when(F.count("value") > 0, F.array(*quantiles)).alias("quantiles"))
 
 
 def exact_quantile(rows: DataFrame, value: str, probability: float) -> float | None:

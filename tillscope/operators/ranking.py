@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.operators.layout import fits_broadcast
 from tillscope.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps the row number in this many low bits and the partition above them.
 ROW_BITS = 33
+# How many leading rows are tried per wanted row, since a join may drop some.
+HEADROOM = 4
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -21,6 +24,22 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def top_after_join(
+    leading: DataFrame, order: Order, count: int, join: Callable[[DataFrame], DataFrame], then: Order = ()
+) -> DataFrame:
+    """The first ``count`` rows of ``join(leading)``, materialized. ``order`` ranks the leading rows without ties.
+
+    A large table is not shuffled for the sake of a few rows: its best rows are joined alone, and if those give
+    ``count`` results, no other row could have come before them. Otherwise everything is joined.
+    """
+    if not fits_broadcast(leading):
+        likely = materialize(leading.orderBy(*order).limit(HEADROOM * count))
+        best = materialize(top_rows(join(likely), [*order, *then], count))
+        if best.count() == count:
+            return best
+    return materialize(top_rows(join(leading), [*order, *then], count))
+
+
 def top_per_group(rows: DataFrame, by: str, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group.
 

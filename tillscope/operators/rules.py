@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.ratios import reaches, wide
+from tillscope.operators.containment import SetIndex
 
 METRICS = ("support", "confidence", "lift", "leverage", "conviction")
 
@@ -39,6 +40,36 @@ def association_rules(itemsets: DataFrame, metric: str, threshold: float, by: st
     return rules.where(reaches(*ratios[metric], threshold)).withColumns(metrics).drop("items", "picks")
 
 
+def measured_rules(rules: DataFrame, lines: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Given rules measured on the baskets of ``lines``, and whether each one ``still_holds`` there.
+
+    ``rules`` has sorted arrays ``left`` and ``right``, and further columns that identify a rule; those are kept.
+    """
+    kept = rules.drop("left", "right").columns
+    sets = {"n_antecedent": F.col("left"), "n_consequent": F.col("right")}
+    sets["n_both"] = F.sort_array(F.array_union("left", "right"))
+    needed = rules.withColumns(sets).unpivot(kept, list(sets), "role", "items")
+    index = SetIndex(needed)
+    counted = (
+        needed.join(index.counts(index.baskets(lines)), "items", "left")
+        .groupBy(*kept)
+        .agg(*(F.max(F.when(F.col("role") == name, F.col("n_baskets"))).alias(name) for name in sets))
+        .fillna(0, list(sets))
+        .withColumn("all_baskets", lines.agg(F.count_distinct("transaction_id")).scalar())
+    )
+    confidence = F.try_divide("n_both", "n_antecedent")
+    holds = reaches("n_both", "all_baskets", min_support) & reaches("n_both", "n_antecedent", min_confidence)
+    return counted.select(
+        *kept,
+        "n_antecedent",
+        "n_both",
+        F.try_divide("n_both", "all_baskets").alias("support"),
+        confidence.alias("confidence"),
+        F.try_divide(confidence, F.try_divide("n_consequent", "all_baskets")).alias("lift"),
+        ((F.col("n_both") > 0) & holds).alias("still_holds"),
+    )
+
+
 def _metric_ratios() -> dict[str, tuple[Column, Column]]:
     """Each metric as a numerator and a denominator in whole numbers."""
     both, left, right, total = map(wide, ("n_baskets", "n_antecedent", "n_consequent", "all_baskets"))

@@ -15,11 +15,6 @@ def uniform(key: str, *seeds: Column | int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*(F.lit(seed) for seed in seeds), key), 11) / float(1 << 53)
 
 
-def draw_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """``size`` rows drawn without replacement, or all if there are fewer."""
-    return rows.orderBy(uniform(key, seed), key).limit(size)
-
-
 def draw_samples(rows: DataFrame, key: str, n_rows: int, n_samples: int, size: int, seed: int) -> DataFrame:
     """Many samples in one pass; the rows gain their ``sample`` number and their ``place`` in it.
 

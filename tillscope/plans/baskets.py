@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.functions.filters import within_days
 from tillscope.functions.itemsets import STRONG_CONFIDENCE, STRONG_LIFT, listed_ids
+from tillscope.functions.products import is_charge
 from tillscope.functions.ratios import as_fraction, reaches, wide
+from tillscope.operators.cleaning import LINE_KEY, is_cancelled, tidied
 from tillscope.operators.components import connected_components
 from tillscope.operators.cooccurrence import pair_counts
 from tillscope.operators.itemsets import baskets, frequent_itemsets
-from tillscope.operators.rules import METRICS, association_rules, require_metric
+from tillscope.operators.rules import METRICS, association_rules, measured_rules, require_metric
 from tillscope.operators.sampling import uniform
 from tillscope.operators.summaries import summary_rows
 from tillscope.plans.sales import listed_items
@@ -23,6 +26,8 @@ from tillscope.sources.store import Source, open_store
 
 MIN_SUPPORT = 0.015
 MIN_CONFIDENCE = 0.25
+# In a small group of baskets, any support is reached by chance.
+MIN_BASKETS = 5
 # The chance that a sampled support misses its stated error, for any one set.
 SAMPLING_RISK = 1e-9
 
@@ -83,13 +88,61 @@ def mine_rules_per_segment(
     source: Source,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    min_baskets: int = 5,
+    min_baskets: int = MIN_BASKETS,
 ) -> DataFrame:
     """Rules within each segment of the latest clustering run; ``min_baskets`` guards the small segments."""
-    lines = segmented_items(open_store(spark, source)).select("cluster_label", "transaction_id", "product_id")
-    itemsets = frequent_itemsets(materialize(lines), min_support, by="cluster_label", min_baskets=min_baskets)
-    rules = association_rules(itemsets, "confidence", min_confidence, by="cluster_label")
-    return rules.select("cluster_label", *_listed_sides(), "n_baskets", "support", "confidence", "lift")
+    lines = segmented_items(open_store(spark, source))
+    return _confident_rules(lines, min_support, min_confidence, min_baskets, "cluster_label")
+
+
+def mine_rules_per_month(
+    spark: SparkSession,
+    source: Source,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_baskets: int = MIN_BASKETS,
+) -> DataFrame:
+    """Rules within each calendar month, which brings out the seasonal ones that the whole year dilutes."""
+    store = open_store(spark, source)
+    lines = store.table("transaction_items").join(store.table("transaction_headers"), "transaction_id")
+    numbered = lines.withColumn("month_start", F.unix_date(F.trunc(F.col("invoice_date").cast("date"), "month")))
+    rules = _confident_rules(numbered, min_support, min_confidence, min_baskets, "month_start")
+    return rules.withColumn("month_start", F.date_from_unix_date(F.col("month_start").cast("int")))
+
+
+def mine_return_rules(
+    spark: SparkSession,
+    source: Source,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_baskets: int = MIN_BASKETS,
+) -> DataFrame:
+    """Which products come back together: rules over the cancelled invoices of the raw export."""
+    rows = tidied(open_store(spark, source).table("invoice_lines"))
+    returns = rows.where(is_cancelled() & ~is_charge(F.col("stock_code"))).select(*LINE_KEY)
+    return _confident_rules(returns.toDF("transaction_id", "product_id"), min_support, min_confidence, min_baskets)
+
+
+def validate_rules_on_later_sales(
+    spark: SparkSession,
+    source: Source,
+    first_test_day: str = "2023-12-01",
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Rules mined before a day and measured on the sales from that day on, to tell lasting ones from chance."""
+    store = open_store(spark, source)
+    is_late = within_days(first_test_day, None).alias("late")
+    periods = store.table("transaction_headers").select("transaction_id", is_late)
+    lines = materialize(_items(spark, store).join(periods, "transaction_id"))
+    rules = association_rules(frequent_itemsets(lines.where("NOT late"), min_support), "confidence", min_confidence)
+    learnt = rules.select(
+        *_listed_sides(),
+        *(F.col(metric).alias(f"earlier_{metric}") for metric in ("confidence", "lift")),
+        F.col("antecedent").alias("left"),
+        F.col("consequent").alias("right"),
+    )
+    return measured_rules(materialize(learnt), lines.where("late"), min_support, min_confidence)
 
 
 def sweep_rule_thresholds(
@@ -161,6 +214,17 @@ def _items(spark: SparkSession, source: Source) -> DataFrame:
     return open_store(spark, source).table("transaction_items").select("transaction_id", "product_id")
 
 
+def _confident_rules(
+    lines: DataFrame, min_support: float, min_confidence: float, min_baskets: int, by: str | None = None
+) -> DataFrame:
+    """Mine ``lines`` that are costly to compute, and so are computed once."""
+    group = [by] if by else []
+    narrow = materialize(lines.select(*group, "transaction_id", "product_id"))
+    itemsets = frequent_itemsets(narrow, min_support, by=by, min_baskets=min_baskets)
+    rules = association_rules(itemsets, "confidence", min_confidence, by=by)
+    return rules.select(*group, *_listed_sides(), "n_baskets", "support", "confidence", "lift")
+
+
 def _count_baskets(items: DataFrame) -> int:
     return items.select("transaction_id").distinct().count()
 

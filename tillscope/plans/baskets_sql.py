@@ -1,6 +1,7 @@
 """Basket mining in DuckDB SQL, by brute force and with the default thresholds."""
 
-from tillscope.plans.shared_sql import BASKETS, LATEST_RUNS, PRODUCT_MINING, mining_of
+from tillscope.plans.shared_sql import BASKETS, CLEANING, LATEST_RUNS, PRODUCT_MINING, mining_of
+from tillscope.plans.stored_rules_sql import measuring_of
 
 _CATEGORY_LINES = """
 SELECT 0, transaction_id, category FROM transaction_items JOIN products USING (product_id) WHERE category IS NOT NULL
@@ -9,6 +10,13 @@ _SEGMENT_LINES = """
 SELECT cluster_label, transaction_id, product_id
 FROM transaction_items JOIN transaction_headers USING (transaction_id) JOIN latest_members USING (customer_id)
 """
+_DATED_ITEMS = "transaction_items JOIN transaction_headers USING (transaction_id)"
+_MONTH_LINES = f"SELECT date_trunc('month', invoice_date)::DATE, transaction_id, product_id FROM {_DATED_ITEMS}"
+_EARLY_LINES = f"SELECT 0, transaction_id, product_id FROM {_DATED_ITEMS} WHERE invoice_date < '2023-12-01'"
+_RETURN_LINES = """
+SELECT 0, invoice_no, stock_code FROM tidied
+WHERE invoice_no LIKE 'C%' AND NOT regexp_matches(stock_code, '^(AMAZON|POST|DOT|GIFT|M|DCGS)', 'i')
+"""
 _PAIRS = """
 counted AS (SELECT transaction_id, product_id, count(*) OVER (PARTITION BY product_id) AS n FROM transaction_items),
 pairs AS (
@@ -47,6 +55,27 @@ SELECT segment AS cluster_label, antecedent, consequent, n AS n_baskets, support
 FROM rules WHERE 4 * n >= n_left
 """
 
+MINE_RULES_PER_MONTH_SQL = f"""
+WITH RECURSIVE {mining_of(_MONTH_LINES, "0.015", min_baskets=5)}
+SELECT segment AS month_start, antecedent, consequent, n AS n_baskets, support, confidence, lift
+FROM rules WHERE 4 * n >= n_left
+"""
+
+MINE_RETURN_RULES_SQL = f"""
+WITH RECURSIVE {CLEANING}, {mining_of(_RETURN_LINES, "0.015", min_baskets=5)}
+SELECT antecedent, consequent, n AS n_baskets, support, confidence, lift FROM rules WHERE 4 * n >= n_left
+"""
+
+VALIDATE_RULES_ON_LATER_SALES_SQL = f"""
+WITH RECURSIVE {mining_of(_EARLY_LINES, "0.015")},
+later AS (SELECT * FROM {_DATED_ITEMS} WHERE invoice_date >= '2023-12-01'),
+learnt AS (
+    SELECT antecedent, consequent, confidence AS earlier_confidence, lift AS earlier_lift, left_ids, right_ids
+    FROM rules WHERE 4 * n >= n_left
+),
+{measuring_of("learnt", "later")}
+"""
+
 SWEEP_RULE_THRESHOLDS_SQL = f"""
 WITH RECURSIVE {PRODUCT_MINING},
 grid(permille, pct) AS (VALUES (15, 25), (15, 30), (20, 25), (20, 30), (30, 25), (30, 30))

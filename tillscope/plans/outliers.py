@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tillscope.operators.features import basket_totals
 from tillscope.operators.joins import lookup, with_totals
 from tillscope.operators.quantiles import exact_quantiles
-from tillscope.operators.ranking import top_rows
-from tillscope.operators.sampling import draw_sample
+from tillscope.operators.ranking import Order, top_after_join
+from tillscope.operators.sampling import uniform
 from tillscope.plans.sales import listed_items
 from tillscope.plans.segments import members
-from tillscope.sources.runs import run_results
-from tillscope.sources.scratch import materialize
+from tillscope.sources.runs import OUTLIER, newest_run_ids, run_results
+from tillscope.sources.scratch import local_frame, materialize
 from tillscope.sources.store import Source, Store, open_store
 
 STRANGEST_FIRST = ("anomaly_score", "transaction_id")
@@ -54,7 +54,7 @@ def outliers_with_totals(spark: SparkSession, source: Source, run_id: str | None
 def worst_outliers(spark: SparkSession, source: Source, run_id: str | None = None, count: int = 600) -> DataFrame:
     """The strangest transactions, flagged or not, with basket totals and a map of ``reasons``."""
     store = open_store(spark, source)
-    worst = materialize(top_rows(scored_transactions(store, run_id), STRANGEST_FIRST, count))
+    worst = _first_scored(store, run_id, F.lit(True), STRANGEST_FIRST, count)
     return _with_basket_totals(worst, _items_of_few(store, worst)).select(
         "transaction_id", "place", *SCORE_COLUMNS, *BASKET_TOTALS, stored_reasons().alias("reasons")
     )
@@ -65,16 +65,17 @@ def sample_normal_transactions(
 ) -> DataFrame:
     """A repeatable uniform sample of the transactions that were not flagged, to plot the flagged ones against."""
     store = open_store(spark, source)
-    normal = scored_transactions(store, run_id).where(F.col("is_outlier") == 0)
-    kept = ("transaction_id", "anomaly_score", "invoice_date")
-    drawn = materialize(draw_sample(normal.select(*kept), "transaction_id", size, seed))
-    return _with_basket_totals(drawn, _items_of_few(store, drawn)).select(*kept, *BASKET_TOTALS)
+    at_random = [uniform("transaction_id", seed), "transaction_id"]
+    drawn = _first_scored(store, run_id, F.col("is_outlier") == 0, at_random, size)
+    return _with_basket_totals(drawn, _items_of_few(store, drawn)).select(
+        "transaction_id", "anomaly_score", "invoice_date", *BASKET_TOTALS
+    )
 
 
 def outlier_review_lines(spark: SparkSession, source: Source, run_id: str | None = None, count: int = 60) -> DataFrame:
     """The basket contents and the customer's segment for the strangest flagged transactions."""
     store = open_store(spark, source)
-    worst = materialize(top_rows(scored_transactions(store, run_id).where(is_flagged()), STRANGEST_FIRST, count))
+    worst = _first_scored(store, run_id, is_flagged(), STRANGEST_FIRST, count)
     labels = members(store).select("customer_id", "cluster_label").join(worst, "customer_id", "left_semi")
     items = store.table("transaction_items").join(worst, "transaction_id")
     lines = listed_items(items, store.table("products"), "description", "category")
@@ -100,6 +101,38 @@ def outlier_reason_rows(spark: SparkSession, source: Source, run_id: str | None
     return flagged.select("transaction_id", reasons, "anomaly_score").fillna(JOINT_REASON, "feature")
 
 
+def outlier_reason_summary(spark: SparkSession, source: Source, run_id: str | None = None) -> DataFrame:
+    """Which reasons drive a run's flags: per feature and direction, how often it is given and how often flagged."""
+    scores = run_results(open_store(spark, source), "past_outliers", run_id)
+    # Most transactions have no reason, which shows without parsing.
+    reasons = scores.where(F.col("reason_json") != "{}").select("is_outlier", F.explode(stored_reasons()))
+    direction = F.when(F.col("value") < 0, "low").otherwise("high").alias("direction")
+    return reasons.groupBy(F.col("key").alias("feature"), direction).agg(
+        F.count("*").alias("n_transactions"),
+        F.count_if(is_flagged()).alias("n_flagged"),
+        (F.count_if(is_flagged()) / F.count("*")).alias("flagged_share"),
+        F.avg("value").alias("avg_z_score"),
+    )
+
+
+def outlier_flag_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """How stable the flags are: transactions by their flag in the last two runs, null where a run lacks them."""
+    store = open_store(spark, source)
+    run_ids = newest_run_ids(store, OUTLIER, 2)
+    if len(run_ids) < 2:
+        return local_frame(spark, [], "was_outlier int, is_outlier int, n_transactions long, avg_score_change double")
+    later, earlier = (run_results(store, "past_outliers", run_id) for run_id in run_ids)
+    return (
+        earlier.selectExpr("transaction_id", "is_outlier AS was_outlier", "anomaly_score AS earlier_score")
+        .join(later, "transaction_id", "full")
+        .groupBy("was_outlier", "is_outlier")
+        .agg(
+            F.count("*").alias("n_transactions"),
+            F.avg(F.col("anomaly_score") - F.col("earlier_score")).alias("avg_score_change"),
+        )
+    )
+
+
 def outlier_score_histogram(
     spark: SparkSession, source: Source, run_id: str | None = None, bins: int = 40, by_flag: bool = True
 ) -> DataFrame:
@@ -180,6 +213,12 @@ def approx_outlier_cutoffs(spark: SparkSession, source: Source, percentages: Seq
     return per_run.select("run_id", "n_scored", each).select("run_id", "contamination_pct", "n_scored", "cutoff")
 
 
+def _first_scored(store: Store, run_id: str | None, wanted: Column, order: Order, count: int) -> DataFrame:
+    """The first ``count`` of the ``wanted`` ``scored_transactions``."""
+    scores, headers = run_results(store, "past_outliers", run_id).where(wanted), store.table("transaction_headers")
+    return top_after_join(scores, order, count, lambda some: some.join(headers, "transaction_id"))
+
+
 def _items_of_few(store: Store, few: DataFrame) -> DataFrame:
     """The items of a short, materialized list of transactions, picked out during the scan."""
     return store.table("transaction_items").join(few, "transaction_id", "left_semi")

@@ -31,6 +31,30 @@ named AS (
 SELECT transaction_id, feature, (reasons ->> feature)::DOUBLE AS z_score, anomaly_score FROM named
 """
 
+OUTLIER_REASON_SUMMARY_SQL = f"""
+WITH {LATEST_RUNS},
+named AS (SELECT *, unnest(json_keys(nullif(reason_json, ''))) AS feature FROM latest_scores),
+reasons AS (SELECT is_outlier, feature, (nullif(reason_json, '') ->> feature)::DOUBLE AS z_score FROM named)
+SELECT feature, if(z_score < 0, 'low', 'high') AS direction, count(*) AS n_transactions,
+       count(*) FILTER (is_outlier = 1) AS n_flagged, n_flagged / n_transactions AS flagged_share,
+       avg(z_score) AS avg_z_score
+FROM reasons GROUP BY feature, direction
+"""
+
+OUTLIER_FLAG_CHANGES_SQL = """
+WITH last_two AS (
+    SELECT run_id, row_number() OVER (ORDER BY created_at DESC, run_id DESC) AS age
+    FROM mining_runs WHERE run_type = 'outlier' QUALIFY age <= 2 AND count(*) OVER () >= 2
+),
+changes AS (
+    SELECT max(o.is_outlier) FILTER (age = 2) AS was_outlier, max(o.is_outlier) FILTER (age = 1) AS is_outlier,
+           max(anomaly_score) FILTER (age = 1) - max(anomaly_score) FILTER (age = 2) AS score_change
+    FROM past_outliers o JOIN last_two USING (run_id) GROUP BY transaction_id
+)
+SELECT was_outlier, is_outlier, count(*) AS n_transactions, avg(score_change) AS avg_score_change
+FROM changes GROUP BY was_outlier, is_outlier
+"""
+
 OUTLIER_SCORE_HISTOGRAM_SQL = f"""
 WITH {LATEST_RUNS},
 ranges AS (SELECT is_outlier, min(anomaly_score) AS lo, max(anomaly_score) AS hi FROM latest_scores GROUP BY ALL),

@@ -10,7 +10,8 @@ from tillscope.functions.products import product_label
 from tillscope.operators.features import basket_totals
 from tillscope.operators.joins import lookup
 from tillscope.operators.normalising import line_total
-from tillscope.operators.ranking import top_per_group, top_rows
+from tillscope.operators.ranking import top_after_join, top_per_group
+from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store
 
 ALL_CATEGORIES = "All categories"
@@ -84,8 +85,16 @@ def transaction_lines(spark: SparkSession, source: Source, transaction_id: str |
 
 def newest_line_items(spark: SparkSession, source: Source, count: int = 400) -> DataFrame:
     """The newest sold lines, labelled for display."""
-    order = [F.desc("invoice_date"), "transaction_id", "product_id"]
-    return top_rows(sold_lines(open_store(spark, source)), order, count).select(
+    store = open_store(spark, source)
+    items = listed_items(store.table("transaction_items"), store.table("products"), "description", "category")
+    newest = top_after_join(
+        store.table("transaction_headers"),
+        [F.desc("invoice_date"), "transaction_id"],
+        count,
+        lambda headers: items.join(headers, "transaction_id"),
+        then=["product_id"],
+    )
+    return newest.select(
         "transaction_id",
         "product_id",
         "place",
@@ -126,14 +135,19 @@ def transaction_totals(
 
 
 def daily_revenue(
-    spark: SparkSession, source: Source, category: str | None = None, country: str | None = None
+    spark: SparkSession,
+    source: Source,
+    category: str | None = None,
+    country: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> DataFrame:
     """Revenue, transactions and lines per day. Summing per transaction first avoids a distinct count."""
     store = open_store(spark, source)
     items = listed_items(store.table("transaction_items"), store.table("products").where(equal_to(category=category)))
     return (
         store.table("transaction_headers")
-        .where(equal_to(country=country))
+        .where(equal_to(country=country) & within_days(first_day, last_day))
         .join(basket_totals(items), "transaction_id")
         .groupBy(F.col("invoice_date").cast("date").alias("invoice_day"))
         .agg(
@@ -248,14 +262,11 @@ def approx_monthly_reach(spark: SparkSession, source: Source) -> DataFrame:
         F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS).alias(name)
         for name, column in counted.items()
     ]
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
-    return (
-        lines.groupBy(F.trunc(F.col("invoice_date").cast("date"), "month").alias("month"))
-        .agg(F.count("*").alias("n_lines"), *sketches)
-        .withColumn("period", F.explode(F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all"))))
-        .groupBy("period")
-        .agg(F.sum("n_lines").alias("n_lines"), *estimates)
-    )
+    month = F.trunc(F.col("invoice_date").cast("date"), "month").alias("month")
+    months = materialize(lines.groupBy(month).agg(F.count("*").alias("n_lines"), *sketches))
+    overall = months.agg(F.lit("all"), F.coalesce(F.sum("n_lines"), F.lit(0)), *map(F.hll_union_agg, counted))
+    periods = months.select(F.substring(F.col("month").cast("string"), 1, 7).alias("period"), "n_lines", *counted)
+    return periods.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def approx_product_median_price(spark: SparkSession, source: Source) -> DataFrame:

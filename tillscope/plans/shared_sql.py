@@ -57,9 +57,9 @@ dated AS (
                PARTITION BY invoice_no, stock_code, description, quantity, invoice_date, unit_price,
                             customer_id, country
            ) AS first_line,
-           CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d(:\d\d)?')
+           CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d?(:\d\d?)?')
                 THEN try_strptime(invoice_date, ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S'])
-                WHEN regexp_full_match(invoice_date, '\d{{4}}-\d\d?-\d\d?([ T]\d\d?:\d\d(:\d\d)?)?')
+                WHEN regexp_full_match(invoice_date, '\d{{4}}-\d\d?-\d\d?([ T]\d\d?:\d\d?(:\d\d?)?)?')
                 THEN try_strptime(replace(invoice_date, 'T', ' '), ['%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S'])
            END AS parsed_date
     FROM tidied
@@ -117,7 +117,8 @@ splits AS (
 ),
 rules AS (
     SELECT s.segment, array_to_string(left_ids, ', ') AS antecedent, array_to_string(right_ids, ', ') AS consequent,
-           s.n, a.n AS n_left, c.n AS n_right, s.total, s.n / s.total AS support, s.n / a.n AS confidence,
+           left_ids, right_ids, s.n, a.n AS n_left, c.n AS n_right, s.total,
+           s.n / s.total AS support, s.n / a.n AS confidence,
            confidence / (c.n / s.total) AS lift, support - (a.n / s.total) * (c.n / s.total) AS leverage,
            CASE WHEN s.n = a.n THEN 0 ELSE (1 - c.n / s.total) / (1 - confidence) END AS conviction
     FROM splits s

@@ -19,11 +19,10 @@ from tillscope.functions.itemsets import (
     rule_label,
 )
 from tillscope.functions.products import product_label
-from tillscope.functions.ratios import reaches
 from tillscope.operators.containment import SetIndex
 from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import top_per_group, with_place
-from tillscope.operators.rules import METRICS
+from tillscope.operators.rules import METRICS, measured_rules
 from tillscope.plans.baskets import MIN_CONFIDENCE, MIN_SUPPORT
 from tillscope.plans.segments import segmented_headers
 from tillscope.sources.runs import ASSOCIATION, run_results, runs_of_type
@@ -93,30 +92,9 @@ def rescore_past_rules(
 ) -> DataFrame:
     """A run's rules measured on today's baskets, and whether they would still be found."""
     store = open_store(spark, source)
-    items = store.table("transaction_items")
-    sets = {"n_antecedent": parse_ids("antecedent"), "n_consequent": parse_ids("consequent"), "n_both": both_sides()}
-    rules = run_results(store, "past_rules", run_id).withColumnRenamed("lift", "past_lift").withColumns(sets)
-    kept = ["antecedent", "consequent", "past_lift"]
-    needed = rules.unpivot(kept, list(sets), "role", "items")
-    index = SetIndex(needed)
-    counted = (
-        needed.join(index.counts(index.baskets(items)), "items", "left")
-        .groupBy(*kept)
-        .agg(*(F.max(F.when(F.col("role") == name, F.col("n_baskets"))).alias(name) for name in sets))
-        .fillna(0, list(sets))
-        .withColumn("all_baskets", items.agg(F.count_distinct("transaction_id")).scalar())
-    )
-    confidence = F.try_divide("n_both", "n_antecedent")
-    holds = reaches("n_both", "all_baskets", min_support) & reaches("n_both", "n_antecedent", min_confidence)
-    return counted.select(
-        *kept,
-        "n_antecedent",
-        "n_both",
-        F.try_divide("n_both", "all_baskets").alias("support"),
-        confidence.alias("confidence"),
-        F.try_divide(confidence, F.try_divide("n_consequent", "all_baskets")).alias("lift"),
-        ((F.col("n_both") > 0) & holds).alias("still_holds"),
-    )
+    rules = run_results(store, "past_rules", run_id).selectExpr("antecedent", "consequent", "lift AS past_lift")
+    sides = {"left": parse_ids("antecedent"), "right": parse_ids("consequent")}
+    return measured_rules(rules.withColumns(sides), store.table("transaction_items"), min_support, min_confidence)
 
 
 def cross_sell_suggestions(

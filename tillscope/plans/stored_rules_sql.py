@@ -3,18 +3,38 @@
 from tillscope.plans.shared_sql import LATEST_RUNS
 
 
-def holders_of(sets: str) -> str:
+def holders_of(sets: str, items: str = "transaction_items") -> str:
     """The step ``holders``: each list of ids that the query ``sets`` gives, with every basket that holds it."""
     return f"""
 holders AS (
     SELECT ids, transaction_id
     FROM (SELECT ids, unnest(ids) AS product_id FROM (SELECT DISTINCT * FROM ({sets})) AS wanted(ids))
-    JOIN transaction_items USING (product_id)
+    JOIN {items} USING (product_id)
     GROUP BY ids, transaction_id HAVING count(*) = len(ids)
 )
 """
 
 
+def measuring_of(rules: str, items: str) -> str:
+    """The last steps of a query that measures a table of rules, with ``left_ids`` and ``right_ids``, on items."""
+    return f"""
+{holders_of(f"SELECT unnest([left_ids, right_ids, left_ids || right_ids]) FROM {rules}", items)},
+holder_counts AS (SELECT ids, count(*) AS n FROM holders GROUP BY ids),
+counted AS (
+    SELECT r.* EXCLUDE (left_ids, right_ids), coalesce(a.n, 0) AS n_antecedent, coalesce(b.n, 0) AS n_both,
+           c.n AS n_consequent, (SELECT nullif(count(DISTINCT transaction_id), 0) FROM {items}) AS total
+    FROM {rules} r
+    LEFT JOIN holder_counts a ON a.ids = left_ids
+    LEFT JOIN holder_counts b ON b.ids = left_ids || right_ids
+    LEFT JOIN holder_counts c ON c.ids = right_ids
+)
+SELECT * EXCLUDE (n_consequent, total), n_both / total AS support,
+       n_both / nullif(n_antecedent, 0) AS confidence, confidence / (n_consequent / total) AS lift,
+       coalesce(1000 * n_both >= 15 * total AND 4 * n_both >= n_antecedent, false) AS still_holds
+FROM counted
+"""
+
+
 LATEST_RULES_LABELLED_SQL = f"""
 WITH {LATEST_RUNS}
 SELECT place, array_to_string(left_ids, ', ') AS antecedent_str, array_to_string(right_ids, ', ') AS consequent_str,
@@ -59,20 +79,9 @@ FROM compared
 """
 
 RESCORE_PAST_RULES_SQL = f"""
-WITH {LATEST_RUNS}, {holders_of("SELECT unnest([left_ids, right_ids, left_ids || right_ids]) FROM latest_rules")},
-held AS (SELECT ids, count(*) AS n FROM holders GROUP BY ids),
-counted AS (
-    SELECT antecedent, consequent, lift AS past_lift, coalesce(a.n, 0) AS n_antecedent, coalesce(b.n, 0) AS n_both,
-           c.n AS n_consequent, (SELECT nullif(count(DISTINCT transaction_id), 0) FROM transaction_items) AS total
-    FROM latest_rules
-    LEFT JOIN held a ON a.ids = left_ids
-    LEFT JOIN held b ON b.ids = left_ids || right_ids
-    LEFT JOIN held c ON c.ids = right_ids
-)
-SELECT antecedent, consequent, past_lift, n_antecedent, n_both, n_both / total AS support,
-       n_both / nullif(n_antecedent, 0) AS confidence, confidence / (n_consequent / total) AS lift,
-       coalesce(1000 * n_both >= 15 * total AND 4 * n_both >= n_antecedent, false) AS still_holds
-FROM counted
+WITH {LATEST_RUNS},
+stored AS (SELECT antecedent, consequent, lift AS past_lift, left_ids, right_ids FROM latest_rules),
+{measuring_of("stored", "transaction_items")}
 """
 
 CROSS_SELL_SUGGESTIONS_SQL = f"""

@@ -27,36 +27,33 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The readable rows of the CSV files in ``folder``, in the shape of ``invoice_lines``."""
-    return parse_lines(read_lines(spark, folder)).where(F.col("status") == READABLE).select("line_no", *EXPORT_FIELDS)
+    return read_lines(spark, folder).where(F.col("status") == READABLE).select("line_no", *EXPORT_FIELDS)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in ``folder``: ``file_name``, ``line_in_file``, ``line_text`` and ``line_no``.
+    """All lines of the files in ``folder``, parsed, with ``file_name``, ``line_in_file`` and ``line_no``.
 
-    ``line_no`` runs through the files in the order of their paths. Large files are still read in parallel:
-    a first pass counts the lines of each split, and the second adds each split's offset.
+    ``line_no`` runs through the files in the order of their paths. Large files are still read in parallel: each
+    split numbers its own lines, and is then shifted by the sizes of the splits before it. The files are scanned
+    once, because Spark may split them differently the next time. ``line_text`` is kept for unreadable lines.
     """
     split = ["path", "split_start"]
-    lines = spark.read.text(folder).select(
+    texts = spark.read.text(folder).select(
         F.col("value").alias("line_text"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
     )
+    unreadable_text = F.when(F.col("status") != READABLE, F.col("line_text"))
+    lines = materialize(parse_lines(texts).withColumn("line_text", unreadable_text))
+
     # The windows run over one row per split, that is, per 128 MB of input.
     splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("position").alias("last_position"))
-    offsets = splits.select(
-        *split,
-        (F.sum("n").over(Window.orderBy(*split)) - F.col("last_position")).alias("offset"),
-        (F.sum("n").over(Window.partitionBy("path").orderBy(*split)) - F.col("last_position")).alias("in_file"),
-    )
-    return lookup(lines, materialize(offsets), split, spread_by="position").select(
-        (F.col("position") + F.col("offset")).alias("line_no"),
-        "file_name",
-        (F.col("position") + F.col("in_file")).alias("line_in_file"),
-        "line_text",
-    )
+    scopes = {"line_no": Window.orderBy(*split), "line_in_file": Window.partitionBy("path").orderBy(*split)}
+    offsets = ((F.sum("n").over(scope) - F.col("last_position")).alias(name) for name, scope in scopes.items())
+    shifted = lookup(lines, materialize(splits.select(*split, *offsets)), split, spread_by="position")
+    return shifted.withColumns({name: F.col(name) + F.col("position") for name in scopes}).drop(*split, "position")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
