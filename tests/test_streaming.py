@@ -19,7 +19,7 @@ from tillscope.sources.runs import run_results
 from tillscope.sources.schemas import TABLES
 from tillscope.sources.scratch import local_frame
 from tillscope.sources.store import Store, open_store
-from tillscope.streaming import cleaning, final_state_sql, rules, sales, scoring, upserts
+from tillscope.streaming import cleaning, final_state_sql, queries, rules, sales, scoring, upserts
 from tillscope.streaming.replay import replay
 from tillscope.streaming.upserts import LiveTable, apply_batch, unchanged
 
@@ -161,7 +161,7 @@ def test_compaction_bounds_the_folders_and_keeps_the_values(spark, store, monkey
 def test_a_replay_comes_in_batches_and_copies_only_what_it_must(spark, origin, store, tmp_path_factory):
     def batch_sizes(source, target):
         writer = replay(source, "transaction_items", target).writeStream.format("noop")
-        query = upserts.start(writer, target, "sizes", every=None)
+        query = queries.start(writer, target, "sizes", every=None)
         query.awaitTermination()
         return [progress.numInputRows for progress in query.recentProgress]
 

@@ -16,6 +16,7 @@ from tillscope.jobs.evaluation import SUMMARY, run_evaluation
 from tillscope.jobs.load import load_rows
 from tillscope.jobs.outliers import run_outlier_detection
 from tillscope.jobs.segmentation import run_segmentation
+from tillscope.operators.constraints import SALES_KEYS
 from tillscope.plans.outliers import is_flagged
 from tillscope.plans.register import store_status
 from tillscope.sources.runs import run_for_request, run_results
@@ -41,7 +42,7 @@ def bootstrap(raw: DataFrame, location: str) -> bool:
     # The third run makes a store ready, so a stop just after it must not be taken for the end.
     if ready and (SUMMARY in store or not run_for_request(store, OUTLIERS_REQUEST)):
         return False
-    if REPORT not in store:
+    if not all(name in store for name in (*SALES_KEYS, REPORT)):
         load_rows(raw, store)
     run_association(store, request=RULES_REQUEST)
     run_segmentation(store, SEGMENTS, request=SEGMENTS_REQUEST)

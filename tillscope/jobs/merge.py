@@ -7,38 +7,38 @@ failure, changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.concurrency import run_together
 from tillscope.operators import cleaning, normalising
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store
 
 
-def merged_items(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def merged_items(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """A resent invoice replaces all of its stored items. ``origin`` is kept, corrected or added."""
     columns = ("transaction_id", "product_id", F.col("quantity").cast("long"), "unit_price")
-    batch = normalising.items_of(lines).select(*columns)
     # Few invoices are corrections; once they are known, neither large side needs to be shuffled whole.
     stored_invoices, batch_invoices = (items.select("transaction_id").distinct() for items in (stored, batch))
     corrected = materialize(stored_invoices.join(batch_invoices, "transaction_id"))
     kept = stored.join(corrected, "transaction_id", "left_anti").select(*columns, F.lit("kept").alias("origin"))
-    arrived = batch.join(corrected.withColumn("origin", F.lit("corrected")), "transaction_id", "left")
+    arrived = batch.select(*columns).join(corrected.withColumn("origin", F.lit("corrected")), "transaction_id", "left")
     merged = kept.unionByName(arrived.fillna("added", "origin"))
     return merged.select(*columns, normalising.line_total().alias("line_total"), "origin")
 
 
-def merged_headers(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def merged_headers(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """A resent invoice replaces its stored header. ``origin`` is kept, corrected or added."""
-    batch = normalising.headers_of(lines)
     both = _side_by_side(stored.select(*batch.columns), batch, "transaction_id", "corrected")
     return both.withColumn("header", F.coalesce("new", "old")).select("transaction_id", "header.*", "origin")
 
 
-def merged_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def merged_customers(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """A stored country stays and the period seen widens. ``origin`` is kept, updated or added."""
-    return _side_by_side(stored, normalising.customers_of(lines), "customer_id", "updated").select(
+    return _side_by_side(stored, batch, "customer_id", "updated").select(
         "customer_id",
         F.coalesce("old.country", "new.country").alias("country"),
         F.least("old.first_seen", "new.first_seen").alias("first_seen"),
@@ -47,33 +47,39 @@ def merged_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def merged_products(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def merged_products(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The catalogue is kept by hand, so the export only fills its gaps. ``origin`` is kept, updated or added."""
-    both = _side_by_side(stored, normalising.products_of(lines), "product_id", "updated")
+    both = _side_by_side(stored, batch, "product_id", "updated")
     details = ("description", "category", "unit_price")
     filled = (F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in details)
     return both.select("product_id", *filled, "origin")
 
 
-# Per table: how it is merged, and the columns of the clean lines that this takes besides their key.
+# Per table: how its batch is derived from clean lines, and how that is merged into the stored rows.
 MERGES = {
-    "customers": (merged_customers, ("customer_id", "invoice_date", "country")),
-    "products": (merged_products, ("description", "unit_price")),
-    "transaction_headers": (merged_headers, ("customer_id", "invoice_date", "country")),
-    "transaction_items": (merged_items, ("quantity", "unit_price")),
+    "customers": (normalising.customers_of, merged_customers),
+    "products": (normalising.products_of, merged_products),
+    "transaction_headers": (normalising.headers_of, merged_headers),
+    "transaction_items": (normalising.items_of, merged_items),
 }
 
 
 def merge_rows(raw: DataFrame, store: Store, tables: Sequence[str] = tuple(MERGES)) -> bool:
     """Clean ``raw`` and merge it into ``tables``, which change together. Returns False if they had it already."""
-    needed = sorted({column for table in tables for column in MERGES[table][1]})
-    lines = materialize(cleaning.clean_lines(raw).select(*cleaning.LINE_KEY, *needed))
-    size, checksum = lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*lines.columns))).first()
-    fingerprint = f"export-{size}-{checksum}"
-    pending = [table for table in tables if store.labels(table) != [fingerprint]]
-    if pending:
-        store.publish({table: MERGES[table][0](store.table(table), lines) for table in pending}, label=fingerprint)
-    return bool(pending)
+    lines = cleaning.clean_lines(raw)
+    # Median prices take several passes over the lines, as do several tables.
+    if "products" in tables or len(tables) > 1:
+        lines = materialize(lines)
+    batches = run_together(store.spark, [partial(_batch, table, lines) for table in tables])
+    fingerprint = "export:" + ",".join(checksum for _, checksum in batches)
+    merged = {
+        table: partial(MERGES[table][1], store.table(table), batch)
+        for table, (batch, _) in zip(tables, batches, strict=True)
+        if store.labels(table) != [fingerprint]
+    }
+    if merged:
+        store.publish(merged, label=fingerprint)
+    return bool(merged)
 
 
 def upsert_transaction_items(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -103,6 +109,13 @@ def _upsert(spark: SparkSession, source: Source, output: str | None, table: str)
     return store.table(table)
 
 
+def _batch(table: str, lines: DataFrame) -> tuple[DataFrame, str]:
+    """The rows that arrive for a table, and a checksum of them that ignores their order."""
+    batch = materialize(MERGES[table][0](lines))
+    size, checksum = batch.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*batch.columns)))).first()
+    return batch, f"{size}-{checksum}"
+
+
 def _side_by_side(stored: DataFrame, batch: DataFrame, key: str, in_both: str) -> DataFrame:
     """One row per key, with the stored row as ``old``, the arriving one as ``new``, and its ``origin``."""
     old = stored.select(key, F.struct(*stored.drop(key).columns).alias("old"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.arrays import chunks
 from tillscope.operators.joins import lookup
-from tillscope.operators.layout import shuffle_partitions
+from tillscope.operators.layout import fixed_partitions
 from tillscope.operators.ranking import with_place
 
 # About the most matrix entries that a task holds at a time.
@@ -41,7 +41,7 @@ def pair_counts(
     # Codes follow the order of the ids, so that they break ties as the ids do.
     products = with_place(sales, ["product_id"]).select("product_id", "n", (F.col("place") - 1).alias("code"))
     n_products = max(products.count(), 1)
-    tasks = shuffle_partitions(lines)
+    tasks = fixed_partitions(lines.sparkSession)
     block_rows = max(1, min(math.ceil(n_products / tasks), MAX_ENTRIES // n_products))
     shape = {"n_products": n_products, "block_rows": block_rows}
 

@@ -9,19 +9,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.arrays import chunks, matrix
+from tillscope.operators.arrays import matrix
 from tillscope.operators.sampling import draw_samples
 
 N_TREES = 200
 SAMPLE_SIZE = 256
-CHUNK_ROWS = 128
 
 # A tree is a complete binary tree: node 1 is the root and node i has the children 2i and 2i + 1.
 # ``relative_depths`` gives, for each bottom position, the path length over the expected path length.
@@ -40,27 +38,29 @@ def grow_trees(
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("an isolation forest needs at least one row to learn from")
-    # Single precision hides the last bits of sums, which vary with the order of their terms.
-    narrowed = rows.select(key, *(F.col(name).cast("float") for name in features))
 
     def grow(sample: pa.Table) -> pa.Table:
         tree = sample.column("sample")[0].as_py()
         grown = _grow(matrix(sample, features), np.random.default_rng([seed, tree]))
         return pa.table({"tree": [tree], **{name: [values] for name, values in grown.items()}})
 
-    samples = draw_samples(narrowed, key, n_rows, n_trees, sample_size, seed)
+    samples = draw_samples(rows.select(key, *_inputs(features)), key, n_rows, n_trees, sample_size, seed)
     return samples.groupBy("sample").applyInArrow(grow, TREE_SCHEMA)
 
 
 def with_raw_score(rows: DataFrame, features: Sequence[str], trees: DataFrame) -> DataFrame:
     """Add ``raw_score``, between -1 (isolated at once) and 0. Works on batches and on streams."""
-    forest = rows.sparkSession.sparkContext.broadcast(_node_arrays(trees))
+    forest = rows.sparkSession.sparkContext.broadcast(trees.toArrow().sort_by("tree").to_pylist())
 
     @F.arrow_udf("double")
     def raw_score(point: pa.Array) -> pa.Array:
-        return pa.array(_Forest(*forest.value).score(matrix(pa.RecordBatch.from_struct_array(point), features)))
+        columns = [column.to_numpy() for column in point.flatten()]
+        total = np.zeros(len(point))
+        for tree in forest.value:
+            total += np.take(tree["relative_depths"], _bottom_positions(tree, columns))
+        return pa.array(-np.exp2(-total / len(forest.value)))
 
-    return rows.withColumn("raw_score", raw_score(F.struct(*(F.col(n).cast("float").alias(n) for n in features))))
+    return rows.withColumn("raw_score", raw_score(F.struct(*_inputs(features))))
 
 
 def expected_path_length(n_rows: int) -> float:
@@ -70,6 +70,11 @@ def expected_path_length(n_rows: int) -> float:
     return 2 * (math.log(n_rows - 1) + np.euler_gamma) - 2 * (n_rows - 1) / n_rows
 
 
+def _inputs(features: Sequence[str]) -> list[Column]:
+    """Nulls count as 0. Single precision hides the last bits of sums, which vary with the order of their terms."""
+    return [F.expr(f"coalesce(float(`{name}`), 0F)").alias(name) for name in features]
+
+
 def _grow(points: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarray]:
     height = max(1, math.ceil(math.log2(len(points))))
     width = 1 << height
@@ -93,32 +98,16 @@ def _grow(points: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarr
     return {"features": features, "thresholds": thresholds, "relative_depths": relative_depths}
 
 
-def _node_arrays(trees: DataFrame) -> tuple[np.ndarray, ...]:
-    table = trees.toArrow().sort_by("tree")
-    kinds = {"features": np.intp, "thresholds": np.float32, "relative_depths": np.float64}
-    return tuple(np.stack(table.column(name).to_numpy()).astype(kind) for name, kind in kinds.items())
-
-
-@dataclass(frozen=True)
-class _Forest:
-    """The trees' arrays, one array row per tree."""
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    relative_depths: np.ndarray
+def _bottom_positions(tree: dict, columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Where each row ends up. Every split compares a whole column at once, which beats following rows one by one."""
+    width = len(tree["features"])
+    small_int = np.min_scalar_type(width - 1).type
 
-    def score(self, points: np.ndarray) -> np.ndarray:
-        depths = [self._mean_depth(chunk) for chunk in chunks(points, CHUNK_ROWS)]
-        return -np.exp2(-np.concatenate(depths or [np.empty(0)]))
+    def below(node: int) -> np.ndarray:
+        if node >= width or tree["thresholds"][node] == math.inf:
+            return small_int((node << (width.bit_length() - node.bit_length())) - width)
+        left, right = below(2 * node), below(2 * node + 1)
+        goes_right = columns[tree["features"][node]] > tree["thresholds"][node]
+        return left + goes_right.view(np.uint8) * (right - left)
 
-    def _mean_depth(self, points: np.ndarray) -> np.ndarray:
-        """Walk all points down all trees together, one level per step."""
-        n_trees, width = self.features.shape
-        tree_starts = np.arange(n_trees) * width
-        row_starts = np.arange(len(points))[:, None] * points.shape[1]
-        nodes = np.ones((len(points), n_trees), np.intp)
-        for _ in range(width.bit_length() - 1):
-            at = nodes + tree_starts
-            values = points.take(self.features.take(at, mode="clip") + row_starts, mode="clip")
-            nodes += nodes + (values > self.thresholds.take(at, mode="clip"))
-        return self.relative_depths.take(nodes + (tree_starts - width)).mean(axis=1)
+    return below(1)

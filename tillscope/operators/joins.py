@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.layout import fits_broadcast, shuffle_partitions
+from tillscope.operators.layout import fits_broadcast
 from tillscope.sources.scratch import local_frame, materialize
 
 # A key with more rows than this is hot. A sample finds the hottest few; it steers the plan, never the result.
@@ -73,11 +73,12 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], totals: Mapping[str, C
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` rows: the hash of a hot key, and over how many tasks its rows should be split."""
+    """At most ``MAX_HOT_KEYS`` rows: the hash of a hot key, and into how many parts its rows should be split."""
     sampled = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("_key")).count()
     per_task = HOT_ROWS * SAMPLE_FRACTION
     hottest = sampled.where(F.col("count") > per_task).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    most = max(2, shuffle_partitions(rows))
+    # Several salts per partition even out the luck of hashing.
+    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = [(key, min(most, math.ceil(count / per_task))) for key, count in hottest]
     return local_frame(rows.sparkSession, ways, "_key long, _ways int") if ways else None
 

@@ -131,7 +131,7 @@ def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.n
 def _filled(centres: np.ndarray, spare: np.ndarray, k: int) -> np.ndarray:
     """Make up for distinct points too rare to be in the sample, with the farthest ``spare`` ones."""
     while len(centres) < k:
-        centres = np.vstack([centres, spare[squared_distances(centres, spare).min(axis=0).argmax()]])
+        centres = np.vstack([centres, spare[_nearest(centres, spare)[1].argmax()]])
     return centres
 
 
@@ -142,12 +142,22 @@ def _converge(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, floa
         previous, centres = centres, np.divide(totals[:, 1:], sizes, out=centres.copy(), where=sizes > 0)
         if np.square(centres - previous).sum() <= FIT_TOLERANCE / 4:
             break
-    return centres, float(squared_distances(centres, points).min(axis=0).sum())
+    return centres, float(_nearest(centres, points)[1].sum())
+
+
+def _nearest(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, the first one on ties, and its squared distance from it."""
+    labels, least = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
+    for label, centre in enumerate(centres):
+        (squared,) = squared_distances(centre[None], points)
+        np.maximum(labels, label * (squared < least), out=labels)
+        np.minimum(least, squared, out=least)
+    return labels, least
 
 
 def _totals(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     """One row per centre: the number of points nearest to it, then the sums of their features."""
-    labels = squared_distances(centres, points).argmin(axis=0)
+    labels, _ = _nearest(centres, points)
     return np.column_stack([np.bincount(labels, weights, len(centres)) for weights in (None, *points.T)])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark does not cut files into pieces smaller than this, so less data per core leaves cores idle.
@@ -19,8 +19,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def fixed_partitions(spark: SparkSession) -> int:
+    """The size of a shuffle that Spark will not shrink at run time: the session's, on one machine at most its cores."""
+    configured, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
+    return min(configured, context.defaultParallelism) if context.master.startswith("local") else configured
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

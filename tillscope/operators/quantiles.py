@@ -40,7 +40,8 @@ def exact_quantiles(
     large = values.groupBy(by).agg(F.count("value").alias("n")).where(F.col("n") > max_values)
     bracketed = large.agg(F.max("n")).first()[0]
     if bracketed is None:
-        return values.groupBy(by).agg(F.percentile("value", list(probabilities)).alias("quantiles"))
+        counted = values.groupBy(by, "value").count()
+        return counted.groupBy(by).agg(F.percentile("value", list(probabilities), F.col("count")).alias("quantiles"))
 
     everything = _bracket(F.lit(float("-inf")), F.lit(float("inf")))
     brackets = materialize(large.select(by, F.array_repeat(everything, len(probabilities)).alias("brackets")))
@@ -50,9 +51,10 @@ def exact_quantiles(
         brackets = materialize(inside.groupBy(by).agg(narrower.alias("brackets")))
         bracketed = bracketed * (2 * MARGIN + 4) // SLICES
 
-    quantiles = [F.percentile(_clamped(F.col("brackets")[i]), p) for i, p in enumerate(probabilities)]
-    with_brackets = lookup(values, brackets, by, "left", spread_by="value")
-    return with_brackets.groupBy(by).agg(F.when(F.count("value") > 0, F.array(*quantiles)).alias("quantiles"))
+    clamped = (_clamped(F.col("brackets")[i]).alias(f"value_{i}") for i in range(len(probabilities)))
+    counted = lookup(values, brackets, by, "left", spread_by="value").groupBy(by, *clamped).count()
+    quantiles = F.array(*(F.percentile(f"value_{i}", p, F.col("count")) for i, p in enumerate(probabilities)))
+    return counted.groupBy(by).agg(F.when(F.count("value_0") > 0, quantiles).alias("quantiles"))
 
 
 def exact_quantile(rows: DataFrame, value: str, probability: float) -> float | None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillscope.operators.arrays import chunks, matrix, squared_distances
 from tillscope.operators.joins import with_group_totals
-from tillscope.operators.layout import shuffle_partitions
+from tillscope.operators.layout import fixed_partitions
 from tillscope.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 RESOLUTIONS = (3, 6, 12, 24)
 # A cluster's points are scored in blocks of about this many; each block gets a copy of its grouping's cells.
 BLOCK_POINTS = 5_000
-CHUNK_DISTANCES = 1 << 15
+CHUNK_DISTANCES = 16_000
 
 
 def mean_silhouettes(
@@ -76,7 +76,7 @@ def _scores(placed: DataFrame, cells: DataFrame, features: Sequence[str]) -> Dat
     blocks = placed.select("model", F.pmod(F.xxhash64("key"), "n_blocks"), "label", *features)
     blocks = blocks.toDF("model", "block", "label", *features)
 
-    tasks = shuffle_partitions(placed)
+    tasks = fixed_partitions(placed.sparkSession)
     members, grids = (side.repartition(tasks, "model", "block").groupBy("model", "block") for side in (blocks, copies))
     model_type = dict(placed.dtypes)["model"]
     sums = members.cogroup(grids).applyInArrow(

@@ -13,8 +13,8 @@ from tillscope.operators.layout import spread
 from tillscope.operators.quantiles import exact_quantile
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store, output_store
+from tillscope.streaming.queries import start
 from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import start
 
 TREES = "scoring_trees"
 MODEL = "scoring_model.json"

@@ -12,22 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillscope.sources.scratch import cached
 from tillscope.sources.store import Store
+from tillscope.streaming.queries import start
 
 # Readers combine at most this many sets of changes; then the writer folds them into one.
 COMPACT_AFTER = 64
 
-# State without a watermark outgrows the heap. A session that sets these itself keeps its own values.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def latest(column: str) -> Column:
     return F.max_by(column, "_batch")
@@ -63,16 +56,7 @@ def follow(updates: DataFrame, store: Store, targets: Targets, every: str | None
     """Start upserting a stream's updated rows into the tables of ``targets``."""
     writer = updates.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda batch, number: apply_batch(batch, number, store.reopened(), targets))
-    settings = store.spark.conf
-    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-    try:
-        for name in unset:
-            settings.set(name, STATE_SETTINGS[name])
-        return start(writer, store, next(iter(targets)).name, every)
-    finally:
-        # A query copies the settings when it starts.
-        for name in unset:
-            settings.unset(name)
+    return start(writer, store, next(iter(targets)).name, every)
 
 
 def apply_batch(batch: DataFrame, number: int, store: Store, targets: Targets) -> None:
@@ -91,9 +75,3 @@ def apply_batch(batch: DataFrame, number: int, store: Store, targets: Targets) -
         else:
             whole = {table.name: table.combined(rows.union(store.table(table.name))) for table, rows in changes.items()}
             store.publish(whole, label=str(number))
-
-
-def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that polls at the interval ``every`` or, without one, stops when it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", str(store.location / "checkpoints" / name)).trigger(**trigger).start()
