@@ -16,6 +16,8 @@ from tillscope.session import session_builder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # Tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = (
         session_builder("tests")
         .master("local[4]")
@@ -41,10 +43,13 @@ def sample_data() -> Path:
 @pytest.fixture(scope="session")
 def stores(sample_data: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The folders of the stores that tests only read."""
+    awkward = awkward_store.tables()
     return {
         "small": str(sample_data / "sf0.001"),
         "medium": str(sample_data / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_store.tables()),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward),
+        "no runs": write_tables(tmp_path_factory.mktemp("no_runs"), {**awkward, "mining_runs": []}),
+        "no headers": write_tables(tmp_path_factory.mktemp("no_headers"), {**awkward, "transaction_headers": []}),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 

@@ -51,6 +51,13 @@ def test_concurrent_appends_both_survive_but_a_stale_replacement_is_refused(spar
     assert ids(first.reopened(), "a") == [0, 1]
 
 
+def test_reopening_finds_the_newest_of_many_manifests(spark, tmp_path):
+    reader, writer = Store(spark, tmp_path), Store(spark, tmp_path)
+    for number in range(1, 14):
+        writer.publish({"note.json": {"number": number}})
+        assert reader.reopened().document("note.json") == {"number": number}
+
+
 def test_a_label_prunes_the_other_writes(spark, tmp_path):
     store = Store(spark, tmp_path)
     for number, label in enumerate([None, "x", "y"]):

@@ -100,8 +100,9 @@ def test_the_snapshot_carries_the_evaluation_and_is_replaced_only_when_complete(
 def test_segment_products_are_ordered_and_replace_the_earlier_export(spark, stores, source, tmp_path):
     for exported in (stores["small"], source):
         exports.export_segment_products(spark, exported, str(tmp_path))
-    for segment in records(tmp_path, "cluster_products.json"):
-        assert [product["place"] for product in segment["products"]] == list(range(1, 9))
+    by_label = Store(spark, tmp_path).document("cluster_products.json")
+    places = {label: [product["place"] for product in products] for label, products in by_label.items()}
+    assert places == dict.fromkeys(["-1", "5", str(2**40)], list(range(1, 9)))
     lookup = [tuple(row.values()) for row in records(tmp_path, "customer_cluster.json")]
     assert_rows(lookup, sql_rows(source, "SELECT customer_id, cluster_label FROM past_assignments WHERE run_id = 'k2'"))
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from tillscope.operators.joins import with_group_totals
 from tillscope.operators.rules import METRICS
 from tillscope.plans import outliers, register, rule_graph, sales, segments
 from tillscope.sources import runs
+from tillscope.sources.scratch import local_frame
 from tillscope.sources.store import Source, Store, open_store, output_store
 
 # The column of a dashboard document whose sum is reported, to compare with the store after reading back.
@@ -56,18 +59,21 @@ def export_dashboard_data(spark: SparkSession, source: Source, output: str | Non
 
 
 def export_segment_products(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Publish each latest segment's top products and each customer's segment; returns the former as read back."""
+    """Publish each latest segment's top products, which are also returned, and each customer's segment.
+
+    The products, a few per segment, form one object keyed by label. The customers are one record each.
+    """
     store = open_store(spark, source)
     run_id = runs.latest_run_id(store, runs.CLUSTERING)
     top = segments.segment_top_products(spark, store, run_id)
-    in_order = F.sort_array(F.collect_list(F.struct("place", *top.drop("cluster_label", "place").columns)))
+    products = sorted(top.collect(), key=attrgetter("cluster_label", "place"))
+    by_label = groupby(products, key=attrgetter("cluster_label"))
     documents = {
-        "cluster_products.json": top.groupBy("cluster_label").agg(in_order.alias("products")),
+        "cluster_products.json": {label: [product.asDict() for product in own] for label, own in by_label},
         "customer_cluster.json": segments.members(store, run_id).select("customer_id", "cluster_label"),
     }
-    export = output_store(spark, output)
-    export.publish(documents)
-    return export.table("cluster_products.json").select("cluster_label", F.inline("products")).select(*top.columns)
+    output_store(spark, output).publish(documents)
+    return local_frame(spark, products, top.schema)
 
 
 def export_worst_outliers(

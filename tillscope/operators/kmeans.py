@@ -21,6 +21,8 @@ from tillscope.operators.sampling import draw_samples
 
 MAX_ITERATIONS = 300
 SEEDING_SAMPLE = 20_000
+# Each further centre of a start is the best of this many random points.
+SEEDING_OPTIONS = 3
 # Fresh fits stop once the squared movements of the centres sum to this.
 FIT_TOLERANCE = 2e-5
 
@@ -119,12 +121,14 @@ def _best_starts(
 
 
 def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to k centres by k-means++ (Arthur and Vassilvitskii, 2007); fewer if the points run out."""
+    """Up to k centres by greedy k-means++ (Arthur and Vassilvitskii, 2007); fewer if the points run out."""
     centres = points[[random.integers(len(points))]]
-    gaps = squared_distances(centres, points)[0]
+    (gaps,) = squared_distances(centres, points)
     while len(centres) < k and gaps.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-        gaps = np.minimum(gaps, squared_distances(centres[-1:], points)[0])
+        options = points[random.choice(len(points), SEEDING_OPTIONS, p=gaps / gaps.sum())]
+        remaining = np.minimum(gaps, squared_distances(options, points))
+        best = remaining.sum(axis=1).astype(np.float32).argmin()
+        centres, gaps = np.vstack([centres, options[best]]), remaining[best]
     return centres
 
 

@@ -2,6 +2,7 @@
 
 from tillscope.plans.shared_sql import CLEANING
 
+# The keywords of each category, in the order they are tried.
 KEYWORD_CATEGORY = """
 CASE WHEN regexp_matches(lower(description), 'cup|cake|bowl|heart|frame|ceramic|glass|star') THEN 'Home'
      WHEN regexp_matches(lower(description), 'mug|lunch bag|tea set|colander|jam') THEN 'Kitchen'

@@ -60,6 +60,7 @@ def segment_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Size, mean figures and a descriptive name for every segment of every run."""
     segments = members_of_all_runs(open_store(spark, source)).groupBy("run_id", "cluster_label").agg(*size_and_means())
     recency, frequency, monetary = (F.col(f"avg_{name}") for name in RFM)
+    # Limits on a segment's mean purchases, spend and days since buying; the first name that fits is given.
     name = (
         F.when((frequency > 17) & (monetary > 1400) & (recency < 22), "Champions")
         .when(recency > 60, "At-risk")

@@ -52,18 +52,20 @@ class Store:
     def __init__(self, spark: SparkSession, location: object) -> None:
         self.spark = spark
         self.location = Location(spark, location)
-        self.version, self._datasets = self._newest()
+        self.version, self._datasets = self._newest(_listed_version(self.location / "manifests"))
 
     @classmethod
     def emptied(cls, spark: SparkSession, location: object) -> Store:
         """Start over at ``location`` with no datasets. The earlier files and manifests stay in place."""
         manifests = Location(spark, location) / "manifests"
-        (manifests / _manifest_name(_newest_version(manifests) + 1)).create("{}")
+        (manifests / _manifest_name(_listed_version(manifests) + 1)).create("{}")
         return cls(spark, location)
 
     def reopened(self) -> Store:
         """The same location as of its newest manifest."""
-        return Store(self.spark, self.location)
+        store = copy.copy(self)
+        store.version, store._datasets = self._newest(self.version)
+        return store
 
     def __contains__(self, name: str) -> bool:
         return name in self._datasets
@@ -83,7 +85,8 @@ class Store:
         paths = [str(path) for path in self.paths(name, label)]
         if not paths:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.load(paths, _format(name), schema, **FORMAT_OPTIONS[_format(name)])
+        reader = self.spark.read.option("mode", "FAILFAST")
+        return reader.load(paths, _format(name), schema, **FORMAT_OPTIONS[_format(name)])
 
     def document(self, name: str) -> dict | None:
         """Read a JSON document, or None if the store has none of that name."""
@@ -116,23 +119,28 @@ class Store:
     def branch(self, location: object | None = None) -> Store:
         """A store that starts with this one's datasets, without copying them, and changes on its own.
 
-        A branch that exists already is reopened as it stands.
+        A store that is at ``location`` already keeps the datasets that it has and gains the others.
         """
         branch = output_store(self.spark, location)
-        if not branch._datasets:
-            shared = copy.deepcopy(self._datasets)
-            for dataset in shared.values():
-                for part in dataset["parts"]:
-                    part["path"] = str(self.location / part["path"])
+        shared = {name: copy.deepcopy(dataset) for name, dataset in self._datasets.items() if name not in branch}
+        for dataset in shared.values():
+            for part in dataset["parts"]:
+                part["path"] = str(self.location / part["path"])
+        if shared:
             branch._commit(shared, {})
         return branch
 
     def _parts(self, name: str) -> list[dict]:
         return self._datasets[name]["parts"] if name in self else []
 
-    def _newest(self) -> tuple[int, dict]:
-        manifests = self.location / "manifests"
-        version = _newest_version(manifests)
+    def _newest(self, version: int) -> tuple[int, dict]:
+        """The newest manifest, found from a known ``version`` in growing strides; a stream leaves too many to list."""
+        manifests, stride = self.location / "manifests", 1
+        while stride:
+            if (manifests / _manifest_name(version + stride)).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
         if version:
             return version, json.loads((manifests / _manifest_name(version)).read_text())
         return 0, {
@@ -164,7 +172,7 @@ class Store:
     def _commit(self, replaced: dict, appended: dict) -> None:
         """Write the next manifest on top of whatever other jobs have published meanwhile."""
         for _ in range(COMMIT_ATTEMPTS):
-            version, current = self._newest()
+            version, current = self._newest(self.version)
             stale = [name for name in replaced if current.get(name) != self._datasets.get(name)]
             if stale:
                 raise ConcurrentChange(f"{', '.join(stale)} changed in {self.location} during this job")
@@ -202,7 +210,7 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _newest_version(manifests: Location) -> int:
+def _listed_version(manifests: Location) -> int:
     return max((int(name.removesuffix(".json")) for name in manifests.names()), default=0)
 
 

@@ -1,13 +1,12 @@
 """Tables that a stream keeps current, with every micro-batch applied exactly once.
 
-A batch never rewrites a table. It adds its changed rows under its batch number, and the rows of a key are
-combined when the table is read, and now and then for good.
+A batch does not rewrite a table. It adds its changed rows under its batch number, and the rows of a key are
+combined when the table is read. Every ``COMPACT_AFTER`` batches, the combined table takes the changes' place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,14 +63,25 @@ def apply_batch(batch: DataFrame, number: int, store: Store, targets: Targets) -
     applied = [int(label) for label in store.labels(next(iter(targets)).name)]
     if applied and number < applied[-1]:
         raise RuntimeError(f"the tables at {store.location} are at batch {applied[-1]}, ahead of their checkpoint")
+    # Spark saves a batch's state only if all of it is computed, which a join with an empty table would not do.
     if number in applied:
-        # Spark rebuilds the batch's state only if the batch is computed.
-        batch.write.format("noop").mode("append").save()
-        return
-    with cached(batch) if len(targets) > 1 else nullcontext():
-        changes = {table: step(batch).withColumn("_batch", F.lit(number)) for table, step in targets.items()}
-        if len(applied) < COMPACT_AFTER:
-            store.publish(append={table.name: rows for table, rows in changes.items()}, label=str(number))
-        else:
-            whole = {table.name: table.combined(rows.union(store.table(table.name))) for table, rows in changes.items()}
-            store.publish(whole, label=str(number))
+        _compute(batch)
+    elif list(targets.values()) == [unchanged]:
+        _publish(batch, number, store, targets)
+    else:
+        with cached(batch):
+            _compute(batch)
+            _publish(batch, number, store, targets)
+
+
+def _compute(batch: DataFrame) -> None:
+    batch.select().write.format("noop").mode("append").save()
+
+
+def _publish(batch: DataFrame, number: int, store: Store, targets: Targets) -> None:
+    changes = {table: step(batch).withColumn("_batch", F.lit(number)) for table, step in targets.items()}
+    if all(len(store.labels(table.name)) < COMPACT_AFTER for table in targets):
+        store.publish(append={table.name: rows for table, rows in changes.items()}, label=str(number))
+    else:
+        whole = {table.name: table.combined(rows.union(store.table(table.name))) for table, rows in changes.items()}
+        store.publish(whole, label=str(number))
