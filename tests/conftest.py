@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = (
         session_builder("tests")
-        .master("local[4]")
+        .master("local[8]")
         .config("spark.sql.shuffle.partitions", "4")
         # A zone with daylight saving time shows up any step that shifts the zoneless invoice dates.
         .config("spark.sql.session.timeZone", "America/New_York")

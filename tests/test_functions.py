@@ -119,4 +119,4 @@ def test_stored_sets_have_one_text_and_parse_back(spark):
 
 @pytest.mark.parametrize(("count", "total", "threshold"), [(7, 100, 0.07), (3 * 10**17, 10**18, 0.3)])
 def test_thresholds_are_exact_and_inclusive(spark, count, total, threshold):
-    assert apply(spark, [count - 1, count], reaches(X, F.lit(total), threshold), "long") == [False, True]
+    assert apply(spark, [count - 1, count], reaches(X, str(total), threshold), "long") == [False, True]

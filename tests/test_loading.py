@@ -83,8 +83,10 @@ def test_a_load_that_fails_validation_leaves_the_earlier_tables(loaded, folder_o
 
 
 def test_a_merge_corrects_and_adds_keeps_the_links_and_happens_once(spark, loaded, folder_of):
-    april = read_export(spark, folder_of(APRIL))
-    assert merge_rows(april, loaded)
+    april, unreadable = read_export(spark, folder_of(APRIL))
+    assert merge_rows(april, loaded, unreadable=unreadable)
+    assert_rows(loaded.table("unreadable_lines").select("line_text"), [[HEADER]])
+    assert loaded.table("unpriced_lines").isEmpty()
     expected = [("1", "10", 9, 2.0, 18.0, "corrected"), ("5", "13", 1, 1.0, 1.0, "added")]
     assert_rows(loaded.table("transaction_items"), expected)
     validate_sales(loaded)
@@ -93,7 +95,7 @@ def test_a_merge_corrects_and_adds_keeps_the_links_and_happens_once(spark, loade
     assert not merge_rows(april.repartition(3), loaded)
     assert sales(loaded) == merged
 
-    assert merge_rows(read_export(spark, folder_of(MARCH)), loaded)
+    assert merge_rows(read_export(spark, folder_of(MARCH))[0], loaded)
     origins = loaded.table("transaction_items").select("transaction_id", "product_id", "origin")
     assert_rows(origins, [("1", "10", "corrected"), ("1", "11", "corrected"), ("5", "13", "kept")])
 

@@ -22,6 +22,7 @@ QUERIES_WITH_HOT_KEYS = (
     "overview_kpis",
     "newest_line_items",
     "export_worst_outliers",
+    "outlier_review_lines",
     "segment_product_affinity",
     "customer_segment_history",
     "rule_changes_between_runs",

@@ -38,14 +38,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> dict | None:
     if args.command == "bootstrap":
-        return {"changed": bootstrap(read_export(spark, args.folder), args.store)}
+        raw, unreadable = read_export(spark, args.folder)
+        return {"changed": bootstrap(raw, args.store, unreadable)}
     store = Store(spark, args.store) if args.command == "load" else open_store(spark, args.store)
     match args.command:
         case "load":
             load_csv_folder(args.folder, store, args.free_form_dates)
             return store.document(REPORT)
         case "merge":
-            return {"changed": merge_rows(read_export(spark, args.folder), store)}
+            raw, unreadable = read_export(spark, args.folder)
+            return {"changed": merge_rows(raw, store, unreadable=unreadable)}
         case "rules":
             return {"run_id": run_association(store, args.min_support, args.metric, args.threshold, args.request)}
         case "segments":

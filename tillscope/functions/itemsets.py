@@ -11,6 +11,7 @@ STRONG_CONFIDENCE = 0.25
 
 
 def parse_ids(stored: Column | str) -> Column:
+    """A stored set as an array."""
     return F.from_json(stored, "array<string>")
 
 
@@ -21,6 +22,7 @@ def stored_ids(ids: Column | str) -> Column:
 
 
 def listed_ids(ids: Column | str) -> Column:
+    """``a, b``."""
     return F.array_join(ids, ", ")
 
 
@@ -44,4 +46,5 @@ def is_strong(min_lift: float = STRONG_LIFT, min_confidence: float = STRONG_CONF
 
 
 def holds_all(basket: Column, ids: Column) -> Column:
+    """Whether the array ``basket`` contains every one of ``ids``."""
     return F.forall(ids, lambda member: F.array_contains(basket, member))

@@ -16,12 +16,12 @@ def as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**9)
 
 
-def wide(count: Column | str) -> Column:
-    """A count in a type in which products of counts do not overflow."""
-    return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
+def reaches(numerator: str, denominator: str, threshold: float) -> Column:
+    """Whether the ratio of two counts, given as SQL, reaches ``threshold``. Division by zero counts as infinite."""
+    fraction = as_fraction(threshold)
+    return F.expr(f"{product(numerator, fraction.denominator)} >= {product(denominator, fraction.numerator)}")
 
 
-def reaches(numerator: Column | str, denominator: Column | str, threshold: float) -> Column:
-    """Whether ``numerator / denominator >= threshold``. A zero denominator counts as an infinite ratio."""
-    fraction = as_fraction(threshold)
-    return wide(numerator) * fraction.denominator >= wide(denominator) * fraction.numerator
+def product(count: str, factor: str | int) -> str:
+    """SQL for the product of two counts, in a type in which it cannot overflow."""
+    return f"CAST({count} AS DECIMAL(38, 0)) * ({factor})"

@@ -33,7 +33,7 @@ OUTLIERS_REQUEST = "bootstrap-outliers"
 DAMAGE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
-def bootstrap(raw: DataFrame, location: str) -> bool:
+def bootstrap(raw: DataFrame, location: str, unreadable: DataFrame | None = None) -> bool:
     """Load ``raw``, run the three miners and evaluate them. Returns False if the store was ready already.
 
     Every step publishes on its own and is skipped once it has, so a restart goes on where the job stopped.
@@ -43,7 +43,7 @@ def bootstrap(raw: DataFrame, location: str) -> bool:
     if ready and (SUMMARY in store or not run_for_request(store, OUTLIERS_REQUEST)):
         return False
     if not all(name in store for name in (*SALES_KEYS, REPORT)):
-        load_rows(raw, store)
+        load_rows(raw, store, unreadable=unreadable)
     run_association(store, request=RULES_REQUEST)
     run_segmentation(store, SEGMENTS, request=SEGMENTS_REQUEST)
     run_outlier_detection(store, request=OUTLIERS_REQUEST)

@@ -27,6 +27,7 @@ DECISIONS = {
 
 
 def report_document(counts: dict) -> dict:
+    """The cleaning report: the counts, and one sentence for each decision."""
     return {"counts": counts, "cleaning_decisions": [text.format(counts[name]) for name, text in DECISIONS.items()]}
 
 

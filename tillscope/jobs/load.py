@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +22,12 @@ class InvalidLoad(ValueError):
 
 def load_csv_folder(folder: str, store: Store, free_form_dates: bool = False) -> None:
     """Replace the store's sales with the CSV exports in ``folder``; lines that cannot be read are kept aside."""
-    parsed = csv_export.read_lines(store.spark, folder)
-    readable = F.col("status") == csv_export.READABLE
-    unreadable = parsed.where(~readable).select("file_name", "line_in_file", "line_no", "status", "line_text")
-    load_rows(parsed.where(readable), store, free_form_dates, {"unreadable_lines": unreadable})
+    raw, unreadable = csv_export.read_export(store.spark, folder)
+    load_rows(raw, store, free_form_dates, unreadable)
 
 
-def load_rows(
-    raw: DataFrame, store: Store, free_form_dates: bool = False, extra: Mapping[str, DataFrame] | None = None
-) -> None:
-    """Clean ``raw`` and replace the four sales tables, the cleaning report and ``extra`` tables together.
+def load_rows(raw: DataFrame, store: Store, free_form_dates: bool = False, unreadable: DataFrame | None = None) -> None:
+    """Clean ``raw`` and replace the four sales tables, the cleaning report and the lines set aside together.
 
     Nothing becomes visible unless the written tables pass ``validate_sales``. Recorded runs are kept.
     With ``free_form_dates``, hand-typed dates are read instead of dropped.
@@ -44,10 +39,11 @@ def load_rows(
         "products": lambda: normalising.products_of(lines),
         "transaction_headers": normalising.headers_of(lines),
         "transaction_items": normalising.items_of(lines),
-        "unpriced_lines": lines.where(F.col("unit_price").isNull()),
+        "unpriced_lines": normalising.unpriced(lines),
         REPORT: lambda: report_document(cleaning.counts_of(outcome).first().asDict()),
-        **(extra or {}),
     }
+    if unreadable is not None:
+        datasets["unreadable_lines"] = unreadable
     store.publish(datasets, check=validate_sales)
 
 

@@ -64,8 +64,14 @@ MERGES = {
 }
 
 
-def merge_rows(raw: DataFrame, store: Store, tables: Sequence[str] = tuple(MERGES)) -> bool:
-    """Clean ``raw`` and merge it into ``tables``, which change together. Returns False if they had it already."""
+def merge_rows(
+    raw: DataFrame, store: Store, tables: Sequence[str] = tuple(MERGES), unreadable: DataFrame | None = None
+) -> bool:
+    """Clean ``raw`` and merge it into ``tables``, which change together. Returns False if they had it already.
+
+    The export's ``unreadable`` lines, if given, are stored in the same step; a merge into all four tables also
+    stores the lines that have no price.
+    """
     lines = cleaning.clean_lines(raw)
     # Median prices take several passes over the lines, as do several tables.
     if "products" in tables or len(tables) > 1:
@@ -77,9 +83,13 @@ def merge_rows(raw: DataFrame, store: Store, tables: Sequence[str] = tuple(MERGE
         for table, (batch, _) in zip(tables, batches, strict=True)
         if store.labels(table) != [fingerprint]
     }
-    if merged:
-        store.publish(merged, label=fingerprint)
-    return bool(merged)
+    if not merged:
+        return False
+    set_aside = {} if unreadable is None else {"unreadable_lines": unreadable}
+    if set(tables) == set(MERGES):
+        set_aside["unpriced_lines"] = normalising.unpriced(lines)
+    store.publish({**merged, **set_aside}, label=fingerprint)
+    return True
 
 
 def upsert_transaction_items(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

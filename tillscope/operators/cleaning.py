@@ -93,6 +93,7 @@ def cleaning_outcome(raw: DataFrame, read_date: DateReader = fixed_format_date)
 
 
 def lines_of(outcome: DataFrame) -> DataFrame:
+    """The same rows as ``clean_lines`` gives."""
     return outcome.where(F.col("reason").isNull()).select(*FIELDS)
 
 

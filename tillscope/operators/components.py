@@ -3,6 +3,7 @@
 In each pass a task gets all links of some nodes, joins up whatever they connect, and replaces them with
 links to the lowest node of each piece. Neighbourhoods merge in every pass, so a long chain shrinks
 geometrically and not by one link at a time. The passes end when every component is a star.
+A star's links meet in one task, which suits graphs of products: the catalogue bounds them, not the sales.
 """
 
 from __future__ import annotations

@@ -46,6 +46,7 @@ def pair_counts(
     shape = {"n_products": n_products, "block_rows": block_rows}
 
     coded = lookup(lines, products.drop("n"), "product_id", spread_by="transaction_id")
+    # A basket has at most n_products codes.
     baskets = coded.groupBy("transaction_id").agg(F.collect_list("code").alias("codes")).select("codes")
     messages = baskets.mapInArrow(
         partial(_multiply, wide_basket=wide_basket, **shape), "block int, entries binary, counts binary"

@@ -53,7 +53,8 @@ def frequent_itemsets(
     """Every set of ``item`` values in at least ``min_support`` of the transactions, and ``min_baskets``.
 
     Returns the sorted ``items``, ``n_baskets`` holding them and ``all_baskets``. With ``by``, a numeric
-    segment label, each segment is mined on its own within the same passes. Repeated lines count once.
+    column with few values (a segment, a month), each group is mined on its own within the same passes.
+    Repeated lines count once.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")

@@ -21,6 +21,7 @@ def with_category(rows: DataFrame) -> DataFrame:
 
 
 def customers_of(lines: DataFrame) -> DataFrame:
+    """Each customer with a country and the times of the first and last purchase."""
     return lines.groupBy("customer_id").agg(
         first_present("country", F.struct(*LINE_KEY)),
         F.min("invoice_date").alias("first_seen"),
@@ -38,10 +39,16 @@ def products_of(lines: DataFrame) -> DataFrame:
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
+    """Each invoice with its customer, time and country."""
     fields = (first_present(name, "stock_code") for name in ("customer_id", "invoice_date", "country"))
     return lines.groupBy(F.col("invoice_no").alias("transaction_id")).agg(*fields)
 
 
+def unpriced(lines: DataFrame) -> DataFrame:
+    """The lines that ``items_of`` leaves out."""
+    return lines.where(F.col("unit_price").isNull())
+
+
 def items_of(lines: DataFrame) -> DataFrame:
     """The lines that have a price; without one a line cannot be valued."""
     return lines.where(F.col("unit_price").isNotNull()).select(

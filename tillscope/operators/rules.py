@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.ratios import reaches, wide
+from tillscope.functions.ratios import product, reaches
 from tillscope.operators.containment import SetIndex
 
-METRICS = ("support", "confidence", "lift", "leverage", "conviction")
+_OBSERVED, _EXPECTED = product("n_baskets", "all_baskets"), product("n_antecedent", "n_consequent")
+# Each metric as a numerator and a denominator in whole numbers.
+METRIC_RATIOS = {
+    "support": ("n_baskets", "all_baskets"),
+    "confidence": ("n_baskets", "n_antecedent"),
+    "lift": (_OBSERVED, _EXPECTED),
+    "leverage": (f"{_OBSERVED} - {_EXPECTED}", product("all_baskets", "all_baskets")),
+    "conviction": (
+        product("all_baskets - n_consequent", "n_antecedent"),
+        product("n_antecedent - n_baskets", "all_baskets"),
+    ),
+}
+METRICS = tuple(METRIC_RATIOS)
 
 
 def require_metric(metric: str) -> None:
@@ -32,12 +44,11 @@ def association_rules(itemsets: DataFrame, metric: str, threshold: float, by: st
         members = F.expr(f"filter(items, (item, place) -> getbit(picks, place) = {bit})")
         rules = rules.withColumn(side, members).join(counts, [*segment, side])
 
-    ratios = _metric_ratios()
     metrics = {
-        name: F.coalesce(F.try_divide(above.cast("double"), below.cast("double")), F.lit(0.0))
-        for name, (above, below) in ratios.items()
+        name: F.expr(f"coalesce(try_divide(double({above}), double({below})), 0D)")
+        for name, (above, below) in METRIC_RATIOS.items()
     }
-    return rules.where(reaches(*ratios[metric], threshold)).withColumns(metrics).drop("items", "picks")
+    return rules.where(reaches(*METRIC_RATIOS[metric], threshold)).withColumns(metrics).drop("items", "picks")
 
 
 def measured_rules(rules: DataFrame, lines: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
@@ -68,15 +79,3 @@ def measured_rules(rules: DataFrame, lines: DataFrame, min_support: float, min_c
         F.try_divide(confidence, F.try_divide("n_consequent", "all_baskets")).alias("lift"),
         ((F.col("n_both") > 0) & holds).alias("still_holds"),
     )
-
-
-def _metric_ratios() -> dict[str, tuple[Column, Column]]:
-    """Each metric as a numerator and a denominator in whole numbers."""
-    both, left, right, total = map(wide, ("n_baskets", "n_antecedent", "n_consequent", "all_baskets"))
-    return {
-        "support": (both, total),
-        "confidence": (both, left),
-        "lift": (both * total, left * right),
-        "leverage": (both * total - left * right, total * total),
-        "conviction": ((total - right) * left, (left - both) * total),
-    }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.filters import within_days
 from tillscope.functions.itemsets import STRONG_CONFIDENCE, STRONG_LIFT, listed_ids
 from tillscope.functions.products import is_charge
-from tillscope.functions.ratios import as_fraction, reaches, wide
+from tillscope.functions.ratios import as_fraction, product, reaches
 from tillscope.operators.cleaning import LINE_KEY, is_cancelled, tidied
 from tillscope.operators.components import connected_components
 from tillscope.operators.cooccurrence import pair_counts
@@ -199,8 +199,8 @@ def product_bundle_groups(
     items = _items(spark, source)
     all_baskets = _count_baskets(items)
     pairs = pair_counts(items, max(min_baskets, math.ceil(as_fraction(min_support) * all_baskets)))
-    confident = reaches("n_together", F.least("n_product", "n_partner"), min_confidence)
-    lifted = reaches(wide("n_together") * all_baskets, wide("n_product") * wide("n_partner"), min_lift)
+    confident = reaches("n_together", "least(n_product, n_partner)", min_confidence)
+    lifted = reaches(product("n_together", all_baskets), product("n_product", "n_partner"), min_lift)
     links = materialize(pairs.where(confident & lifted).select("product_id", "partner_id"))
 
     members = connected_components(links).toDF("product_id", "bundle_id")

@@ -77,8 +77,8 @@ def outlier_review_lines(spark: SparkSession, source: Source, run_id: str | None
     store = open_store(spark, source)
     worst = _first_scored(store, run_id, is_flagged(), STRANGEST_FIRST, count)
     labels = members(store).select("customer_id", "cluster_label").join(worst, "customer_id", "left_semi")
-    items = store.table("transaction_items").join(worst, "transaction_id")
-    lines = listed_items(items, store.table("products"), "description", "category")
+    items = listed_items(_items_of_few(store, worst), store.table("products"), "description", "category")
+    lines = items.join(worst, "transaction_id")
     return lines.join(labels, "customer_id", "left").select(
         "transaction_id",
         "product_id",

@@ -24,6 +24,7 @@ MEDIAN_ACCURACY = 500
 
 def listed_items(items: DataFrame, products: DataFrame, *details: str) -> DataFrame:
     """The items whose product is among ``products``, with their ``line_total`` and the product's details."""
+    items = items.select("transaction_id", "product_id", "quantity", "unit_price")
     listed = lookup(items, products.select("product_id", *details), "product_id", spread_by="transaction_id")
     return listed.withColumn("line_total", line_total())
 

@@ -24,7 +24,7 @@ WITH {SOLD_LINES}
 SELECT transaction_id, product_id,
        row_number() OVER (ORDER BY invoice_date DESC, transaction_id, product_id)::INT AS place,
        strftime(invoice_date, '%Y-%m-%d') AS invoice_day, customer_id, country,
-       product_id || ' · ' || left(description, 36) AS product_label, category, quantity, unit_price, line_total
+       concat_ws(' · ', product_id, left(description, 36)) AS product_label, category, quantity, unit_price, line_total
 FROM sold QUALIFY place <= 400
 """
 

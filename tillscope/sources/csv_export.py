@@ -25,9 +25,13 @@ _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The readable rows of the CSV files in ``folder``, in the shape of ``invoice_lines``."""
-    return read_lines(spark, folder).where(F.col("status") == READABLE).select("line_no", *EXPORT_FIELDS)
+def read_export(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the CSV files in ``folder``, in the shape of ``invoice_lines``, and the unreadable lines."""
+    lines, readable = read_lines(spark, folder), F.col("status") == READABLE
+    return (
+        lines.where(readable).select("line_no", *EXPORT_FIELDS),
+        lines.where(~readable).select("file_name", "line_in_file", "line_no", "status", "line_text"),
+    )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

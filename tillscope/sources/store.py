@@ -17,7 +17,6 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope.concurrency import run_together
@@ -152,9 +151,7 @@ class Store:
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with the columns and types of the table that they are about to join."""
         schema = self._datasets[name]["schema"] if name in self else TABLES.get(name)
-        if schema is None:
-            return rows
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
+        return rows.to(StructType.fromDDL(schema)) if schema else rows
 
     def _write(self, name: str, content: Content, label: str | None) -> dict:
         content = content() if callable(content) else content

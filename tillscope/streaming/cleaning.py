@@ -68,6 +68,9 @@ def _line_changes(rows: DataFrame) -> DataFrame:
 
 
 def _dropped_rows(rows: DataFrame) -> DataFrame:
-    broken = rows.where("reason IS NOT NULL").select(*FIELDS, "reason", "line_no", F.lit(None), F.lit(1))
-    repeats = rows.where("copies > 1").select(*FIELDS, F.lit(DUPLICATE), "last_line_no", "line_no", F.col("copies") - 1)
-    return broken.union(repeats).toDF(*FIELDS, "reason", "line_no", "duplicate_of", "n_rows")
+    """An entry for a row's first copy if that breaks a rule, and one for its further copies if it has any."""
+    entries = F.expr(f"""
+        stack(2, reason, line_no, NULL, 1L, '{DUPLICATE}', last_line_no, line_no, copies - 1)
+        AS (reason, line_no, duplicate_of, n_rows)
+    """)
+    return rows.select(*FIELDS, entries).where("reason IS NOT NULL AND n_rows > 0")

@@ -38,6 +38,7 @@ class LiveTable:
         return self.combined(store.reopened().table(self.name)).drop("_batch")
 
     def combined(self, changes: DataFrame) -> DataFrame:
+        """One row per key, in a form that can be combined with further changes."""
         values = changes.drop(*self.key).columns
         merged = ((F.max(name) if name == "_batch" else self.combine(name)).alias(name) for name in values)
         return changes.groupBy(*self.key).agg(*merged).select(*changes.columns)
