@@ -141,6 +141,14 @@ def test_pair_counts_are_exact_on_every_route(spark, monkeypatch, wide_basket, m
     assert [partner for _, partner in ranked] == sorted(dict(ranked).values(), key=lambda p: (-together["p3", p], p))
 
 
+@pytest.mark.parametrize(("min_together", "top"), [(1, 3), (2, None)])
+def test_sparing_the_widest_basket_changes_no_wanted_pair(spark, min_together, top):
+    wide = [[f"p{number}" for number in range(first, 400, step)] for first, step in ((5, 1), (0, 3), (0, 7))]
+    lines = lines_of(spark, [*random_baskets(n_products=200, count=60), *wide])
+    expected = pair_counts(lines).where(f"n_together >= {min_together} AND place <= {top or 400}")
+    assert_rows(pair_counts(lines, min_baskets=min_together, top=top, wide_basket=20), expected)
+
+
 def test_components_follow_long_chains_across_partitions(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     nodes = [f"n{number}" for number in range(900)]

@@ -5,6 +5,7 @@ In floating point 0.07 * 100 exceeds 7, so a set in exactly 7 of 100 baskets wou
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -16,6 +17,11 @@ def as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**9)
 
 
+def least_count(share: float, total: int) -> int:
+    """The smallest count that is at least ``share`` of ``total``."""
+    return math.ceil(as_fraction(share) * total)
+
+
 def reaches(numerator: str, denominator: str, threshold: float) -> Column:
     """Whether the ratio of two counts, given as SQL, reaches ``threshold``. Division by zero counts as infinite."""
     fraction = as_fraction(threshold)

@@ -1,17 +1,20 @@
 """How often products share a basket, exactly and without a row for each pair in each basket.
 
-The counts are the sparse matrix product of the basket matrix with itself. Tasks multiply their own baskets
-and add up the result before anything is shuffled; the sums travel packed, one message per block of matrix
-rows. A very wide basket is cheaper to send than its product, so it goes whole to each block that it touches
-and its work is shared among them. A block's size is bounded however popular its products are, and only the
-entries that the caller asks for leave it.
+The counts are the sparse matrix product of the basket matrix with itself, cut into blocks of matrix rows. A
+block's size is bounded however popular its products are, and only the wanted entries leave it. Baskets reach the
+blocks in three ways:
+
+- Tasks multiply out their ordinary baskets and add up the result; the sums travel packed, one message per block.
+- A wide basket is cheaper to send than its product, so it goes whole to each block that it touches.
+- The widest basket is never multiplied out. Each task gets one copy and adds 1 to the entries that lie within
+  it, so one basket may hold any share of the lines without costing their square.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -19,59 +22,154 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.ratios import least_count
 from tillscope.operators.arrays import chunks
 from tillscope.operators.joins import lookup
-from tillscope.operators.layout import fixed_partitions
+from tillscope.operators.layout import fits_broadcast, fixed_partitions
 from tillscope.operators.ranking import with_place
+from tillscope.sources.scratch import materialize
 
 # About the most matrix entries that a task holds at a time.
 MAX_ENTRIES = 1 << 22
 WIDE_BASKET = 512
 
+# Summed entries for a block or, without counts, the codes of one basket. The widest has a negative block.
+_MESSAGES = "block int, entries binary, counts binary"
+_PAIRS = "product long, partner long, place long, n_together long"
+
 
 def pair_counts(
-    lines: DataFrame, min_together: int = 1, top: int | None = None, wide_basket: int = WIDE_BASKET
+    lines: DataFrame,
+    min_support: float = 0,
+    min_baskets: int = 1,
+    top: int | None = None,
+    wide_basket: int = WIDE_BASKET,
 ) -> DataFrame:
-    """Ordered pairs of ``product_id`` and ``partner_id`` that share at least ``min_together`` baskets.
+    """Ordered pairs of ``product_id`` and ``partner_id`` in ``min_support`` of the baskets and ``min_baskets``.
 
-    ``n_together``, ``n_product`` and ``n_partner`` count baskets. ``place`` ranks a product's partners by
-    falling count, then by id; ``top`` keeps the first few. A product is in a transaction's lines once.
+    ``n_together``, ``n_product``, ``n_partner`` and ``all_baskets`` count baskets. ``place`` ranks a product's
+    partners by falling count, then by id; ``top`` keeps the first few. A product is in a transaction's lines once.
     """
+    sizes = lines.groupBy("transaction_id").count()
+    all_baskets, widest = sizes.agg(F.count("*"), F.max_by("transaction_id", "count")).first()
+    min_together = max(min_baskets, least_count(min_support, all_baskets))
+
     sales = lines.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_together)
     # Codes follow the order of the ids, so that they break ties as the ids do.
-    products = with_place(sales, ["product_id"]).select("product_id", "n", (F.col("place") - 1).alias("code"))
-    n_products = max(products.count(), 1)
-    tasks = fixed_partitions(lines.sparkSession)
-    block_rows = max(1, min(math.ceil(n_products / tasks), MAX_ENTRIES // n_products))
-    shape = {"n_products": n_products, "block_rows": block_rows}
+    products = with_place(sales, ["product_id"]).selectExpr("product_id", "n", "bigint(place - 1) AS code")
+    job = _Job(max(products.count(), 1), fixed_partitions(lines.sparkSession), min_together, top, wide_basket)
 
     coded = lookup(lines, products.drop("n"), "product_id", spread_by="transaction_id")
-    # A basket has at most n_products codes.
-    baskets = coded.groupBy("transaction_id").agg(F.collect_list("code").alias("codes")).select("codes")
-    messages = baskets.mapInArrow(
-        partial(_multiply, wide_basket=wide_basket, **shape), "block int, entries binary, counts binary"
-    )
-    pairs = messages.repartitionById(tasks, "block").sortWithinPartitions("block").mapInArrow(
-        partial(_merge, min_together=min_together, top=top, **shape),
-        "product long, partner long, place long, n_together long",
-    )
+    # A basket has at most one code per product.
+    baskets = coded.groupBy("transaction_id").agg(F.collect_list("code").alias("codes"))
+    marked = baskets.select("codes", (F.col("transaction_id") == F.lit(widest)).alias("is_widest"))
+    messages = marked.mapInArrow(job.multiply, _MESSAGES).repartitionById(job.tasks, "block")
+    pairs = messages.sortWithinPartitions("block").mapInArrow(job.merge, _PAIRS)
+    if not fits_broadcast(products):
+        # The lookups then sample the pairs for hot keys, which must not compute them again.
+        pairs = materialize(pairs)
     for side, other in (("product", "partner"), ("partner", "product")):
-        names = products.toDF(f"{side}_id", f"n_{side}", side).withColumn(side, F.col(side).cast("long"))
-        pairs = lookup(pairs, names, side, spread_by=other)
-    return pairs.withColumn("place", F.col("place").cast("int")).drop("product", "partner")
+        pairs = lookup(pairs, products.toDF(f"{side}_id", f"n_{side}", side), side, spread_by=other)
+    totals = {"place": F.col("place").cast("int"), "all_baskets": F.lit(all_baskets)}
+    return pairs.withColumns(totals).drop("product", "partner")
+
+
+@dataclass(frozen=True)
+class _Job:
+    """What the tasks on either side of the shuffle do. The entry of products a and b is ``a * n_products + b``."""
+
+    n_products: int
+    tasks: int
+    min_together: int
+    top: int | None
+    wide_basket: int
+
+    @property
+    def block_rows(self) -> int:
+        return max(1, min(math.ceil(self.n_products / self.tasks), MAX_ENTRIES // self.n_products))
+
+    def multiply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From baskets to messages."""
+        tally = _Tally()
+        for batch in batches:
+            codes, offsets = batch["codes"].values.to_numpy(), batch["codes"].offsets.to_numpy()
+            sizes = np.diff(offsets)
+            for row in np.flatnonzero(sizes > self.wide_basket):
+                yield from self._send(np.sort(codes[offsets[row] : offsets[row + 1]]), batch["is_widest"][row].as_py())
+            for size in np.unique(sizes[(sizes > 1) & (sizes <= self.wide_basket)]).tolist():
+                alike = codes[offsets[:-1][sizes == size, None] + np.arange(size)]
+                for some in chunks(alike, MAX_ENTRIES // (4 * size * size)):
+                    tally.add(*np.unique(some[:, :, None] * self.n_products + some[:, None, :], return_counts=True))
+                    if tally.size > 1.5 * MAX_ENTRIES and len(tally.totals()[0]) > MAX_ENTRIES:
+                        yield from self._flush(tally)
+                        tally = _Tally()
+        if tally.size:
+            yield from self._flush(tally)
+
+    def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From messages, sorted by block, to the wanted pairs."""
+        # Partners that share only the widest basket with a product all count 1, so only the lowest can be wanted.
+        lone_partners = 0 if self.min_together > 1 else self.n_products if self.top is None else self.top + 1
+        widest, in_widest = np.empty(0, np.int64), np.zeros(self.n_products, bool)
+        messages = (message for batch in batches for message in batch.to_pylist())
+        for block, own in groupby(messages, key=lambda message: message["block"]):
+            if block < 0:
+                widest = _unpacked(next(own)["entries"])
+                in_widest[widest] = True
+                continue
+            tally = _Tally()
+            tally.add(self._entries(widest, block, lone_partners), 0)
+            for message in own:
+                if message["counts"] is None:
+                    tally.add(self._entries(_unpacked(message["entries"]), block, self.n_products), 1)
+                else:
+                    tally.add(_unpacked(message["entries"]), _unpacked(message["counts"]))
+            entries, counts = tally.totals()
+            products, partners = np.divmod(entries, self.n_products)
+            yield self._ranked(products, partners, counts + (in_widest[products] & in_widest[partners]))
+
+    def _send(self, basket: np.ndarray, is_widest: bool) -> Iterator[pa.RecordBatch]:
+        if is_widest:
+            yield from (_message(task - self.tasks, basket) for task in range(self.tasks))
+        # The widest basket's blocks get an empty message, lest they have none and be passed over.
+        for block in np.unique(basket // self.block_rows):
+            yield _message(block, basket[:0] if is_widest else basket)
+
+    def _flush(self, tally: _Tally) -> Iterator[pa.RecordBatch]:
+        entries, counts = tally.totals()
+        blocks = entries // (self.block_rows * self.n_products)
+        starts = _run_starts(blocks)
+        return map(_message, blocks[starts], np.split(entries, starts[1:]), np.split(counts, starts[1:]))
+
+    def _entries(self, basket: np.ndarray, block: int, n_partners: int) -> np.ndarray:
+        """The entries of a sorted basket's products in ``block`` with its lowest ``n_partners``."""
+        first, end = np.searchsorted(basket, [block * self.block_rows, (block + 1) * self.block_rows])
+        return (basket[first:end, None] * self.n_products + basket[:n_partners]).ravel()
+
+    def _ranked(self, products: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        wanted = np.flatnonzero((products != partners) & (counts >= self.min_together))
+        # The entries are in partner order within each product, and the sort is stable.
+        ranked = wanted[np.lexsort((-counts[wanted], products[wanted]))]
+        starts = _run_starts(products[ranked])
+        places = np.arange(1, len(ranked) + 1) - np.repeat(starts, np.diff(starts, append=len(ranked)))
+        if self.top is not None:
+            ranked, places = ranked[places <= self.top], places[places <= self.top]
+        return pa.record_batch(
+            {"product": products[ranked], "partner": partners[ranked], "place": places, "n_together": counts[ranked]}
+        )
 
 
 class _Tally:
-    """Counts per matrix entry, where the entry of products a and b is ``a * n_products + b``."""
+    """Counts per matrix entry."""
 
     def __init__(self) -> None:
         self._parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.size = 0
 
-    def add(self, entries: np.ndarray, counts: np.ndarray) -> None:
-        self._parts.append((entries, counts))
+    def add(self, entries: np.ndarray, counts: np.ndarray | int) -> None:
+        self._parts.append((entries, np.broadcast_to(counts, entries.shape)))
         self.size += len(entries)
-        if self.size > 2 * MAX_ENTRIES:
+        if self.size > 2 * max(MAX_ENTRIES, len(self._parts[0][0])):
             self.totals()
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
@@ -89,67 +187,9 @@ def _run_starts(ordered: np.ndarray) -> np.ndarray:
 
 
 def _message(block: int, entries: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
-    """Summed entries for a block or, without counts, the codes of one wide basket."""
     packed = [pa.array([None if part is None else part.tobytes()], pa.binary()) for part in (entries, counts)]
     return pa.record_batch([pa.array([block], pa.int32()), *packed], names=["block", "entries", "counts"])
 
 
-def _multiply(
-    batches: Iterator[pa.RecordBatch], n_products: int, block_rows: int, wide_basket: int
-) -> Iterator[pa.RecordBatch]:
-    def flush(full: _Tally) -> Iterator[pa.RecordBatch]:
-        entries, counts = full.totals()
-        blocks = entries // (block_rows * n_products)
-        starts = _run_starts(blocks)
-        yield from map(_message, blocks[starts], np.split(entries, starts[1:]), np.split(counts, starts[1:]))
-
-    tally = _Tally()
-    for batch in batches:
-        lists = batch.column("codes")
-        codes, offsets = lists.values.to_numpy().astype(np.int64), lists.offsets.to_numpy()
-        sizes = np.diff(offsets)
-        for size in np.unique(sizes[sizes > 1]).tolist():
-            alike = codes[offsets[:-1][sizes == size, None] + np.arange(size)]
-            if size > wide_basket:
-                for basket in np.sort(alike):
-                    yield from (_message(block, basket) for block in np.unique(basket // block_rows))
-                continue
-            for some in chunks(alike, MAX_ENTRIES // (4 * size * size)):
-                tally.add(*np.unique(some[:, :, None] * n_products + some[:, None, :], return_counts=True))
-                if tally.size > 1.5 * MAX_ENTRIES and len(tally.totals()[0]) > MAX_ENTRIES:
-                    yield from flush(tally)
-                    tally = _Tally()
-    if tally.size:
-        yield from flush(tally)
-
-
-def _merge(
-    batches: Iterator[pa.RecordBatch], n_products: int, block_rows: int, min_together: int, top: int | None
-) -> Iterator[pa.RecordBatch]:
-    messages = (message for batch in batches for message in batch.to_pylist())
-    for block, own in groupby(messages, key=lambda message: message["block"]):
-        tally = _Tally()
-        for message in own:
-            entries = np.frombuffer(message["entries"], np.int64)
-            if message["counts"] is None:
-                entries = (entries[entries // block_rows == block, None] * n_products + entries).ravel()
-                tally.add(entries, np.ones_like(entries))
-            else:
-                tally.add(entries, np.frombuffer(message["counts"], np.int64))
-        yield _ranked(*tally.totals(), n_products, min_together, top)
-
-
-def _ranked(
-    entries: np.ndarray, counts: np.ndarray, n_products: int, min_together: int, top: int | None
-) -> pa.RecordBatch:
-    products, partners = np.divmod(entries, n_products)
-    wanted = np.flatnonzero((products != partners) & (counts >= min_together))
-    # The entries are in partner order within each product, and the sort is stable.
-    ranked = wanted[np.lexsort((-counts[wanted], products[wanted]))]
-    starts = _run_starts(products[ranked])
-    places = np.arange(1, len(ranked) + 1) - np.repeat(starts, np.diff(starts, append=len(ranked)))
-    if top is not None:
-        ranked, places = ranked[places <= top], places[places <= top]
-    return pa.record_batch(
-        {"product": products[ranked], "partner": partners[ranked], "place": places, "n_together": counts[ranked]}
-    )
+def _unpacked(numbers: bytes) -> np.ndarray:
+    return np.frombuffer(numbers, np.int64)

@@ -21,7 +21,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.ratios import as_fraction
+from tillscope.functions.ratios import least_count
 from tillscope.operators.arrays import chunks, matrix
 from tillscope.sources.scratch import local_frame, materialize
 
@@ -61,7 +61,7 @@ def frequent_itemsets(
     segment = (F.col(by) if by else F.lit(0)).cast("long")
     lines = lines.select(segment.alias("segment"), "transaction_id", F.col(item).alias("item"))
     sizes = dict(lines.groupBy("segment").agg(F.count_distinct("transaction_id")).collect())
-    needed = {s: max(min_baskets, math.ceil(as_fraction(min_support) * size)) for s, size in sizes.items()}
+    needed = {s: max(min_baskets, least_count(min_support, size)) for s, size in sizes.items()}
     segments = _Segments(sizes, needed)
     try:
         found = local_frame(lines.sparkSession, _count_candidates(lines, segments, max_counters), RESULT_SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.filters import within_days
 from tillscope.functions.itemsets import STRONG_CONFIDENCE, STRONG_LIFT, listed_ids
 from tillscope.functions.products import is_charge
-from tillscope.functions.ratios import as_fraction, product, reaches
+from tillscope.functions.ratios import product, reaches
 from tillscope.operators.cleaning import LINE_KEY, is_cancelled, tidied
 from tillscope.operators.components import connected_components
 from tillscope.operators.cooccurrence import pair_counts
@@ -173,17 +173,15 @@ def sweep_rule_thresholds(
 
 def product_pair_affinity(spark: SparkSession, source: Source, count: int = 8) -> DataFrame:
     """For every product, however rare, the products most often bought with it."""
-    items = _items(spark, source)
-    all_baskets = _count_baskets(items)
     confidence = F.col("n_together") / F.col("n_product")
-    return pair_counts(items, top=count).select(
+    return pair_counts(_items(spark, source), top=count).select(
         "product_id",
         "partner_id",
         "place",
         "n_together",
-        (F.col("n_together") / all_baskets).alias("support"),
+        (F.col("n_together") / F.col("all_baskets")).alias("support"),
         confidence.alias("confidence"),
-        (confidence / (F.col("n_partner") / all_baskets)).alias("lift"),
+        (confidence / (F.col("n_partner") / F.col("all_baskets"))).alias("lift"),
     )
 
 
@@ -196,11 +194,9 @@ def product_bundle_groups(
     min_lift: float = STRONG_LIFT,
 ) -> DataFrame:
     """Bundles of products that chains of strong pair rules connect, each named after its lowest product."""
-    items = _items(spark, source)
-    all_baskets = _count_baskets(items)
-    pairs = pair_counts(items, max(min_baskets, math.ceil(as_fraction(min_support) * all_baskets)))
+    pairs = pair_counts(_items(spark, source), min_support, min_baskets)
     confident = reaches("n_together", "least(n_product, n_partner)", min_confidence)
-    lifted = reaches(product("n_together", all_baskets), product("n_product", "n_partner"), min_lift)
+    lifted = reaches(product("n_together", "all_baskets"), product("n_product", "n_partner"), min_lift)
     links = materialize(pairs.where(confident & lifted).select("product_id", "partner_id"))
 
     members = connected_components(links).toDF("product_id", "bundle_id")
@@ -225,10 +221,6 @@ def _confident_rules(
     return rules.select(*group, *_listed_sides(), "n_baskets", "support", "confidence", "lift")
 
 
-def _count_baskets(items: DataFrame) -> int:
-    return items.select("transaction_id").distinct().count()
-
-
 def _listed_sides() -> list[Column]:
     return [listed_ids(side).alias(side) for side in ("antecedent", "consequent")]
 

@@ -220,6 +220,7 @@ def overview_kpis(
     store = open_store(spark, source)
     items = listed_items(store.table("transaction_items"), store.table("products"), "category")
     is_first = F.row_number().over(Window.partitionBy("transaction_id").orderBy("category")) == 1
+    # One shuffle serves the grouping, the window and the join. A transaction has at most one line per listed product.
     cells = (
         items.repartition("transaction_id")
         .groupBy("transaction_id", "category")
