@@ -13,17 +13,18 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillscope.concurrency import run_together
 from tillscope.functions.dates import minute_text
 from tillscope.functions.itemsets import display_order, listed_ids, parse_ids, rule_label
 from tillscope.jobs.evaluation import SUMMARY
 from tillscope.jobs.segmentation import CUSTOMER_MAP, MAP_COLUMNS, SCAN
-from tillscope.operators.features import RFM
 from tillscope.operators.joins import with_group_totals
 from tillscope.operators.rules import METRICS
 from tillscope.plans import outliers, register, rule_graph, sales, segments
 from tillscope.sources import runs
+from tillscope.sources.schemas import DOCUMENTS
 from tillscope.sources.scratch import local_frame
 from tillscope.sources.store import Source, Store, open_store, output_store
 
@@ -41,21 +42,17 @@ CONTROL_TOTALS = {
 def export_dashboard_data(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish everything that a static dashboard shows; returns each document's records and control total.
 
-    All documents come from one snapshot of the store, and so from one set of runs.
+    All documents come from one snapshot of the store, and so from one set of runs. They take the place of the
+    earlier ones only after each has been read back.
     """
     store = open_store(spark, source)
-    makers = _dashboard_documents(store)
+    documents = {f"{name}.json": partial(_document, name, maker) for name, maker in _dashboard_records(store).items()}
     evaluations = {name.removesuffix(".json"): store.document(name) or {} for name in (SUMMARY, SCAN)}
-    snapshot = output_store(spark, output)
-    snapshot.publish({**{f"{name}.json": maker for name, maker in makers.items()}, "evals.json": evaluations})
-
-    def read_back(name: str) -> DataFrame:
-        total = F.sum(CONTROL_TOTALS[name]) if name in CONTROL_TOTALS else F.lit(None)
-        return snapshot.table(f"{name}.json").agg(
-            F.lit(name).alias("document"), F.count("*").alias("n_records"), total.cast("double").alias("total")
-        )
-
-    return reduce(DataFrame.union, map(read_back, makers))
+    totals = []
+    output_store(spark, output).publish(
+        {**documents, "evals.json": evaluations}, check=lambda draft: totals.extend(_read_back(draft).collect())
+    )
+    return local_frame(spark, totals, "document string, n_records long, total double")
 
 
 def export_segment_products(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -81,7 +78,8 @@ def export_worst_outliers(
 ) -> DataFrame:
     """Publish the strangest transactions for review; returns them as read back, with their reasons' names."""
     export = output_store(spark, output)
-    export.publish({"outliers.json": _outlier_records(outliers.worst_outliers(spark, source, count=count))})
+    worst = outliers.worst_outliers(spark, source, count=count)
+    export.publish({"outliers.json": _document("outliers", partial(_outlier_records, worst))})
     return export.table("outliers.json").withColumn("reasons", listed_ids(F.sort_array(F.map_keys("reasons"))))
 
 
@@ -93,7 +91,21 @@ def customer_map_projection(spark: SparkSession, source: Source, output: str | N
     return with_group_totals(mapped, ["cluster_label"], centres, spread_by="customer_id").select(*MAP_COLUMNS, *centres)
 
 
-def _dashboard_documents(store: Store) -> dict[str, Callable[[], DataFrame]]:
+def _document(name: str, make_records: Callable[[], DataFrame]) -> DataFrame:
+    return make_records().to(StructType.fromDDL(DOCUMENTS[name]))
+
+
+def _read_back(snapshot: Store) -> DataFrame:
+    """One row per document: its name, its number of records and its control total."""
+
+    def totals(name: str) -> DataFrame:
+        total = F.sum(CONTROL_TOTALS[name]) if name in CONTROL_TOTALS else F.lit(None)
+        return snapshot.table(f"{name}.json").agg(F.lit(name), F.count("*"), total.cast("double"))
+
+    return reduce(DataFrame.union, map(totals, DOCUMENTS))
+
+
+def _dashboard_records(store: Store) -> dict[str, Callable[[], DataFrame]]:
     spark = store.spark
     run_ids = run_together(spark, [partial(runs.latest_run_id, store, run_type) for run_type in runs.RUN_TYPES])
     association, clustering, outlier = run_ids
@@ -133,13 +145,11 @@ def _cluster_records(store: Store, run_id: str | None) -> DataFrame:
 def _assignment_records(assigned: DataFrame) -> DataFrame:
     """All assignments; those without usable figures have no place on the map."""
     unmapped = assigned.where(~segments.has_usable_figures())
-    everyone = segments.mapped_members(assigned).unionByName(unmapped, allowMissingColumns=True)
-    return everyone.select(*MAP_COLUMNS, "distance_to_centroid", *RFM)
+    return segments.mapped_members(assigned).unionByName(unmapped, allowMissingColumns=True)
 
 
 def _outlier_records(worst: DataFrame) -> DataFrame:
-    dated = worst.withColumn("invoice_date", minute_text(F.col("invoice_date")))
-    return dated.withColumnRenamed("invoice_date", "invoice_minute")
+    return worst.withColumn("invoice_minute", minute_text(F.col("invoice_date")))
 
 
 def _category_records(store: Store) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the tables; reading with them skips inference and fixes the types."""
+"""Declared schemas of the tables and exported documents; reading with them skips inference and fixes the types."""
 
 EXPORT_FIELDS = {
     "invoice_no": "string",
@@ -44,3 +44,38 @@ TABLES = {
         "run_id string, transaction_id string, anomaly_score double, is_outlier int, reason_json string"
     ),
 }
+
+# The records of the dashboard's JSON documents. They are written and read back with these schemas.
+DOCUMENTS = {
+    "rules": (
+        "antecedent array<string>, consequent array<string>, antecedent_str string, consequent_str string, "
+        "rule_label string, support double, confidence double, lift double, leverage double, conviction double"
+    ),
+    "network_nodes": "product_id string, label string, category string, support double",
+    "network_edges": (
+        "source_id string, target_id string, n_rules bigint, support double, confidence double, lift double"
+    ),
+    "clusters": (
+        "cluster_label bigint, size bigint, avg_recency double, avg_frequency double, avg_monetary double, "
+        "centroid array<double>"
+    ),
+    "assigns": (
+        "customer_id string, cluster_label bigint, distance_to_centroid double, recency double, frequency double, "
+        "monetary double, pca_x double, pca_y double"
+    ),
+    "outliers": (
+        "transaction_id string, place int, anomaly_score double, is_outlier int, customer_id string, "
+        "invoice_minute string, n_items bigint, total_qty bigint, total_value double, reasons map<string, double>"
+    ),
+    "products": TABLES["products"],
+    "daily": "invoice_day date, revenue double, n_transactions bigint, n_lines bigint",
+    "categories": "category string, revenue double",
+    "sample_tx": (
+        "transaction_id string, product_id string, place int, invoice_day string, customer_id string, country string, "
+        "product_label string, category string, quantity bigint, unit_price double, line_total double"
+    ),
+    "counts": (
+        "n_transactions bigint, n_items bigint, n_customers bigint, n_products bigint, n_runs bigint, n_rules bigint, "
+        "ready boolean, association_run string, clustering_run string, outlier_run string"
+    ),
+}
