@@ -1,5 +1,6 @@
 """Full loads, merges and the bootstrap: all of them can be stopped and run again."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from tillscope.jobs import bootstrap as bootstrapping
 from tillscope.jobs.bootstrap import bootstrap, bootstrap_store
 from tillscope.jobs.cleaning import REPORT
 from tillscope.jobs.evaluation import SUMMARY
-from tillscope.jobs.load import InvalidLoad, load_csv_folder, validate_sales
+from tillscope.jobs.load import InvalidLoad, load_csv_folder, load_rows, validate_sales
 from tillscope.jobs.load_sql import ITEMS
 from tillscope.jobs.merge import merge_rows
 from tillscope.operators import normalising
@@ -101,7 +102,7 @@ def test_a_merge_corrects_and_adds_keeps_the_links_and_happens_once(spark, loade
 
 
 def test_a_bootstrap_that_keeps_being_stopped_ends_with_one_of_everything(spark, stores, tmp_path, monkeypatch):
-    raw = open_store(spark, stores["small"]).table("invoice_lines")
+    load = partial(load_rows, open_store(spark, stores["small"]).table("invoice_lines"))
 
     def stop(*args, **kwargs):
         raise KeyboardInterrupt
@@ -109,7 +110,7 @@ def test_a_bootstrap_that_keeps_being_stopped_ends_with_one_of_everything(spark,
     for step in ("run_segmentation", "run_evaluation"):
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(bootstrapping, step, stop)
-            bootstrap(raw, str(tmp_path))
+            bootstrap(spark, str(tmp_path), load)
     (status,) = bootstrap_store(spark, stores["small"], str(tmp_path)).collect()
 
     ((*expected, with_items),) = sql_rows(
@@ -127,7 +128,7 @@ def test_a_bootstrap_that_keeps_being_stopped_ends_with_one_of_everything(spark,
     assert Store(spark, tmp_path).document(SUMMARY)["outliers"]["total"] == with_items
 
     files = sorted(tmp_path.rglob("*"))
-    assert not bootstrap(raw, str(tmp_path))
+    assert not bootstrap(spark, str(tmp_path), load)
     assert sorted(tmp_path.rglob("*")) == files
 
 
@@ -136,6 +137,6 @@ def test_a_bootstrap_rebuilds_an_unreadable_store_without_removing_its_files(spa
     # A deliberately corrupted table.
     damaged = Path(location, "transaction_headers.parquet")
     damaged.write_text("not a Parquet file")
-    assert bootstrap(open_store(spark, stores["awkward"]).table("invoice_lines"), location)
+    assert bootstrap(spark, location, partial(load_rows, open_store(spark, stores["awkward"]).table("invoice_lines")))
     assert Store(spark, location).table("mining_runs").count() == 3
     assert damaged.read_text() == "not a Parquet file"

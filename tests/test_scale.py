@@ -70,6 +70,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, setting,
     assert sum(sizes) == 1_500_000 and max(sizes) < 0.15 * sum(sizes)
 
 
+def test_a_lookup_refuses_keys_that_would_be_salted_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id", spread_by="id")
+
+
 def test_places_run_through_all_partitions(spark, no_broadcasts):
     rows = spark.range(5000).withColumn("value", F.col("id") * 7919 % 5000)
     assert with_place(rows, [F.desc("value")]).where("place != 5000 - value").isEmpty()

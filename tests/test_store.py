@@ -110,6 +110,7 @@ def test_the_run_recorded_last_is_the_latest_even_if_a_clock_was_ahead(spark, ma
     store = open_store(spark, make_store(mining_runs=[("zz", "outlier", datetime(2999, 1, 1), "{}")]))
     for request in ("monday", "tuesday"):
         run_id = runs.record_run(store, runs.OUTLIER, {}, "", {}, request=request)
-        assert runs.latest_run_id(store, runs.OUTLIER) == runs.run_for_request(store, request) == run_id
+        assert runs.latest_run_id(store, runs.OUTLIER) == runs.run_for_request(store, runs.OUTLIER, request) == run_id
     assert store.table("mining_runs").count() == 3
-    assert runs.run_for_request(store, "friday") is None
+    assert runs.run_for_request(store, runs.OUTLIER, "friday") is None
+    assert runs.run_for_request(store, runs.CLUSTERING, "monday") is None

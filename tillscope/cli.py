@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> dict | None:
     if args.command == "bootstrap":
-        raw, unreadable = read_export(spark, args.folder)
-        return {"changed": bootstrap(raw, args.store, unreadable)}
+        return {"changed": bootstrap(spark, args.store, partial(load_csv_folder, args.folder))}
     store = Store(spark, args.store) if args.command == "load" else open_store(spark, args.store)
     match args.command:
         case "load":

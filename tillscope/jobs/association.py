@@ -32,7 +32,7 @@ def run_association(
     A ``request`` key that has a run already gets that run back, so a scheduler can retry freely.
     """
     require_metric(metric)
-    if recorded := runs.run_for_request(store, request):
+    if recorded := runs.run_for_request(store, runs.ASSOCIATION, request):
         return recorded
     return _record(store, _mine(store, min_support), min_support, metric, threshold, request)
 
@@ -68,7 +68,7 @@ def append_mining_runs(
     named = {f"{name}_{number}": thresholds for number, thresholds in enumerate(attempts, 1)}
     itemsets = _mine(store, min(support for support, _ in attempts))
     for request, (support, confidence) in named.items():
-        if not runs.run_for_request(store, request):
+        if not runs.run_for_request(store, runs.ASSOCIATION, request):
             frequent = itemsets.where(reaches("n_baskets", "all_baskets", support))
             _record(store, frequent, support, "confidence", confidence, request)
 

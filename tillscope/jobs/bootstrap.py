@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,34 +21,32 @@ from tillscope.jobs.segmentation import run_segmentation
 from tillscope.operators.constraints import SALES_KEYS
 from tillscope.plans.outliers import is_flagged
 from tillscope.plans.register import store_status
-from tillscope.sources.runs import run_for_request, run_results
+from tillscope.sources.runs import OUTLIER, run_for_request, run_results
 from tillscope.sources.scratch import new_folder
 from tillscope.sources.store import Source, Store, open_store
 
 logger = logging.getLogger(__name__)
 
 SEGMENTS = 4
-RULES_REQUEST = "bootstrap-rules"
-SEGMENTS_REQUEST = "bootstrap-segments"
-OUTLIERS_REQUEST = "bootstrap-outliers"
+REQUEST = "bootstrap"
 # Spark's error conditions for files that are gone or cannot be read.
 DAMAGE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
-def bootstrap(raw: DataFrame, location: str, unreadable: DataFrame | None = None) -> bool:
-    """Load ``raw``, run the three miners and evaluate them. Returns False if the store was ready already.
+def bootstrap(spark: SparkSession, location: str, load: Callable[[Store], None]) -> bool:
+    """Fill the store with ``load``, run the three miners and evaluate them. Returns False if it was ready already.
 
     Every step publishes on its own and is skipped once it has, so a restart goes on where the job stopped.
     """
-    store, ready = _open_or_start_over(raw.sparkSession, location)
+    store, ready = _open_or_start_over(spark, location)
     # The third run makes a store ready, so a stop just after it must not be taken for the end.
-    if ready and (SUMMARY in store or not run_for_request(store, OUTLIERS_REQUEST)):
+    if ready and (SUMMARY in store or not run_for_request(store, OUTLIER, REQUEST)):
         return False
     if not all(name in store for name in (*SALES_KEYS, REPORT)):
-        load_rows(raw, store, unreadable=unreadable)
-    run_association(store, request=RULES_REQUEST)
-    run_segmentation(store, SEGMENTS, request=SEGMENTS_REQUEST)
-    run_outlier_detection(store, request=OUTLIERS_REQUEST)
+        load(store)
+    run_association(store, request=REQUEST)
+    run_segmentation(store, SEGMENTS, request=REQUEST)
+    run_outlier_detection(store, request=REQUEST)
     run_evaluation(store)
     return True
 
@@ -56,10 +56,10 @@ def bootstrap_store(spark: SparkSession, source: Source, output: str | None = No
 
     The job is then started once more, as a scheduler would, to confirm that it finds nothing left to do.
     """
-    raw = open_store(spark, source).table("invoice_lines")
+    load = partial(load_rows, open_store(spark, source).table("invoice_lines"))
     location = output or str(new_folder(spark, "output"))
-    bootstrap(raw, location)
-    if bootstrap(raw, location):
+    bootstrap(spark, location, load)
+    if bootstrap(spark, location, load):
         logger.warning("the export is too small to make the store at %s ready", location)
 
     store = Store(spark, location)

@@ -35,7 +35,7 @@ def run_outlier_detection(
 
     A ``request`` key that has a run already gets that run back.
     """
-    if recorded := runs.run_for_request(store, request):
+    if recorded := runs.run_for_request(store, runs.OUTLIER, request):
         return recorded
     return _record(store, _judged_transactions(store, contamination, seed), contamination, seed, request)
 

@@ -55,7 +55,7 @@ def run_segmentation(
     Without ``k``, two to eight segments are tried and the best silhouette wins. With ``scan``, they are tried
     and reported even though ``k`` is given. A ``request`` key that has a run already gets that run back.
     """
-    if recorded := runs.run_for_request(store, request):
+    if recorded := runs.run_for_request(store, runs.CLUSTERING, request):
         return recorded
     with cached(with_scaled_rfm(current_customers(store))) as customers:
         n_points = kmeans.count_distinct_points(customers, SCALED_RFM, max(k or 0, SCANNED_COUNTS.stop))

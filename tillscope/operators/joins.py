@@ -29,6 +29,8 @@ def lookup(
     retried task sends each row the same way.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(dict(facts.dtypes)[key] != dict(dimension.dtypes)[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or equal keys would hash differently")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     if facts.isStreaming:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +14,16 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
         given = self._new_path(str(path))
-        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        self._path = given.getFileSystem(self._configuration).makeQualified(given)
+
+    @property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self._configuration)
 
     def __truediv__(self, child: str) -> Location:
-        """The path ``child`` below this folder; an absolute ``child`` stands for itself."""
+        """The path ``child`` below this folder; an absolute ``child`` stands for itself, on any file system."""
         below = copy.copy(self)
         below._path = self._new_path(self._path, child)
         return below

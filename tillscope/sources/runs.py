@@ -58,11 +58,11 @@ def run_results(store: Store, table: str, run_id: str | None = None) -> DataFram
     return store.table(table, label=run_id).where(F.col("run_id") == F.lit(run_id))
 
 
-def run_for_request(store: Store, request: str | None) -> str | None:
-    """The run that was recorded for a caller's ``request`` key, if any. It makes retries harmless."""
+def run_for_request(store: Store, run_type: str, request: str | None) -> str | None:
+    """The run of this type that was recorded for a caller's ``request`` key, if any. It makes retries harmless."""
     if request is None:
         return None
-    found = store.table("mining_runs").where(parameter("request") == request).select("run_id").collect()
+    found = runs_of_type(store, run_type).where(parameter("request") == request).select("run_id").collect()
     return found[0].run_id if found else None
 
 
