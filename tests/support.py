@@ -40,7 +40,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 
 def run_sql(folder: object, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
-    with duckdb.connect() as connection:
+    # On several threads, DuckDB 2.0 now and then fails an internal assertion in some joins.
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in TABLES:
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         result = connection.sql(sql)

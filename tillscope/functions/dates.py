@@ -14,6 +14,7 @@ MONTHS = "january february march april may june july august september october no
 
 _MONTH_NAME = "|".join([*MONTHS, "sept", *(month[:3] for month in MONTHS)])
 _DAY = r"(\d\d?)(?:st|nd|rd|th)?"
+# An optional time after the date, with groups for hour, minute, second and am/pm. An hour alone needs am or pm.
 _FREE_TIME = r"(?:(?:t|,? +(?:at +)?)(\d\d?)(?=:| *[ap])(?::(\d\d?))?(?::(\d\d?)(?:\.\d+)?)? *([ap]m)?z?)?"
 # Hand-typed layouts in the order they are tried: the date's pattern, and its groups for year, month and day.
 FREE_FORM_LAYOUTS = {
@@ -40,6 +41,7 @@ def free_form_date(text: Column) -> Column:
     readings = []
     for layout, (date_pattern, groups) in FREE_FORM_LAYOUTS.items():
         pattern = rf"(?i)\A(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? +)?{date_pattern}{_FREE_TIME}\z"
+        # One replacement lists all seven groups in a common order; a group that did not match is empty.
         ordered = "|".join(f"${group}" for group in (*groups, 4, 5, 6, 7))
         parts = F.split(F.lower(F.regexp_replace(text, pattern, ordered)), r"\|")
         readings.append(F.struct(F.lit(layout).alias("layout"), F.when(text.rlike(pattern), parts).alias("parts")))

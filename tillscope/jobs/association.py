@@ -34,7 +34,10 @@ def run_association(
     require_metric(metric)
     if recorded := runs.run_for_request(store, runs.ASSOCIATION, request):
         return recorded
-    return _record(store, _mine(store, min_support), min_support, metric, threshold, request)
+    items = store.table("transaction_items")
+    if items.isEmpty():
+        raise ValueError(f"the store at {store.location} has no transaction items to mine")
+    return _record(store, frequent_itemsets(items, min_support), min_support, metric, threshold, request)
 
 
 def mine_association_rules(
@@ -66,7 +69,7 @@ def append_mining_runs(
     """
     store = open_store(spark, source).branch(output)
     named = {f"{name}_{number}": thresholds for number, thresholds in enumerate(attempts, 1)}
-    itemsets = _mine(store, min(support for support, _ in attempts))
+    itemsets = frequent_itemsets(store.table("transaction_items"), min(support for support, _ in attempts))
     for request, (support, confidence) in named.items():
         if not runs.run_for_request(store, runs.ASSOCIATION, request):
             frequent = itemsets.where(reaches("n_baskets", "all_baskets", support))
@@ -86,13 +89,6 @@ def append_mining_runs(
     )
 
 
-def _mine(store: Store, min_support: float) -> DataFrame:
-    items = store.table("transaction_items")
-    if items.isEmpty():
-        raise ValueError(f"the store at {store.location} has no transaction items to mine")
-    return frequent_itemsets(items, min_support)
-
-
 def _record(
     store: Store, itemsets: DataFrame, min_support: float, metric: str, threshold: float, request: str | None
 ) -> str | None:

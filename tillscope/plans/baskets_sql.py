@@ -78,12 +78,19 @@ learnt AS (
 
 SWEEP_RULE_THRESHOLDS_SQL = f"""
 WITH RECURSIVE {PRODUCT_MINING},
+set_counts AS (
+    SELECT permille, count(*) AS n_itemsets FROM (SELECT *, unnest([15, 20, 30]) AS permille FROM itemsets)
+    WHERE 1000 * n >= permille * total GROUP BY permille
+),
+rule_figures AS (
+    SELECT permille, pct, count(*) AS n_rules, avg(confidence) AS avg_conf, avg(lift) AS avg_lift
+    FROM (SELECT *, unnest([25, 30]) AS pct FROM (SELECT *, unnest([15, 20, 30]) AS permille FROM rules))
+    WHERE 1000 * n >= permille * total AND 100 * n >= pct * n_left GROUP BY permille, pct
+),
 grid(permille, pct) AS (VALUES (15, 25), (15, 30), (20, 25), (20, 30), (30, 25), (30, 30))
-SELECT permille AS min_support_permille, pct AS min_confidence_pct,
-       (SELECT count(*) FROM itemsets s WHERE 1000 * s.n >= permille * s.total) AS n_itemsets,
-       count(n) AS n_rules, coalesce(avg(confidence), 0) AS avg_conf, coalesce(avg(lift), 0) AS avg_lift
-FROM grid LEFT JOIN rules ON 1000 * n >= permille * total AND 100 * n >= pct * n_left
-GROUP BY permille, pct
+SELECT permille AS min_support_permille, pct AS min_confidence_pct, coalesce(n_itemsets, 0) AS n_itemsets,
+       coalesce(n_rules, 0) AS n_rules, coalesce(avg_conf, 0) AS avg_conf, coalesce(avg_lift, 0) AS avg_lift
+FROM grid LEFT JOIN set_counts USING (permille) LEFT JOIN rule_figures USING (permille, pct)
 """
 
 PRODUCT_PAIR_AFFINITY_SQL = f"""
