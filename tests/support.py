@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-import tillscope
+from tillscope import jobs, plans, streaming
 from tillscope.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -53,12 +53,13 @@ def sql_rows(folder: object, sql: str) -> list[tuple]:
 
 
 def sql_statements() -> dict[str, str]:
-    """The library's DuckDB statements, by the name of the query that each one states."""
+    """The DuckDB statements over a store, by the name of the query that each one states."""
     found = {}
-    for module in pkgutil.walk_packages(tillscope.__path__, "tillscope."):
-        if module.name.endswith("_sql"):
-            constants = vars(importlib.import_module(module.name))
-            found |= {name[:-4].lower(): sql for name, sql in constants.items() if name.endswith("_SQL")}
+    for package in (plans, jobs, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            if module.name.endswith("_sql"):
+                constants = vars(importlib.import_module(module.name))
+                found |= {name[:-4].lower(): sql for name, sql in constants.items() if name.endswith("_SQL")}
     return found
 
 

@@ -58,6 +58,11 @@ class Location:
             stream.close()
         return not self.exists() and self._fs.rename(draft, self._path)
 
+    def discard(self) -> None:
+        """Remove this path now. Only for folders that the application just made."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
     def discard_on_exit(self) -> None:
         """Remove this path when the application ends. Only for folders that the application just made."""
         self._fs.deleteOnExit(self._path)

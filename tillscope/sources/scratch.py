@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from tillscope.sources.files import Location
 
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_job_stages: ContextVar[list[DataFrame] | None] = ContextVar("job_stages", default=None)
+
 
 def new_folder(spark: SparkSession, prefix: str) -> Location:
     """An unused path below ``spark.checkpoint.dir``; only a local session may leave that setting out."""
@@ -28,7 +33,7 @@ def new_folder(spark: SparkSession, prefix: str) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once, as a Parquet table that lasts until its ``stage_scope`` or the application ends.
 
     Unlike a cache it survives the loss of executors and needs no release. Later readers prune its columns,
     and the planner knows its true size.
@@ -36,7 +41,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
     folder.discard_on_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    stage = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _folders[stage] = folder
+    _hand_to_scope(stage)
+    return stage
+
+
+def discard(*stages: DataFrame) -> None:
+    """Free tables that ``materialize`` returned. Nothing that was derived from them may be read afterwards."""
+    for stage in stages:
+        if folder := _folders.pop(stage, None):
+            folder.discard()
+
+
+@contextmanager
+def stage_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that are materialized within a block, or a decorated job, when it ends.
+
+    Tables that are passed to the yielded function are spared and handed to the enclosing scope.
+    """
+    made, spared = [], []
+
+    def spare(stage: DataFrame) -> DataFrame:
+        spared.append(stage)
+        return stage
+
+    token = _job_stages.set(made)
+    try:
+        yield spare
+    finally:
+        _job_stages.reset(token)
+        discard(*(set(made) - set(spared)))
+        _hand_to_scope(*spared)
+
+
+def _hand_to_scope(*stages: DataFrame) -> None:
+    if (made := _job_stages.get()) is not None:
+        made.extend(stages)
 
 
 @contextmanager
