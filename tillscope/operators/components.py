@@ -1,50 +1,42 @@
-"""Connected components by repeated contraction.
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-In each pass a task gets all links of some nodes, joins up whatever they connect, and replaces them with
-links to the lowest node of each piece. Neighbourhoods merge in every pass, so a long chain shrinks
-geometrically and not by one link at a time. The passes end when every component is a star.
-A star's links meet in one task, which suits graphs of products: the catalogue bounds them, not the sales.
+Both steps are a ``min`` per node and a join, and neither adds links, so a long chain shrinks geometrically. The
+minimum is aggregated before its shuffle and the join splits hot keys, so no task gathers the links of a hub.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.sources.scratch import materialize
+from tillscope.operators.joins import lookup, with_group_totals
+from tillscope.sources.scratch import discard, materialize, stage_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """One row per ``node`` of ``links`` (two string columns), with its component's lowest node as ``root``."""
-    links = links.toDF("node", "root")
+    """One row per ``node`` of ``links`` (two columns of one type), with its component's lowest node as ``root``."""
+    links = materialize(links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")))
     while True:
-        contracted = _neighbourhoods(links).repartition("node").mapInArrow(_join_up, "node string, root string")
-        links = materialize(contracted)
-        # A piece's root links to itself, so a node has one root only if all pieces agree on it.
-        roots = links.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival"))
-        if roots.where(F.col("root") != F.col("rival")).isEmpty():
-            return roots.drop("rival")
-
-
-def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Each link under both of its ends."""
-    return links.union(links.select("root", "node"))
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root_of(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node], node = parents[parent], parent
-        return node
-
-    for batch in batches:
-        for ends in zip(*batch.to_pydict().values(), strict=True):
-            lower, higher = sorted(map(root_of, ends))
-            parents[higher] = lower
-    if parents:
-        yield pa.record_batch({"node": list(parents), "root": [root_of(node) for node in parents]})
+        ends = links.toDF("node", "other").union(links.select("low", "high"))
+        lowest, highest = F.least("node", F.min("other")).alias("root"), F.max("other").alias("highest")
+        nodes = materialize(ends.groupBy("node").agg(lowest, highest))
+        # All components are stars once a node with a lower neighbour has no other neighbour.
+        if nodes.where("root < node AND root < highest").isEmpty():
+            discard(links)
+            return nodes.drop("highest")
+        with stage_scope() as spare:
+            contracted = spare(materialize(_small_star(_large_star(links, nodes)).distinct()))
+        discard(links, nodes)
+        links = contracted
+
+
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node hands its higher neighbours to its lowest one."""
+    roots = nodes.select(F.col("node").alias("low"), "root")
+    return lookup(links, roots, "low", spread_by="high").select("high", F.col("root").alias("low"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Each node links itself and its lower neighbours to the lowest of them."""
+    rooted = with_group_totals(links, ["high"], {"root": F.min("low")}, spread_by="low")
+    return rooted.selectExpr("if(low = root, high, low) AS high", "root AS low")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tillscope.operators.layout import fits_broadcast
 from tillscope.sources.scratch import local_frame, materialize
 
-# A key with more rows than this is hot. A sample finds the hottest few; it steers the plan, never the result.
+# A key is hot if it fills this share of an average shuffle partition, and has enough rows to be worth splitting.
+# A sample finds these keys; it steers the plan, never the result.
+HOT_SHARE = 0.25
 HOT_ROWS = 20_000
-MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
 # A stream cannot be sampled, so each of its keys is split this many ways.
 STREAM_WAYS = 16
@@ -75,13 +76,15 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], totals: Mapping[str, C
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` rows: the hash of a hot key, and into how many parts its rows should be split."""
-    sampled = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("_key")).count()
-    per_task = HOT_ROWS * SAMPLE_FRACTION
-    hottest = sampled.where(F.col("count") > per_task).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    # Several salts per partition even out the luck of hashing.
-    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = [(key, min(most, math.ceil(count / per_task))) for key, count in hottest]
+    """The hash of every hot key, and into how many parts its rows should be split.
+
+    There is room for ``1 / HOT_SHARE`` hot keys per shuffle partition, whatever the size of ``rows``.
+    """
+    room = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE)
+    sampled = rows.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("_key")).rollup("_key").count()
+    (_, total), *heaviest = sampled.orderBy(F.desc("count"), "_key").take(room + 1) or [(None, 0)]
+    per_part = max(total / room, HOT_ROWS * SAMPLE_FRACTION)
+    ways = [(key, math.ceil(count / per_part)) for key, count in heaviest if count > per_part]
     return local_frame(rows.sparkSession, ways, "_key long, _ways int") if ways else None
 
 
