@@ -55,7 +55,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     A damaged file is an error; ``fixity`` finds out where the damage is.
     """
     paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
-    names = paths.select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+    names = paths.select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file"))
     schema = f"{PLACE_SCHEMA}, headers array<struct<name: string, value: string>>, block binary"
     return _map_rows(names, partial(_read_files, str(Location(spark, folder))), schema)
 
