@@ -69,7 +69,8 @@ class PitmanYor:
         for step in 128.0 / 2 ** np.arange(50):
             too_small = np.log(-opening * np.expm1(log_y) / customers) + (discount - 1) * log_y > 0
             log_y += np.where(too_small, step, -step)
-        mean = -opening * np.expm1(discount * log_y) / discount
-        variance = np.maximum(mean - customers / (1 + (1 - discount) * np.expm1(-log_y)), 0)
+        leading, excess = -opening * np.expm1(discount * log_y) / discount, (1 - discount) * np.expm1(-log_y)
+        mean = leading + excess * np.exp(-log_y) / (2 * (1 + excess) ** 2)
+        variance = np.maximum(leading - customers / (1 + excess), 0)
         normal = np.sqrt(-2 * np.log(uniforms(keys))) * np.cos(2 * np.pi * uniforms(mix(keys)))
         return np.clip(np.rint(mean + np.sqrt(variance) * normal), 1, customers)
