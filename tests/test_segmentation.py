@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows, sql_rows
@@ -16,7 +17,7 @@ from tillscope.plans.customers_sql import CUSTOMER_RFM_SQL, RFM_SCALED_FEATURES_
 from tillscope.plans.segments import segment_silhouette
 from tillscope.plans.shared_sql import LATEST_RUNS
 from tillscope.sources import runs
-from tillscope.sources.scratch import local_frame
+from tillscope.sources.scratch import local_frame, materialize
 from tillscope.sources.store import Store
 
 XYZ = ("x", "y", "z")
@@ -129,20 +130,30 @@ def test_equal_customers_have_zero_features_and_cannot_be_segmented(spark, make_
         segment_customers(spark, source)
 
 
-def test_a_fit_seeded_from_a_sample_ignores_partitioning_and_is_near_the_best(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 300)
+def test_a_fit_ignores_partitioning_and_is_near_the_best(spark):
     random = np.random.default_rng(2)
     points = random.normal(size=(3000, 3)) + 4 * random.normal(size=(4, 3))[random.integers(4, size=3000)]
     frame = point_frame(spark, points)
-    first, second = (kmeans.fit_kmeans(frame.repartition(parts), "id", XYZ, [4], 8, 42)[4] for parts in (1, 7))
+    first, second = (kmeans.fit_kmeans(frame.repartition(parts), XYZ, [4], 8, 42)[4] for parts in (1, 7))
     assert np.allclose(first, second, atol=1e-9)
     assert inertia(points, first) <= 1.01 * best_inertia(points, 4, 10)
 
 
-def test_points_too_rare_for_the_sample_still_get_a_cluster(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 10)
-    points = np.vstack([np.zeros((2000, 3)), np.eye(3)])
-    assert inertia(points, kmeans.fit_kmeans(point_frame(spark, points), "id", XYZ, [4], 4, 42)[4]) == 0
+@pytest.mark.parametrize("rare", [np.eye(3), np.array([[9, 9, 9], [1e-4, 0, 0], [0, 1e-4, 0]])], ids=["apart", "close"])
+def test_rare_points_still_get_a_cluster(spark, rare):
+    points = np.vstack([np.zeros((2000, 3)), rare])
+    assert inertia(points, kmeans.fit_kmeans(point_frame(spark, points), XYZ, [4], 4, 42)[4]) == 0
+
+
+@pytest.mark.parametrize("first", [100, 77_777, 199_992])
+def test_eight_distant_customers_among_very_many_are_not_missed(spark, first):
+    random = np.random.default_rng(first)
+    groups = np.array([[0, -1.2, -1.2], [0, 0, 0], [0, 1.2, 1.2], [158, 0, 0]])
+    points = groups[random.integers(3, size=200_000)] + random.normal(size=(200_000, 3)) * [0.01, 0.3, 0.3]
+    points[first : first + 8, 0] = 158
+    frame = materialize(spark.createDataFrame(pa.table(dict(zip(XYZ, points.T.copy(), strict=True)))))
+    best = inertia(points, lloyd(points, groups, 1e-6)[0])
+    assert inertia(points, kmeans.fit_kmeans(frame, XYZ, [4], 30, 42)[4]) <= 1.01 * best
 
 
 @pytest.mark.parametrize("store", ["medium", "awkward"])
@@ -171,8 +182,8 @@ def test_stored_runs_get_their_silhouette(spark, stores, store):
 
 
 @pytest.mark.parametrize("shape", ["heavy tails", "far outlier", "identical points"])
-def test_the_silhouette_bound_holds_on_hard_shapes(spark, monkeypatch, shape):
-    monkeypatch.setattr(silhouette, "BLOCK_POINTS", 150)
+def test_the_silhouette_bound_holds_on_hard_shapes(spark, setting, shape):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     random = np.random.default_rng(4)
     labels = np.append(random.integers(3, size=1200), 9)
     points = {
@@ -184,6 +195,17 @@ def test_the_silhouette_bound_holds_on_hard_shapes(spark, monkeypatch, shape):
     assert abs(score.silhouette - exact_silhouette(points, labels)) <= score.error_bound + 1e-9 <= 0.02
 
 
+def test_the_silhouette_is_refined_until_it_is_proven_or_else_refused(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    points, labels = random.normal(size=(600, 3)) * [1, 0, 0], random.integers(2, size=600)
+    arguments = point_frame(spark, points, labels), "run", "id", "label", XYZ
+    (score,) = mean_silhouettes(*arguments, tolerance=1e-4).collect()
+    assert abs(score.silhouette - exact_silhouette(points, labels)) <= score.error_bound <= 1e-4
+    monkeypatch.setattr(silhouette, "MAX_CELLS", 30)
+    with pytest.raises(ValueError, match="no grid"):
+        mean_silhouettes(*arguments, tolerance=1e-4)
+
+
 @pytest.mark.parametrize("store", ["medium", "awkward"])
 def test_the_map_is_the_projection_on_the_principal_axes(spark, stores, store, tmp_path):
     ids, labels, points = stored_points(stores[store], latest_clustering(stores[store]))

@@ -1,8 +1,9 @@
 """K-means with many starts and many values of k for the price of a few passes over the data.
 
 MLlib's ``KMeans`` fits one k from one start, cannot start from given centres, and its result depends on the
-partitioning. Here the starts compete in parallel on a bounded sample, which only picks where to begin.
-Lloyd's algorithm then runs on all rows, and each pass moves the centres of every model at once.
+partitioning. Here one pass sums all rows into a fine grid, in which even a tiny distant group has cells of its own.
+The starts are seeded and converged in parallel on these weighted cells. Lloyd's algorithm then moves all of them
+together on the rows themselves, and the inertia over all rows chooses among them. No row is left out at any step.
 """
 
 from __future__ import annotations
@@ -17,22 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.arrays import matrix, squared_distances
-from tillscope.operators.sampling import draw_samples
 
 MAX_ITERATIONS = 300
-SEEDING_SAMPLE = 20_000
+# Cells per standard deviation near the mean. They widen further out, so their number hardly grows with the data.
+GRID_RESOLUTION = 8
 # Each further centre of a start is the best of this many random points.
 SEEDING_OPTIONS = 3
-# Fresh fits stop once the squared movements of the centres sum to this.
-FIT_TOLERANCE = 2e-5
+# The starts are compared, and the best one is finished, once the squared movements of the centres sum to this.
+CHOICE_TOLERANCE, FIT_TOLERANCE = 2e-3, 2e-5
 
 
 @dataclass(frozen=True)
 class Fit:
-    """Centres, one per array row, and how many iterations led to them."""
+    """Centres, one per array row, and how many iterations led to them.
+
+    The inertia is the sum of the squared lengths of the points, less what the centres have ``explained``.
+    """
 
     centres: np.ndarray
     iterations: int
+    explained: float = 0.0
 
 
 def nearest_centre(features: Sequence[str], centres: Mapping[int, Sequence[float]]) -> Column:
@@ -66,22 +71,26 @@ def refine(
             break
         sums = points.select(*features).mapInArrow(partial(_sums_by_centre, models=dict(moving)), schema)
         moved = {model: centres.copy() for model, centres in moving.items()}
-        for model, label, *mean in sums.groupBy("model", "label").agg(*means).collect():
+        explained = dict.fromkeys(moving, 0.0)
+        for model, label, size, *mean in sums.groupBy("model", "label").agg(F.sum("n"), *means).collect():
             moved[model][label] = mean
-        fits.update({model: Fit(centres, iteration) for model, centres in moved.items()})
+            explained[model] += size * np.square(mean).sum()
+        fits.update({model: Fit(centres, iteration, explained[model]) for model, centres in moved.items()})
         moving = {m: centres for m, centres in moved.items() if np.square(centres - moving[m]).sum() > tolerance}
     return fits
 
 
 def fit_kmeans(
-    points: DataFrame, key: str, features: Sequence[str], ks: Sequence[int], n_starts: int, seed: int
+    points: DataFrame, features: Sequence[str], ks: Sequence[int], n_starts: int, seed: int
 ) -> dict[int, np.ndarray]:
     """The centres for each k, by falling last feature. ``points`` needs ``max(ks)`` distinct points."""
-    starts = _best_starts(points, key, features, ks, n_starts, seed)
-    if any(len(centres) < k for k, centres in starts.items()):
+    starts = _converged_starts(_grid(points, features), features, ks, n_starts, seed)
+    if any(len(centres) < k for k, centres in starts):
         spare = _lowest_points(points, features, max(ks))
-        starts = {k: _filled(centres, spare, k) for k, centres in starts.items()}
-    fits = refine(points, features, starts, FIT_TOLERANCE)
+        starts = [(k, _filled(centres, spare, k)) for k, centres in starts]
+    rivals = refine(points, features, dict(enumerate(centres for _, centres in starts)), CHOICE_TOLERANCE).values()
+    best = {k: _best([fit for fit in rivals if len(fit.centres) == k]).centres for k in ks}
+    fits = refine(points, features, best, FIT_TOLERANCE)
     return {k: fits[k].centres[np.lexsort(-fits[k].centres.T)] for k in ks}
 
 
@@ -96,57 +105,69 @@ def _lowest_points(points: DataFrame, features: Sequence[str], count: int) -> np
     return np.array(points.select(*features).distinct().orderBy(*features).take(count), dtype=float)
 
 
-def _best_starts(
-    points: DataFrame, key: str, features: Sequence[str], ks: Sequence[int], n_starts: int, seed: int
-) -> dict[int, np.ndarray]:
-    """For each k, the centres with the least inertia on the sample among ``n_starts`` converged starts."""
-    tasks = min(n_starts, points.sparkSession.sparkContext.defaultParallelism)
-    sample = draw_samples(points.select(key, *features), key, points.count(), 1, SEEDING_SAMPLE, seed)
-    copies = sample.select("place", *features, F.explode(F.lit(list(range(tasks)))).alias("task"))
+def _grid(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each ``cell`` that holds points, with their number as its ``weight``, and their mean."""
+    moments = points.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    scaled = ((F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(features, moments, strict=True))
+    cell = F.array(*(F.floor(F.asinh(value) * GRID_RESOLUTION + 0.5) for value in scaled)).alias("cell")
+    return points.groupBy(cell).agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in features))
+
+
+def _converged_starts(
+    cells: DataFrame, features: Sequence[str], ks: Sequence[int], n_starts: int, seed: int
+) -> list[tuple[int, np.ndarray]]:
+    """Each k with the different centres at which ``n_starts`` starts end on the grid, in the order of the starts."""
+    tasks = min(n_starts, cells.sparkSession.sparkContext.defaultParallelism)
+    copies = cells.withColumns({"cell": F.xxhash64("cell"), "task": F.explode(F.lit(list(range(tasks))))})
 
     def try_starts(rows: pa.Table) -> pa.Table:
-        drawn = np.asfortranarray(matrix(rows.sort_by("place"), features))
-        tried = []
-        for start in range(rows.column("task")[0].as_py(), n_starts, tasks):
+        rows = rows.sort_by("cell")
+        means, weights, tried = np.asfortranarray(matrix(rows, features)), rows["weight"].to_numpy(), []
+        for start in range(rows["task"][0].as_py(), n_starts, tasks):
             for k in ks:
-                centres, inertia = _converge(drawn, _spread_out(drawn, k, np.random.default_rng([seed, k, start])))
-                tried.append({"k": k, "start": start, "inertia": inertia, "centres": centres.tolist()})
+                seeds = _spread_out(means, weights, k, np.random.default_rng([seed, k, start]))
+                tried.append({"k": k, "start": start, "centres": sorted(_converge(means, weights, seeds).tolist())})
         return pa.Table.from_pylist(tried)
 
-    schema = "k long, start long, inertia double, centres array<array<double>>"
+    schema = "k long, start long, centres array<array<double>>"
     tried = copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(try_starts, schema)
-    # Single precision lets the start's number, not rounding noise, decide between equally good fits.
-    best = tried.groupBy("k").agg(F.min_by("centres", F.struct(F.col("inertia").cast("float"), "start")))
-    return {k: np.array(centres) for k, centres in best.collect()}
+    different = dict.fromkeys((k, tuple(map(tuple, centres))) for k, _, centres in sorted(tried.collect()))
+    return [(k, np.array(centres)) for k, centres in different]
+
 
+def _best(fits: Sequence[Fit]) -> Fit:
+    """The fit with the least inertia. Of equally good ones the first wins, and not rounding noise."""
+    most = max(fit.explained for fit in fits)
+    return next(fit for fit in fits if fit.explained >= most * (1 - 1e-12))
 
-def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+
+def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Up to k centres by greedy k-means++ (Arthur and Vassilvitskii, 2007); fewer if the points run out."""
-    centres = points[[random.integers(len(points))]]
-    (gaps,) = squared_distances(centres, points)
-    while len(centres) < k and gaps.any():
-        options = points[random.choice(len(points), SEEDING_OPTIONS, p=gaps / gaps.sum())]
-        remaining = np.minimum(gaps, squared_distances(options, points))
+    centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
+    (costs,) = squared_distances(centres, points) * weights
+    while len(centres) < k and costs.any():
+        options = points[random.choice(len(points), SEEDING_OPTIONS, p=costs / costs.sum())]
+        remaining = np.minimum(costs, squared_distances(options, points) * weights)
         best = remaining.sum(axis=1).astype(np.float32).argmin()
-        centres, gaps = np.vstack([centres, options[best]]), remaining[best]
+        centres, costs = np.vstack([centres, options[best]]), remaining[best]
     return centres
 
 
 def _filled(centres: np.ndarray, spare: np.ndarray, k: int) -> np.ndarray:
-    """Make up for distinct points too rare to be in the sample, with the farthest ``spare`` ones."""
+    """Make up for distinct points that share a cell, with the farthest ``spare`` ones."""
     while len(centres) < k:
         centres = np.vstack([centres, spare[_nearest(centres, spare)[1].argmax()]])
     return centres
 
 
-def _converge(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
+def _converge(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(MAX_ITERATIONS):
-        totals = _totals(centres, points)
+        totals = _totals(centres, points, weights)
         sizes = totals[:, :1]
         previous, centres = centres, np.divide(totals[:, 1:], sizes, out=centres.copy(), where=sizes > 0)
         if np.square(centres - previous).sum() <= FIT_TOLERANCE / 4:
             break
-    return centres, float(_nearest(centres, points)[1].sum())
+    return centres
 
 
 def _nearest(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,10 +180,11 @@ def _nearest(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.nd
     return labels, least
 
 
-def _totals(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """One row per centre: the number of points nearest to it, then the sums of their features."""
+def _totals(centres: np.ndarray, points: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """One row per centre: the number, or weight, of the points nearest to it, then the sums of their features."""
     labels, _ = _nearest(centres, points)
-    return np.column_stack([np.bincount(labels, weights, len(centres)) for weights in (None, *points.T)])
+    columns = points.T if weights is None else points.T * weights
+    return np.column_stack([np.bincount(labels, column, len(centres)) for column in (weights, *columns)])
 
 
 def _sums_by_centre(

@@ -4,30 +4,27 @@ MLlib's evaluator uses squared distances, which gives another number, and the de
 points. Here each cluster is summarised by a grid of cells. The mean distance from a point to the members
 of a cell with centre c and variance v lies between |x - c| and sqrt(|x - c|^2 + v), so scoring every point
 against the cells gives both an estimate and a proven bound on its error. The grid is refined until that
-bound meets the tolerance.
+bound meets the tolerance. All tasks share one copy of it, and score their points where these lie.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.arrays import chunks, matrix, squared_distances
 from tillscope.operators.joins import with_group_totals
-from tillscope.operators.layout import fixed_partitions
+from tillscope.operators.layout import spread
 from tillscope.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-# Cells per cluster radius, near the cluster's centre, in the order they are tried.
-RESOLUTIONS = (3, 6, 12, 24)
-# A cluster's points are scored in blocks of about this many; each block gets a copy of its grouping's cells.
-BLOCK_POINTS = 5_000
+# Cells per cluster radius, near the cluster's centre, in the order they are tried: up to the precision of a double.
+RESOLUTIONS = tuple(3 << doublings for doublings in range(52))
+MAX_CELLS = 4_000_000
 CHUNK_DISTANCES = 16_000
 
 
@@ -37,19 +34,20 @@ def mean_silhouettes(
     """One row per grouping ``by``: ``n_points``, ``n_clusters``, ``silhouette`` and its ``error_bound``.
 
     ``inertia``, the summed squared distance to the own cluster's mean, comes with them at no cost.
-    A point alone in its cluster scores 0. A grouping with a single cluster has no silhouette.
+    A point alone in its cluster scores 0. A grouping with a single cluster has no silhouette. A ``tolerance`` that no
+    grid of at most ``MAX_CELLS`` cells can prove is an error.
     """
-    shape = {f"centre_{name}": F.avg(name) for name in features}
-    shape |= {"radius": F.sqrt(_variance(features)), "n_blocks": F.ceil(F.count("*") / BLOCK_POINTS)}
+    shape = {"radius": F.sqrt(_variance(features)), **{f"centre_{name}": F.avg(name) for name in features}}
     named = points.select(by, key, label, *features).toDF("model", "key", "label", *features)
     placed = with_group_totals(named, ["model", "label"], shape, spread_by="key")
     for resolution in RESOLUTIONS:
-        scores = materialize(_scores(placed, _cells(placed, features, resolution), features))
-        if scores.where(F.col("error_bound") > tolerance).isEmpty():
+        grid = _cells(placed, features, resolution).limit(MAX_CELLS + 1).toArrow()
+        if len(grid) > MAX_CELLS:
             break
-    else:
-        logger.warning("the finest grid does not prove every silhouette to be within %s", tolerance)
-    return scores.withColumnRenamed("model", by)
+        scores = materialize(_scores(spread(named, "key").drop("key"), grid.sort_by("label"), features))
+        if scores.where(F.col("error_bound") > tolerance).isEmpty():
+            return scores.withColumnRenamed("model", by)
+    raise ValueError(f"no grid of at most {MAX_CELLS} cells proves every silhouette to be within {tolerance}")
 
 
 def _variance(features: Sequence[str]) -> Column:
@@ -59,30 +57,26 @@ def _variance(features: Sequence[str]) -> Column:
 def _cells(placed: DataFrame, features: Sequence[str], resolution: int) -> DataFrame:
     # Cells widen with their distance from the centre, so their number hardly grows with the data.
     offsets = (F.try_divide(F.col(name) - F.col(f"centre_{name}"), "radius") for name in features)
-    return placed.groupBy("model", "label", *(F.floor(F.asinh(offset) * resolution) for offset in offsets)).agg(
+    cells = placed.groupBy("model", "label", *(F.floor(F.asinh(offset) * resolution) for offset in offsets)).agg(
         F.count("*").alias("n"),
         _variance(features).alias("variance"),
         F.sum(F.col("radius") * F.col("radius")).alias("inertia"),
-        F.max("n_blocks").alias("n_blocks"),
         *(F.avg(name).alias(name) for name in features),
     )
+    return cells.select("model", "label", "n", "variance", "inertia", *features)
 
 
-def _scores(placed: DataFrame, cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    counted = cells.withColumn("n_blocks", F.max("n_blocks").over(Window.partitionBy("model")))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    copies = counted.select("model", every_block, "label", "n", "variance", "inertia", *features)
-    # Naming the columns anew lets the planner tell them from those of the cells, which have the same origin.
-    blocks = placed.select("model", F.pmod(F.xxhash64("key"), "n_blocks"), "label", *features)
-    blocks = blocks.toDF("model", "block", "label", *features)
-
-    tasks = fixed_partitions(placed.sparkSession)
-    members, grids = (side.repartition(tasks, "model", "block").groupBy("model", "block") for side in (blocks, copies))
-    model_type = dict(placed.dtypes)["model"]
-    sums = members.cogroup(grids).applyInArrow(
-        lambda block, grid: _score_block(block, grid.sort_by("label"), features),
-        f"model {model_type}, clusters long, inertia double, n long, low double, estimate double, high double",
-    )
+def _scores(points: DataFrame, grid: pa.Table, features: Sequence[str]) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(grid)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for model in batch["model"].unique():
+                block, cells = (rows.filter(pc.equal(rows["model"], model)) for rows in (batch, shared.value))
+                yield from _score_block(block, cells, features).to_batches()
+
+    figures = "clusters long, inertia double, n long, low double, estimate double, high double"
+    sums = points.mapInArrow(score, f"model {dict(points.dtypes)['model']}, {figures}")
     n, estimate, defined = F.sum("n"), F.sum("estimate"), F.max("clusters") > 1
     return sums.groupBy("model").agg(
         n.alias("n_points"),
@@ -93,7 +87,7 @@ def _scores(placed: DataFrame, cells: DataFrame, features: Sequence[str]) -> Dat
     )
 
 
-def _score_block(block: pa.Table, grid: pa.Table, features: Sequence[str]) -> pa.Table:
+def _score_block(block: pa.RecordBatch, grid: pa.Table, features: Sequence[str]) -> pa.Table:
     labels, first_cells = np.unique(grid.column("label").to_numpy(), return_index=True)
     own = np.searchsorted(labels, block.column("label").to_numpy())
     centres, (sizes, variances, inertias) = matrix(grid, features), matrix(grid, ["n", "variance", "inertia"]).T.copy()
