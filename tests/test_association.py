@@ -14,7 +14,12 @@ from tillscope.operators.components import connected_components
 from tillscope.operators.cooccurrence import pair_counts
 from tillscope.operators.itemsets import frequent_itemsets
 from tillscope.operators.rules import association_rules
-from tillscope.plans.baskets import approx_frequent_itemsets, mine_rules_by_lift
+from tillscope.plans.baskets import (
+    approx_frequent_itemsets,
+    mine_rules_by_lift,
+    product_bundle_groups,
+    product_pair_affinity,
+)
 from tillscope.plans.shared_sql import mining_of
 from tillscope.plans.stored_rules import rule_changes_between_runs
 from tillscope.sources.runs import run_results
@@ -76,7 +81,7 @@ def test_bad_arguments_and_empty_stores_are_refused(spark, stores):
 
 @pytest.mark.parametrize(
     ("max_counters", "look_ahead"),
-    [(10**6, 5000), (10**6, 0), (6500, 0), (10, 0)],
+    [(10**6, 5000), (10**6, 0), (3250, 0), (10, 0)],
     ids=["few passes", "one pass per size", "fp-growth after the first pass", "fp-growth at once"],
 )
 def test_every_way_of_mining_finds_what_brute_force_does(spark, monkeypatch, max_counters, look_ahead):
@@ -109,9 +114,9 @@ def test_a_run_is_recorded_once_with_its_parameters_and_not_at_all_without_sets(
 def test_new_runs_leave_old_ones_alone_match_their_text_and_survive_a_retry(spark, stores, tmp_path):
     first = append_mining_runs(spark, stores["small"], str(tmp_path)).collect()
     assert_rows(append_mining_runs(spark, stores["small"], str(tmp_path)), first)
-    old, branch = open_store(spark, stores["small"]), Store(spark, tmp_path)
-    assert old.table("past_rules").exceptAll(branch.table("past_rules")).isEmpty()
-    changes = rule_changes_between_runs(spark, branch).join(old.table("mining_runs"), "run_id", "left_anti")
+    old, results = open_store(spark, stores["small"]), Store(spark, tmp_path)
+    assert old.table("past_rules").exceptAll(results.table("past_rules")).isEmpty()
+    changes = rule_changes_between_runs(spark, results).join(old.table("mining_runs"), "run_id", "left_anti")
     after_an_old_run = changes.join(old.table("mining_runs").selectExpr("run_id AS previous_run_id"), "previous_run_id")
     assert not after_an_old_run.where("status = 'kept' AND antecedent LIKE '%,%'").isEmpty()
 
@@ -126,13 +131,11 @@ def test_the_preview_keeps_its_stated_error(spark, stores, store, min_support, e
     preview = dict(approx_frequent_itemsets(spark, stores[store], min_support, error).drop("itemset_size").collect())
     assert preview and {itemset for itemset, support in true.items() if support >= min_support + error} <= set(preview)
     assert all(abs(support - true[itemset]) <= error for itemset, support in preview.items())
-    was_sampled = any(support != true[itemset] for itemset, support in preview.items())
-    assert was_sampled == (error == 0.08)
 
 
-@pytest.mark.parametrize(("wide_basket", "max_entries"), [(512, 1 << 22), (4, 1 << 22), (6, 64)])
-def test_pair_counts_are_exact_on_every_route(spark, monkeypatch, wide_basket, max_entries):
-    monkeypatch.setattr(cooccurrence, "MAX_ENTRIES", max_entries)
+@pytest.mark.parametrize("wide_basket", [512, 4, 0])
+def test_pair_counts_are_exact_on_every_route(spark, monkeypatch, wide_basket):
+    monkeypatch.setattr(cooccurrence, "WIDE_BASKET", 8)
     baskets = [*random_baskets(n_products=30), [f"p{number}" for number in range(40)], ["lonely"]]
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     counted = pair_counts(lines_of(spark, baskets), wide_basket=wide_basket).collect()
@@ -142,7 +145,7 @@ def test_pair_counts_are_exact_on_every_route(spark, monkeypatch, wide_basket, m
 
 
 @pytest.mark.parametrize(("min_together", "top"), [(1, 3), (2, None)])
-def test_sparing_the_widest_basket_changes_no_wanted_pair(spark, min_together, top):
+def test_sparing_wide_baskets_changes_no_wanted_pair(spark, min_together, top):
     wide = [[f"p{number}" for number in range(first, 400, step)] for first, step in ((5, 1), (0, 3), (0, 7))]
     lines = lines_of(spark, [*random_baskets(n_products=200, count=60), *wide])
     expected = pair_counts(lines).where(f"n_together >= {min_together} AND place <= {top or 400}")
@@ -157,3 +160,25 @@ def test_components_follow_long_chains_across_partitions(spark, setting):
     links = [link for chain in chains for link in zip(chain, chain[1:], strict=False)]
     found = connected_components(local_frame(spark, links, "a string, b string"))
     assert_rows(found, [(node, min(chain)) for chain in chains for node in chain])
+
+
+def test_three_baskets_of_forty_thousand_products_are_not_squared(spark, make_store):
+    products = [f"p{number:05d}" for number in range(40_000)]
+    source = make_store(transaction_items=items_of([products] * 3 + [products[-2:]] + ["X"] * 6))
+    affinity = product_pair_affinity(spark, source)
+    assert affinity.count() == 8 * len(products)
+    partners = affinity.where("product_id = 'p39999'").select("place", "partner_id", "n_together")
+    assert_rows(partners, [(1, "p39998", 4), *((place, products[place - 2], 3) for place in range(2, 9))])
+    assert_rows(product_bundle_groups(spark, source), [(product, "p00000", 40_000, 39_999) for product in products])
+
+
+def test_many_groups_are_mined_in_as_many_jobs_as_two(spark):
+    def jobs(n_groups):
+        columns = f"id % {n_groups} AS segment", "string(id) AS transaction_id", "explode(sequence(1, 3)) AS number"
+        lines = spark.range(600).selectExpr(*columns).selectExpr("*", "concat(segment, '-', number) AS product_id")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{n_groups} groups")
+        assert len(frequent_itemsets(lines, 0.5, by="segment", max_counters=10).collect()) == 7 * n_groups
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_groups} groups"))
+
+    assert jobs(60) <= jobs(2) + 2

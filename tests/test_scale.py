@@ -8,6 +8,7 @@ from tests.support import assert_matches_sql, assert_rows, sql_statements
 from tillscope.catalog import find_queries
 from tillscope.concurrency import run_together
 from tillscope.operators import joins
+from tillscope.operators.containment import SetIndex
 from tillscope.operators.joins import lookup
 from tillscope.operators.quantiles import exact_quantiles
 from tillscope.operators.ranking import top_after_join, with_place
@@ -32,6 +33,10 @@ QUERIES_WITH_HOT_KEYS = (
     "product_pair_affinity",
     "reflag_past_outliers",
     "outlier_score_histogram",
+    "product_bundle_groups",
+    "rescore_past_rules",
+    "intake_csv_files",
+    "stream_clean_invoice_lines",
     "stream_daily_revenue",
     "stream_rule_confidence",
 )
@@ -51,6 +56,7 @@ def plan_of(rows, capsys):
 def test_results_hold_when_nothing_can_be_broadcast_and_many_keys_are_hot(spark, stores, no_broadcasts, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_ROWS", 3)
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.02)
     queries, statements, source = find_queries(), sql_statements(), stores["awkward"]
 
     def compare(name):
@@ -70,6 +76,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, setting,
     assert sum(sizes) == 1_500_000 and max(sizes) < 0.15 * sum(sizes)
 
 
+def test_keys_that_are_all_equally_large_are_not_salted(spark, no_broadcasts, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1000)
+    facts = spark.range(1_000_000).withColumn("key", F.col("id") % 100)
+    assert "_salt" not in plan_of(lookup(facts, spark.range(100).toDF("key"), "key", spread_by="id"), capsys)
+
+
+def test_a_shuffled_set_index_gets_no_copy_of_a_basket_per_member(spark, no_broadcasts, capsys):
+    index = SetIndex(local_frame(spark, [[["1", "7"]], [["1", "x"]]], "items array<string>"))
+    matches = index.matches(spark.range(2).selectExpr("CAST(sequence(1, 50000 + id) AS array<string>) AS product_ids"))
+    assert "Generate" not in plan_of(matches, capsys)
+    assert_rows(matches.select("items"), [[["1", "7"]]] * 2)
+
+
 def test_a_lookup_refuses_keys_that_would_be_salted_differently(spark):
     with pytest.raises(TypeError, match="same types"):
         lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id", spread_by="id")

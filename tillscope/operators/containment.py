@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.itemsets import holds_all
 from tillscope.operators.joins import lookup
+from tillscope.operators.layout import fits_broadcast
 from tillscope.sources.scratch import materialize
 
 
@@ -35,8 +36,10 @@ class SetIndex:
 
     def matches(self, baskets: DataFrame) -> DataFrame:
         """Each row of ``baskets`` once for every set, ``items``, that its ``product_ids`` hold whole."""
+        if not fits_broadcast(self._filed):
+            return self._matches_by_counting(baskets)
         members = baskets.withColumn("product_id", F.explode("product_ids"))
-        tries = lookup(members, self._filed, "product_id", spread_by="product_ids")
+        tries = members.join(F.broadcast(self._filed), "product_id")
         long_enough = F.size("items") <= F.size("product_ids")
         return tries.where(long_enough & holds_all(F.col("product_ids"), F.col("items"))).drop("product_id")
 
@@ -45,3 +48,11 @@ class SetIndex:
         contents = F.sort_array("product_ids").alias("product_ids")
         distinct = baskets.groupBy(*by, contents).agg(F.count("*").alias("n_baskets"))
         return self.matches(distinct).groupBy(*by, "items").agg(F.sum("n_baskets").alias("n_baskets"))
+
+    def _matches_by_counting(self, baskets: DataFrame) -> DataFrame:
+        """For an index that must be shuffled: members travel without their basket, and a set is held if all arrive."""
+        keyed = materialize(baskets.withColumn("_basket", F.unhex(F.md5(F.to_json(F.sort_array("product_ids"))))))
+        members = keyed.select("_basket", F.explode("product_ids").alias("product_id")).distinct()
+        wanted = self._filed.select("items", F.explode("items").alias("product_id"))
+        met = lookup(members, wanted, "product_id", spread_by="_basket").groupBy("_basket", "items").count()
+        return keyed.join(materialize(met.where("count = size(items)").drop("count")), "_basket").drop("_basket")

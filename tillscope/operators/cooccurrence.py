@@ -1,41 +1,25 @@
-"""How often products share a basket, exactly and without a row for each pair in each basket.
+"""How often products share a basket, exactly, and without squaring any wide basket.
 
-The counts are the sparse matrix product of the basket matrix with itself, cut into blocks of matrix rows. A
-block's size is bounded however popular its products are, and only the wanted entries leave it. Baskets reach the
-blocks in three ways:
-
-- Tasks multiply out their ordinary baskets and add up the result; the sums travel packed, one message per block.
-- A wide basket is cheaper to send than its product, so it goes whole to each block that it touches.
-- The widest basket is never multiplied out. Each task gets one copy and adds 1 to the entries that lie within
-  it, so one basket may hold any share of the lines without costing their square.
+The pairs of ordinary baskets are counted where the baskets lie, and only their sums are shuffled. For wide baskets,
+products are grouped by the set of wide baskets that hold them, and pairs of groups are counted. A pair of products
+shares as many wide baskets as their groups do, so where only the best partners are wanted, a group need offer no more
+than its lowest few ids.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.ratios import least_count
-from tillscope.operators.arrays import chunks
-from tillscope.operators.joins import lookup
-from tillscope.operators.layout import fits_broadcast, fixed_partitions
-from tillscope.operators.ranking import with_place
+from tillscope.operators.joins import lookup, with_group_totals
+from tillscope.operators.layout import fixed_partitions
+from tillscope.operators.ranking import top_per_group
 from tillscope.sources.scratch import materialize
 
-# About the most matrix entries that a task holds at a time.
-MAX_ENTRIES = 1 << 22
-WIDE_BASKET = 512
+WIDE_BASKET = 1024
 
-# Summed entries for a block or, without counts, the codes of one basket. The widest has a negative block.
-_MESSAGES = "block int, entries binary, counts binary"
-_PAIRS = "product long, partner long, place long, n_together long"
+_PAIR = ["product_id", "partner_id"]
 
 
 def pair_counts(
@@ -50,146 +34,76 @@ def pair_counts(
     ``n_together``, ``n_product``, ``n_partner`` and ``all_baskets`` count baskets. ``place`` ranks a product's
     partners by falling count, then by id; ``top`` keeps the first few. A product is in a transaction's lines once.
     """
-    sizes = lines.groupBy("transaction_id").count()
-    all_baskets, widest = sizes.agg(F.count("*"), F.max_by("transaction_id", "count")).first()
+    lines = lines.select("transaction_id", "product_id")
+    sizes, is_wide = lines.groupBy("transaction_id").count(), F.col("count") > wide_basket
+    all_baskets, n_wide = sizes.agg(F.count("*"), F.count_if(is_wide)).first()
     min_together = max(min_baskets, least_count(min_support, all_baskets))
-
-    sales = lines.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_together)
-    # Codes follow the order of the ids, so that they break ties as the ids do.
-    products = with_place(sales, ["product_id"]).selectExpr("product_id", "n", "bigint(place - 1) AS code")
-    job = _Job(max(products.count(), 1), fixed_partitions(lines.sparkSession), min_together, top, wide_basket)
-
-    coded = lookup(lines, products.drop("n"), "product_id", spread_by="transaction_id")
-    # A basket has at most one code per product.
-    baskets = coded.groupBy("transaction_id").agg(F.collect_list("code").alias("codes"))
-    marked = baskets.select("codes", (F.col("transaction_id") == F.lit(widest)).alias("is_widest"))
-    messages = marked.mapInArrow(job.multiply, _MESSAGES).repartitionById(job.tasks, "block")
-    pairs = messages.sortWithinPartitions("block").mapInArrow(job.merge, _PAIRS)
-    if not fits_broadcast(products):
-        # The lookups then sample the pairs for hot keys, which must not compute them again.
-        pairs = materialize(pairs)
+    sales = materialize(lines.groupBy("product_id").count().where(F.col("count") >= min_together))
+    if min_together > 1:
+        lines = lookup(lines, sales, "product_id", "left_semi", spread_by="transaction_id")
+
+    if n_wide:
+        wide_ids = materialize(sizes.where(is_wide))
+        ordinary = lookup(lines, wide_ids, "transaction_id", "left_anti", spread_by="product_id")
+        wide = lookup(lines, wide_ids, "transaction_id", "left_semi", spread_by="product_id")
+        pairs = _with_wide_baskets(materialize(_ordinary_pairs(ordinary)), materialize(wide), min_together, top)
+    else:
+        pairs = _ordinary_pairs(lines)
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("n_together"), "partner_id"))
+    ranked = pairs.where(F.col("n_together") >= min_together).withColumn("place", place)
+    ranked = materialize(ranked if top is None else ranked.where(F.col("place") <= top))
     for side, other in (("product", "partner"), ("partner", "product")):
-        pairs = lookup(pairs, products.toDF(f"{side}_id", f"n_{side}", side), side, spread_by=other)
-    totals = {"place": F.col("place").cast("int"), "all_baskets": F.lit(all_baskets)}
-    return pairs.withColumns(totals).drop("product", "partner")
-
-
-@dataclass(frozen=True)
-class _Job:
-    """What the tasks on either side of the shuffle do. The entry of products a and b is ``a * n_products + b``."""
-
-    n_products: int
-    tasks: int
-    min_together: int
-    top: int | None
-    wide_basket: int
-
-    @property
-    def block_rows(self) -> int:
-        return max(1, min(math.ceil(self.n_products / self.tasks), MAX_ENTRIES // self.n_products))
-
-    def multiply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From baskets to messages."""
-        tally = _Tally()
-        for batch in batches:
-            codes, offsets = batch["codes"].values.to_numpy(), batch["codes"].offsets.to_numpy()
-            sizes = np.diff(offsets)
-            for row in np.flatnonzero(sizes > self.wide_basket):
-                yield from self._send(np.sort(codes[offsets[row] : offsets[row + 1]]), batch["is_widest"][row].as_py())
-            for size in np.unique(sizes[(sizes > 1) & (sizes <= self.wide_basket)]).tolist():
-                alike = codes[offsets[:-1][sizes == size, None] + np.arange(size)]
-                for some in chunks(alike, MAX_ENTRIES // (4 * size * size)):
-                    tally.add(*np.unique(some[:, :, None] * self.n_products + some[:, None, :], return_counts=True))
-                    if tally.size > 1.5 * MAX_ENTRIES and len(tally.totals()[0]) > MAX_ENTRIES:
-                        yield from self._flush(tally)
-                        tally = _Tally()
-        if tally.size:
-            yield from self._flush(tally)
-
-    def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From messages, sorted by block, to the wanted pairs."""
-        # Partners that share only the widest basket with a product all count 1, so only the lowest can be wanted.
-        lone_partners = 0 if self.min_together > 1 else self.n_products if self.top is None else self.top + 1
-        widest, in_widest = np.empty(0, np.int64), np.zeros(self.n_products, bool)
-        messages = (message for batch in batches for message in batch.to_pylist())
-        for block, own in groupby(messages, key=lambda message: message["block"]):
-            if block < 0:
-                widest = _unpacked(next(own)["entries"])
-                in_widest[widest] = True
-                continue
-            tally = _Tally()
-            tally.add(self._entries(widest, block, lone_partners), 0)
-            for message in own:
-                if message["counts"] is None:
-                    tally.add(self._entries(_unpacked(message["entries"]), block, self.n_products), 1)
-                else:
-                    tally.add(_unpacked(message["entries"]), _unpacked(message["counts"]))
-            entries, counts = tally.totals()
-            products, partners = np.divmod(entries, self.n_products)
-            yield self._ranked(products, partners, counts + (in_widest[products] & in_widest[partners]))
-
-    def _send(self, basket: np.ndarray, is_widest: bool) -> Iterator[pa.RecordBatch]:
-        if is_widest:
-            yield from (_message(task - self.tasks, basket) for task in range(self.tasks))
-        # The widest basket's blocks get an empty message, lest they have none and be passed over.
-        for block in np.unique(basket // self.block_rows):
-            yield _message(block, basket[:0] if is_widest else basket)
-
-    def _flush(self, tally: _Tally) -> Iterator[pa.RecordBatch]:
-        entries, counts = tally.totals()
-        blocks = entries // (self.block_rows * self.n_products)
-        starts = _run_starts(blocks)
-        return map(_message, blocks[starts], np.split(entries, starts[1:]), np.split(counts, starts[1:]))
-
-    def _entries(self, basket: np.ndarray, block: int, n_partners: int) -> np.ndarray:
-        """The entries of a sorted basket's products in ``block`` with its lowest ``n_partners``."""
-        first, end = np.searchsorted(basket, [block * self.block_rows, (block + 1) * self.block_rows])
-        return (basket[first:end, None] * self.n_products + basket[:n_partners]).ravel()
-
-    def _ranked(self, products: np.ndarray, partners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        wanted = np.flatnonzero((products != partners) & (counts >= self.min_together))
-        # The entries are in partner order within each product, and the sort is stable.
-        ranked = wanted[np.lexsort((-counts[wanted], products[wanted]))]
-        starts = _run_starts(products[ranked])
-        places = np.arange(1, len(ranked) + 1) - np.repeat(starts, np.diff(starts, append=len(ranked)))
-        if self.top is not None:
-            ranked, places = ranked[places <= self.top], places[places <= self.top]
-        return pa.record_batch(
-            {"product": products[ranked], "partner": partners[ranked], "place": places, "n_together": counts[ranked]}
-        )
-
-
-class _Tally:
-    """Counts per matrix entry."""
-
-    def __init__(self) -> None:
-        self._parts: list[tuple[np.ndarray, np.ndarray]] = []
-        self.size = 0
-
-    def add(self, entries: np.ndarray, counts: np.ndarray | int) -> None:
-        self._parts.append((entries, np.broadcast_to(counts, entries.shape)))
-        self.size += len(entries)
-        if self.size > 2 * max(MAX_ENTRIES, len(self._parts[0][0])):
-            self.totals()
-
-    def totals(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct entries in order, and their summed counts."""
-        entries, counts = (np.concatenate(arrays) for arrays in zip(*self._parts, strict=True))
-        order = np.argsort(entries, kind="stable")
-        entries = entries[order]
-        firsts = _run_starts(entries)
-        self._parts, self.size = [(entries[firsts], np.add.reduceat(counts[order], firsts))], len(firsts)
-        return self._parts[0]
-
-
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
-
-
-def _message(block: int, entries: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
-    packed = [pa.array([None if part is None else part.tobytes()], pa.binary()) for part in (entries, counts)]
-    return pa.record_batch([pa.array([block], pa.int32()), *packed], names=["block", "entries", "counts"])
-
-
-def _unpacked(numbers: bytes) -> np.ndarray:
-    return np.frombuffer(numbers, np.int64)
+        ranked = lookup(ranked, sales.toDF(f"{side}_id", f"n_{side}"), f"{side}_id", spread_by=f"{other}_id")
+    return ranked.withColumn("all_baskets", F.lit(all_baskets))
+
+
+def twins(lines: DataFrame) -> DataFrame:
+    """Each product with its ``n_baskets``, and the ``n_twins`` in the very same baskets, the lowest as ``twin_id``."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "transaction_id")).alias(f"digest_{seed}") for seed in (0, 1))
+    products = materialize(lines.groupBy("product_id").agg(F.count("*").alias("n_baskets"), *digests))
+    totals = {"twin_id": F.min("product_id"), "n_twins": F.count("*")}
+    grouped = with_group_totals(products, ["digest_0", "digest_1"], totals, spread_by="product_id")
+    return materialize(grouped.drop("digest_0", "digest_1"))
+
+
+def _ordinary_pairs(lines: DataFrame) -> DataFrame:
+    """Each pair is counted under its lower product, and then listed in both orders."""
+    together = lines.repartition(fixed_partitions(lines.sparkSession), "transaction_id").groupBy("transaction_id")
+    baskets = together.agg(F.sort_array(F.collect_list("product_id")).alias("ids"))
+    members = baskets.selectExpr("ids", "posexplode(ids) AS (position, product_id)")
+    counts = members.selectExpr("product_id", "explode(slice(ids, position + 2, size(ids))) AS partner_id")
+    both_orders = "stack(2, product_id, partner_id, partner_id, product_id) AS (product_id, partner_id)"
+    return counts.groupBy(*_PAIR).count().selectExpr(both_orders, "count AS n_together")
+
+
+def _with_wide_baskets(ordinary: DataFrame, lines: DataFrame, min_together: int, top: int | None) -> DataFrame:
+    """Add the wide baskets' ``lines`` to the counts of the ``ordinary`` pairs, and the pairs that need no others."""
+    products = twins(lines).select("product_id", "twin_id")
+    partners = products.toDF("partner_id", "other_id")
+    lowest = lookup(lines, products.where("product_id = twin_id"), "product_id", spread_by="transaction_id")
+    shared = materialize(_shared_baskets(materialize(lowest.select("transaction_id", "twin_id"))))
+
+    grouped = ordinary.join(products, "product_id").join(partners, "partner_id")
+    known = lookup(grouped, shared, ["twin_id", "other_id"], spread_by="product_id")
+    enough = shared.where(F.col("n_wide") >= min_together)
+    if top is None:
+        offers = enough.join(partners, "other_id")
+    else:
+        # One more than is wanted, since a product may be offered itself.
+        offers = enough.join(top_per_group(partners, "other_id", ["partner_id"], top + 1), "other_id")
+        offers = top_per_group(offers, "twin_id", [F.desc("n_wide"), "partner_id"], top + 1)
+    further = lookup(products, materialize(offers), "twin_id", spread_by="product_id").where("product_id != partner_id")
+    wide = known.select(*_PAIR, "n_wide").union(further.select(*_PAIR, "n_wide"))
+    total = F.expr("nvl(max(n_together), 0) + nvl(max(n_wide), 0) AS n_together")
+    return ordinary.unionByName(wide, allowMissingColumns=True).groupBy(*_PAIR).agg(total)
+
+
+def _shared_baskets(members: DataFrame) -> DataFrame:
+    """``n_wide`` for every two groups that meet. A basket of many groups is shared among tasks, a strip for each."""
+    strips = {"strips": F.ceil(F.count("*") / WIDE_BASKET)}
+    sized = with_group_totals(members, ["transaction_id"], strips, spread_by="twin_id")
+    own = sized.selectExpr("transaction_id", "pmod(xxhash64(twin_id), strips) AS strip", "twin_id")
+    others = sized.selectExpr("transaction_id", "explode(sequence(0, strips - 1)) AS strip", "twin_id AS other_id")
+    tasks = fixed_partitions(members.sparkSession)
+    met = own.repartition(tasks, "transaction_id", "strip").join(others, ["transaction_id", "strip"])
+    return met.groupBy("twin_id", "other_id").agg(F.count("*").alias("n_wide"))

@@ -9,10 +9,11 @@ a broadcast, MLlib's FP-Growth takes over; both ways are exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations, groupby, islice
+from itertools import chain, combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.concurrency import run_together
 from tillscope.functions.ratios import least_count
 from tillscope.operators.arrays import chunks, matrix
+from tillscope.operators.ranking import top_per_group
 from tillscope.sources.scratch import local_frame, materialize
 
-# The most counters (candidates times groups) in one pass. This bounds what is broadcast and collected.
+# The most candidates of one group, over all passes. This bounds what is broadcast and collected.
 MAX_COUNTERS = 500_000
 # A pass also counts the larger sets that its candidates could lead to, while they stay this few.
 LOOK_AHEAD = 5_000
@@ -49,12 +52,14 @@ def frequent_itemsets(
     by: str | None = None,
     min_baskets: int = 1,
     max_counters: int = MAX_COUNTERS,
+    error: float = 0,
 ) -> DataFrame:
     """Every set of ``item`` values in at least ``min_support`` of the transactions, and ``min_baskets``.
 
     Returns the sorted ``items``, ``n_baskets`` holding them and ``all_baskets``. With ``by``, a numeric
-    column with few values (a segment, a month), each group is mined on its own within the same passes.
-    Repeated lines count once.
+    column with few values (a segment, a month), each group has its own candidates within the same passes.
+    Repeated lines count once. With ``error``, a task withholds the counts that are below that share of its baskets,
+    which are most of them. Every basket is still counted, and no support is too low by ``error`` or more.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
@@ -63,17 +68,13 @@ def frequent_itemsets(
     sizes = dict(lines.groupBy("segment").agg(F.count_distinct("transaction_id")).collect())
     needed = {s: max(min_baskets, least_count(min_support, size)) for s, size in sizes.items()}
     segments = _Segments(sizes, needed)
-    try:
-        found = local_frame(lines.sparkSession, _count_candidates(lines, segments, max_counters), RESULT_SCHEMA)
-    except _TooManyCandidates:
-        found = materialize(reduce(DataFrame.union, (_grow_patterns(lines, segments, s) for s in sizes)))
+    counted = _count_candidates(lines, segments, max_counters, error)
+    found = local_frame(lines.sparkSession, chain.from_iterable(counted.values()), RESULT_SCHEMA)
+    if crowded := [partial(_grow_patterns, lines, segments, s) for s in sizes if s not in counted]:
+        found = materialize(reduce(DataFrame.union, run_together(lines.sparkSession, crowded), found))
     return found.withColumnRenamed("segment", by) if by else found.drop("segment")
 
 
-class _TooManyCandidates(Exception):
-    pass
-
-
 @dataclass(frozen=True)
 class _Segments:
     """Per segment, its number of baskets and the number that makes a set frequent."""
@@ -86,32 +87,42 @@ class _Segments:
         return F.col(count) >= needed.cast("map<long, long>")[F.col("segment")]
 
 
-def _count_candidates(lines: DataFrame, segments: _Segments, max_counters: int) -> Iterator[tuple]:
-    if not segments.sizes:
-        return
-    budget = max_counters // len(segments.sizes)
+def _count_candidates(lines: DataFrame, segments: _Segments, max_counters: int, error: float) -> dict[int, list[tuple]]:
+    """The result rows of each segment that needs no more than ``max_counters`` candidates."""
+    items = _common_items(lines, segments, math.isqrt(2 * max_counters) + 1) if segments.sizes else {}
+    found, budgets = {segment: [] for segment in segments.sizes}, dict.fromkeys(segments.sizes, max_counters)
+    singles_and_pairs = {n: [*zip(range(n)), *combinations(range(n), 2)] for n in set(map(len, items.values()))}
+    candidates, masks = {segment: singles_and_pairs[len(own)] for segment, own in items.items()}, None
+    while True:
+        for segment, own in candidates.items():
+            budgets[segment] -= len(own)
+        candidates = {segment: own for segment, own in candidates.items() if own and budgets[segment] >= 0}
+        if not candidates:
+            return {segment: rows for segment, rows in found.items() if budgets[segment] >= 0}
+        masks = masks or materialize(_basket_masks(lines, {segment: items[segment] for segment in candidates}))
+        largest = defaultdict(list)
+        for segment, number, n_baskets in _frequent_among(masks, candidates, segments, error):
+            codes = candidates[segment][number]
+            found[segment].append((segment, [items[segment][c] for c in codes], n_baskets, segments.sizes[segment]))
+            if len(codes) == len(candidates[segment][-1]):
+                largest[segment].append(codes)
+        candidates = {segment: _next_candidates(sorted(own), budgets[segment]) for segment, own in largest.items()}
+
+
+def _common_items(lines: DataFrame, segments: _Segments, too_many: int) -> dict[int, list[str]]:
+    """Each segment's possibly frequent items, in order; at most ``too_many``, which overrun its budget anyway."""
     # An item is in no more baskets than it has lines; the first pass counts its baskets exactly.
     common = lines.groupBy("segment", "item").count().where(segments.is_frequent("count"))
-    enough_to_overflow = (math.isqrt(2 * budget) + 2) * len(segments.sizes)
-    items = sorted({row.item for row in common.orderBy("item").take(enough_to_overflow)})
-    if not items:
-        return
-    singles = [(code,) for code in range(len(items))]
-    candidates = singles + _at_most(budget - len(singles), _larger_sets(singles))
-    masks = materialize(_basket_masks(lines, items))
-    while candidates:
-        budget -= len(candidates)
-        largest = set()
-        for segment, number, n_baskets in _frequent_among(masks, candidates, segments):
-            yield segment, [items[code] for code in candidates[number]], n_baskets, segments.sizes[segment]
-            if len(candidates[number]) == len(candidates[-1]):
-                largest.add(candidates[number])
-        candidates = _next_candidates(sorted(largest), budget)
+    listed = sorted(top_per_group(common, "segment", ["item"], too_many).select("segment", "item").collect())
+    return {segment: [row.item for row in rows] for segment, rows in groupby(listed, lambda row: row.segment)}
 
 
 def _next_candidates(frequent: Sequence[Codes], budget: int) -> list[Codes]:
-    """All possible sets of the next size, and those of further sizes for as long as they come cheap."""
-    candidates = level = _at_most(budget, _larger_sets(frequent))
+    """All possible sets of the next size, and those of further sizes for as long as they come cheap.
+
+    The list ends as soon as it is longer than ``budget``, which tells the caller to give the segment up.
+    """
+    candidates = level = list(islice(_larger_sets(frequent), budget + 1))
     while level:
         room = max(min(LOOK_AHEAD, budget) - len(candidates), 0)
         level = list(islice(_larger_sets(level), room + 1))
@@ -131,45 +142,43 @@ def _larger_sets(sets: Sequence[Codes]) -> Iterator[Codes]:
                 yield larger
 
 
-def _at_most(budget: int, candidates: Iterable[Codes]) -> list[Codes]:
-    taken = list(islice(candidates, max(budget, 0) + 1))
-    if len(taken) > budget:
-        raise _TooManyCandidates
-    return taken
-
-
-def _basket_masks(lines: DataFrame, items: Sequence[str]) -> DataFrame:
-    """One row per basket with any of ``items``: its segment, then 64 items to each further column."""
-    codes = local_frame(lines.sparkSession, enumerate(items), "code int, item string")
+def _basket_masks(lines: DataFrame, items: Mapping[int, Sequence[str]]) -> DataFrame:
+    """One row per basket with any of its segment's ``items``: the segment, then 64 items to each further column."""
+    numbered = ((segment, code, item) for segment, own in items.items() for code, item in enumerate(own))
+    codes = local_frame(lines.sparkSession, numbered, "segment long, code int, item string")
     words = [
         F.expr(f"bit_or(IF(code DIV 64 = {word}, shiftleft(1L, code % 64), 0L))").alias(f"word_{word}")
-        for word in range(math.ceil(len(items) / 64))
+        for word in range(math.ceil(max(map(len, items.values())) / 64))
     ]
-    coded = lines.join(F.broadcast(codes), "item")
+    coded = lines.join(F.broadcast(codes), ["segment", "item"])
     return coded.groupBy("segment", "transaction_id").agg(*words).drop("transaction_id")
 
 
-def _frequent_among(masks: DataFrame, candidates: Sequence[Codes], segments: _Segments) -> list:
+def _frequent_among(
+    masks: DataFrame, candidates: Mapping[int, Sequence[Codes]], segments: _Segments, error: float
+) -> list:
     """One pass over the baskets: (segment, candidate's number, baskets) of the frequent candidates."""
-    width = len(candidates[-1])
-    padded = np.array([codes + codes[:1] * (width - len(codes)) for codes in candidates], np.int32)
-    shared = masks.sparkSession.sparkContext.broadcast(padded)
-    counts = masks.mapInArrow(partial(_count_in_task, candidates=shared), "segment long, number long, n long")
+    padded = {
+        segment: np.array([codes + codes[:1] * (len(own[-1]) - len(codes)) for codes in own], np.uint16)
+        for segment, own in candidates.items()
+    }
+    count = partial(_count_in_task, candidates=masks.sparkSession.sparkContext.broadcast(padded), error=error)
+    counts = masks.where(F.col("segment").isin(*candidates)).mapInArrow(count, "segment long, number long, n long")
     totals = counts.groupBy("segment", "number").agg(F.sum("n").alias("n"))
     return totals.where(segments.is_frequent("n")).collect()
 
 
-def _count_in_task(batches: Iterator[pa.RecordBatch], candidates: Broadcast) -> Iterator[pa.RecordBatch]:
-    totals = {}
+def _count_in_task(batches: Iterator[pa.RecordBatch], candidates: Broadcast, error: float) -> Iterator[pa.RecordBatch]:
+    totals, n_baskets = defaultdict(int), defaultdict(int)
     for batch in batches:
         segments, words = batch.column(0).to_numpy(), matrix(batch, batch.schema.names[1:])
-        for segment in np.unique(segments):
-            holders = _holders(words[segments == segment])
-            shared = (np.bitwise_and.reduce(holders[c.T]) for c in chunks(candidates.value, CHUNK_CANDIDATES))
-            counts = np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in shared])
-            totals[segment] = totals.get(segment, 0) + counts
+        for segment, size in zip(*np.unique(segments, return_counts=True), strict=True):
+            holders, own = _holders(words[segments == segment]), candidates.value[segment]
+            shared = (np.bitwise_and.reduce(holders[some.T]) for some in chunks(own, CHUNK_CANDIDATES))
+            totals[segment] += np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in shared])
+            n_baskets[segment] += size
     for segment, counts in totals.items():
-        numbers = np.flatnonzero(counts)
+        numbers = np.flatnonzero(counts >= max(error * n_baskets[segment], 1))
         yield pa.record_batch({"segment": np.full(len(numbers), segment), "number": numbers, "n": counts[numbers]})
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +13,10 @@ from tillscope.functions.products import is_charge
 from tillscope.functions.ratios import product, reaches
 from tillscope.operators.cleaning import LINE_KEY, is_cancelled, tidied
 from tillscope.operators.components import connected_components
-from tillscope.operators.cooccurrence import pair_counts
+from tillscope.operators.cooccurrence import pair_counts, twins
 from tillscope.operators.itemsets import baskets, frequent_itemsets
+from tillscope.operators.joins import lookup, with_group_totals
 from tillscope.operators.rules import METRICS, association_rules, measured_rules, require_metric
-from tillscope.operators.sampling import uniform
 from tillscope.operators.summaries import summary_rows
 from tillscope.plans.sales import listed_items
 from tillscope.plans.segments import segmented_items
@@ -28,8 +27,6 @@ MIN_SUPPORT = 0.015
 MIN_CONFIDENCE = 0.25
 # In a small group of baskets, any support is reached by chance.
 MIN_BASKETS = 5
-# The chance that a sampled support misses its stated error, for any one set.
-SAMPLING_RISK = 1e-9
 
 
 def transaction_baskets(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,20 +40,13 @@ def mine_frequent_itemsets(spark: SparkSession, source: Source, min_support: flo
 
 
 def approx_frequent_itemsets(
-    spark: SparkSession, source: Source, min_support: float = MIN_SUPPORT, error: float = 0.002, seed: int = 42
+    spark: SparkSession, source: Source, min_support: float = MIN_SUPPORT, error: float = 0.002
 ) -> DataFrame:
     """A preview of the frequent sets whose supports are within ``error`` of the true ones.
 
-    By Hoeffding's inequality a fixed number of random baskets gives that, about 2.7 million by default,
-    however large the store is. Only those are shuffled; a smaller store is mined exactly.
+    Every basket is counted, at any size of store, but tasks keep their negligible counts out of the shuffle.
     """
-    items = _items(spark, source)
-    enough = math.log(2 / SAMPLING_RISK) / (2 * error**2)
-    # The estimate's standard error is 5%, so the store hardly has fewer baskets than this.
-    at_least = 0.75 * items.agg(F.approx_count_distinct("transaction_id")).first()[0]
-    if at_least > enough:
-        items = materialize(items.where(uniform("transaction_id", seed) < enough / at_least))
-    return _listed_itemsets(frequent_itemsets(items, min_support)).drop("n_baskets")
+    return _listed_itemsets(frequent_itemsets(_items(spark, source), min_support, error=error)).drop("n_baskets")
 
 
 def mine_rules_by_lift(
@@ -193,17 +183,33 @@ def product_bundle_groups(
     min_confidence: float = STRONG_CONFIDENCE,
     min_lift: float = STRONG_LIFT,
 ) -> DataFrame:
-    """Bundles of products that chains of strong pair rules connect, each named after its lowest product."""
-    pairs = pair_counts(_items(spark, source), min_support, min_baskets)
+    """Bundles of products that chains of strong pair rules connect, each named after its lowest product.
+
+    Products that are in exactly the same baskets have the same links, so only the lowest of such twins is counted.
+    """
+    items = _items(spark, source)
+    products = twins(items)
+    lowest = products.where("product_id = twin_id").select("product_id")
+    lines = materialize(lookup(items, lowest, "product_id", "left_semi", spread_by="transaction_id"))
+    between = pair_counts(lines, min_support, min_baskets).drop("place")
+    among = products.where("product_id = twin_id AND n_twins > 1").select(
+        "product_id",
+        F.col("product_id").alias("partner_id"),
+        *(F.col("n_baskets").alias(name) for name in ("n_together", "n_product", "n_partner")),
+        lines.agg(F.count_distinct("transaction_id")).scalar().alias("all_baskets"),
+    )
+    frequent = reaches("n_together", "all_baskets", min_support) & (F.col("n_together") >= min_baskets)
     confident = reaches("n_together", "least(n_product, n_partner)", min_confidence)
     lifted = reaches(product("n_together", "all_baskets"), product("n_product", "n_partner"), min_lift)
-    links = materialize(pairs.where(confident & lifted).select("product_id", "partner_id"))
-
-    members = connected_components(links).toDF("product_id", "bundle_id")
-    sizes = members.groupBy("bundle_id").agg(F.count("*").alias("bundle_size"))
-    degrees = links.groupBy("product_id").agg(F.count("*").alias("n_links"))
-    bundled = members.join(degrees, "product_id").join(sizes, "bundle_id")
-    return bundled.select("product_id", "bundle_id", "bundle_size", "n_links")
+    strong = between.unionByName(among).where(frequent & confident & lifted)
+    links = materialize(strong.selectExpr("product_id AS twin_id", "partner_id"))
+
+    partners = links.join(products.selectExpr("product_id AS partner_id", "n_twins"), "partner_id")
+    degrees = partners.groupBy("twin_id").agg(F.expr("sum(n_twins - int(twin_id = partner_id)) AS n_links"))
+    bundles = materialize(connected_components(links).toDF("twin_id", "bundle_id").join(degrees, "twin_id"))
+    members = lookup(products, bundles, "twin_id", spread_by="product_id")
+    sized = with_group_totals(members, ["bundle_id"], {"bundle_size": F.count("*")}, spread_by="product_id")
+    return sized.select("product_id", "bundle_id", "bundle_size", "n_links")
 
 
 def _items(spark: SparkSession, source: Source) -> DataFrame:
