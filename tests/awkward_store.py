@@ -41,6 +41,7 @@ def tables() -> dict[str, list[tuple]]:
     exports = _export_rows(draw, 700)
     return {
         "invoice_lines": [(3 * number, *row) for number, row in enumerate(exports)],
+        "manual_invoice_lines": [(number, *row) for number, row in enumerate(exports)],
         "csv_lines": _csv_lines(draw),
         **_sales(draw),
         **_association_runs(draw),

@@ -11,10 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import jobs, plans, streaming
 from tillscope.sources.schemas import TABLES
+from tillscope.sources.store import Store, open_store, output_store
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -38,6 +39,13 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def copy_of(spark: SparkSession, source: str) -> Store:
+    """A new store with the tables of ``source``, for tests that change it."""
+    store = output_store(spark, None)
+    store.copy_missing(open_store(spark, source), TABLES)
+    return store
+
+
 def run_sql(folder: object, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
     # On several threads, DuckDB 2.0 now and then fails an internal assertion in some joins.

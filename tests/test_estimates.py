@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, copy_of, sql_rows
 from tillscope.operators.sampling import draw_samples
 from tillscope.plans.outliers import approx_outlier_cutoffs, sample_normal_transactions
 from tillscope.plans.outliers_sql import OUTLIERS_WITH_TOTALS_SQL
@@ -66,7 +66,7 @@ def test_the_sample_of_normal_transactions_resembles_them_all(spark, source):
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, stores):
     store = open_store(spark, stores["small"])
-    reshuffled = store.branch()
+    reshuffled = copy_of(spark, stores["small"])
     reshuffled.publish({"past_outliers": store.table("past_outliers").repartition(7)})
 
     def drawn(tables, seed):

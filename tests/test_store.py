@@ -3,12 +3,14 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillscope.concurrency import run_together
 from tillscope.sources import runs
-from tillscope.sources.scratch import local_frame, materialize, new_folder
+from tillscope.sources.scratch import local_frame, materialize, new_folder, stage_scope
 from tillscope.sources.store import ConcurrentChange, Store, open_store
 
 
@@ -65,15 +67,29 @@ def test_a_label_prunes_the_other_writes(spark, tmp_path):
     assert sorted(row.id for row in store.table("a", "y").collect()) == [0, 2]
 
 
-def test_a_branch_shares_files_and_leaves_its_origin_alone(spark, make_store, tmp_path):
+def test_a_table_is_copied_once_and_its_origin_is_left_alone(spark, make_store, tmp_path):
     folder = make_store(customers=[("1", "Averland")])
-    before = sorted(Path(folder).rglob("*"))
-    branch = open_store(spark, folder).branch(tmp_path / "a branch")
-    branch.publish(append={"customers": branch.table("customers").withColumn("customer_id", F.lit("2"))})
-    assert open_store(spark, folder).branch(tmp_path / "a branch").table("customers").count() == 2
+    before, store = sorted(Path(folder).rglob("*")), Store(spark, tmp_path / "a copy")
+    store.copy_missing(open_store(spark, folder), ["customers"])
+    store.publish(append={"customers": store.table("customers").withColumn("customer_id", F.lit("2"))})
+    store.copy_missing(open_store(spark, folder), ["customers"])
+    assert store.reopened().table("customers").count() == 2
     assert sorted(Path(folder).rglob("*")) == before
 
 
+def test_a_job_frees_its_scratch_tables_but_for_those_that_it_spares(spark):
+    def exists(stage):
+        return Path(urlparse(stage.inputFiles()[0]).path).exists()
+
+    before = materialize(spark.range(1))
+    with stage_scope():
+        with stage_scope() as spare:
+            (on_a_thread,) = run_together(spark, [lambda: materialize(spark.range(2))])
+            spared = spare(materialize(on_a_thread))
+        assert exists(spared) and not exists(on_a_thread)
+    assert exists(before) and not exists(spared)
+
+
 @pytest.mark.parametrize("name", ["rows", "rows.json", "rows.csv"])
 def test_every_format_reads_back_what_was_written(spark, tmp_path, name):
     rows = [(' a "quoted", b\\ ', 0.1 + 0.2), ("青磁", None), (None, -1e-300)]

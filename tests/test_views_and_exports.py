@@ -4,14 +4,14 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, sql_rows
+from tests.support import assert_matches_sql, assert_rows, copy_of, sql_rows
 from tillscope.cli import main
 from tillscope.jobs import exports
 from tillscope.jobs.evaluation import SUMMARY, run_evaluation
 from tillscope.jobs.segmentation import SCAN
 from tillscope.plans import outliers, sales, sales_sql, segments, segments_sql, stored_rules
 from tillscope.plans.shared_sql import SOLD_LINES
-from tillscope.sources.store import Store, open_store
+from tillscope.sources.store import Store
 
 
 @pytest.fixture
@@ -22,7 +22,7 @@ def source(stores):
 def records(folder, name):
     """A document's JSON records, found through the newest manifest as a reader without Spark would."""
     manifest = json.loads(max((folder / "manifests").glob("*.json")).read_text())
-    files = sorted((folder / manifest[name]["parts"][0]["path"]).glob("part-*"))
+    files = [folder / part["path"] / file for part in manifest[name]["parts"] for file in part["files"]]
     return [json.loads(line) for file in files for line in file.read_text(encoding="utf-8").split("\n") if line]
 
 
@@ -74,7 +74,7 @@ def test_both_classes_can_share_the_bins_of_a_histogram(spark, stores):
 
 
 def test_the_snapshot_carries_the_evaluation_and_is_replaced_only_when_complete(spark, source, tmp_path, monkeypatch):
-    store = open_store(spark, source).branch()
+    store = copy_of(spark, source)
     store.publish({SCAN: {"best_k": 2}})
     summary = run_evaluation(store)
     assert summary == store.reopened().document(SUMMARY)

@@ -11,32 +11,37 @@ from tillscope.functions.itemsets import listed_ids, parse_ids, stored_ids
 from tillscope.functions.ratios import reaches
 from tillscope.operators.itemsets import frequent_itemsets
 from tillscope.operators.rules import METRICS, association_rules, require_metric
+from tillscope.operators.summaries import fingerprint
 from tillscope.plans.baskets import MIN_CONFIDENCE, MIN_SUPPORT
 from tillscope.sources import runs
-from tillscope.sources.store import Source, Store, open_store
+from tillscope.sources.scratch import stage_scope
+from tillscope.sources.store import Source, Store, open_store, output_store
 
 SIDES = ("antecedent", "consequent")
 # Minimum support and minimum confidence of each attempt.
 TUNING_ATTEMPTS = ((0.015, 0.25), (0.02, 0.3), (0.9, 0.3))
 
 
+@stage_scope()
 def run_association(
     store: Store,
     min_support: float = MIN_SUPPORT,
     metric: str = "confidence",
     threshold: float = MIN_CONFIDENCE,
     request: str | None = None,
+    sales: Store | None = None,
 ) -> str | None:
-    """Mine the store and record the run. Returns its id, or None if no set is frequent.
+    """Mine the store, or other ``sales``, and record the run in it. Returns its id, or None if no set is frequent.
 
     A ``request`` key that has a run already gets that run back, so a scheduler can retry freely.
     """
     require_metric(metric)
     if recorded := runs.run_for_request(store, runs.ASSOCIATION, request):
         return recorded
-    items = store.table("transaction_items")
+    sales = sales or store
+    items = sales.table("transaction_items")
     if items.isEmpty():
-        raise ValueError(f"the store at {store.location} has no transaction items to mine")
+        raise ValueError(f"the store at {sales.location} has no transaction items to mine")
     return _record(store, frequent_itemsets(items, min_support), min_support, metric, threshold, request)
 
 
@@ -48,9 +53,9 @@ def mine_association_rules(
     metric: str = "confidence",
     threshold: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Record an association run in a branch of ``source`` and return its rules as stored."""
-    store = open_store(spark, source).branch(output)
-    run_id = run_association(store, min_support, metric, threshold)
+    """Mine ``source``, record the run in ``output``, and return its rules as stored."""
+    store = output_store(spark, output)
+    run_id = run_association(store, min_support, metric, threshold, sales=open_store(spark, source))
     rules = store.table("past_rules", run_id).where(F.col("run_id") == F.lit(run_id))
     return rules.select(*(listed_ids(parse_ids(side)).alias(side) for side in SIDES), *METRICS)
 
@@ -65,11 +70,15 @@ def append_mining_runs(
     """Record a run per pair of support and confidence, and list all association runs, old and new.
 
     The new runs are called ``<name>_1``, ``<name>_2`` and so on; an attempt that finds no set records nothing.
-    The store is mined once, since the sets of the lowest support include those of all others.
+    The sales are mined once, since the sets of the lowest support include those of all others. A new ``output``
+    starts with a copy of the runs of ``source``. A retry adds nothing, unless the sales have changed since.
     """
-    store = open_store(spark, source).branch(output)
-    named = {f"{name}_{number}": thresholds for number, thresholds in enumerate(attempts, 1)}
-    itemsets = frequent_itemsets(store.table("transaction_items"), min(support for support, _ in attempts))
+    sales, store = open_store(spark, source), output_store(spark, output)
+    store.copy_missing(sales, ("mining_runs", "past_itemsets", "past_rules"))
+    items = sales.table("transaction_items").select("transaction_id", "product_id")
+    version = fingerprint(items)
+    named = {f"{version} {name}_{number}": thresholds for number, thresholds in enumerate(attempts, 1)}
+    itemsets = frequent_itemsets(items, min(support for support, _ in attempts))
     for request, (support, confidence) in named.items():
         if not runs.run_for_request(store, runs.ASSOCIATION, request):
             frequent = itemsets.where(reaches("n_baskets", "all_baskets", support))
@@ -79,9 +88,10 @@ def append_mining_runs(
     for table, size in (("past_itemsets", "n_itemsets"), ("past_rules", "n_rules")):
         sizes = store.table(table).groupBy("run_id").agg(F.count("*").alias(size))
         listed = listed.join(sizes, "run_id", "left").fillna(0, size)
-    given_name = runs.parameter("request")
+    request = runs.parameter("request")
+    given_name = F.when(request.isin(*named), F.substr(request, F.lit(len(version) + 2)))
     return listed.select(
-        F.when(given_name.isin(*named), given_name).otherwise(F.col("run_id")).alias("run_name"),
+        F.coalesce(given_name, "run_id").alias("run_name"),
         runs.parameter("min_support", "double").alias("min_support"),
         "n_itemsets",
         "n_rules",

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.concurrency import run_together
 from tillscope.jobs.association import run_association
 from tillscope.jobs.cleaning import REPORT
 from tillscope.jobs.evaluation import SUMMARY, run_evaluation
 from tillscope.jobs.load import load_rows
 from tillscope.jobs.outliers import run_outlier_detection
 from tillscope.jobs.segmentation import run_segmentation
-from tillscope.operators.constraints import SALES_KEYS
+from tillscope.operators.constraints import RESULT_KEYS, SALES_KEYS
 from tillscope.plans.outliers import is_flagged
 from tillscope.plans.register import store_status
 from tillscope.sources.runs import OUTLIER, run_for_request, run_results
+from tillscope.sources.schemas import TABLES
 from tillscope.sources.scratch import new_folder
 from tillscope.sources.store import Source, Store, open_store
 
@@ -37,13 +39,21 @@ def bootstrap(spark: SparkSession, location: str, load: Callable[[Store], None])
     """Fill the store with ``load``, run the three miners and evaluate them. Returns False if it was ready already.
 
     Every step publishes on its own and is skipped once it has, so a restart goes on where the job stopped.
+    A store with an unreadable table is not ready. Its sales are loaded again, and nothing changes unless that load
+    passes validation. Its runs stay, apart from the files of theirs that cannot be read.
     """
-    store, ready = _open_or_start_over(spark, location)
+    store = Store(spark, location, skip_damaged=True)
+    damaged = _unreadable(store, _unreadable(store, [name for name in (*SALES_KEYS, *RESULT_KEYS) if name in store]))
+    ready = not damaged and "transaction_headers" in store and store_status(spark, store).first().ready
     # The third run makes a store ready, so a stop just after it must not be taken for the end.
     if ready and (SUMMARY in store or not run_for_request(store, OUTLIER, REQUEST)):
         return False
-    if not all(name in store for name in (*SALES_KEYS, REPORT)):
+    if damaged:
+        logger.warning("these tables at %s were unreadable twice, and are rebuilt: %s", location, ", ".join(damaged))
+    if not all(name in store and name not in damaged for name in (*SALES_KEYS, REPORT)):
         load(store)
+    if results := [name for name in damaged if name in RESULT_KEYS]:
+        store.publish({name: _readable_rows(store, name) for name in results})
     run_association(store, request=REQUEST)
     run_segmentation(store, SEGMENTS, request=REQUEST)
     run_outlier_detection(store, request=REQUEST)
@@ -70,13 +80,21 @@ def bootstrap_store(spark: SparkSession, source: Source, output: str | None = No
     )
 
 
-def _open_or_start_over(spark: SparkSession, location: str) -> tuple[Store, bool]:
-    """The store and whether it is ready. A damaged one starts over; its old files stay for inspection."""
-    try:
-        store = Store(spark, location)
-        return store, "transaction_headers" in store and store_status(spark, store).first().ready
-    except (json.JSONDecodeError, PySparkException, Py4JJavaError) as error:
-        if not isinstance(error, json.JSONDecodeError) and not any(sign in str(error) for sign in DAMAGE):
-            raise
-        logger.warning("the store at %s is unreadable and will be rebuilt: %s", location, error)
-        return Store.emptied(spark, location), False
+def _unreadable(store: Store, tables: Sequence[str]) -> list[str]:
+    """Those of ``tables`` whose files cannot be opened just now. Spark reports a passing fault in the same way."""
+
+    def fails(name: str) -> bool:
+        try:
+            store.table(name).count()
+        except (PySparkException, Py4JJavaError) as error:
+            if not any(sign in str(error) for sign in DAMAGE):
+                raise
+            return True
+        return False
+
+    return list(compress(tables, run_together(store.spark, [partial(fails, name) for name in tables])))
+
+
+def _readable_rows(store: Store, table: str) -> DataFrame:
+    reader = store.spark.read.schema(TABLES[table]).options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    return reader.parquet(*(str(path) for path in store.paths(table) if path.exists()))

@@ -13,13 +13,16 @@ from tillscope.jobs.segmentation import SCAN
 from tillscope.plans.outliers import is_flagged
 from tillscope.sources import runs
 from tillscope.sources.scratch import local_frame
-from tillscope.sources.store import Source, Store, open_store
+from tillscope.sources.store import Source, Store, open_store, output_store
 
 SUMMARY = "evaluation_summary.json"
 
 
-def run_evaluation(store: Store) -> dict:
-    """Replace and return the summary: a section per miner that has a run, and the segment-count scan if any."""
+def run_evaluation(store: Store, output: Store | None = None) -> dict:
+    """Replace the summary in the store, or in ``output``, and return it.
+
+    It has a section per miner that has a run, and the segment-count scan if there is one.
+    """
     figures = {
         "association": ("past_rules", _rule_figures),
         "clustering": ("past_assignments", _segment_figures),
@@ -28,13 +31,13 @@ def run_evaluation(store: Store) -> dict:
     sections = run_together(store.spark, [partial(_section, store, *source) for source in figures.values()])
     summary = store.document(SCAN) or {}
     summary.update({name: section for name, section in zip(figures, sections, strict=True) if section})
-    store.publish({SUMMARY: summary})
+    (output or store).publish({SUMMARY: summary})
     return summary
 
 
 def evaluation_summary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the summary in a branch of ``source`` and return it as one row; a miner without a run gives nulls."""
-    summary = run_evaluation(open_store(spark, source).branch(output))
+    """Write the summary to ``output`` and return it as one row; a miner without a run gives nulls."""
+    summary = run_evaluation(open_store(spark, source), output_store(spark, output))
     rules, segments, outliers = (summary.get(name, {}) for name in ("association", "clustering", "outliers"))
     row = (
         *map(rules.get, ("run_id", "n_rules", "avg_lift", "avg_conf")),

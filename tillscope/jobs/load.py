@@ -2,67 +2,116 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.concurrency import run_together
 from tillscope.functions.dates import any_format_date, fixed_format_date
 from tillscope.jobs.cleaning import REPORT, report_document
 from tillscope.operators import cleaning, normalising
-from tillscope.operators.constraints import SALES_FOREIGN_KEYS, SALES_KEYS, broken_keys, orphan_counts
+from tillscope.operators.constraints import SALES_FOREIGN_KEYS, SALES_KEYS, sales_findings
+from tillscope.operators.joins import lookup
 from tillscope.sources import csv_export
-from tillscope.sources.scratch import materialize, new_folder
+from tillscope.sources.scratch import materialize, stage_scope
 from tillscope.sources.store import Source, Store, open_store, output_store
 
+# The rows that cleaning rejected, and the accepted rows of those invoices that a later release may add to.
+QUARANTINE, RELEASE_CONTEXT = "quarantined_rows", "rows_beside_quarantined"
+# The report's name for the number of rows of a table.
+TABLE_SIZES = {"customers": "n_customers", "products": "n_products", "transaction_headers": "n_transactions"}
+
 
 class InvalidLoad(ValueError):
     """The tables that a load made break a key or a link, so they were not published."""
 
 
-def load_csv_folder(folder: str, store: Store, free_form_dates: bool = False) -> None:
+@stage_scope()
+def load_csv_folder(folder: str, store: Store, free_form_dates: bool = False, quarantine: bool = False) -> None:
     """Replace the store's sales with the CSV exports in ``folder``; lines that cannot be read are kept aside."""
     raw, unreadable = csv_export.read_export(store.spark, folder)
-    load_rows(raw, store, free_form_dates, unreadable)
+    load_rows(raw, store, free_form_dates, unreadable, quarantine)
 
 
-def load_rows(raw: DataFrame, store: Store, free_form_dates: bool = False, unreadable: DataFrame | None = None) -> None:
+@stage_scope()
+def load_rows(
+    raw: DataFrame,
+    store: Store,
+    free_form_dates: bool = False,
+    unreadable: DataFrame | None = None,
+    quarantine: bool = False,
+) -> None:
     """Clean ``raw`` and replace the four sales tables, the cleaning report and the lines set aside together.
 
-    Nothing becomes visible unless the written tables pass ``validate_sales``. Recorded runs are kept.
-    With ``free_form_dates``, hand-typed dates are read instead of dropped.
+    Nothing becomes visible unless the written tables pass ``validate_sales``. Recorded runs are kept. With
+    ``free_form_dates``, hand-typed dates are read instead of dropped. With ``quarantine``, rejected rows are kept.
     """
-    outcome = materialize(cleaning.cleaning_outcome(raw, any_format_date if free_form_dates else fixed_format_date))
+    outcome, set_aside = clean_export(raw, free_form_dates, unreadable, export_no=0 if quarantine else None)
     lines = cleaning.lines_of(outcome)
-    datasets = {
+    # The quarantine of the sales that this load replaces must not be released into the new ones.
+    outdated = {name: store.table(name).limit(0) for name in (QUARANTINE, RELEASE_CONTEXT) if name in store}
+    tables = {
         "customers": normalising.customers_of(lines),
-        "products": lambda: normalising.products_of(lines),
-        "transaction_headers": normalising.headers_of(lines),
-        "transaction_items": normalising.items_of(lines),
-        "unpriced_lines": normalising.unpriced(lines),
-        REPORT: lambda: report_document(cleaning.counts_of(outcome).first().asDict()),
+        "products": lambda: normalising.catalogue_of(lines),
+        "transaction_headers": in_stored_order("transaction_headers", normalising.headers_of(lines)),
+        "transaction_items": in_stored_order("transaction_items", normalising.items_of(lines)),
     }
-    if unreadable is not None:
-        datasets["unreadable_lines"] = unreadable
-    store.publish(datasets, check=validate_sales)
+
+    def validate_and_report(draft: Store) -> dict[str, dict]:
+        return {REPORT: validated_report({name: draft.table(name) for name in SALES_KEYS}, outcome)}
+
+    store.publish({**tables, **outdated, **set_aside}, check=validate_and_report)
+
+
+def clean_export(
+    raw: DataFrame, free_form_dates: bool, unreadable: DataFrame | None, export_no: int | None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The cleaning outcome, and the tables of what is set aside. Rejected rows are kept if the export has a number."""
+    read_date = any_format_date if free_form_dates else fixed_format_date
+    set_aside = {} if unreadable is None else {"unreadable_lines": unreadable}
+    if export_no is None:
+        outcome = materialize(cleaning.cleaning_outcome(raw, read_date))
+    else:
+        judged = materialize(cleaning.verdicts(raw, read_date).drop("original"))
+        outcome = materialize(cleaning.outcome_of(judged))
+        columns = (F.lit(export_no).alias("export_no"), "line_no", *cleaning.FIELDS)
+        waiting = materialize(judged.where("reason = 'bad_date'").select("invoice_no").distinct())
+        beside = lookup(judged.where("reason IS NULL"), waiting, "invoice_no", "left_semi", spread_by="line_no")
+        set_aside[QUARANTINE] = judged.where("reason IS NOT NULL").select(*columns, "reason", "duplicate_of")
+        set_aside[RELEASE_CONTEXT] = beside.select(*columns)
+    return outcome, {**set_aside, "unpriced_lines": normalising.unpriced(cleaning.lines_of(outcome))}
+
+
+def in_stored_order(table: str, rows: DataFrame) -> DataFrame:
+    """Sort within files, so that filters on the date of a header, or on another table's key, skip row groups."""
+    return rows.sortWithinPartitions("invoice_date" if table == "transaction_headers" else SALES_KEYS[table][0])
+
+
+def validate_sales(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The sizes of the tables. Raises ``InvalidLoad`` if a key repeats, a required value is null or a link dangles."""
+    links = {link.target: f"{link.table}.{link.column}" for link in SALES_FOREIGN_KEYS}
+    sizes, problems = dict.fromkeys(tables, 0), {}
+    for table, keys, repeated, incomplete, dangling in sorted(sales_findings(tables).collect()):
+        sizes[table] = keys
+        problems[f"dangling {links.get(table)}"] = dangling
+        problems |= {f"repeated keys in {table}": repeated, f"incomplete rows in {table}": incomplete}
+    if any(problems.values()):
+        raise InvalidLoad("; ".join(f"{what}: {count}" for what, count in problems.items() if count))
+    return sizes
 
 
-def validate_sales(store: Store) -> None:
-    """Raise ``InvalidLoad`` if a key of the sales tables repeats or is null, or a link between them dangles."""
-    orphans = orphan_counts(store.table, SALES_FOREIGN_KEYS)
-    findings = [orphans.select(F.concat(F.lit("dangling "), "reference_name"), "n_orphans")]
-    for table, key in SALES_KEYS.items():
-        findings.append(broken_keys(store.table(table), key).agg(F.lit(f"broken keys in {table}"), F.count("*")))
-    problems = [f"{what}: {count}" for what, count in reduce(DataFrame.union, findings).collect() if count]
-    if problems:
-        raise InvalidLoad("; ".join(problems))
+def validated_report(tables: Mapping[str, DataFrame], outcome: DataFrame) -> dict:
+    """``validate_sales`` on the four tables of an export, whose sizes spare its report three distinct counts."""
+    steps = cleaning.counts_of(outcome).drop(*TABLE_SIZES.values())
+    sizes, counts = run_together(outcome.sparkSession, [lambda: validate_sales(tables), steps.first])
+    return report_document(counts.asDict() | {name: sizes[table] for table, name in TABLE_SIZES.items()})
 
 
+@stage_scope()
 def load_csv_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Restore the archived ``csv_lines`` as files, load them into ``output``, and return the stored items."""
-    files = new_folder(spark, "csv")
-    csv_export.write_lines(open_store(spark, source).table("csv_lines"), str(files))
-    files.discard_on_exit()
+    raw, unreadable = csv_export.split_lines(csv_export.restore_and_read(open_store(spark, source).table("csv_lines")))
     store = output_store(spark, output)
-    load_csv_folder(str(files), store)
+    load_rows(raw, store, unreadable=unreadable)
     return store.table("transaction_items")

@@ -1,134 +1,166 @@
 """Merging a new export into the stored sales instead of reloading everything.
 
-Each merged table is labelled with a fingerprint of the export, so merging the same export again, as after a
-failure, changes nothing.
+A merge rewrites only the files that hold a key of its batch; the others stay where they are. Each table records the
+fingerprints of the exports that it has taken in, so merging one again, as after a failure, changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.concurrency import run_together
+from tillscope.jobs.cleaning import REPORT
+from tillscope.jobs.load import QUARANTINE, clean_export, in_stored_order, validate_sales, validated_report
 from tillscope.operators import cleaning, normalising
-from tillscope.sources.scratch import materialize
-from tillscope.sources.store import Source, Store, open_store
-
-
-def merged_items(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """A resent invoice replaces all of its stored items. ``origin`` is kept, corrected or added."""
-    columns = ("transaction_id", "product_id", F.col("quantity").cast("long"), "unit_price")
-    # Few invoices are corrections; once they are known, neither large side needs to be shuffled whole.
-    stored_invoices, batch_invoices = (items.select("transaction_id").distinct() for items in (stored, batch))
-    corrected = materialize(stored_invoices.join(batch_invoices, "transaction_id"))
-    kept = stored.join(corrected, "transaction_id", "left_anti").select(*columns, F.lit("kept").alias("origin"))
-    arrived = batch.select(*columns).join(corrected.withColumn("origin", F.lit("corrected")), "transaction_id", "left")
-    merged = kept.unionByName(arrived.fillna("added", "origin"))
-    return merged.select(*columns, normalising.line_total().alias("line_total"), "origin")
-
-
-def merged_headers(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """A resent invoice replaces its stored header. ``origin`` is kept, corrected or added."""
-    both = _side_by_side(stored.select(*batch.columns), batch, "transaction_id", "corrected")
-    return both.withColumn("header", F.coalesce("new", "old")).select("transaction_id", "header.*", "origin")
-
-
-def merged_customers(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """A stored country stays and the period seen widens. ``origin`` is kept, updated or added."""
-    return _side_by_side(stored, batch, "customer_id", "updated").select(
-        "customer_id",
-        F.coalesce("old.country", "new.country").alias("country"),
-        F.least("old.first_seen", "new.first_seen").alias("first_seen"),
-        F.greatest("old.last_seen", "new.last_seen").alias("last_seen"),
-        "origin",
-    )
-
-
-def merged_products(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The catalogue is kept by hand, so the export only fills its gaps. ``origin`` is kept, updated or added."""
-    both = _side_by_side(stored, batch, "product_id", "updated")
-    details = ("description", "category", "unit_price")
-    filled = (F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in details)
-    return both.select("product_id", *filled, "origin")
-
-
-# Per table: how its batch is derived from clean lines, and how that is merged into the stored rows.
-MERGES = {
-    "customers": (normalising.customers_of, merged_customers),
-    "products": (normalising.products_of, merged_products),
-    "transaction_headers": (normalising.headers_of, merged_headers),
-    "transaction_items": (normalising.items_of, merged_items),
+from tillscope.operators.constraints import SALES_KEYS
+from tillscope.operators.summaries import fingerprint
+from tillscope.sources.scratch import materialize, stage_scope
+from tillscope.sources.store import Source, Store, open_store, output_store
+
+# How the batch for each table is derived from clean lines.
+BATCHES = {
+    "customers": normalising.customers_of,
+    "products": normalising.catalogue_of,
+    "transaction_headers": normalising.headers_of,
+    "transaction_items": lambda lines: normalising.items_of(lines).drop("line_total"),
 }
 
 
+def export_label(raw: DataFrame, free_form_dates: bool = False) -> str:
+    """What tells an export, and the way that it is read, from all others."""
+    return f"export:{fingerprint(raw.select('line_no', *cleaning.FIELDS))}{':free-form' * free_form_dates}"
+
+
+@stage_scope()
 def merge_rows(
-    raw: DataFrame, store: Store, tables: Sequence[str] = tuple(MERGES), unreadable: DataFrame | None = None
+    raw: DataFrame, store: Store, free_form_dates: bool = False, unreadable: DataFrame | None = None
 ) -> bool:
-    """Clean ``raw`` and merge it into ``tables``, which change together. Returns False if they had it already.
+    """Clean ``raw``, validate it and merge it into the four tables together. Returns False if they had it already.
 
-    The export's ``unreadable`` lines, if given, are stored in the same step; a merge into all four tables also
-    stores the lines that have no price.
+    In the same step the cleaning report is replaced, and the rejected, unpriced and ``unreadable`` lines are added to
+    those of earlier exports. With ``free_form_dates``, hand-typed dates are read instead of rejected.
     """
-    lines = cleaning.clean_lines(raw)
-    # Median prices take several passes over the lines, as do several tables.
-    if "products" in tables or len(tables) > 1:
-        lines = materialize(lines)
-    batches = run_together(store.spark, [partial(_batch, table, lines) for table in tables])
-    fingerprint = "export:" + ",".join(checksum for _, checksum in batches)
-    merged = {
-        table: partial(MERGES[table][1], store.table(table), batch)
-        for table, (batch, _) in zip(tables, batches, strict=True)
-        if store.labels(table) != [fingerprint]
-    }
-    if not merged:
+    label = export_label(raw, free_form_dates)
+    if all(label in store.labels(table) for table in (*BATCHES, QUARANTINE)):
         return False
-    set_aside = {} if unreadable is None else {"unreadable_lines": unreadable}
-    if set(tables) == set(MERGES):
-        set_aside["unpriced_lines"] = normalising.unpriced(lines)
-    store.publish({**merged, **set_aside}, label=fingerprint)
+    earlier = store.labels("transaction_headers")
+    export_no = earlier.index(label) if label in earlier else len(earlier)
+    outcome, set_aside = clean_export(raw, free_form_dates, unreadable, export_no)
+    lines = cleaning.lines_of(outcome)
+    batches = batches_of(lines)
+    report = validated_report(batches, outcome)
+    batches["transaction_headers"] = replacing_headers(batches["transaction_headers"], lines, store)
+    missing = {table: batch for table, batch in batches.items() if label not in store.labels(table)}
+    publish_merged(store, missing, label, replace={REPORT: report}, append=set_aside)
     return True
 
 
+def batches_of(lines: DataFrame) -> dict[str, DataFrame]:
+    """What materialized clean ``lines`` bring for each of the four tables."""
+    builds = [lambda derive=derive: materialize(derive(lines)) for derive in BATCHES.values()]
+    return dict(zip(BATCHES, run_together(lines.sparkSession, builds), strict=True))
+
+
+def replacing_headers(headers: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
+    """``headers`` without the stored invoices that have no priced line: a header is replaced only with its items."""
+    prices = lines.groupBy(F.col("invoice_no").alias("transaction_id")).agg(F.count("unit_price").alias("n"))
+    staying = store.table("transaction_headers").join(materialize(prices.where("n = 0")), "transaction_id", "left_semi")
+    return headers.join(materialize(staying.select("transaction_id")), "transaction_id", "left_anti")
+
+
+def publish_merged(
+    store: Store,
+    batches: Mapping[str, DataFrame],
+    label: str,
+    replace: Mapping[str, DataFrame | dict] | None = None,
+    append: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Merge a batch into each of its tables, and make that visible together with the other changes."""
+    merges = run_together(store.spark, [partial(_merge_table, store, *batch) for batch in batches.items()])
+    rows, files = ({table: merge[part] for table, merge in zip(batches, merges, strict=True)} for part in (0, 1))
+    store.publish(replace, {**rows, **(append or {})}, label, supersede=files)
+
+
+def with_origin(store: Store, table: str) -> DataFrame:
+    """A merged table, with each row's ``origin`` in the latest merge: kept, added, and corrected or updated."""
+    is_latest = F.col("export_no") == len(store.labels(table)) - 1
+    rows, origin = store.table(table), F.when(is_latest, F.col("origin")).otherwise("kept").alias("origin")
+    totals = [normalising.line_total().alias("line_total")] if table == "transaction_items" else []
+    return rows.select(*rows.drop("origin", "export_no").columns, *totals, origin)
+
+
 def upsert_transaction_items(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """The stored items after the waiting export is merged in."""
+    """The stored items after the waiting export is merged in. A resent invoice replaces all of its items."""
     return _upsert(spark, source, output, "transaction_items")
 
 
 def upsert_transaction_headers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """The stored headers after the waiting export is merged in."""
+    """The stored headers after the waiting export is merged in. A header is replaced only along with its items."""
     return _upsert(spark, source, output, "transaction_headers")
 
 
 def upsert_customers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """The stored customers after the waiting export is merged in."""
+    """The stored customers after the waiting export is merged in. A country stays, and the period seen widens."""
     return _upsert(spark, source, output, "customers")
 
 
 def upsert_products(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """The stored catalogue after the waiting export is merged in."""
+    """The stored catalogue after the waiting export is merged in. It is kept by hand, so only its gaps are filled."""
     return _upsert(spark, source, output, "products")
 
 
+@stage_scope()
 def _upsert(spark: SparkSession, source: Source, output: str | None, table: str) -> DataFrame:
-    origin = open_store(spark, source)
-    store = origin.branch(output)
-    merge_rows(origin.table("invoice_lines"), store, [table])
-    return store.table(table)
-
-
-def _batch(table: str, lines: DataFrame) -> tuple[DataFrame, str]:
-    """The rows that arrive for a table, and a checksum of them that ignores their order."""
-    batch = materialize(MERGES[table][0](lines))
-    size, checksum = batch.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*batch.columns)))).first()
-    return batch, f"{size}-{checksum}"
-
-
-def _side_by_side(stored: DataFrame, batch: DataFrame, key: str, in_both: str) -> DataFrame:
-    """One row per key, with the stored row as ``old``, the arriving one as ``new``, and its ``origin``."""
-    old = stored.select(key, F.struct(*stored.drop(key).columns).alias("old"))
-    new = batch.select(key, F.struct(*batch.drop(key).columns).alias("new"))
-    origin = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "added").otherwise(in_both)
-    return old.join(new, key, "full").withColumn("origin", origin)
+    """Merge the export of ``source`` into one table of ``output``, which starts as a copy of that of ``source``."""
+    origin, store = open_store(spark, source), output_store(spark, output)
+    raw = origin.table("invoice_lines")
+    _, label = run_together(spark, [partial(store.copy_missing, origin, [table]), partial(export_label, raw)])
+    if label not in store.labels(table):
+        lines = materialize(cleaning.clean_lines(raw))
+        batch = materialize(BATCHES[table](lines))
+        validate_sales({table: batch})
+        if table == "transaction_headers":
+            batch = replacing_headers(batch, lines, store)
+        publish_merged(store, {table: batch}, label)
+    return with_origin(store, table)
+
+
+def _merge_table(store: Store, table: str, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows to write, and the stored files whose place they take. A changed row has the number of its export."""
+    key, stored = SALES_KEYS[table][0], store.table(table)
+    file = stored.metadataColumn("_metadata").file_name if table in store else F.lit(None).cast("string")
+    stored = stored.withColumn("file", file).drop("line_total")
+    # Few keys are met again; once they are known, neither large side needs to be shuffled whole.
+    met = materialize(stored.select(key, "file").distinct().join(batch.select(key).distinct(), key))
+    files = sorted(name for (name,) in met.select("file").distinct().collect())
+    touched, known = stored.where(F.col("file").isin(files)).drop("file"), met.select(key).distinct()
+
+    if combined := _combined_columns(table):
+        both = batch.join(touched.select(key, F.struct("*").alias("old")), key, "left")
+        arrived = both.withColumns({**combined, "origin": F.when(F.isnotnull("old"), "updated")}).drop("old")
+    else:
+        arrived = batch.join(known.withColumn("origin", F.lit("corrected")), key, "left")
+    export_no = F.col("export_no") if "export_no" in batch.columns else F.lit(len(store.labels(table)))
+    arrived = arrived.fillna("added", "origin").withColumn("export_no", export_no)
+    merged = arrived.unionByName(touched.join(known, key, "left_anti"), allowMissingColumns=True)
+    return in_stored_order(table, merged), files
+
+
+def _combined_columns(table: str) -> dict[str, Column] | None:
+    """How an arriving row and the stored one, ``old``, become one; None where arriving rows replace stored ones."""
+    return {
+        "customers": {
+            "country": F.coalesce("old.country", "country"),
+            "first_seen": F.least("old.first_seen", "first_seen"),
+            "last_seen": F.greatest("old.last_seen", "last_seen"),
+        },
+        "products": {
+            "description": F.coalesce(F.nullif("old.description", F.lit("")), "description"),
+            "category": F.coalesce("old.category", "category"),
+            "unit_price": F.coalesce("old.unit_price", "unit_price"),
+        },
+    }.get(table)

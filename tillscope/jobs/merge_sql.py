@@ -15,7 +15,11 @@ FROM transaction_items ANTI JOIN items USING (transaction_id)
 """
 
 UPSERT_TRANSACTION_HEADERS_SQL = f"""
-WITH batch AS ({BUILD_TRANSACTIONS_SQL})
+WITH priced AS (WITH {CLEANING} SELECT invoice_no FROM clean WHERE unit_price IS NOT NULL),
+batch AS (
+    SELECT * FROM ({BUILD_TRANSACTIONS_SQL})
+    WHERE transaction_id IN (FROM priced) OR transaction_id NOT IN (SELECT transaction_id FROM transaction_headers)
+)
 SELECT *, if(transaction_id IN (SELECT transaction_id FROM transaction_headers), 'corrected', 'added') AS origin
 FROM batch
 UNION ALL
@@ -31,7 +35,8 @@ FROM customers s FULL JOIN ({BUILD_CUSTOMERS_SQL}) b ON s.customer_id = b.custom
 
 UPSERT_PRODUCTS_SQL = f"""
 WITH batch AS (SELECT *, {KEYWORD_CATEGORY} AS category FROM ({BUILD_PRODUCTS_SQL}))
-SELECT coalesce(s.product_id, b.product_id) AS product_id, coalesce(s.description, b.description) AS description,
+SELECT coalesce(s.product_id, b.product_id) AS product_id,
+       coalesce(nullif(s.description, ''), b.description, '') AS description,
        coalesce(s.category, b.category) AS category, coalesce(s.unit_price, b.unit_price) AS unit_price,
        CASE WHEN b.product_id IS NULL THEN 'kept' WHEN s.product_id IS NULL THEN 'added' ELSE 'updated' END AS origin
 FROM products s FULL JOIN batch b ON s.product_id = b.product_id

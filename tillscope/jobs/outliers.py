@@ -11,8 +11,8 @@ from tillscope.operators.layout import spread
 from tillscope.operators.quantiles import exact_quantile
 from tillscope.plans.transactions import transaction_features
 from tillscope.sources import runs
-from tillscope.sources.scratch import materialize
-from tillscope.sources.store import Source, Store, open_store
+from tillscope.sources.scratch import materialize, stage_scope
+from tillscope.sources.store import Source, Store, open_store, output_store
 
 CONTAMINATION = 0.05
 
@@ -28,6 +28,7 @@ def with_verdict(scored: DataFrame, cutoff: float) -> DataFrame:
     return scored.withColumns({"anomaly_score": score, "is_outlier": (score < 0).cast("int")})
 
 
+@stage_scope()
 def run_outlier_detection(
     store: Store, contamination: float = CONTAMINATION, seed: int = 42, request: str | None = None
 ) -> str:
@@ -43,10 +44,9 @@ def run_outlier_detection(
 def detect_outlier_transactions(
     spark: SparkSession, source: Source, output: str | None = None, contamination: float = CONTAMINATION, seed: int = 42
 ) -> DataFrame:
-    """Record an outlier run in a branch of ``source`` and return each transaction's score and flag."""
-    store = open_store(spark, source).branch(output)
-    judged = _judged_transactions(store, contamination, seed)
-    _record(store, judged, contamination, seed, request=None)
+    """Score the transactions of ``source``, record the run in ``output``, and return each one's score and flag."""
+    judged = _judged_transactions(open_store(spark, source), contamination, seed)
+    _record(output_store(spark, output), judged, contamination, seed, request=None)
     return judged.select("transaction_id", "n_items", "total_quantity", "total_value", "anomaly_score", "is_outlier")
 
 

@@ -21,8 +21,8 @@ from tillscope.operators.silhouette import mean_silhouettes
 from tillscope.plans.customers import current_customers
 from tillscope.plans.segments import STORED_RFM, members, size_and_means
 from tillscope.sources import runs
-from tillscope.sources.scratch import cached, local_frame
-from tillscope.sources.store import Source, Store, open_store
+from tillscope.sources.scratch import cached, local_frame, stage_scope
+from tillscope.sources.store import Source, Store, open_store, output_store
 
 SCAN = "segment_count_scan.json"
 CUSTOMER_MAP = "customer_map.csv"
@@ -47,17 +47,23 @@ class Segmentation:
     silhouette: float
 
 
+@stage_scope()
 def run_segmentation(
-    store: Store, k: int | None = None, scan: bool = False, seed: int = 42, request: str | None = None
+    store: Store,
+    k: int | None = None,
+    scan: bool = False,
+    seed: int = 42,
+    request: str | None = None,
+    sales: Store | None = None,
 ) -> str:
-    """Segment the customers, record the run and write the customer map. Returns the run's id.
+    """Segment the customers of the store, or of other ``sales``; record the run and the map. Returns the run's id.
 
     Without ``k``, two to eight segments are tried and the best silhouette wins. With ``scan``, they are tried
     and reported even though ``k`` is given. A ``request`` key that has a run already gets that run back.
     """
     if recorded := runs.run_for_request(store, runs.CLUSTERING, request):
         return recorded
-    with cached(with_scaled_rfm(current_customers(store))) as customers:
+    with cached(with_scaled_rfm(current_customers(sales or store))) as customers:
         n_points = kmeans.count_distinct_points(customers, SCALED_RFM, max(k or 0, SCANNED_COUNTS.stop))
         scanned = [count for count in SCANNED_COUNTS if count < n_points] if scan or k is None else []
         if not (scanned if k is None else 1 <= k <= n_points):
@@ -75,9 +81,9 @@ def run_segmentation(
 def segment_customers(
     spark: SparkSession, source: Source, output: str | None = None, k: int = 4, seed: int = 42
 ) -> DataFrame:
-    """Record a clustering run in a branch of ``source`` and return its assignments as stored."""
-    store = open_store(spark, source).branch(output)
-    return members(store, run_segmentation(store, k, seed=seed)).select(
+    """Segment the customers of ``source``, record the run in ``output``, and return its assignments as stored."""
+    sales, store = open_store(spark, source), output_store(spark, output)
+    return members(store, run_segmentation(store, k, seed=seed, sales=sales)).select(
         "customer_id",
         F.col("recency").cast("int"),
         F.col("frequency").cast("long"),
@@ -94,10 +100,10 @@ def choose_segment_count(
 
     Only counts below the number of distinct customers are tried, so the scan may be empty.
     """
-    store = open_store(spark, source).branch(output)
+    sales, store = open_store(spark, source), output_store(spark, output)
     schema = "k int, n_customers long, inertia double, silhouette double, is_best boolean"
     try:
-        run_id = run_segmentation(store, k, scan=True, seed=seed)
+        run_id = run_segmentation(store, k, scan=True, seed=seed, sales=sales)
     except TooFewCustomers:
         if k is not None:
             raise
@@ -115,7 +121,7 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _fit(customers: DataFrame, counts: Sequence[int], n_starts: int, seed: int) -> dict[int, Segmentation]:
-    centres = kmeans.fit_kmeans(customers, "customer_id", SCALED_RFM, counts, n_starts, seed)
+    centres = kmeans.fit_kmeans(customers, SCALED_RFM, counts, n_starts, seed)
     groupings = F.array(*(F.struct(F.lit(k).alias("k"), _nearest(centres[k]).label.alias("label")) for k in counts))
     grouped = customers.select("customer_id", *SCALED_RFM, F.inline(groupings))
     scores = mean_silhouettes(grouped, "k", "customer_id", "label", SCALED_RFM).collect()

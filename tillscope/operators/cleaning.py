@@ -92,6 +92,12 @@ def cleaning_outcome(raw: DataFrame, read_date: DateReader = fixed_format_date)
     return _per_invoice(raw, merge, merge)
 
 
+def outcome_of(judged: DataFrame) -> DataFrame:
+    """What ``cleaning_outcome`` tells of an export, from its ``verdicts``."""
+    tallies = (F.count_if(~F.col("reason").eqNullSafe(DUPLICATE)).alias("n_rows"), F.count("*").alias("copies"))
+    return judged.groupBy(*LINE_KEY, "reason").agg(*_merged_fields(), *tallies)
+
+
 def lines_of(outcome: DataFrame) -> DataFrame:
     """The same rows as ``clean_lines`` gives."""
     return outcome.where(F.col("reason").isNull()).select(*FIELDS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,6 +17,20 @@ SALES_KEYS = {
     "transaction_headers": ("transaction_id",),
     "transaction_items": ("transaction_id", "product_id"),
 }
+RESULT_KEYS = {
+    "mining_runs": ("run_id",),
+    "past_itemsets": ("run_id", "itemset"),
+    "past_rules": ("run_id", "antecedent", "consequent"),
+    "past_centroids": ("run_id", "cluster_label"),
+    "past_assignments": ("run_id", "customer_id"),
+    "past_outliers": ("run_id", "transaction_id"),
+}
+# The columns of the sales tables, besides their keys, that are never null.
+SALES_REQUIRED = {
+    "products": ("description",),
+    "transaction_headers": ("invoice_date",),
+    "transaction_items": ("quantity", "unit_price"),
+}
 
 
 @dataclass(frozen=True)
@@ -44,10 +58,43 @@ RESULT_FOREIGN_KEYS = (
 )
 
 
-def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values of ``key`` that repeat or have a null part, with their ``count`` of rows."""
-    incomplete = F.array_contains(F.array(*(F.col(name).isNull() for name in key)), True)
-    return rows.groupBy(*key).count().where((F.col("count") > 1) | incomplete)
+def sales_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Check some sales tables, with one scan of each and one shuffle for all.
+
+    One row per ``table`` that has rows or is pointed to: its distinct ``keys``, those that are ``repeated``, its rows
+    that are ``incomplete``, and the rows of the other given tables that point to a key it lacks, as ``dangling``.
+    """
+
+    def mark(table: str, key: Sequence[str], defined: int, incomplete: str) -> str:
+        first, second, *_ = *key, "string(NULL)"
+        return f"struct({list(tables).index(table)}, {first}, {second}, {defined}, {1 - defined}, {incomplete})"
+
+    def marks(table: str) -> DataFrame:
+        required = " OR ".join(f"{name} IS NULL" for name in (*SALES_KEYS[table], *SALES_REQUIRED.get(table, ())))
+        links = (link for link in SALES_FOREIGN_KEYS if link.table == table and link.target in tables)
+        own = [mark(table, SALES_KEYS[table], 1, required), *(mark(k.target, [k.column], 0, "false") for k in links)]
+        kind = "struct<number: int, first: string, second: string, defined: int, used: int, incomplete: int>"
+        return tables[table].select(F.inline(F.array(*(F.expr(sql).cast(kind) for sql in own))))
+
+    sums = (F.sum(name).alias(name) for name in ("defined", "used", "incomplete"))
+    per_key = reduce(DataFrame.union, map(marks, tables)).groupBy("number", "first", "second").agg(*sums)
+    return per_key.groupBy(F.lit(list(tables))[F.col("number")].alias("table")).agg(
+        F.expr("count_if(defined > 0) AS keys"),
+        F.expr("count_if(defined > 1) AS repeated"),
+        F.expr("sum(incomplete) AS incomplete"),
+        F.expr("sum(if(defined = 0 AND first IS NOT NULL, used, 0)) AS dangling"),
+    )
+
+
+def result_key_report(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Per result table and run with rows in it: its rows, distinct keys and repeated keys, and whether it has none."""
+
+    def report(table: str) -> DataFrame:
+        keys = read(table).groupBy(*RESULT_KEYS[table]).count()
+        figures = "sum(count) AS n_rows", "count(*) AS n_keys", "count_if(count > 1) AS n_repeated_keys"
+        return keys.groupBy(F.lit(table).alias("table_name"), "run_id").agg(*map(F.expr, figures))
+
+    return reduce(DataFrame.union, map(report, RESULT_KEYS)).withColumn("passed", F.col("n_repeated_keys") == 0)
 
 
 def orphan_counts(read: Callable[[str], DataFrame], foreign_keys: Iterable[ForeignKey]) -> DataFrame:

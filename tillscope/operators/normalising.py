@@ -38,6 +38,11 @@ def products_of(lines: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_of(lines: DataFrame) -> DataFrame:
+    """``products_of`` for the store, where a description is required: it is empty until an export has one."""
+    return products_of(lines).fillna("", "description")
+
+
 def headers_of(lines: DataFrame) -> DataFrame:
     """Each invoice with its customer, time and country."""
     fields = (first_present(name, "stock_code") for name in ("customer_id", "invoice_date", "country"))

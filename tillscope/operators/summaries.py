@@ -15,3 +15,10 @@ def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column | str
     """
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in summary.items())) for summary in summaries)
     return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A name for the content of ``rows``, whatever their order, by which a job knows input that it has had before."""
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}-{int(total or 0) % (1 << 64):016x}"

@@ -1,23 +1,28 @@
 """The branches' CSV exports: one record per line, commas between fields, inner quotes doubled.
 
 Files are read as text and parsed line by line. Spark's CSV source would lose the order of the rows, which
-cleaning needs, and could not say why a line is unreadable.
+cleaning needs, and could neither say why a line is unreadable nor give each file its own order of columns.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillscope.concurrency import run_together
 from tillscope.operators.joins import lookup
-from tillscope.operators.layout import evaluate_once
+from tillscope.operators.layout import evaluate_once, fixed_partitions
 from tillscope.sources.schemas import EXPORT_FIELDS
-from tillscope.sources.scratch import materialize
+from tillscope.sources.scratch import materialize, new_folder
 
-HEADER_START = "InvoiceNo,"
-READABLE = "ok"
+# What a header calls each of the export's fields.
+HEADER_NAMES = "InvoiceNo StockCode Description Quantity InvoiceDate UnitPrice CustomerID Country".split()
+READABLE, BLANK = "ok", "blank"
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EXPORT_FIELDS)
+# A file's header is looked for in the splits that start within this many bytes, so later ones are not read for it.
+_HEADER_REACH = 1 << 20
 _DIALECT = {"quote": '"', "escape": '"'}
 # A field with its leading comma. Only a quote at its very start opens a quoted stretch.
 _FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+")?[^,]*+'
@@ -27,30 +32,36 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 def read_export(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The rows of the CSV files in ``folder``, in the shape of ``invoice_lines``, and the unreadable lines."""
-    lines, readable = read_lines(spark, folder), F.col("status") == READABLE
+    return split_lines(read_lines(spark, folder))
+
+
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readable and the other lines of ``read_lines``."""
+    readable = F.col("status") == READABLE
     return (
         lines.where(readable).select("line_no", *EXPORT_FIELDS),
         lines.where(~readable).select("file_name", "line_in_file", "line_no", "status", "line_text"),
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, require_header: bool = False) -> DataFrame:
     """All lines of the files in ``folder``, parsed, with ``file_name``, ``line_in_file`` and ``line_no``.
 
+    Fields are found by the names in a file's first non-empty line, and ``missing_columns`` lists the absent ones. A
+    file that lacks some is refused, unless no header is required and every name that it has is in its usual place.
+
     ``line_no`` runs through the files in the order of their paths. Large files are still read in parallel: each
-    split numbers its own lines, and is then shifted by the sizes of the splits before it. The files are scanned
-    once, because Spark may split them differently the next time. ``line_text`` is kept for unreadable lines.
+    split numbers its own lines, and is then shifted by the sizes of the splits before it. The lines are numbered
+    once, because Spark may split the files differently the next time. ``line_text`` is kept for unreadable lines.
     """
-    split = ["path", "split_start"]
-    texts = spark.read.text(folder).select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    unreadable_text = F.when(F.col("status") != READABLE, F.col("line_text"))
-    lines = materialize(parse_lines(texts).withColumn("line_text", unreadable_text))
+    split, texts = ["path", "split_start"], _texts(spark, folder)
+    layouts = materialize(_layouts(_texts(spark, folder, _HEADER_REACH), require_header))
+    width = layouts.agg(F.max("n_columns")).first()[0] or 1
+    placed = lookup(texts, layouts, "path", "left", spread_by="position")
+    is_header, refused = F.col("line_text") == F.col("header"), F.isnull("places")
+    parsed = _parse(placed, is_header, refused, F.col("n_columns"), F.col("places"), width)
+    kept = parsed.withColumn("line_text", F.when(F.col("status") != READABLE, F.col("line_text")))
+    lines = materialize(kept.drop("header", "places", "n_columns").fillna(", ".join(HEADER_NAMES), "missing_columns"))
 
     # The windows run over one row per split, that is, per 128 MB of input.
     splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("position").alias("last_position"))
@@ -60,25 +71,95 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return shifted.withColumns({name: F.col(name) + F.col("position") for name in scopes}).drop(*split, "position")
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Restore archived lines as files in a new ``folder``, so that ``read_lines`` meets them in order."""
-    lines.orderBy("line_no").select("line_text").write.text(folder)
+def restore_and_read(archive: DataFrame, require_header: bool = False) -> DataFrame:
+    """Lay archived ``csv_lines`` out as their files in the shared folder, and ``read_lines`` from there."""
+    spark, folder = archive.sparkSession, new_folder(archive.sparkSession, "csv")
+    files = archive.repartition(fixed_partitions(spark), "file_name").sortWithinPartitions("file_name", "line_no")
+    write = files.select("file_name", "line_text").write.partitionBy("file_name").text
+    _, in_order = run_together(spark, [partial(write, str(folder)), partial(_files_are_in_order, archive)])
+    try:
+        lines = read_lines(spark, str(folder), require_header)
+    finally:
+        folder.discard()
+    if in_order:
+        return lines
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")).alias("line_in_file")
+    return lines.drop("line_no").join(archive.select("file_name", place, "line_no"), ["file_name", "line_in_file"])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` and the eight typed fields, which are unquoted, untrimmed, and null unless readable."""
+    """Add ``status`` and the eight typed fields, which are unquoted, untrimmed, and null unless readable.
+
+    This is for lines without a file: their fields have the usual order.
+    """
+    is_header, width = F.col("line_text").startswith(f"{HEADER_NAMES[0]},"), len(HEADER_NAMES)
+    return _parse(lines, is_header, F.lit(False), F.lit(width), _usual_places(), width)
+
+
+def _texts(spark: SparkSession, folder: str, reach: int | None = None) -> DataFrame:
+    """The lines of all splits, or those that start within ``reach``. A folder ``file_name=x`` stands for a file x."""
+    lines, name = spark.read.text(folder), F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    if "file_name" in lines.columns:
+        lines, name = spark.read.schema("value string, file_name string").text(folder), F.nvl("file_name", F.lit(""))
+    return (lines.where(F.col("_metadata.file_block_start") < reach) if reach else lines).select(
+        F.col("value").alias("line_text"),
+        name.alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
+    )
+
+
+def _layouts(texts: DataFrame, require_header: bool) -> DataFrame:
+    """Per file: its ``header`` if it has one, ``n_columns``, and the ``places`` of the fields unless it is refused."""
+    first_line = F.min_by("line_text", F.struct("split_start", "position")).alias("header")
+    headers = texts.where("line_text != ''").groupBy("path").agg(first_line)
+    fields = F.regexp_extract_all(F.regexp_replace("header", r"\A\uFEFF?", ","), F.lit(_FIELD), 0)
+    names = F.transform(fields, lambda field: F.regexp_replace(field, r'\A,(?:"(.*)"\z)?', "$1"))
+    found = F.array(*(F.array_position("names", name).cast("int") for name in HEADER_NAMES))
+    missing = F.filter(F.lit(list(HEADER_NAMES)), lambda _, field: F.col("found")[field] == 0)
+    complete = F.array_min("found") > 0
+    usual = F.array_min(F.transform("found", lambda place, field: place.isin(0, field + 1))) & F.lit(not require_header)
+    return evaluate_once(headers, names=names).withColumn("found", found).select(
+        "path",
+        F.when(complete, F.col("header")).alias("header"),
+        F.when(complete, F.size("names")).otherwise(len(HEADER_NAMES)).alias("n_columns"),
+        F.when(complete, F.col("found")).when(usual, _usual_places()).alias("places"),
+        F.array_join(missing, ", ").alias("missing_columns"),
+    )
+
+
+def _usual_places() -> Column:
+    return F.sequence(F.lit(1), F.lit(len(HEADER_NAMES)))
+
+
+def _files_are_in_order(archive: DataFrame) -> bool:
+    """Whether reading the restored files by path meets their lines in the order of ``line_no``."""
+    spans = archive.groupBy("file_name").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    behind = F.lag("last").over(Window.orderBy(F.concat("file_name", F.lit("/")))) > F.col("first")
+    # Other characters are escaped in a path, which may change its place.
+    return spans.withColumn("astray", behind | F.col("file_name").rlike(r"[^\w.-]")).where("astray").isEmpty()
+
+
+def _parse(
+    lines: DataFrame, is_header: Column, refused: Column, n_columns: Column, places: Column, width: int
+) -> DataFrame:
+    """``places`` says where each field stands among a line's ``n_columns``, from 1. No line has more than ``width``."""
     text = F.col("line_text")
-    most = len(EXPORT_FIELDS)
     n_fields = F.regexp_count(F.concat(F.lit(","), text), F.lit(_FIELD))
     misshapen = (
-        F.when(text == "", "blank")
-        .when(text.startswith(HEADER_START), "header")
+        F.when(text == "", BLANK)
+        .when(is_header, "header")
+        .when(refused, "missing_columns")
         .when(_occurrences(text, '"') % 2 == 1, "bad_quotes")
-        .when((_occurrences(text, ",") >= most) & (n_fields > most), "extra_fields")
+        .when((_occurrences(text, ",") >= n_columns) & (n_fields > n_columns), "extra_fields")
     )
     # Numbers are read as text first, since the CSV reader accepts forms such as 1e3 and NaN.
-    fields = F.when(F.col("status").isNull(), F.from_csv(text, _TEXT_SCHEMA, _DIALECT))
-    split = evaluate_once(evaluate_once(lines, status=misshapen), fields=fields)
+    schema = ", ".join(f"column_{number} string" for number in range(width))
+    columns = F.when(F.col("status").isNull(), F.from_csv(text, schema, _DIALECT))
+    values = F.expr("array(columns.*)")
+    fields = F.struct(*(F.try_element_at(values, places[n]).alias(name) for n, name in enumerate(EXPORT_FIELDS)))
+    split = evaluate_once(evaluate_once(lines, status=misshapen), columns=columns).withColumn("fields", fields)
 
     quantity, price = F.col("fields.quantity"), F.col("fields.unit_price")
     bad_quantity = quantity.isNotNull() & (~quantity.rlike(_INTEGER) | quantity.try_cast("int").isNull())

@@ -58,6 +58,12 @@ class Location:
             stream.close()
         return not self.exists() and self._fs.rename(draft, self._path)
 
+    def rename(self, target: Location) -> None:
+        """Give a finished draft its name, which must be unused."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+
     def discard(self) -> None:
         """Remove this path now. Only for folders that the application just made."""
         self._fs.cancelDeleteOnExit(self._path)

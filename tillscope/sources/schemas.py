@@ -10,10 +10,12 @@ EXPORT_FIELDS = {
     "customer_id": "string",
     "country": "string",
 }
+EXPORT_ROWS = "line_no bigint, " + ", ".join(f"{name} {kind}" for name, kind in EXPORT_FIELDS.items())
 
 TABLES = {
     # Exports waiting to be loaded.
-    "invoice_lines": "line_no bigint, " + ", ".join(f"{name} {kind}" for name, kind in EXPORT_FIELDS.items()),
+    "invoice_lines": EXPORT_ROWS,
+    "manual_invoice_lines": EXPORT_ROWS,
     "csv_lines": "line_no bigint, file_name string, line_text string",
     # Sales.
     "customers": "customer_id string, country string, first_seen timestamp_ntz, last_seen timestamp_ntz",

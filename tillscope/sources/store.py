@@ -13,7 +13,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +48,11 @@ class ConcurrentChange(RuntimeError):
 class Store:
     """The datasets of one location as of one manifest. Other writers do not disturb an open store."""
 
-    def __init__(self, spark: SparkSession, location: object) -> None:
-        self.spark = spark
-        self.location = Location(spark, location)
+    def __init__(self, spark: SparkSession, location: object, skip_damaged: bool = False) -> None:
+        """With ``skip_damaged``, a manifest that is not JSON is passed over for the one before it."""
+        self.spark, self.location, self._skip_damaged = spark, Location(spark, location), skip_damaged
         self.version, self._datasets = self._newest(_listed_version(self.location / "manifests"))
 
-    @classmethod
-    def emptied(cls, spark: SparkSession, location: object) -> Store:
-        """Start over at ``location`` with no datasets. The earlier files and manifests stay in place."""
-        manifests = Location(spark, location) / "manifests"
-        (manifests / _manifest_name(_listed_version(manifests) + 1)).create("{}")
-        return cls(spark, location)
-
     def reopened(self) -> Store:
         """The same location as of its newest manifest."""
         store = copy.copy(self)
@@ -85,7 +78,9 @@ class Store:
         if not paths:
             return local_frame(self.spark, [], schema)
         reader = self.spark.read.option("mode", "FAILFAST")
-        return reader.load(paths, _format(name), schema, **FORMAT_OPTIONS[_format(name)])
+        rows = reader.load(paths, _format(name), schema, **FORMAT_OPTIONS[_format(name)])
+        superseded = self._datasets[name].get("superseded")
+        return rows.where(~rows.metadataColumn("_metadata").file_name.isin(superseded)) if superseded else rows
 
     def document(self, name: str) -> dict | None:
         """Read a JSON document, or None if the store has none of that name."""
@@ -96,38 +91,34 @@ class Store:
         replace: Mapping[str, Content] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         label: str | None = None,
-        check: Callable[[Store], None] | None = None,
+        check: Callable[[Store], Mapping[str, dict] | None] | None = None,
+        supersede: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         """Write tables and JSON documents, then make all of them visible in one step.
 
         ``label`` marks the writes (a run id, a batch number) so that a retry can see that they happened.
-        ``check`` sees the store as it would be and stops the change by raising.
+        ``check`` sees the store as it would be and stops the change by raising; documents that it returns are added.
+        ``supersede`` names files of a table whose place the appended rows take, and lets those bring further columns.
         """
-        replace, append = replace or {}, append or {}
-        contents = {**replace, **{name: self._conformed(name, rows) for name, rows in append.items()}}
+        replace, append, supersede = replace or {}, append or {}, supersede or {}
+        added = {name: rows if name in supersede else self._conformed(name, rows) for name, rows in append.items()}
+        contents = {**replace, **added}
         writes = [partial(self._write, name, content, label) for name, content in contents.items()]
         written = dict(zip(contents, run_together(self.spark, writes), strict=True))
+        for name, files in supersede.items():
+            written[name]["superseded"] = list(files)
         replaced = {name: written[name] for name in replace}
         appended = {name: written[name] for name in append}
         if check:
             draft = copy.copy(self)
             draft._datasets = _changed(self._datasets, replaced, appended)
-            check(draft)
-        self._commit(replaced, appended)
-
-    def branch(self, location: object | None = None) -> Store:
-        """A store that starts with this one's datasets, without copying them, and changes on its own.
+            replaced |= {name: self._write(name, content, label) for name, content in (check(draft) or {}).items()}
+        self._commit(replaced, appended, [*replaced, *supersede])
 
-        A store that is at ``location`` already keeps the datasets that it has and gains the others.
-        """
-        branch = output_store(self.spark, location)
-        shared = {name: copy.deepcopy(dataset) for name, dataset in self._datasets.items() if name not in branch}
-        for dataset in shared.values():
-            for part in dataset["parts"]:
-                part["path"] = str(self.location / part["path"])
-        if shared:
-            branch._commit(shared, {})
-        return branch
+    def copy_missing(self, origin: Store, tables: Iterable[str]) -> None:
+        """Copy those of ``tables`` from ``origin`` that this store does not have yet, without the marks of merges."""
+        if missing := {name: origin.table(name).drop("origin", "export_no") for name in tables if name not in self}:
+            self.publish(missing)
 
     def _parts(self, name: str) -> list[dict]:
         return self._datasets[name]["parts"] if name in self else []
@@ -140,9 +131,13 @@ class Store:
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        if version:
-            return version, json.loads((manifests / _manifest_name(version)).read_text())
-        return 0, {
+        for readable in range(version, 0, -1):
+            try:
+                return version, json.loads((manifests / _manifest_name(readable)).read_text())
+            except ValueError:
+                if not self._skip_damaged:
+                    raise
+        return version, {
             name: {"schema": schema, "parts": [{"path": f"{name}.parquet", "label": None}]}
             for name, schema in TABLES.items()
             if (self.location / f"{name}.parquet").exists()
@@ -155,22 +150,25 @@ class Store:
 
     def _write(self, name: str, content: Content, label: str | None) -> dict:
         content = content() if callable(content) else content
-        path, schema = f"data/{name.partition('.')[0]}/{uuid.uuid4().hex}", None
+        path, schema, listing = f"data/{name.partition('.')[0]}/{uuid.uuid4().hex}", None, {}
         if isinstance(content, DataFrame):
             schema = content.schema.toNullable().toDDL()
             content.write.save(str(self.location / path), _format(name), **FORMAT_OPTIONS[_format(name)])
+            if _format(name) != "parquet":
+                # Exports are fetched by readers that cannot list a folder, such as a static web page.
+                listing = {"files": (self.location / path).names()}
         else:
             path += ".json"
             text = json.dumps(content, ensure_ascii=False, indent=2, default=str)
             if not (self.location / path).create(text):
                 raise OSError(f"could not write {self.location / path}")
-        return {"schema": schema, "parts": [{"path": path, "label": label}]}
+        return {"schema": schema, "parts": [{"path": path, "label": label, **listing}]}
 
-    def _commit(self, replaced: dict, appended: dict) -> None:
+    def _commit(self, replaced: dict, appended: dict, relied_on: Sequence[str]) -> None:
         """Write the next manifest on top of whatever other jobs have published meanwhile."""
         for _ in range(COMMIT_ATTEMPTS):
             version, current = self._newest(self.version)
-            stale = [name for name in replaced if current.get(name) != self._datasets.get(name)]
+            stale = [name for name in relied_on if current.get(name) != self._datasets.get(name)]
             if stale:
                 raise ConcurrentChange(f"{', '.join(stale)} changed in {self.location} during this job")
             datasets = _changed(current, replaced, appended)
@@ -215,5 +213,8 @@ def _changed(datasets: dict, replaced: dict, appended: dict) -> dict:
     result = {**datasets, **replaced}
     for name, addition in appended.items():
         earlier = result.get(name, {"schema": addition["schema"], "parts": []})
-        result[name] = {"schema": earlier["schema"], "parts": earlier["parts"] + addition["parts"]}
+        result[name] = {**earlier, "parts": earlier["parts"] + addition["parts"]}
+        if "superseded" in addition:
+            superseded = earlier.get("superseded", []) + addition["superseded"]
+            result[name] |= {"schema": addition["schema"], "superseded": superseded}
     return result
