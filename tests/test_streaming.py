@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from tests import awkward_store
 from tests.support import arrow_table, assert_matches_sql, assert_rows, sql_rows
 from tests.textbook_forest import rank_correlation, textbook_scores
+from tillscope.jobs.cleaning_sql import QUARANTINE_INVOICE_LINES_SQL
+from tillscope.operators.cleaning import LINE_KEY
 from tillscope.operators.features import basket_totals
-from tillscope.plans.shared_sql import CLEANING
 from tillscope.plans.transactions_sql import TRANSACTION_FEATURES_SQL
 from tillscope.sources.runs import run_results
 from tillscope.sources.schemas import TABLES
 from tillscope.sources.scratch import local_frame
 from tillscope.sources.store import Store, open_store
 from tillscope.streaming import cleaning, final_state_sql, queries, rules, sales, scoring, upserts
-from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import LiveTable, apply_batch, unchanged
+from tillscope.streaming.replay import SourceReplaced, replay
+from tillscope.streaming.upserts import LiveTable, apply_batch, narrowed, unchanged
 
 
 class Arrivals:
@@ -81,13 +82,8 @@ def test_clean_lines_and_quarantine(run_with_stops, stores, store):
     run_with_stops("invoice_lines", lambda raw: cleaning.maintain_clean_lines(raw, store))
     lines = cleaning.current_clean_lines(store)
     assert_matches_sql(lines, stores["awkward"], final_state_sql.STREAM_CLEAN_INVOICE_LINES_SQL)
-    dropped = f"""
-        WITH {CLEANING}
-        SELECT reason, max(line_no) AS line_no, max(nullif(first_line, line_no)) AS duplicate_of, count(*) AS n_rows
-        FROM judged WHERE reason IS NOT NULL GROUP BY reason, first_line
-    """
-    quarantine = cleaning.QUARANTINE.read(store).select("reason", "line_no", "duplicate_of", "n_rows")
-    assert_matches_sql(quarantine, stores["awkward"], dropped)
+    quarantine = cleaning.current_quarantine(store).select("line_no", "reason", "duplicate_of", *LINE_KEY)
+    assert_matches_sql(quarantine, stores["awkward"], QUARANTINE_INVOICE_LINES_SQL)
 
 
 def test_daily_revenue(run_with_stops, stores, origin, store):
@@ -158,16 +154,44 @@ def test_compaction_bounds_the_folders_and_keeps_the_values(spark, store, monkey
         apply_batch(batch, 0, store, targets)
 
 
-def test_a_replay_comes_in_batches_and_copies_only_what_it_must(spark, origin, store, tmp_path_factory):
-    def batch_sizes(source, target):
-        writer = replay(source, "transaction_items", target).writeStream.format("noop")
-        query = queries.start(writer, target, "sizes", every=None)
-        query.awaitTermination()
-        return [progress.numInputRows for progress in query.recentProgress]
+def batch_sizes(source, target, **options):
+    writer = replay(source, "transaction_items", target, **options).writeStream.format("noop")
+    query = queries.start(writer, target, "sizes", every=None)
+    query.awaitTermination()
+    return [progress.numInputRows for progress in query.recentProgress if progress.numInputRows]
 
-    items = origin.table("transaction_items")
-    many_files = Store(spark, tmp_path_factory.mktemp("many_files"))
-    many_files.publish({"transaction_items": items.repartition(6)})
-    for sizes in (batch_sizes(origin, store), batch_sizes(many_files, many_files)):
-        assert len(sizes) == 3 and sum(sizes) == items.count()
-    assert many_files.reopened().version == 1
+
+def test_a_replay_comes_in_several_batches_that_are_bounded_by_bytes(spark, stores, tmp_path):
+    source = open_store(spark, stores["medium"])
+    few = batch_sizes(source, Store(spark, tmp_path / "few"))
+    many = batch_sizes(source, Store(spark, tmp_path / "many"), max_batch_bytes=60_000)
+    landed_bytes = sum(file.stat().st_size for file in (tmp_path / "many" / "landing").rglob("part-*"))
+    assert len(few) == 3 < len(many) and landed_bytes * max(many) / sum(many) <= 60_000
+    assert sum(few) == sum(many) == source.table("transaction_items").count()
+
+
+def test_a_rerun_delivers_added_rows_once_and_refuses_a_replaced_source(spark, store, make_store):
+    items = [(f"t{number}", "A", 1, 1.0) for number in range(60)]
+    source = open_store(spark, folder := make_store(transaction_items=items[:40]))
+    assert sum(batch_sizes(source, store)) == 40
+    pq.write_table(arrow_table("transaction_items", items[:50]), f"{folder}/transaction_items.parquet")
+    assert sum(batch_sizes(source, store)) == 10
+    source.publish(append={"transaction_items": local_frame(spark, items[50:], TABLES["transaction_items"])})
+    assert [sum(batch_sizes(source, store)) for _ in range(2)] == [10, 0]
+    source.publish({"transaction_items": local_frame(spark, items[1:], TABLES["transaction_items"])})
+    with pytest.raises(SourceReplaced):
+        replay(source, "transaction_items", store)
+
+
+def test_a_static_table_is_narrowed_to_a_batch_without_a_shuffle(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wanted = narrowed(spark.range(1000), spark.range(3), "id")
+    wanted.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_rows(wanted, [[0], [1], [2]])
+
+
+def test_a_stream_can_read_hand_typed_dates(spark, make_store):
+    source = make_store(invoice_lines=[(1, "1", "10", "MUG", 1, "3 May 2024 9:05", 2.0, "7", None)])
+    lines = cleaning.stream_clean_invoice_lines(spark, source, free_form_dates=True)
+    assert_rows(lines.selectExpr("string(invoice_date)"), [["2024-05-03 09:05:00"]])

@@ -1,16 +1,22 @@
 """Clean lines and their quarantine, kept current while export rows arrive late, repeated and in any order.
 
-The state is one entry per distinct row. Everything derived from it is a minimum, a maximum or a sum, so neither
-table depends on how the rows are batched or on the order of the batches.
+The state is two numbers under the digest of each distinct row: how many copies have come, and the XOR of their line
+numbers. Everything derived from it is a minimum or a sum, so neither table depends on how the rows are batched or on
+the order of the batches.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.operators.cleaning import DUPLICATE, FIELDS, LINE_KEY, tidied, with_reason
+from tillscope.functions.dates import any_format_date, fixed_format_date
+from tillscope.operators.cleaning import DUPLICATE, FIELDS, LINE_KEY, DateReader, tidied, with_reason
+from tillscope.operators.joins import lookup, with_group_totals
+from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store, output_store
 from tillscope.streaming.replay import replay
 from tillscope.streaming.upserts import LiveTable, follow
@@ -26,51 +32,69 @@ def _merged(column: str) -> Column:
 
 
 CLEAN_LINES = LiveTable("clean_lines", LINE_KEY, _merged)
-# The dropped rows with their reason. The repeats of a row share one entry, which has their number, ``n_rows``,
-# the last one's ``line_no``, and the line they are a ``duplicate_of``.
-QUARANTINE = LiveTable("quarantined_lines", (*FIELDS, "reason"))
+# Every row that breaks a rule, with its reason, and every copy of a repeated row. Which copy is the first, and so no
+# duplicate, may change with any batch, and is left to ``current_quarantine``.
+DOUBTFUL_ROWS = LiveTable("quarantined_lines", ("line_no",))
 
 
-def maintain_clean_lines(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def maintain_clean_lines(
+    raw: DataFrame, store: Store, every: str | None = None, free_form_dates: bool = False
+) -> StreamingQuery:
     """Upsert the lines that each batch of streamed export rows touches, and quarantine the rows that it drops."""
-    # In a stream the current time is the batch's own, and a retried batch gets the same one.
-    distinct = (
-        tidied(raw)
-        .withColumn("batch", F.current_timestamp())
-        .groupBy(*FIELDS)
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.max("line_no").alias("last_line_no"),
-            F.count("*").alias("copies"),
-            (F.min("batch") == F.max("batch")).alias("is_new"),
-        )
-    )
-    return follow(with_reason(distinct), store, {CLEAN_LINES: _line_changes, QUARANTINE: _dropped_rows}, every)
+    rows = tidied(raw.select("line_no", *FIELDS)).withColumn("digest", F.unhex(F.md5(F.to_json(F.struct(*FIELDS)))))
+    state = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.bit_xor("line_no").alias("line_no"))
+    judge = partial(_judged, any_format_date if free_form_dates else fixed_format_date)
+    targets = {CLEAN_LINES: _line_changes, DOUBTFUL_ROWS: _doubtful_rows}
+    return follow(rows.unionByName(state, allowMissingColumns=True), store, targets, every, judge)
 
 
 def current_clean_lines(store: Store) -> DataFrame:
     return CLEAN_LINES.read(store).select(*FIELDS)
 
 
-def stream_clean_invoice_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def current_quarantine(store: Store) -> DataFrame:
+    """One entry per dropped ``line_no``: its tidied fields, its ``reason``, and the line it is a ``duplicate_of``."""
+    rows = with_group_totals(DOUBTFUL_ROWS.read(store), ["digest"], {"first": F.min("line_no")}, spread_by="line_no")
+    repeat = F.col("line_no") > F.col("first")
+    reason = F.when(repeat, DUPLICATE).otherwise(F.col("reason")).alias("reason")
+    entries = rows.select("line_no", *FIELDS, reason, F.when(repeat, F.col("first")).alias("duplicate_of"))
+    return entries.where("reason IS NOT NULL")
+
+
+def stream_clean_invoice_lines(
+    spark: SparkSession, source: Source, output: str | None = None, free_form_dates: bool = False
+) -> DataFrame:
     """Replay the export as a stream and return the clean lines that result."""
     store = output_store(spark, output)
-    maintain_clean_lines(replay(open_store(spark, source), "invoice_lines", store), store).awaitTermination()
+    raw = replay(open_store(spark, source), "invoice_lines", store)
+    maintain_clean_lines(raw, store, free_form_dates=free_form_dates).awaitTermination()
     return current_clean_lines(store)
 
 
+def _judged(read_date: DateReader, batch: DataFrame) -> DataFrame:
+    """The batch's rows with their reason, and with what came before: the new state, less the rows of this batch."""
+    is_row = F.isnull("copies")
+    before = batch.groupBy("digest").agg(
+        F.sum(F.coalesce("copies", F.lit(-1))).alias("earlier_copies"),
+        F.bit_xor("line_no").alias("earlier_line"),
+        F.min(F.when(is_row, F.col("line_no"))).alias("lowest_line"),
+        F.max("copies").alias("copies"),
+    )
+    repeated = materialize(before.where("copies > 1"))
+    rows = lookup(batch.where(is_row).drop("copies"), repeated, "digest", "left", spread_by="line_no")
+    is_lowest = F.isnull("copies") | (F.col("line_no") == F.col("lowest_line"))
+    return materialize(with_reason(rows.fillna(0, "earlier_copies").withColumn("is_lowest", is_lowest), read_date))
+
+
 def _line_changes(rows: DataFrame) -> DataFrame:
     """A row that was seen before may have a lower line now, but its quantity has been counted."""
-    accepted = rows.where(F.col("reason").isNull()).withColumn("invoice_date", F.col("parsed_date"))
-    quantity = F.coalesce(F.when(F.col("is_new"), F.col("quantity")), F.lit(0)).alias("quantity")
+    accepted = rows.where("is_lowest AND reason IS NULL").withColumn("invoice_date", F.col("parsed_date"))
+    quantity = F.expr("if(earlier_copies = 0, nvl(quantity, 0), 0) AS quantity")
     lines = (F.when(F.col(name).isNotNull(), F.col("line_no")).alias(f"{name}_line") for name in FIRST_PRESENT)
     return CLEAN_LINES.combined(accepted.select(*LINE_KEY, quantity, *FIRST_PRESENT, *lines))
 
 
-def _dropped_rows(rows: DataFrame) -> DataFrame:
-    """An entry for a row's first copy if that breaks a rule, and one for its further copies if it has any."""
-    entries = F.expr(f"""
-        stack(2, reason, line_no, NULL, 1L, '{DUPLICATE}', last_line_no, line_no, copies - 1)
-        AS (reason, line_no, duplicate_of, n_rows)
-    """)
-    return rows.select(*FIELDS, entries).where("reason IS NOT NULL AND n_rows > 0")
+def _doubtful_rows(rows: DataFrame) -> DataFrame:
+    """A row that has been alone until now is entered along with its first repeat."""
+    lines = F.expr("explode(if(is_lowest AND earlier_copies = 1, array(line_no, earlier_line), array(line_no)))")
+    return rows.where("reason IS NOT NULL OR copies > 1").select(lines.alias("line_no"), "digest", *FIELDS, "reason")

@@ -1,29 +1,69 @@
-"""A stored table as a stream, for backfilling what the streaming jobs maintain."""
+"""A stored table as a stream, for backfilling what the streaming jobs maintain and for catching up later."""
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillscope.operators.layout import estimated_bytes
+from tillscope.sources.files import Location
+from tillscope.sources.schemas import TABLES
+from tillscope.sources.scratch import materialize, stage_scope
 from tillscope.sources.store import Store
 
 BATCHES = 3
+MAX_BATCH_BYTES = 256 << 20
 SMALLEST_FILE_BYTES, LARGEST_FILE_BYTES = 128 << 10, 128 << 20
 
 
-def replay(origin: Store, table: str, store: Store, batches: int = BATCHES) -> DataFrame:
-    """A stream that delivers a table of ``origin`` in about ``batches`` parts, in no particular order.
+class SourceReplaced(RuntimeError):
+    """Rows that a stream has counted are no longer in its source, so it cannot go on from where it stopped."""
 
-    A folder with enough files is read where it is. Any other table is first cut into files in ``store``, once,
-    so that a restarted query meets the same ones.
+
+def replay(origin: Store, table: str, store: Store, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """A stream of a table of ``origin``, in no particular order, in several batches of at most ``max_batch_bytes``.
+
+    The stream reads one landing folder in ``store``. Every call first adds to it the rows that the table has gained
+    since the last one, so a restarted query meets each row once.
     """
-    rows, folders, copy = origin.table(table), origin.paths(table), f"replayed_{table}"
-    if copy not in store and (len(folders) != 1 or len(folders[0].names()) < batches):
-        size, cores = estimated_bytes(rows) / batches, store.spark.sparkContext.defaultParallelism
-        files = max(1, min(cores, size // SMALLEST_FILE_BYTES), size // LARGEST_FILE_BYTES)
-        store.publish({copy: rows.repartition(batches * int(files), rows.columns[0])})
-    (folder,) = store.paths(copy) or folders
-    per_trigger = max(1, math.ceil(len(folder.names()) / batches))
-    return store.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger).parquet(str(folder))
+    landing = store.location / "landing" / table
+    file = F.expr("xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)")
+    rows = origin.table(table).withColumn("_file", file if table in origin else F.lit(0).cast("long"))
+    rows = rows.select(*StructType.fromDDL(TABLES[table]).names, "_file")
+    with stage_scope():
+        fresh = _not_landed(rows, landing)
+        batch_bytes = max_batch_bytes if fresh is None else _land(fresh, landing, store, max_batch_bytes)
+    reader = store.spark.readStream.schema(rows.drop("_file").schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(str(landing), recursiveFileLookup=True)
+
+
+def _not_landed(rows: DataFrame, landing: Location) -> DataFrame | None:
+    """The rows that are new, if any. Only the rows of files that have come, gone or changed are compared."""
+    if not landing.names():
+        return rows
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(str(landing), recursiveFileLookup=True)
+    settled = materialize(rows.groupBy("_file").count().intersect(landed.groupBy("_file").count()))
+    rows, landed = (side.join(settled, "_file", "anti").select(rows.columns) for side in (rows, landed))
+    values = rows.drop("_file").columns
+    balance = rows.withColumn("_n", F.lit(1)).union(landed.withColumns({"_file": F.lit(None), "_n": F.lit(-1)}))
+    totals = balance.groupBy(*values).agg(F.max("_file").alias("_file"), F.sum("_n").alias("_n"))
+    gained = materialize(totals.where("_n != 0"))
+    if not gained.where("_n < 0").isEmpty():
+        raise SourceReplaced(f"rows that were streamed through {landing} have left the source; use a new output")
+    return None if gained.isEmpty() else gained.withColumn("_n", F.explode(F.sequence(F.lit(1), "_n"))).drop("_n")
+
+
+def _land(rows: DataFrame, landing: Location, store: Store, max_batch_bytes: int) -> int:
+    """Add ``rows`` to the landing folder, all at once, and return a batch size that gives several batches."""
+    size, cores = estimated_bytes(rows), store.spark.sparkContext.defaultParallelism
+    for_all_cores = BATCHES * max(1, min(cores, size // (BATCHES * SMALLEST_FILE_BYTES)))
+    n_files = max(for_all_cores, math.ceil(size / min(LARGEST_FILE_BYTES, max_batch_bytes / 2)))
+    draft = store.location / "landing" / f"_draft-{uuid.uuid4().hex}"
+    rows.repartition(n_files, *rows.columns[:2]).write.parquet(str(draft))
+    written = estimated_bytes(store.spark.read.schema(rows.schema).parquet(str(draft)))
+    draft.rename(landing / f"{len(landing.names()):010d}")
+    return min(max_batch_bytes, math.ceil(written / (BATCHES - 0.5)))

@@ -11,7 +11,7 @@ from tillscope.operators.containment import SetIndex
 from tillscope.sources.runs import run_results
 from tillscope.sources.store import Source, Store, open_store, output_store
 from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import LiveTable, follow
+from tillscope.streaming.upserts import LiveTable, follow, narrowed
 
 WATCHED_RULES = "watched_rules"
 SET_COUNTS = LiveTable("monthly_set_counts", ("items", "month_start"), F.sum)
@@ -42,7 +42,7 @@ def maintain_rule_counts(
     months = headers.select("transaction_id", F.trunc(F.col("invoice_date").cast("date"), "month").alias("month_start"))
 
     def newly_held(batch: DataFrame) -> DataFrame:
-        held = index.matches(batch.join(months, "transaction_id"))
+        held = index.matches(batch.join(narrowed(months, batch, "transaction_id"), "transaction_id"))
         completed = held.where(~holds_all(F.col("earlier_ids"), F.col("items")))
         return completed.groupBy("items", "month_start").agg(F.count("*").alias("n_baskets"))
 

@@ -1,12 +1,12 @@
 """Daily revenue and customer figures, kept current as sales arrive.
 
-Streams cannot count distinct values directly. Both jobs add to the arriving rows one marker per value that is
-new to the stream, and then count the markers.
+Streams cannot count distinct values directly, so both jobs count the values that are new to them: transactions by a
+marker that the stream adds on first sight, and a customer's purchase times by a table of those seen before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,45 +15,56 @@ from tillscope.plans.sales import listed_items
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store, output_store
 from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import LiveTable, follow, unchanged
+from tillscope.streaming.upserts import LiveTable, follow, narrowed
 
-DAILY_REVENUE = LiveTable("daily_revenue", ("invoice_day",))
-CUSTOMER_ACTIVITY = LiveTable("customer_activity", ("customer_id",))
+
+def _activity(column: str) -> Column:
+    return F.max(column) if column == "last_purchase" else F.sum(column)
+
+
+DAILY_REVENUE = LiveTable("daily_revenue", ("invoice_day",), F.sum)
+CUSTOMER_ACTIVITY = LiveTable("customer_activity", ("customer_id",), _activity)
+VISITS = LiveTable("customer_visits", ("customer_id", "invoice_date"), None)
 
 
 def maintain_daily_revenue(
     items: DataFrame, headers: DataFrame, products: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each day that a batch of streamed ``items`` touches; a late line corrects its own day."""
-    days = (
-        _with_markers(listed_items(items, products).select("transaction_id", "line_total"), "transaction_id")
-        .join(headers, "transaction_id")
-        .groupBy(F.col("invoice_date").cast("date").alias("invoice_day"))
-        .agg(
+    lines = listed_items(items, products).select("transaction_id", "line_total")
+    markers = lines.select("transaction_id").dropDuplicates().withColumn("marker", F.lit(True))
+
+    def added_per_day(batch: DataFrame) -> DataFrame:
+        dated = batch.join(narrowed(headers, batch.where("marker IS NULL"), "transaction_id"), "transaction_id")
+        return dated.groupBy(F.col("invoice_date").cast("date").alias("invoice_day")).agg(
             F.sum("line_total").alias("revenue"),
             F.count("marker").alias("n_transactions"),
             F.count("line_total").alias("n_lines"),
         )
-    )
-    return follow(days, store, {DAILY_REVENUE: unchanged}, every)
+
+    return follow(lines.unionByName(markers, allowMissingColumns=True), store, {DAILY_REVENUE: added_per_day}, every)
 
 
 def maintain_customer_activity(
     headers: DataFrame, items: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Upsert last purchase, frequency and spend of each customer in a batch of streamed ``headers``."""
-    values = materialize(basket_totals(items).select("transaction_id", "total_value"))
-    purchases = headers.join(values, "transaction_id").select("customer_id", "invoice_date", "total_value")
-    activity = (
-        _with_markers(purchases, "customer_id", "invoice_date")
-        .groupBy("customer_id")
-        .agg(
-            F.max("invoice_date").alias("last_purchase"),
-            F.count("marker").alias("frequency"),
-            F.sum("total_value").alias("monetary"),
-        )
-    )
-    return follow(activity, store, {CUSTOMER_ACTIVITY: unchanged}, every)
+
+    def visits_of(batch: DataFrame) -> DataFrame:
+        purchases = batch.join(basket_totals(narrowed(items, batch, "transaction_id")), "transaction_id")
+        visits, stored = purchases.select(*VISITS.key, "total_value", F.lit(True).alias("is_new")), store.reopened()
+        if VISITS.name in stored:
+            earlier = narrowed(stored.table(VISITS.name), batch, "invoice_date")
+            visits = visits.union(earlier.select(*VISITS.key, F.lit(None), F.lit(False)))
+        summed = visits.groupBy(*VISITS.key).agg(F.sum("total_value").alias("spend"), F.min("is_new").alias("is_new"))
+        return materialize(summed.where("spend IS NOT NULL"))
+
+    def added_per_customer(visits: DataFrame) -> DataFrame:
+        figures = "max(invoice_date) AS last_purchase", "count_if(is_new) AS frequency", "sum(spend) AS monetary"
+        return visits.groupBy("customer_id").agg(*map(F.expr, figures))
+
+    targets = {CUSTOMER_ACTIVITY: added_per_customer, VISITS: lambda visits: visits.where("is_new").select(*VISITS.key)}
+    return follow(headers, store, targets, every, visits_of)
 
 
 def current_rfm(store: Store) -> DataFrame:
@@ -75,8 +86,3 @@ def stream_customer_rfm(spark: SparkSession, source: Source, output: str | None
     headers = replay(origin, "transaction_headers", store)
     maintain_customer_activity(headers, origin.table("transaction_items"), store).awaitTermination()
     return current_rfm(store)
-
-
-def _with_markers(rows: DataFrame, *key: str) -> DataFrame:
-    markers = rows.select(*key).dropDuplicates().withColumn("marker", F.lit(True))
-    return rows.unionByName(markers, allowMissingColumns=True)

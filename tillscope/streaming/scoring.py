@@ -13,15 +13,12 @@ from tillscope.operators.layout import spread
 from tillscope.operators.quantiles import exact_quantile
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store, output_store
-from tillscope.streaming.queries import start
 from tillscope.streaming.replay import replay
+from tillscope.streaming.upserts import LiveTable, follow, narrowed
 
 TREES = "scoring_trees"
 MODEL = "scoring_model.json"
-SCORES_SCHEMA = (
-    "transaction_id string, invoice_date timestamp_ntz, n_items long, total_value double, "
-    "anomaly_score double, is_outlier int"
-)
+SCORES = LiveTable("scores", ("transaction_id",), None)
 
 
 def fit_scoring_model(
@@ -46,21 +43,21 @@ def fit_scoring_model(
 
 
 def maintain_scores(headers: DataFrame, totals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append a score for each streamed header that has ``basket_totals``, using the store's model.
-
-    Scoring needs no state, and Spark's file sink writes each batch exactly once.
-    """
+    """Append a score for each streamed header that has ``basket_totals``, using the store's model."""
     model = store.document(MODEL)
-    arrived = known_purchases(headers.where(F.col("invoice_date") >= _time(model["first_scored_day"])), totals)
-    described = with_derived_features(arrived, _time(model["first_sale"]))
-    scored = with_verdict(with_raw_score(described, model["features"], store.table(TREES)), model["cutoff"])
-    scores = scored.select("transaction_id", "invoice_date", "n_items", "total_value", "anomaly_score", "is_outlier")
-    writer = scores.writeStream.format("parquet").option("path", str(store.location / "scores"))
-    return start(writer, store, "scores", every)
+
+    def scores_of(batch: DataFrame) -> DataFrame:
+        arrived = known_purchases(batch, narrowed(totals, batch, "transaction_id"))
+        described = with_derived_features(arrived, _time(model["first_sale"]))
+        scored = with_verdict(with_raw_score(described, model["features"], store.table(TREES)), model["cutoff"])
+        return scored.select("transaction_id", "invoice_date", "n_items", "total_value", "anomaly_score", "is_outlier")
+
+    later = headers.where(F.col("invoice_date") >= _time(model["first_scored_day"]))
+    return follow(later, store, {SCORES: scores_of}, every)
 
 
 def current_scores(store: Store) -> DataFrame:
-    return store.spark.read.schema(SCORES_SCHEMA).parquet(str(store.location / "scores"))
+    return SCORES.read(store)
 
 
 def stream_score_transactions(

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.sources.scratch import cached
+from tillscope.sources.scratch import cached, stage_scope
 from tillscope.sources.store import Store
 from tillscope.streaming.queries import start
 
 # Readers combine at most this many sets of changes; then the writer folds them into one.
 COMPACT_AFTER = 64
+# The hashed keys of a batch with up to this many rows are broadcast; a larger batch is joined as it is.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def latest(column: str) -> Column:
@@ -27,11 +29,14 @@ def latest(column: str) -> Column:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A keyed table of a store; ``combine`` gives the aggregate that merges a column's values for one key."""
+    """A keyed table of a store; ``combine`` gives the aggregate that merges a column's values for one key.
+
+    Without ``combine``, every key is written once only, and the table is just appended to.
+    """
 
     name: str
     key: tuple[str, ...]
-    combine: Callable[[str], Column] = latest
+    combine: Callable[[str], Column] | None = latest
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last batch that was applied."""
@@ -39,44 +44,50 @@ class LiveTable:
 
     def combined(self, changes: DataFrame) -> DataFrame:
         """One row per key, in a form that can be combined with further changes."""
+        if self.combine is None:
+            return changes
         values = changes.drop(*self.key).columns
         merged = ((F.max(name) if name == "_batch" else self.combine(name)).alias(name) for name in values)
         return changes.groupBy(*self.key).agg(*merged).select(*changes.columns)
 
 
+Step = Callable[[DataFrame], DataFrame]
 # Per table, the function that turns a batch of updated rows into that table's changes.
-Targets = Mapping[LiveTable, Callable[[DataFrame], DataFrame]]
+Targets = Mapping[LiveTable, Step]
 
 
 def unchanged(batch: DataFrame) -> DataFrame:
     return batch
 
 
-def follow(updates: DataFrame, store: Store, targets: Targets, every: str | None = None) -> StreamingQuery:
-    """Start upserting a stream's updated rows into the tables of ``targets``."""
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Of a large static ``table``, the rows that a batch can join on ``key``, picked out before any shuffle."""
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return table
+    wanted = batch.select(F.xxhash64(key).alias("_wanted"))
+    return table.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
+def follow(
+    updates: DataFrame, store: Store, targets: Targets, every: str | None = None, prepare: Step = unchanged
+) -> StreamingQuery:
+    """Start upserting a stream's updated rows, after ``prepare`` has had each batch, into the tables of ``targets``."""
     writer = updates.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda batch, number: apply_batch(batch, number, store.reopened(), targets))
+    writer = writer.foreachBatch(lambda batch, number: apply_batch(batch, number, store.reopened(), targets, prepare))
     return start(writer, store, next(iter(targets)).name, every)
 
 
-def apply_batch(batch: DataFrame, number: int, store: Store, targets: Targets) -> None:
+@stage_scope()
+def apply_batch(batch: DataFrame, number: int, store: Store, targets: Targets, prepare: Step = unchanged) -> None:
     """Publish a batch's changes to all tables together, unless a run that stopped before its checkpoint did."""
     applied = [int(label) for label in store.labels(next(iter(targets)).name)]
     if applied and number < applied[-1]:
         raise RuntimeError(f"the tables at {store.location} are at batch {applied[-1]}, ahead of their checkpoint")
     # Spark saves a batch's state only if all of it is computed, which a join with an empty table would not do.
-    if number in applied:
-        _compute(batch)
-    elif list(targets.values()) == [unchanged]:
-        _publish(batch, number, store, targets)
-    else:
-        with cached(batch):
-            _compute(batch)
-            _publish(batch, number, store, targets)
-
-
-def _compute(batch: DataFrame) -> None:
-    batch.select().write.format("noop").mode("append").save()
+    with cached(batch):
+        batch.select().write.format("noop").mode("append").save()
+        if number not in applied:
+            _publish(prepare(batch), number, store, targets)
 
 
 def _publish(batch: DataFrame, number: int, store: Store, targets: Targets) -> None:
