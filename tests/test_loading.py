@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward_store
 from tests.support import assert_rows, sql_rows
 from tillscope.jobs import bootstrap as bootstrapping
 from tillscope.jobs.bootstrap import bootstrap, bootstrap_store
 from tillscope.jobs.cleaning import REPORT
 from tillscope.jobs.evaluation import SUMMARY
-from tillscope.jobs.load import InvalidLoad, load_csv_folder, load_rows, validate_sales
+from tillscope.jobs.intake import intake_csv_files, intake_folder
+from tillscope.jobs.load import InvalidLoad, load_csv_export, load_csv_folder, load_rows, validate_sales
 from tillscope.jobs.load_sql import ITEMS
-from tillscope.jobs.merge import merge_rows
+from tillscope.jobs.merge import merge_rows, with_origin
 from tillscope.operators import normalising
 from tillscope.operators.constraints import SALES_KEYS
 from tillscope.plans.shared_sql import CLEANING, mining_of
@@ -86,19 +88,20 @@ def test_a_load_that_fails_validation_leaves_the_earlier_tables(loaded, folder_o
 def test_a_merge_corrects_and_adds_keeps_the_links_and_happens_once(spark, loaded, folder_of):
     april, unreadable = read_export(spark, folder_of(APRIL))
     assert merge_rows(april, loaded, unreadable=unreadable)
-    assert_rows(loaded.table("unreadable_lines").select("line_text"), [[HEADER]])
-    assert loaded.table("unpriced_lines").isEmpty()
+    assert_rows(loaded.table("unreadable_lines").select("status"), [["header"], ["bad_quotes"], ["header"]])
+    assert_rows(loaded.table("unpriced_lines").select("invoice_no", "stock_code"), [("2", "12")])
     expected = [("1", "10", 9, 2.0, 18.0, "corrected"), ("5", "13", 1, 1.0, 1.0, "added")]
-    assert_rows(loaded.table("transaction_items"), expected)
-    validate_sales(loaded)
+    assert_rows(with_origin(loaded, "transaction_items"), expected)
+    validate_sales({table: loaded.table(table) for table in SALES_KEYS})
 
     merged = sales(loaded)
     assert not merge_rows(april.repartition(3), loaded)
     assert sales(loaded) == merged
 
     assert merge_rows(read_export(spark, folder_of(MARCH))[0], loaded)
-    origins = loaded.table("transaction_items").select("transaction_id", "product_id", "origin")
+    origins = with_origin(loaded, "transaction_items").select("transaction_id", "product_id", "origin")
     assert_rows(origins, [("1", "10", "corrected"), ("1", "11", "corrected"), ("5", "13", "kept")])
+    assert not merge_rows(april, loaded)
 
 
 def test_a_bootstrap_that_keeps_being_stopped_ends_with_one_of_everything(spark, stores, tmp_path, monkeypatch):
@@ -140,3 +143,56 @@ def test_a_bootstrap_rebuilds_an_unreadable_store_without_removing_its_files(spa
     assert bootstrap(spark, location, partial(load_rows, open_store(spark, stores["awkward"]).table("invoice_lines")))
     assert Store(spark, location).table("mining_runs").count() == 3
     assert damaged.read_text() == "not a Parquet file"
+
+
+def test_a_damaged_store_keeps_its_runs_and_is_untouched_by_a_failed_reload(spark, stores, make_store, monkeypatch):
+    location = make_store(**awkward_store.tables())
+    earlier = {name: set(Store(spark, location).table(name).collect()) for name in ("mining_runs", "past_rules")}
+    # Two deliberately corrupted tables and a corrupted manifest.
+    Path(location, "manifests").mkdir()
+    for name in ("customers.parquet", "past_outliers.parquet", "manifests/0000000001.json"):
+        Path(location, name).write_text("not what it should be")
+    load = partial(load_rows, open_store(spark, stores["awkward"]).table("invoice_lines"))
+    with monkeypatch.context() as patch, pytest.raises(InvalidLoad):
+        patch.setattr(normalising, "customers_of", lambda lines: lines.select("customer_id"))
+        bootstrap(spark, location, load)
+    assert Store(spark, location, skip_damaged=True).version == 1
+
+    for step in ("run_association", "run_segmentation", "run_outlier_detection"):
+        monkeypatch.setattr(bootstrapping, step, lambda *args, **kwargs: None)
+    assert bootstrap(spark, location, load)
+    store = Store(spark, location)
+    assert {name: set(store.table(name).collect()) for name in earlier} == earlier
+    assert store.table("customers").count() > 0 == store.table("past_outliers").count()
+
+
+def test_columns_are_found_by_name_and_an_incomplete_file_is_refused(spark, tmp_path_factory):
+    folder, store = tmp_path_factory.mktemp("export"), Store(spark, tmp_path_factory.mktemp("store"))
+    reordered = 'Note,"Country",CustomerID,UnitPrice,InvoiceDate,Quantity,Description,StockCode,InvoiceNo,Country'
+    lines = ['x,Averland,7,2.5,2024-3-1,2,"MUG, ""XL""",10,1,ignored', "", ",,8", ",,9,1,,many", '",', ",,,,,,,,,,"]
+    (folder / "north branch.csv").write_text("\n".join(["", "\ufeff" + reordered, *lines]))
+    (folder / "south.csv").write_text("InvoiceNo,Quantity,StockCode,InvoiceDate,UnitPrice,CustomerID\n2,1,10,,2.5,7")
+    totals = [("north branch.csv", "", 2, 3, 2, 5.0, 2), ("south.csv", "Description, Country", 0, 1, 0, 0.0, 0)]
+    assert_rows(intake_folder(str(folder), store), totals)
+    first = store.table("invoice_lines").orderBy("line_no").first()
+    assert first[1:] == ("1", "10", 'MUG, "XL"', 2, "2024-3-1", 2.5, "7", "Averland")
+    refused = store.table("unreadable_lines").where("line_in_file = 2").select("file_name", "status")
+    assert_rows(refused, [("north branch.csv", "header"), ("south.csv", "missing_columns")])
+
+    load_csv_folder(str(folder), store)
+    assert_rows(store.table("transaction_headers").drop("invoice_date"), [("1", "7", "Averland")])
+
+
+def test_archived_lines_keep_their_file_and_their_order(spark, make_store, tmp_path):
+    lines = [
+        (1, "a.csv", HEADER),
+        (2, "2024", HEADER),
+        (3, "2024", "1,10,MUG,1,2024-3-1,2.0,7,"),
+        (4, "2024", '"broken'),
+        (9, "a.csv", "1,10,MUG,2,2024-3-1,5.0,7,"),
+    ]
+    source = make_store(csv_lines=lines)
+    assert_rows(load_csv_export(spark, source, str(tmp_path)), [("1", "10", 3, 2.0, 6.0)])
+    unreadable = Store(spark, tmp_path).table("unreadable_lines").where("status != 'header'")
+    assert_rows(unreadable, [("2024", 3, 4, "bad_quotes", '"broken')])
+    assert_rows(intake_csv_files(spark, source), [("a.csv", "", 1, 0, 2, 10.0, 1), ("2024", "", 1, 1, 1, 2.0, 1)])

@@ -15,9 +15,12 @@ from tillscope.jobs.association import run_association
 from tillscope.jobs.bootstrap import bootstrap
 from tillscope.jobs.cleaning import REPORT
 from tillscope.jobs.evaluation import run_evaluation
+from tillscope.jobs.intake import intake_folder
 from tillscope.jobs.load import load_csv_folder
 from tillscope.jobs.merge import merge_rows
 from tillscope.jobs.outliers import CONTAMINATION, run_outlier_detection
+from tillscope.jobs.refresh import refresh
+from tillscope.jobs.release import release_rows
 from tillscope.jobs.segmentation import run_segmentation
 from tillscope.operators.rules import METRICS
 from tillscope.plans.baskets import MIN_CONFIDENCE, MIN_SUPPORT
@@ -39,15 +42,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> dict | None:
     if args.command == "bootstrap":
-        return {"changed": bootstrap(spark, args.store, partial(load_csv_folder, args.folder))}
-    store = Store(spark, args.store) if args.command == "load" else open_store(spark, args.store)
+        load = partial(load_csv_folder, args.folder, free_form_dates=args.free_form_dates)
+        return {"changed": bootstrap(spark, args.store, load)}
+    store = Store(spark, args.store) if args.command in ("load", "intake") else open_store(spark, args.store)
     match args.command:
         case "load":
-            load_csv_folder(args.folder, store, args.free_form_dates)
+            load_csv_folder(args.folder, store, args.free_form_dates, args.quarantine)
             return store.document(REPORT)
+        case "intake":
+            return {"files": [row.asDict() for row in intake_folder(args.folder, store).toLocalIterator()]}
         case "merge":
             raw, unreadable = read_export(spark, args.folder)
-            return {"changed": merge_rows(raw, store, unreadable=unreadable)}
+            return {"changed": merge_rows(raw, store, args.free_form_dates, unreadable)}
+        case "refresh":
+            raw, unreadable = read_export(spark, args.folder)
+            return {"changed": refresh(raw, store, args.dashboard, args.free_form_dates, unreadable)}
+        case "release":
+            return {"released": release_rows(store, args.free_form_dates)}
         case "rules":
             return {"run_id": run_association(store, args.min_support, args.metric, args.threshold, args.request)}
         case "segments":
@@ -87,9 +98,15 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", "replace the sales tables with a cleaned CSV export")
     merge = command("merge", "merge a CSV export into the sales tables")
     first_start = command("bootstrap", "load, mine and evaluate, unless the store is ready")
-    for sub in (load, merge, first_start):
+    update = command("refresh", "merge a CSV export, mine again, evaluate and publish the dashboard")
+    intake = command("intake", "take in CSV files by their header names, with control totals per file")
+    release = command("release", "move rows with plainly typed dates from the quarantine into the sales tables")
+    for sub in (load, merge, first_start, update, intake):
         sub.add_argument("folder", help="the folder of CSV files")
-    load.add_argument("--free-form-dates", action="store_true", help="read hand-typed dates instead of dropping them")
+    for sub in (load, merge, first_start, update, release):
+        sub.add_argument("--free-form-dates", action="store_true", help="read all hand-typed dates that can be read")
+    load.add_argument("--quarantine", action="store_true", help="keep the rejected rows, so that they can be released")
+    update.add_argument("--dashboard", help="the snapshot's folder; by default 'dashboard' in the store")
 
     rules = command("rules", "record a run of frequent sets and association rules")
     rules.add_argument("--min-support", type=float, default=MIN_SUPPORT)

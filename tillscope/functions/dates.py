@@ -25,6 +25,14 @@ FREE_FORM_LAYOUTS = {
     "day/month/year": (rf"(\d\d?)[/.-](\d\d?)[/.-]({_YEAR})", (3, 2, 1)),
     "yearmonthday": (rf"({_YEAR})(\d\d)(\d\d)", (1, 2, 3)),
 }
+_PLAIN_MONTH = "|".join([*MONTHS, *(month[:3] for month in MONTHS)])
+_PLAIN_DAYS = [
+    *(rf"{_YEAR}[{mark}]\d\d?[{mark}]\d\d?|\d\d?[{mark}]\d\d?[{mark}]{_YEAR}" for mark in "/.-"),
+    *(rf"\d\d?{gap}(?:{_PLAIN_MONTH}){gap}{_YEAR}" for gap in (" +", "-")),
+    rf"(?:{_PLAIN_MONTH}) +\d\d?,? +{_YEAR}",
+]
+# The hand-typed dates that need no guesswork: one kind of separator, and no weekday, ordinal or hour without minutes.
+_PLAIN_LAYOUTS = rf"(?i)\A(?:{'|'.join(_PLAIN_DAYS)})(?:(?: +|t){_CLOCK}(?: *[ap]m)?)?\z"
 
 
 def fixed_format_date(text: Column) -> Column:
@@ -54,6 +62,11 @@ def any_format_date(text: Column) -> Column:
     return F.coalesce(fixed_format_date(text), free_form_date(text).date)
 
 
+def plainly_typed_date(text: Column) -> Column:
+    """``fixed_format_date``, falling back on those hand-typed dates that keep strictly to one layout."""
+    return F.coalesce(fixed_format_date(text), F.when(text.rlike(_PLAIN_LAYOUTS), free_form_date(text).date))
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Complete 24-hour periods from ``start`` to ``end``; ``datediff`` would count midnights instead."""
     return F.date_part(F.lit("DAY"), end - start).cast("int")

@@ -35,6 +35,14 @@ baskets AS (
 )
 """
 
+FIXED_FORMAT_DATE = r"""
+CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d{4} \d\d?:\d\d?(:\d\d?)?')
+     THEN try_strptime(invoice_date, ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S'])
+     WHEN regexp_full_match(invoice_date, '\d{4}-\d\d?-\d\d?([ T]\d\d?:\d\d?(:\d\d?)?)?')
+     THEN try_strptime(replace(invoice_date, 'T', ' '), ['%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S'])
+END
+"""
+
 
 def tidy(column: str) -> str:
     """A text without Unicode white space around it, and null where it spells a missing value."""
@@ -42,7 +50,7 @@ def tidy(column: str) -> str:
     return f"nullif(nullif(nullif(regexp_replace({column}, '^{space}|{space}$', '', 'g'), ''), 'nan'), 'None')"
 
 
-def cleaning_of(raw: str) -> str:
+def cleaning_of(raw: str, parsed_date: str = FIXED_FORMAT_DATE) -> str:
     """The steps ``tidied``, ``judged`` and ``clean`` over a table of export rows."""
     return rf"""
 tidied AS (
@@ -57,11 +65,7 @@ dated AS (
                PARTITION BY invoice_no, stock_code, description, quantity, invoice_date, unit_price,
                             customer_id, country
            ) AS first_line,
-           CASE WHEN regexp_full_match(invoice_date, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d?(:\d\d?)?')
-                THEN try_strptime(invoice_date, ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S'])
-                WHEN regexp_full_match(invoice_date, '\d{{4}}-\d\d?-\d\d?([ T]\d\d?:\d\d?(:\d\d?)?)?')
-                THEN try_strptime(replace(invoice_date, 'T', ' '), ['%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S'])
-           END AS parsed_date
+           {parsed_date} AS parsed_date
     FROM tidied
 ),
 judged AS (
