@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.text import tidy_text
 from tillscope.operators.cleaning import tidied
-from tillscope.operators.constraints import RESULT_FOREIGN_KEYS, SALES_FOREIGN_KEYS, orphan_counts
+from tillscope.operators.constraints import RESULT_FOREIGN_KEYS, SALES_FOREIGN_KEYS, orphan_counts, result_key_report
 from tillscope.operators.summaries import summary_rows
 from tillscope.sources.runs import RUN_TYPES
 from tillscope.sources.store import Source, open_store
@@ -27,6 +27,11 @@ def check_references(spark: SparkSession, source: Source) -> DataFrame:
     return orphan_counts(open_store(spark, source).table, SALES_FOREIGN_KEYS + RESULT_FOREIGN_KEYS)
 
 
+def check_stored_result_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """For every run in the register and the five result tables, whether a key repeats, as after a retried append."""
+    return result_key_report(open_store(spark, source).table)
+
+
 def check_column_rules(spark: SparkSession, source: Source) -> DataFrame:
     """For every required column and range of allowed values, how many rows break it; one scan per table."""
     store = open_store(spark, source)

@@ -58,3 +58,21 @@ UNION ALL
 SELECT 'already_stored', invoice_no, count(*) FROM tidied
 WHERE invoice_no IN (SELECT transaction_id FROM transaction_headers) GROUP BY invoice_no
 """
+
+_RESULT_KEYS = {
+    "mining_runs": "run_id",
+    "past_itemsets": "itemset",
+    "past_rules": "antecedent, consequent",
+    "past_centroids": "cluster_label",
+    "past_assignments": "customer_id",
+    "past_outliers": "transaction_id",
+}
+
+CHECK_STORED_RESULT_KEYS_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{table}' AS table_name, run_id, sum(n)::BIGINT AS n_rows, count(*) AS n_keys,
+           count(*) FILTER (n > 1) AS n_repeated_keys, max(n) = 1 AS passed
+    FROM (SELECT run_id, count(*) AS n FROM {table} GROUP BY run_id, {key}) GROUP BY run_id
+    """
+    for table, key in _RESULT_KEYS.items()
+)

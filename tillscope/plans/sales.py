@@ -78,9 +78,12 @@ def search_line_items(
 
 
 def transaction_lines(spark: SparkSession, source: Source, transaction_id: str | None = None) -> DataFrame:
-    """The contents of every basket, or of one, with the products' details."""
-    lines = sold_lines(open_store(spark, source)).where(equal_to(transaction_id=transaction_id))
-    details = ("description", "category", "quantity", "unit_price", "line_total")
+    """The contents of every basket, or of one, with the details of those products that the catalogue lists."""
+    store = open_store(spark, source)
+    items = store.table("transaction_items").where(equal_to(transaction_id=transaction_id))
+    products = store.table("products").select("product_id", "description", "category")
+    lines = lookup(items, products, "product_id", "left", spread_by="transaction_id")
+    details = ("description", "category", "quantity", "unit_price", line_total().alias("line_total"))
     return lines.select("transaction_id", "product_id", *details)
 
 
@@ -220,10 +223,9 @@ def overview_kpis(
     store = open_store(spark, source)
     items = listed_items(store.table("transaction_items"), store.table("products"), "category")
     is_first = F.row_number().over(Window.partitionBy("transaction_id").orderBy("category")) == 1
-    # One shuffle serves the grouping, the window and the join. A transaction has at most one line per listed product.
+    # Tasks sum their lines first, so the window and the join meet one row per category of a transaction.
     cells = (
-        items.repartition("transaction_id")
-        .groupBy("transaction_id", "category")
+        items.groupBy("transaction_id", "category")
         .agg(F.sum("line_total").alias("revenue"), F.count("*").alias("lines"))
         .withColumn("is_first", is_first)
         .join(store.table("transaction_headers").where(within_days(first_day, last_day)), "transaction_id")

@@ -14,9 +14,9 @@ SELECT transaction_id, product_id, invoice_date, description, quantity, line_tot
 WHERE category = 'Kitchen' AND (contains(lower(product_id), 'tea') OR contains(lower(description), 'tea'))
 """
 
-TRANSACTION_LINES_SQL = f"""
-WITH {SOLD_LINES}
-SELECT transaction_id, product_id, description, category, quantity, unit_price, line_total FROM sold
+TRANSACTION_LINES_SQL = """
+SELECT transaction_id, product_id, description, category, quantity, i.unit_price, quantity * i.unit_price AS line_total
+FROM transaction_items i LEFT JOIN products USING (product_id)
 """
 
 NEWEST_LINE_ITEMS_SQL = f"""

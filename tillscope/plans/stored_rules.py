@@ -24,7 +24,7 @@ from tillscope.operators.joins import lookup
 from tillscope.operators.ranking import top_per_group, with_place
 from tillscope.operators.rules import METRICS, measured_rules
 from tillscope.plans.baskets import MIN_CONFIDENCE, MIN_SUPPORT
-from tillscope.plans.segments import segmented_headers
+from tillscope.plans.segments import segment_top_products, segmented_headers
 from tillscope.sources.runs import ASSOCIATION, run_results, runs_of_type
 from tillscope.sources.store import Source, open_store
 
@@ -132,6 +132,18 @@ def cross_sell_suggestions(
     )
 
 
+def segment_product_rules(spark: SparkSession, source: Source, run_id: str | None = None, count: int = 8) -> DataFrame:
+    """Each latest segment's most bought products with the strong rules that they are in; one empty row if in none."""
+    store = open_store(spark, source)
+    rules = run_results(store, "past_rules", run_id).where(is_strong())
+    side = F.when(F.array_contains(parse_ids("antecedent"), F.col("product_id")), "antecedent").otherwise("consequent")
+    by_product = rules.withColumn("product_id", F.explode(both_sides())).withColumn("side", side)
+    linked = segment_top_products(spark, store, count=count).join(by_product, "product_id", "left")
+    return linked.select(
+        "cluster_label", "product_id", "antecedent", "consequent", "place", "purchases", "side", "confidence", "lift"
+    )
+
+
 def segment_bundle_uptake(spark: SparkSession, source: Source, run_id: str | None = None) -> DataFrame:
     """How often each segment buys each mined set of two or more products, against all segments together."""
     store = open_store(spark, source)

@@ -1,5 +1,6 @@
 """The queries on recorded association runs in DuckDB SQL, with their default arguments."""
 
+from tillscope.plans.segments_sql import SEGMENT_TOP_PRODUCTS_SQL
 from tillscope.plans.shared_sql import LATEST_RUNS
 
 
@@ -113,3 +114,11 @@ SELECT itemset, cluster_label, coalesce(n, 0) AS n_baskets, n_baskets / size AS
 FROM cells LEFT JOIN held USING (ids, cluster_label)
 WINDOW bundle AS (PARTITION BY itemset)
 """
+
+SEGMENT_PRODUCT_RULES_SQL = f"""
+WITH {LATEST_RUNS}
+SELECT cluster_label, product_id, antecedent, consequent, top.place, purchases,
+       CASE WHEN product_id IN left_ids THEN 'antecedent' WHEN product_id IN right_ids THEN 'consequent' END AS side,
+       confidence, lift
+FROM ({SEGMENT_TOP_PRODUCTS_SQL}) top LEFT JOIN strong_rules ON list_contains(left_ids || right_ids, product_id)
+"""
