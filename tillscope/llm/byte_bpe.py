@@ -55,7 +55,7 @@ class BytePairCodec:
         return docs.withColumn("token_ids", ids)
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add, or replace, ``decoded``: the bytes of ``token_ids``. Null counts as no ids; an unknown id is an error."""
+        """Add, or replace, ``decoded``: the bytes of ``token_ids``. Null is no ids; an unknown id is an error."""
         spellings = self._spellings
         decoded = map_column(F.col("token_ids"), lambda: partial(_decode, spellings.value), "binary")
         return rows.withColumn("decoded", decoded)

@@ -73,7 +73,7 @@ def rake(
         small = fits_broadcast(cells)
         budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
         for place, target in enumerate(targets.values()):
-            cells = _with_goal(cells.withColumn(f"category_{place}", F.col("cell")[place]), place, target, budget, small)
+            cells = _with_goal(cells, place, target, budget, small)
         cells = cells.withColumn("factor", F.lit(float(token_share)))
         probability = F.least("factor", F.lit(1.0))
         for _ in range(0, max(max_sweeps, 1), SWEEPS_PER_JOB):
@@ -122,8 +122,9 @@ def _cell(categories: Sequence[Column]) -> Column:
 
 
 def _with_goal(cells: DataFrame, place: int, target: Target, budget: float, small: bool) -> DataFrame:
-    """Add ``goal_<place>``: the tokens that the cell's category of that dimension should give."""
+    """Add the cell's ``category_<place>`` in one dimension, and ``goal_<place>``: the tokens that it should give."""
     category = f"category_{place}"
+    cells = cells.withColumn(category, F.col("cell")[place])
     cells = _with_total(cells, [category], F.col("tokens"), small).withColumnRenamed("total", "available")
     if isinstance(target, Mapping):
         weights = F.map_from_arrays(F.lit(list(target)), F.lit([float(weight) for weight in target.values()]))

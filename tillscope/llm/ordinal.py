@@ -1,4 +1,4 @@
-"""Cumulative-link (proportional odds) regression: P(grade > g) = sigmoid(score - threshold[g]), for one shared score."""
+"""Cumulative-link (proportional odds) regression: P(grade > g) = sigmoid(score - threshold[g])."""
 
 from __future__ import annotations
 

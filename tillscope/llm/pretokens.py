@@ -45,7 +45,7 @@ def character_classes() -> np.ndarray:
 
 
 def pretokenize(texts: pa.Array, classes: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
-    """The distinct pieces of valid UTF-8 ``texts``, the sequence of all pieces as places among those, and its offsets."""
+    """The distinct pieces of valid UTF-8 ``texts``, all pieces as places among those, and their offsets."""
     data, text_offsets = string_bytes(texts)
     points = _code_points(data.tobytes())
     places = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))

@@ -50,12 +50,13 @@ class QualityModel:
     features: np.ndarray
     weights: np.ndarray
     thresholds: tuple[float, ...]
+    n_examples: int
 
     def grade(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5) -> DataFrame:
         """Add, or replace, ``expected_grade``, ``tail_probability`` and ``kept``.
 
         The tail probability is that of ``min_grade`` (by default the best grade) or better. A text is kept if it is at
-        least ``min_probability``.
+        least ``min_probability``, or if the model had no examples and so has no grounds to reject anything.
         """
         scored = evaluate_once(docs, expected_grade=self._score())
         score, threshold = F.col("expected_grade"), self._threshold(min_grade)
@@ -63,13 +64,18 @@ class QualityModel:
             {
                 "expected_grade": sum(1 / (1 + F.exp(edge - score)) for edge in self.thresholds),
                 "tail_probability": 1 / (1 + F.exp(threshold - score)),
-                "kept": score >= threshold + _logit(min_probability),
+                "kept": score >= self._least_score(min_grade, min_probability),
             }
         )
 
     def select(self, docs: DataFrame, min_grade: int | None = None, min_probability: float = 0.5) -> DataFrame:
         """The rows that ``grade`` keeps, with all their columns, whatever these are called."""
-        return docs.where(self._score() >= self._threshold(min_grade) + _logit(min_probability))
+        return docs.where(self._score() >= self._least_score(min_grade, min_probability))
+
+    def _least_score(self, min_grade: int | None, probability: float) -> float:
+        if not 0 < probability < 1:
+            raise ValueError("min_probability must lie strictly between 0 and 1")
+        return self._threshold(min_grade) + math.log(probability / (1 - probability)) if self.n_examples else -math.inf
 
     def _threshold(self, min_grade: int | None) -> float:
         if min_grade is not None and not 1 <= min_grade <= len(self.thresholds):
@@ -111,7 +117,7 @@ def fit_quality_model(
     matrix = np.zeros((table.num_rows, len(features)), np.float32)
     matrix[owners(offsets), columns] = values
     weights, thresholds = fit_cumulative_link(matrix, table["grade"].to_numpy(), n_grades, ridge)
-    return QualityModel(features, weights.astype(np.float32), tuple(thresholds.tolist()))
+    return QualityModel(features, weights.astype(np.float32), tuple(thresholds.tolist()), table.num_rows)
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,9 +185,3 @@ def _by_feature(features: np.ndarray, values: np.ndarray, otherwise: int) -> np.
     table = np.full(1 << FEATURE_BITS, otherwise, values.dtype)
     table[features] = values
     return table
-
-
-def _logit(probability: float) -> float:
-    if not 0 < probability < 1:
-        raise ValueError("min_probability must lie strictly between 0 and 1")
-    return math.log(probability / (1 - probability))

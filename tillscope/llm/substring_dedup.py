@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, passes: int = 2) -> DataFr
         touched = join_few(docs, _probe(docs, block, passes), "inner")
         schema = "anchor long, doc_id long, position int, before string, after string"
         hits = stage(map_texts(touched, partial(_surroundings, window, block), schema))
-        spans = _extend(hits, window, block).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("all"))
+        listed = F.collect_list(F.struct("start", "end")).alias("all")
+        spans = _extend(hits, window, block).groupBy("doc_id").agg(listed)
         spans = spare(stage(spans.select("doc_id", "all.start", "all.end")))
     schema = "doc_id long, n_words long, n_removed long, repeats array<struct<start: int, end: int>>, kept_text string"
     return map_texts(join_few(docs, spans, "left"), _cut, schema)

@@ -1,8 +1,8 @@
 """WARC 1.1 files with one gzip member per record, written and read by the executors.
 
 Spark has no writer for binary files and reads them only whole, so tasks stream them through Arrow's file systems
-(shared local folders, HDFS, S3 and GCS). A record's place is its ``file`` name, its ``position`` in the file from 0, and
-the ``offset`` and ``length`` of its compressed bytes.
+(shared local folders, HDFS, S3 and GCS). A record's place is its ``file`` name, its ``position`` in the file from 0,
+and the ``offset`` and ``length`` of its compressed bytes.
 """
 
 from __future__ import annotations
