@@ -20,11 +20,11 @@ from tillscope.sources.scratch import discard, stage_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a model of the labels holds at least as likely as not to be sound and not toxic.
+    """Keep what a model of the labelled documents holds at least as likely as not to be sound and not toxic.
 
     Each row is judged by its text alone, so null ids and repeated rows pass like any other.
     """
-    return recipe.quality_model(docs, sf_dir).select(spread(docs, "doc_id"))
+    return recipe.quality_model(read_table(spark, sf_dir, "documents"), sf_dir).select(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
