@@ -63,11 +63,13 @@ def test_the_hash_is_perfect_and_minimal(keys):
     assert sorted(slots(build_displacements(keys), keys)) == list(range(len(keys)))
 
 
-def test_hard_texts_get_the_ids_of_the_library_and_come_back(spark, encoding, hard_rows):
-    codec = recipe.codec(spark)
-    coded = codec.decode(codec.encode(with_clashing_columns(docs_of(spark, hard_rows))))
+def test_hard_texts_get_the_ids_of_the_library_and_come_back(spark, encoding, hard_rows, capsys):
+    codec, docs = recipe.codec(spark), with_clashing_columns(docs_of(spark, hard_rows))
     expected = [(doc_id, encoding.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in hard_rows]
-    assert_rows(coded.select("doc_id", "token_ids", "decoded"), expected)
+    for coded in (codec.decode(codec.encode(docs)), codec.round_trip(docs)):
+        assert_rows(coded.select("doc_id", "token_ids", "decoded"), expected)
+    coded.explain()
+    assert capsys.readouterr().out.count("apply(") == 1
 
 
 def test_broken_text_null_ids_unknown_ids_and_no_rows(spark):

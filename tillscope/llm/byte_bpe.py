@@ -60,6 +60,22 @@ class BytePairCodec:
         decoded = map_column(F.col("token_ids"), lambda: partial(_decode, spellings.value), "binary")
         return rows.withColumn("decoded", decoded)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode``, in one Python worker per task and not in two."""
+        spellings, lookup = self._spellings, self._lookup
+
+        def prepare() -> Callable[[pa.Array], pa.Array]:
+            encode = _encoder(spellings.value, *lookup.value)
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, _decode(spellings.value, ids)], ["ids", "bytes"])
+
+            return there_and_back
+
+        both = map_column(F.make_valid_utf8("text"), prepare, "struct<ids: array<int>, bytes: binary>", SLICE_BYTES)
+        return docs.withColumns({"token_ids": both["ids"], "decoded": both["bytes"]})
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
