@@ -51,8 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: doc_id, lang, source, token_ids, n_tokens, and whether the ids decode to the text (round_trip)."""
-    codec = recipe.codec(spark)
-    coded = codec.decode(codec.encode(spread(docs.select("doc_id", "lang", "source", "text"), "doc_id")))
+    coded = recipe.codec(spark).round_trip(spread(docs.select("doc_id", "lang", "source", "text"), "doc_id"))
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trip.alias("round_trip"))
