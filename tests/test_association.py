@@ -152,7 +152,9 @@ def test_sparing_wide_baskets_changes_no_wanted_pair(spark, min_together, top):
     assert_rows(pair_counts(lines, min_baskets=min_together, top=top, wide_basket=20), expected)
 
 
-def test_components_follow_long_chains_across_partitions(spark, setting):
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+def test_components_follow_long_chains_across_partitions(spark, setting, broadcast_threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     nodes = [f"n{number}" for number in range(900)]
     random.Random(5).shuffle(nodes)

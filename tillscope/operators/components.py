@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.joins import lookup, with_group_totals
+from tillscope.operators.layout import fits_broadcast
 from tillscope.sources.scratch import discard, materialize, stage_scope
 
 
@@ -17,7 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """One row per ``node`` of ``links`` (two columns of one type), with its component's lowest node as ``root``."""
     links = materialize(links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")))
     while True:
-        ends = links.toDF("node", "other").union(links.select("low", "high"))
+        # Links that would fit a broadcast take the same steps in one task, which saves all the shuffles.
+        placed = links.coalesce(1) if fits_broadcast(links) else links
+        ends = placed.selectExpr("stack(2, high, low, low, high) AS (node, other)")
         lowest, highest = F.least("node", F.min("other")).alias("root"), F.max("other").alias("highest")
         nodes = materialize(ends.groupBy("node").agg(lowest, highest))
         # All components are stars once a node with a lower neighbour has no other neighbour.
@@ -25,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             discard(links)
             return nodes.drop("highest")
         with stage_scope() as spare:
-            contracted = spare(materialize(_small_star(_large_star(links, nodes)).distinct()))
+            contracted = spare(materialize(_small_star(_large_star(placed, nodes)).distinct()))
         discard(links, nodes)
         links = contracted
 
