@@ -38,7 +38,7 @@ def test_a_filter_of_repeats_holds_every_repeated_key(spark, words, most_false):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_joining_through_a_filter_is_the_plain_join(spark, no_broadcasts, how):
+def test_joining_through_a_filter_is_the_plain_join(spark, how):
     docs = docs_of(spark, [(None, "nameless"), *((number, str(number)) for number in range(100))])
     few = materialize(spark.range(0, 200, 7).selectExpr("id AS doc_id", "-id AS extra"))
     assert_rows(join_few(docs, few, how), docs.join(few, "doc_id", how))

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 # The proven bound on what is broadcast. A filter stays selective up to about eight keys per word; with more keys
 # it lets more rows through, and never loses one.
 FILTER_WORDS = 1 << 21
+# At this load, about one absent key in a hundred passes.
+KEYS_PER_WORD = 4
 _BIT_FIELDS = (46, 52, 58)
 
 
-def filter_of(rows: DataFrame, key: Column) -> DataFrame:
-    """A filter that holds the 64-bit hash ``key`` of every row."""
-    return _folded(_marks(rows, key, FILTER_WORDS), FILTER_WORDS)
+def filter_of(rows: DataFrame, key: Column, words: int) -> DataFrame:
+    """A filter of at most ``words`` words that holds the 64-bit hash ``key`` of every row."""
+    return _folded(_marks(rows, key, words), words)
 
 
 def filter_of_repeats(rows: DataFrame, key: Column, n_rows: int, words: int = FILTER_WORDS) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm.bloom import filter_of, split_by_filter
+from tillscope.llm.bloom import FILTER_WORDS, KEYS_PER_WORD, filter_of, split_by_filter
 from tillscope.operators.joins import lookup
-from tillscope.operators.layout import fits_broadcast
 from tillscope.session import session_setting
 from tillscope.sources.scratch import materialize
 
@@ -28,9 +27,10 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> Dat
     Only the keys are shuffled to find out whether any does.
     """
     named = rows.where(F.col(key).isNotNull())
-    repeated = stage(named.groupBy(key).count().where("count > 1").select(key))
-    if repeated.isEmpty():
+    repeated = named.groupBy(key).count().where("count > 1").select(key)
+    if not repeated.count():
         return named
+    repeated = stage(repeated)
     greatest = F.max_by(F.struct("*"), F.struct(value)).alias("row")
     chosen = join_few(named, repeated, "inner", key).groupBy(key).agg(greatest).select("row.*")
     return join_few(named, repeated, "left_anti", key).unionByName(chosen).to(rows.schema.toNullable())
@@ -39,13 +39,10 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> Dat
 def join_few(docs: DataFrame, few: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
     """Join wide rows to a materialized table that names some of them once each (inner, left or left_anti).
 
-    ``few`` is broadcast if it is within the session's threshold. Beyond that, a Bloom filter of its keys lets the
-    rows that it cannot name bypass the shuffle.
+    A Bloom filter of its keys, of bounded size, lets the rows that it cannot name bypass the shuffle.
     """
-    if fits_broadcast(few):
-        return docs.join(F.broadcast(few), key, how)
-    hashed = F.xxhash64(F.col(key).cast("long"))
-    likely, others = split_by_filter(docs, hashed, stage(filter_of(few, hashed)))
+    hashed, words = F.xxhash64(F.col(key).cast("long")), min(few.count() // KEYS_PER_WORD + 1, FILTER_WORDS)
+    likely, others = split_by_filter(docs, hashed, filter_of(few, hashed, words), words)
     joined = likely.join(few, key, how)
     return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import map_groups, map_texts
@@ -21,7 +21,7 @@ from tillscope.llm.hashing import mix
 from tillscope.llm.minhash import MinHash
 from tillscope.llm.ragged import binaries, flatten, lists, owners, portions, ranges, runs, string_bytes, sums
 from tillscope.operators.components import connected_components
-from tillscope.operators.joins import lookup, with_group_totals
+from tillscope.operators.joins import lookup
 from tillscope.operators.layout import spread
 from tillscope.sources.scratch import stage_scope
 
@@ -30,7 +30,7 @@ TILE_SIDE = 256
 TILE_SHINGLES = 4096
 PAIRS_AT_ONCE = 1 << 16
 
-_SET_DIGEST = ["set_sum", "set_mixed_sum"]
+_SET_DIGEST = ["n_shingles", "set_sum", "set_mixed_sum"]
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -55,40 +55,40 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     with stage_scope() as spare:
         schema = "doc_id long, n_shingles long, set_sum long, set_mixed_sum long, signature binary"
         sketches = stage(map_texts(docs, partial(_sketch, minhash), schema))
-        sizes = sketches.drop("signature")
-        originals = {"node": F.min("doc_id")}
-        folded = stage(with_group_totals(sizes.where("n_shingles > 0"), _SET_DIGEST, originals, spread_by="doc_id"))
-        distinct = sketches.join(folded.where("doc_id = node"), "doc_id", "left_semi")
-        roots = _link(docs, stage(distinct.drop(*_SET_DIGEST)), minhash)
-        rooted = lookup(folded, roots, "node", "left", spread_by="doc_id")
-        everything = rooted.unionByName(sizes.where("n_shingles = 0"), allowMissingColumns=True)
-        labelled = everything.select("doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id"))
+        original = F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+        originals = stage(sketches.where("n_shingles > 0").groupBy(*_SET_DIGEST).agg(*original))
+        rooted = originals.join(_link(docs, originals, minhash), "doc_id", "left")
+        roots = stage(rooted.select(*_SET_DIGEST, F.coalesce("root", "doc_id").alias("root")))
+        placed = lookup(sketches, roots, _SET_DIGEST, "left", spread_by="doc_id")
+        labelled = placed.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
         return spare(stage(labelled.withColumn("kept", F.expr("doc_id = component_id"))))
 
 
 def _link(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``root`` of every ``node`` of ``sketches`` that has a link."""
+    """The ``root`` of every document of ``sketches`` that shares a bucket."""
     members = _shared_buckets(sketches, minhash)
-    candidates = stage(members.select("doc_id").distinct())
-    signatures = join_few(sketches.select("doc_id", "signature"), candidates, "inner")
-    texts = join_few(docs, candidates, "inner")
-    sets = stage(map_texts(texts, partial(_shingle, minhash), "doc_id long, shingles array<long>"))
+    per_document = F.sum("size").alias("reach"), F.collect_list("bucket").alias("buckets")
+    candidates = stage(members.groupBy("doc_id").agg(*per_document))
+    texts = join_few(docs, candidates.select("doc_id"), "inner")
+    sets = stage(map_texts(texts, partial(_shingle, minhash), "doc_id long, signature binary, shingles array<long>"))
 
     def merged_components(tiles: DataFrame) -> DataFrame:
-        signed = lookup(tiles, signatures, "doc_id", spread_by="tile")
+        # The centre of a large group is a hot key in both joins. They are plain ones, whose partitions Spark splits.
+        signed = tiles.join(sets.drop("shingles"), "doc_id")
         screen = partial(_screen, minhash, minhash.least_matches())
         schema = "tile long, doc_id long, component long, partners array<int>"
-        screened = stage(map_groups(signed, "tile", screen, schema, ["probe"]))
-        full = lookup(screened, sets, "doc_id", spread_by="tile")
+        full = map_groups(signed, "tile", screen, schema, ["probe"]).join(sets.drop("signature"), "doc_id")
         links = map_groups(full, "tile", partial(_confirm, minhash), "first long, second long", ["doc_id"])
         return connected_components(stage(links))
 
-    first = merged_components(_centre_tiles(members)).toDF("doc_id", "component")
-    placed = members.join(first, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    second = merged_components(_open_tiles(stage(placed))).toDF("component", "root")
-    nodes = candidates.join(first, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    merged = lookup(nodes, second, "component", "left", spread_by="doc_id")
-    return stage(merged.selectExpr("doc_id AS node", "coalesce(root, component) AS root"))
+    first = merged_components(_centre_tiles(candidates)).toDF("doc_id", "component")
+
+    def with_component(rows: DataFrame) -> DataFrame:
+        return rows.join(first, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    second = merged_components(_open_tiles(with_component(members))).toDF("component", "root")
+    merged = lookup(with_component(candidates), second, "component", "left", spread_by="doc_id")
+    return merged.selectExpr("doc_id", "coalesce(root, component) AS root")
 
 
 def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -100,12 +100,12 @@ def _shared_buckets(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     return stage(join_few(bands, shared, "inner", "bucket"))
 
 
-def _centre_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each member and its bucket's centre: the member that meets the most others over all bands."""
-    ranked = members.withColumn("reach", F.sum("size").over(Window.partitionBy("doc_id")))
-    centres = stage(ranked.groupBy("bucket").agg(F.max_by("doc_id", F.struct("reach", "doc_id")).alias("centre")))
+def _centre_tiles(candidates: DataFrame) -> DataFrame:
+    """A tile for each member and its bucket's centre: the member whose buckets together ``reach`` the most others."""
+    members = candidates.select("doc_id", "reach", F.explode("buckets").alias("bucket"))
+    centres = stage(members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("reach", "doc_id")).alias("centre")))
     pairs = lookup(members, centres, "bucket", spread_by="doc_id").where("doc_id != centre")
-    ends = stage(pairs.groupBy("centre", "doc_id").agg(F.lit(0).alias("band"))).selectExpr(
+    ends = pairs.groupBy("centre", "doc_id").agg(F.lit(0).alias("band")).selectExpr(
         "xxhash64(centre, doc_id) AS tile", "band", "stack(2, centre, false, doc_id, true) AS (member, probe)"
     )
     return ends.selectExpr("tile", "band", "member AS doc_id", "member AS component", "probe", "NOT probe AS leading")
@@ -124,14 +124,15 @@ def _open_tiles(members: DataFrame) -> DataFrame:
 
 
 def _sketch(minhash: MinHash, batch: pa.RecordBatch) -> list:
-    shingles, offsets = minhash.shingle_sets(batch["text"])
-    digest = sums(shingles, offsets), sums(mix(shingles).view(np.int64), offsets)
-    signatures = binaries(minhash.signatures(shingles, offsets).ravel(), np.arange(len(offsets)) * minhash.n_hashes)
-    return [batch["doc_id"], np.diff(offsets), *digest, signatures]
+    doc_ids, signatures, sets = _shingle(minhash, batch)
+    shingles, offsets = flatten(sets)
+    return [doc_ids, np.diff(offsets), sums(shingles, offsets), sums(mix(shingles).view(np.int64), offsets), signatures]
 
 
 def _shingle(minhash: MinHash, batch: pa.RecordBatch) -> list:
-    return [batch["doc_id"], lists(*minhash.shingle_sets(batch["text"]))]
+    shingles, offsets = minhash.shingle_sets(batch["text"])
+    signatures = binaries(minhash.signatures(shingles, offsets).ravel(), np.arange(len(offsets)) * minhash.n_hashes)
+    return [batch["doc_id"], signatures, lists(shingles, offsets)]
 
 
 def _screen(minhash: MinHash, least_matches: list[int], batch: pa.RecordBatch) -> list:
