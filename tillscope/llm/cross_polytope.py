@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-# Three rounds of random signs and a Hadamard transform are as good as a random rotation, in d log d steps.
+# Random signs and a Hadamard transform, three times over, are as good as a random rotation and take d log d steps.
 ROTATION_STEPS = 3
 
 
