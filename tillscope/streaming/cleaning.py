@@ -43,9 +43,9 @@ def maintain_clean_lines(
     """Upsert the lines that each batch of streamed export rows touches, and quarantine the rows that it drops."""
     rows = tidied(raw.select("line_no", *FIELDS)).withColumn("digest", F.unhex(F.md5(F.to_json(F.struct(*FIELDS)))))
     state = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.bit_xor("line_no").alias("line_no"))
-    judge = partial(_judged, any_format_date if free_form_dates else fixed_format_date)
+    prepare = partial(_judged, any_format_date if free_form_dates else fixed_format_date)
     targets = {CLEAN_LINES: _line_changes, DOUBTFUL_ROWS: _doubtful_rows}
-    return follow(rows.unionByName(state, allowMissingColumns=True), store, targets, every, judge)
+    return follow(rows.unionByName(state, allowMissingColumns=True), store, targets, every, prepare)
 
 
 def current_clean_lines(store: Store) -> DataFrame:
