@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,12 @@ def tidy_text(column: str) -> Column:
              WHEN {trimmed} NOT IN {MISSING_VALUES} THEN {trimmed}
         END
     """)
+
+
+def lower_for_ascii_search(column: str) -> Column:
+    """A text in which a-z are where ``lower`` would put them, without the seconds that loading its case tables takes.
+
+    Besides A-Z, only the Kelvin sign and the dotted capital I have one of these letters in their lower case.
+    """
+    undotted = F.replace(column, F.lit("\u0130"), F.lit("i\u0307"))
+    return F.translate(undotted, string.ascii_uppercase + "\u212a", string.ascii_lowercase + "k")

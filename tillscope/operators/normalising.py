@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.products import keyword_category
+from tillscope.functions.text import lower_for_ascii_search
 from tillscope.operators.cleaning import LINE_KEY, first_present
 from tillscope.operators.quantiles import exact_quantiles
 
@@ -16,7 +17,7 @@ def line_total() -> Column:
 
 def with_category(rows: DataFrame) -> DataFrame:
     """Add the ``category`` that keywords in the ``description`` give."""
-    lowered = rows.withColumn("_lowered", F.lower("description"))
+    lowered = rows.withColumn("_lowered", lower_for_ascii_search("description"))
     return lowered.withColumn("category", keyword_category("_lowered")).drop("_lowered")
 
 
