@@ -50,8 +50,9 @@ def run_sql(folder: object, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
     # On several threads, DuckDB 2.0 now and then fails an internal assertion in some joins.
     with duckdb.connect(config={"threads": 1}) as connection:
-        for name in TABLES:
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(str(folder)).glob("*.parquet"):
+            if table.stem in sql:
+                connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
