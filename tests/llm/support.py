@@ -6,12 +6,10 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
 from tillscope.sources.scratch import local_frame, materialize
 
 ODD_TEXTS = [
@@ -56,11 +54,3 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def sample_texts(folder: str) -> dict[int, str]:
     table = pq.read_table(f"{folder}/documents.parquet").to_pydict()
     return dict(zip(table["doc_id"], table["text"], strict=True))
-
-
-def assert_matches_sql(result: DataFrame, folder: object, sql: str, table: str = "documents") -> None:
-    with duckdb.connect(config={"threads": 1}) as connection:
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())

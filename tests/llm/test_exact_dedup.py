@@ -4,8 +4,8 @@ from hashlib import sha256
 
 import pytest
 
-from tests.llm.support import assert_matches_sql, docs_of, with_clashing_columns
-from tests.support import assert_rows
+from tests.llm.support import docs_of, with_clashing_columns
+from tests.support import assert_matches_sql, assert_rows
 from tillscope.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tillscope.llm.queries import exact_duplicates
 from tillscope.llm.queries_sql import EXACT_DUPLICATES_SQL

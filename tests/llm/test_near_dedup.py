@@ -6,8 +6,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.support import ODD_TEXTS, assert_matches_sql, docs_of, edited, prose, with_clashing_columns, words_of
-from tests.support import assert_rows
+from tests.llm.support import ODD_TEXTS, docs_of, edited, prose, with_clashing_columns, words_of
+from tests.support import assert_matches_sql, assert_rows
 from tillscope.llm import near_dedup
 from tillscope.llm.minhash import MinHash
 from tillscope.llm.near_dedup import find_near_copies

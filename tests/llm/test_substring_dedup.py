@@ -5,7 +5,8 @@ from itertools import groupby
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, assert_matches_sql, docs_of, edited, prose, with_clashing_columns, words_of
+from tests.llm.support import ODD_TEXTS, docs_of, edited, prose, with_clashing_columns, words_of
+from tests.support import assert_matches_sql
 from tillscope.llm import substring_dedup
 from tillscope.llm.queries import repeated_passages
 from tillscope.llm.queries_sql import REPEATED_PASSAGES_SQL
