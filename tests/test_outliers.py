@@ -6,7 +6,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, copy_of, sql_rows
 from tests.textbook_forest import rank_correlation, textbook_scores
 from tillscope.jobs.outliers import detect_outlier_transactions, run_outlier_detection
 from tillscope.operators.isolation_forest import grow_trees, with_raw_score
@@ -14,7 +14,7 @@ from tillscope.plans.transactions import transaction_deviation_reasons, transact
 from tillscope.plans.transactions_sql import TRANSACTION_DEVIATION_REASONS_SQL, TRANSACTION_FEATURES_SQL
 from tillscope.sources.runs import run_results
 from tillscope.sources.scratch import local_frame
-from tillscope.sources.store import Store, open_store
+from tillscope.sources.store import Store
 
 SATURDAY = datetime(2011, 1, 1, 10, 30)
 
@@ -77,7 +77,7 @@ def test_a_run_ranks_like_a_textbook_forest_and_stores_its_reasons(spark, stores
 
 
 def test_the_contamination_sets_the_flagged_share_and_a_retry_adds_no_run(spark, stores):
-    store = open_store(spark, stores["small"]).branch()
+    store = copy_of(spark, stores["small"])
     with pytest.raises(ValueError, match="contamination"):
         run_outlier_detection(store, contamination=0.7)
     run_id = run_outlier_detection(store, contamination=0.2, request="nightly")

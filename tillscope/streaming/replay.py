@@ -17,7 +17,9 @@ from tillscope.sources.store import Store
 
 BATCHES = 3
 MAX_BATCH_BYTES = 256 << 20
-SMALLEST_FILE_BYTES, LARGEST_FILE_BYTES = 128 << 10, 128 << 20
+# A batch takes whole files, and shuffled rows compress worse than their source, so files are cut well below a batch.
+FILES_PER_BATCH = 8
+SMALLEST_FILE_BYTES = 128 << 10
 
 
 class SourceReplaced(RuntimeError):
@@ -61,7 +63,7 @@ def _land(rows: DataFrame, landing: Location, store: Store, max_batch_bytes: int
     """Add ``rows`` to the landing folder, all at once, and return a batch size that gives several batches."""
     size, cores = estimated_bytes(rows), store.spark.sparkContext.defaultParallelism
     for_all_cores = BATCHES * max(1, min(cores, size // (BATCHES * SMALLEST_FILE_BYTES)))
-    n_files = max(for_all_cores, math.ceil(size / min(LARGEST_FILE_BYTES, max_batch_bytes / 2)))
+    n_files = max(for_all_cores, math.ceil(FILES_PER_BATCH * size / max_batch_bytes))
     draft = store.location / "landing" / f"_draft-{uuid.uuid4().hex}"
     rows.repartition(n_files, *rows.columns[:2]).write.parquet(str(draft))
     written = estimated_bytes(store.spark.read.schema(rows.schema).parquet(str(draft)))
