@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillscope.llm.batches import batch_maker, map_texts
 from tillscope.llm.frames import stage
-from tillscope.llm.ragged import flatten, lists, offsets_of, owners, runs, sums
+from tillscope.llm.ragged import lists, offsets_of, owners, runs, sums, vector_values, vectors
 from tillscope.llm.words import Words
 
 BOUNDARY = 0
@@ -32,7 +32,7 @@ SLICE_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """All ``words`` with their ``count``. Those counted at least ``frequent_count`` times are few enough to broadcast."""
+    """All ``words`` with their ``count``. Those that reach ``frequent_count`` are few enough to broadcast."""
 
     words: DataFrame
     n_tokens: int
@@ -66,12 +66,12 @@ def count_words(docs: DataFrame, max_frequent: int) -> Vocabulary:
 def count_bigrams(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per context and part.
 
-    ``singles`` has the words that follow once, and ``words`` and ``counts`` have the others. ``rare_singles`` and
-    ``rare`` name those of either list that are not frequent in the corpus.
+    The vector ``singles`` has the words that follow once, and ``words`` and ``counts`` have the others. The arrays
+    ``rare_singles`` and ``rare`` name those of either kind that are not frequent in the corpus.
     """
     frequent = share(vocabulary.words.where(vocabulary.is_frequent()).select("word", F.lit(True)))
-    partial_schema = "context long, part int, words array<long>, counts array<long>"
-    schema = f"{partial_schema}, rare array<long>, singles array<long>, rare_singles array<long>"
+    partial_schema = "context long, part int, words binary, counts binary"
+    schema = f"{partial_schema}, singles binary, rare array<long>, rare_singles array<long>"
     make_partial, make = batch_maker(partial_schema), batch_maker(schema)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,23 +141,25 @@ def _count_followers(parts: Broadcast, batch: pa.RecordBatch) -> list:
     context, part, offsets, followers = by_context(np.roll(tokens, 1), tokens, places, parts)
     edges = runs(followers, owners(offsets))
     offsets = np.searchsorted(edges, offsets)
-    return [context, part, lists(distinct[followers[edges[:-1]]], offsets), lists(np.diff(edges), offsets)]
+    return [context, part, vectors(distinct[followers[edges[:-1]]], offsets), vectors(np.diff(edges), offsets)]
 
 
 def _merge_rows(batch: pa.RecordBatch) -> list:
     """Add up the counts of consecutive rows of one context and part."""
     groups = runs(batch["context"].to_numpy(), batch["part"].to_numpy())
-    (words, offsets), (counts, _) = flatten(batch["words"]), flatten(batch["counts"])
+    (words, offsets), (counts, _) = vector_values(batch["words"]), vector_values(batch["counts"])
     keys = owners(offsets[groups]) << 32 | numbered(words)[1]
     order = np.argsort(keys)
     edges = runs(keys[order])
     merged = (words[order[edges[:-1]]], sums(counts[order], edges))
-    columns = (lists(column, np.searchsorted(edges, offsets[groups])) for column in merged)
+    columns = (vectors(column, np.searchsorted(edges, offsets[groups])) for column in merged)
     return [*batch.select(KEY).take(groups[:-1]).columns, *columns]
 
 
 def _sort_out(frequent: Broadcast, batch: pa.RecordBatch) -> list:
-    (words, offsets), (counts, _) = flatten(batch["words"]), flatten(batch["counts"])
+    (words, offsets), (counts, _) = vector_values(batch["words"]), vector_values(batch["counts"])
     rare, single = ~look_up(*frequent.value, words, False), counts == 1
-    chosen = (words, ~single), (counts, ~single), (words, ~single & rare), (words, single), (words, single & rare)
-    return [*batch.select(KEY).columns, *(lists(values[kept], offsets_of(kept)[offsets]) for values, kept in chosen)]
+    single_offsets = offsets_of(single)[offsets]
+    repeats = (vectors(values[~single], offsets - single_offsets) for values in (words, counts))
+    named = (lists(words[kept], offsets_of(kept)[offsets]) for kept in (rare & ~single, rare & single))
+    return [*batch.select(KEY).columns, *repeats, vectors(words[single], single_offsets), *named]

@@ -1,7 +1,8 @@
 """Scoring texts with a bigram model that is too large to broadcast.
 
 The texts are inverted into lists of followers by context, and Spark sorts these lists behind the model's row for the
-same context. Tasks stream through them and sum by document before the sums are shuffled back.
+same context. Tasks stream through them and sum by document. On a large corpus a task meets few tokens of any one
+document, so these sums are listed by block of documents for the shuffle back, and not sent as a row each.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from tillscope.llm.batches import map_texts, slices
 from tillscope.llm.bigrams import KEY, SLICE_BYTES, Vocabulary, by_context, tokenize
 from tillscope.llm.frames import one_per_id, stage
-from tillscope.llm.ragged import flatten, lists, owners, runs
+from tillscope.llm.hashing import mix
+from tillscope.llm.ragged import owners, runs, vector_values, vectors
 from tillscope.operators.layout import spread
 from tillscope.sources.scratch import stage_scope
 
@@ -30,9 +32,11 @@ BASELINE_SMOOTHING = 0.5
 # A model row that serves over 1 / SHARES of the tokens is copied to several tasks. At most SHARES rows can.
 SHARES = 4096
 MIN_SHARE_TOKENS = 16_384
-TOKENS_PER_SUM = 1 << 20
+ROWS_PER_SUM = 1 << 21
+BLOCK_DOCUMENTS = 1024
 
-_TOTALS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_SUMS = {"doc_id": np.int64, "n_tokens": np.int32, "n_known": np.int32, "base_score": np.float64, "score": np.float64}
+_TOTALS = list(_SUMS)[1:]
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,8 @@ class BigramModel:
 
     ``table`` has a row for each ``context`` and ``part``, with the context's ``count`` and the number of training
     tokens in the part (``size``). A token is once a context and once a follower, so its ``weight`` holds the first two
-    terms together. ``words`` has the low 32 bits of the followers seen in training, which tell the few thousand of one
-    part apart, and ``gains`` their third term. ``unknown`` is the root probability of any other word.
+    terms together. The vector ``words`` has the low 32 bits of the followers seen in training, which tell the few
+    thousand of one part apart, and ``gains`` their third term. ``unknown`` is the root probability of any other word.
     """
 
     table: DataFrame
@@ -63,23 +67,25 @@ def score_texts(docs: DataFrame, model: BigramModel, passes: int = 2) -> DataFra
     vocabulary = model.vocabulary
     parts = vocabulary.share_parts()
     baseline_total = vocabulary.n_tokens + BASELINE_SMOOTHING * (vocabulary.n_words + 1)
-    add_up = partial(_sum_by_document, baseline_total, math.log10(model.unknown))
-    schema = "doc_id long, " + ", ".join(map(" ".join, _TOTALS.items()))
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     totals = [F.sum(name).alias(name) for name in _TOTALS]
     with stage_scope() as spare:
-        docs = spread(one_per_id(docs.select("doc_id", "text")), "doc_id")
+        docs = one_per_id(docs.select("doc_id", "text"))
+        score = partial(_score_by_block, baseline_total, math.log10(model.unknown), docs.count() // BLOCK_DOCUMENTS + 1)
+        docs = spread(docs, "doc_id")
         ways = (F.col("size") / max(vocabulary.n_tokens / SHARES, MIN_SHARE_TOKENS)).cast("int") + 1
         hot = stage(model.table.select(*KEY, ways.alias("ways")).where("ways > 1"))
         copied = model.table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("size")
-        salt = F.pmod(F.hash(F.col("docs")[0]), F.coalesce("ways", F.lit(1)))
+        salt = F.pmod(F.hash(F.substring("docs", 1, 8)), F.coalesce("ways", F.lit(1)))
         partial_sums = []
         for number in range(passes):
             invert = partial(_invert, parts, number, passes)
-            asked = map_texts(docs, invert, "context long, part int, words array<int>, docs array<long>", SLICE_BYTES)
+            asked = map_texts(docs, invert, "context long, part int, words binary, docs binary", SLICE_BYTES)
             salted = asked.join(F.broadcast(hot), KEY, "left").withColumn("salt", salt).drop("ways")
             rows = copied.where(F.pmod("context", F.lit(passes)) == number).unionByName(salted, True)
             ordered = rows.repartition(*KEY, "salt").sortWithinPartitions(*KEY, F.isnull("count"))
-            partial_sums.append(stage(ordered.mapInArrow(add_up, schema).groupBy("doc_id").agg(*totals)))
+            blocks = ordered.mapInArrow(score, "block long, " + ", ".join(f"{name} binary" for name in _SUMS))
+            partial_sums.append(stage(blocks.repartition("block").mapInArrow(_sum_blocks, schema)))
         scores = spare(stage(reduce(DataFrame.union, partial_sums).groupBy("doc_id").agg(*totals)))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -88,28 +94,43 @@ def _invert(parts: Broadcast, number: int, passes: int, batch: pa.RecordBatch) -
     tokens, counts = tokenize(batch["text"])
     contexts = np.roll(tokens, 1)
     chosen = np.flatnonzero(contexts % passes == number)
-    words, docs = tokens[chosen], np.repeat(batch["doc_id"].to_numpy(), counts)[chosen]
+    words, docs = tokens[chosen], np.repeat(batch["doc_id"].to_numpy().astype(np.int64), counts)[chosen]
     context, part, offsets, order = by_context(contexts[chosen], words, np.arange(len(chosen)), parts)
-    return [context, part, lists(words[order].astype(np.int32), offsets), lists(docs[order], offsets)]
+    return [context, part, vectors(words[order].astype(np.int32), offsets), vectors(docs[order], offsets)]
 
 
-def _sum_by_document(
-    baseline_total: float, unknown_weight: float, batches: Iterator[pa.RecordBatch]
+def _score_by_block(
+    baseline_total: float, unknown_weight: float, n_blocks: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def summed(scored: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(scored).group_by("doc_id", use_threads=False)
-        return groups.aggregate([(name, "sum") for name in _TOTALS]).rename_columns(["doc_id", *_TOTALS]).to_batches()
-
-    last_model_row, scored = [], []
-    for batch in (whole[some] for whole in batches for some in slices(whole["words"], TOKENS_PER_SUM // 4)):
-        model = pa.concat_batches([*last_model_row, batch.filter(batch["count"].is_valid())])
-        last_model_row = [model[-1:]]
-        scored.append(_score_tokens(baseline_total, unknown_weight, model, batch.filter(batch["count"].is_null())))
-        if sum(map(len, scored)) >= TOKENS_PER_SUM:
-            yield from summed(scored)
-            scored = []
-    if scored:
-        yield from summed(scored)
+    def scored_tokens() -> Iterator[pa.RecordBatch]:
+        last_model_row = []
+        for batch in (whole[some] for whole in batches for some in slices(whole["words"])):
+            model = pa.concat_batches([*last_model_row, batch.filter(batch["count"].is_valid())])
+            last_model_row = [model[-1:]]
+            yield _score_tokens(baseline_total, unknown_weight, model, batch.filter(batch["count"].is_null()))
+
+    for sums in _sum_by_document(scored_tokens()):
+        blocks = (mix(sums["doc_id"].to_numpy()) % n_blocks).astype(np.int64)
+        order = np.argsort(blocks)
+        offsets = runs(blocks[order])
+        columns = {name: vectors(sums[name].to_numpy()[order].astype(kind), offsets) for name, kind in _SUMS.items()}
+        yield pa.record_batch({"block": blocks[order[offsets[:-1]]], **columns})
+
+
+def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ({name: vector_values(batch[name], kind)[0] for name, kind in _SUMS.items()} for batch in batches)
+    return (batch for sums in _sum_by_document(map(pa.record_batch, rows)) for batch in sums.to_batches())
+
+
+def _sum_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Partial sums, each over about ``ROWS_PER_SUM`` rows."""
+    for first in batches:
+        some, n_rows = [first], len(first)
+        while n_rows < ROWS_PER_SUM and (batch := next(batches, None)) is not None:
+            some.append(batch)
+            n_rows += len(batch)
+        groups = pa.Table.from_batches(some).group_by("doc_id", use_threads=False)
+        yield groups.aggregate([(name, "sum") for name in _TOTALS]).rename_columns(list(_SUMS))
 
 
 def _score_tokens(
@@ -118,18 +139,18 @@ def _score_tokens(
     """One row per token. A context or bigram that the ``model`` lacks gets the place -1, where the default stands."""
     contexts = model["context"].to_numpy()
     homes = pc.index_in(asked["context"], model["context"]).fill_null(-1).to_numpy().astype(np.int64)
-    (known, known_offsets), (words, offsets) = flatten(model["words"]), flatten(asked["words"])
+    (known, known_offsets), (words, offsets) = (vector_values(rows["words"], np.uint32) for rows in (model, asked))
     rows, first_rows = owners(offsets), runs(contexts)
     # A context's first row and a part number name a model row; the row and 32 bits of a word name a bigram.
     model_keys = first_rows[owners(first_rows)] << 32 | model["part"].to_numpy()
     model_rows = pc.index_in(homes << 32 | asked["part"].to_numpy(), pa.array(model_keys)).fill_null(-1).to_numpy()
-    seen = pa.array(owners(known_offsets) << 32 | known.view(np.uint32))
-    bigrams = pc.index_in(model_rows.astype(np.int64)[rows] << 32 | words.view(np.uint32), seen).fill_null(-1)
-    gains = np.append(flatten(model["gains"])[0], 0.0)[bigrams.to_numpy()]
+    seen = pa.array(owners(known_offsets) << 32 | known)
+    bigrams = pc.index_in(model_rows.astype(np.int64)[rows] << 32 | words, seen).fill_null(-1)
+    gains = np.append(vector_values(model["gains"], np.float32)[0], 0.0)[bigrams.to_numpy()]
     counts = np.append(model["count"].to_numpy(), 0)[homes]
     return pa.record_batch(
         {
-            "doc_id": asked["docs"].flatten(),
+            "doc_id": vector_values(asked["docs"])[0],
             "n_tokens": np.ones(len(rows), np.int8),
             "n_known": (counts > 0).astype(np.int8)[rows],
             "base_score": np.log10((counts + BASELINE_SMOOTHING) / baseline_total)[rows],

@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import batch_maker, slices
-from tillscope.llm.bigrams import KEY, Vocabulary, count_bigrams, count_words, look_up, share
+from tillscope.llm.bigrams import KEY, SLICE_BYTES, Vocabulary, count_bigrams, count_words, look_up, share
 from tillscope.llm.frames import stage
 from tillscope.llm.hashing import combine
 from tillscope.llm.perplexity import BigramModel
-from tillscope.llm.ragged import flatten, lists, offsets_of, owners, ranges, sums
+from tillscope.llm.ragged import lists, offsets_of, owners, ranges, sums, vector_values, vectors
 from tillscope.llm.seating import PitmanYor
 from tillscope.operators.layout import spread
 from tillscope.sources.scratch import discard, stage_scope
@@ -46,19 +46,17 @@ def fit_pitman_yor(
     """Learn from the whole ``text`` of every row: ``burn_in`` sweeps, and then ``samples`` sweeps that are averaged.
 
     The root probabilities of at most ``max_frequent`` words are broadcast, and those of the others are joined; the
-    number changes the plan and not the model. A null text counts as empty, that is, as one boundary token. Ids and other
-    columns play no part, so repeated rows count each time. Without rows, every token is the unknown word.
+    number changes the plan and not the model. A null text counts as empty, that is, as one boundary token. Ids and
+    other columns play no part, so repeated rows count each time. Without rows, every token is the unknown word.
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("burn_in must not be negative, and samples must be at least 1")
-    texts = spread(docs.select("text"), "text")
+    texts = spread(docs.select("doc_id", "text"), "doc_id").drop("doc_id")
     vocabulary = count_words(texts, max_frequent)
     with stage_scope() as spare:
         bigrams = count_bigrams(texts, vocabulary)
         # At first every customer has a table of their own.
-        seated = bigrams.where("size(words) > 0").selectExpr(
-            *KEY, "words", "counts", "rare", "counts AS tables", "array_repeat(0L, size(words)) AS tables_sum"
-        )
+        seated = bigrams.where("length(words) > 0").selectExpr(*KEY, "words", "counts", "rare", "counts AS tables")
         seats = dict.fromkeys(("all_tables", "root_customers", "root_tables"), F.col("count"))
         unseated = vocabulary.words.withColumns({**seats, "all_tables_sum": F.lit(0), "root_sum": F.lit(0.0)})
         words, _, _ = _with_root_probability(unseated.where("count > 1"), vocabulary, root)
@@ -82,9 +80,11 @@ def fit_pitman_yor(
             "word", "count", f"all_tables_sum / {samples} AS all_tables", f"root_sum / {samples} AS root"
         )
         followers = bigrams.selectExpr(*KEY, "concat(words, singles) AS words", "concat(rare, rare_singles) AS rare")
-        schema = "context long, part int, count long, weight double, size long, words array<int>, gains array<float>"
-        tabulate = partial(_tabulate, contexts, samples)
-        table = _map_restaurants(followers, means, vocabulary, tabulate, schema, seated.drop("words", "rare", "tables"))
+        # A part without followers gets its row too, since a scored text may need its context's weight.
+        rows = _with_word_state(followers, means, vocabulary, "left")
+        rows = rows.join(seated.select(*KEY, "counts", "tables_sum").hint("shuffle_hash"), KEY, "left").drop("rare")
+        schema = "context long, part int, count long, weight double, size long, words binary, gains binary"
+        table = _map_restaurants(rows, means, vocabulary, partial(_tabulate, contexts, samples), schema)
         return BigramModel(spare(table), vocabulary, unknown_sum / samples)
 
 
@@ -104,20 +104,20 @@ def _with_root_probability(words: DataFrame, vocabulary: Vocabulary, root: Pitma
 def _reseat_contexts(
     seated: DataFrame, words: DataFrame, vocabulary: Vocabulary, prior: PitmanYor, key: int, weight: int
 ) -> DataFrame:
-    arrays = ("words", "counts", "rare", "tables", "tables_sum")
-    schema = f"context long, part int, {', '.join(f'{name} array<long>' for name in arrays)}, sharing long"
-    return _map_restaurants(seated, words, vocabulary, partial(_reseat, prior, key, weight), schema)
+    seats = "tables binary, tables_sum binary, sharing long, sharing_by_dish array<struct<word: long, as_dish: long>>"
+    schema = f"context long, part int, words binary, counts binary, rare array<long>, {seats}"
+    rows = _with_word_state(seated.drop("sharing", "sharing_by_dish"), words, vocabulary, "inner")
+    return _map_restaurants(rows, words, vocabulary, partial(_reseat, prior, key, weight), schema)
 
 
 def _reseat_root(seated: DataFrame, words: DataFrame, vocabulary: Vocabulary, prior: PitmanYor, key: int) -> DataFrame:
     """Count each word's tables, as a context and as a dish, through the customers who opened none; then reseat it."""
     as_context = seated.where("sharing > 0").selectExpr("context AS word", "sharing AS as_context")
-    dishes = seated.select(F.inline(F.arrays_zip("words", "counts", "tables"))).where("counts > tables")
-    as_dish = dishes.selectExpr("words AS word", "counts - tables AS as_dish")
+    as_dish = seated.select(F.inline("sharing_by_dish"))
     roles = ["as_context", "as_dish"]
     both = as_context.unionByName(as_dish, allowMissingColumns=True)
     sharing = both.groupBy("word").agg(*(F.sum(role).alias(role) for role in roles))
-    counted = words.join(sharing, "word", "left").fillna(0, roles)
+    counted = words.join(sharing.hint("shuffle_hash"), "word", "left").fillna(0, roles)
     counted = counted.withColumns(
         {"all_tables": F.expr("count - as_context"), "root_customers": F.expr("count - as_dish")}
     )
@@ -132,31 +132,32 @@ def _reseat_root(seated: DataFrame, words: DataFrame, vocabulary: Vocabulary, pr
     return stage(drawn.drop(*roles, "root", "all_root_tables"))
 
 
+def _with_word_state(restaurants: DataFrame, words: DataFrame, vocabulary: Vocabulary, how: str) -> DataFrame:
+    """Join the parts of ``words`` to their ``restaurants``, and add the ``rare_roots`` of the dishes that are rare.
+
+    The root probabilities of the frequent dishes are broadcast instead, which keeps all hot keys out of these joins.
+    """
+    rare_words = words.where(~vocabulary.is_frequent()).select("word", "root")
+    rare = restaurants.select(*KEY, F.explode("rare").alias("word")).join(rare_words.hint("shuffle_hash"), "word")
+    rare_roots = rare.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct("word", "root")).alias("rare_roots"))
+    part = F.explode(F.sequence(F.lit(0), vocabulary.n_parts() - 1)).alias("part")
+    contexts = words.select(F.col("word").alias("context"), part, "count", "all_tables", "root").hint("shuffle_hash")
+    return contexts.join(restaurants, KEY, how).join(rare_roots.hint("shuffle_hash"), KEY, "left")
+
+
 def _map_restaurants(
-    restaurants: DataFrame,
+    rows: DataFrame,
     words: DataFrame,
     vocabulary: Vocabulary,
     function: Callable[[pa.RecordBatch, np.ndarray], list],
     schema: str,
-    more: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``function`` to every part of the restaurants of ``words``, with what it needs to know of other words.
-
-    Each row gets its context's columns, and the root probabilities of its rare dishes as ``rare_roots``. Those of the
-    frequent words are broadcast, which also keeps all hot keys out of the joins.
-    """
+    """Apply ``function`` to batches of rows ``_with_word_state``, and the root probabilities of all their dishes."""
     frequent = share(words.where(vocabulary.is_frequent()).select("word", "root"))
-    rare_words = words.where(~vocabulary.is_frequent()).select("word", "root")
-    rare = restaurants.select(*KEY, F.explode("rare").alias("word")).join(rare_words.hint("shuffle_hash"), "word")
-    rare_roots = rare.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct("word", "root")).alias("rare_roots"))
-    part = F.explode(F.sequence(F.lit(0), vocabulary.n_parts() - 1)).alias("part")
-    rows = words.select(F.col("word").alias("context"), part, "count", "all_tables", "root")
-    for table in (restaurants, rare_roots, *([] if more is None else [more])):
-        rows = rows.join(table, KEY, "left")
     make = batch_maker(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[some] for whole in batches for some in slices(whole["words"])):
+        for batch in (whole[some] for whole in batches for some in slices(whole["words"], SLICE_BYTES)):
             yield make(function(batch, _root_probabilities(frequent, batch)))
 
     result = stage(rows.mapInArrow(apply, schema))
@@ -165,7 +166,7 @@ def _map_restaurants(
 
 
 def _root_probabilities(frequent: Broadcast, batch: pa.RecordBatch) -> np.ndarray:
-    dishes = flatten(batch["words"])[0]
+    dishes = vector_values(batch["words"])[0]
     roots = look_up(*frequent.value, dishes, np.nan)
     rare = batch["rare_roots"].flatten().sort(by="word").flatten()
     missing = np.isnan(roots)
@@ -174,22 +175,29 @@ def _root_probabilities(frequent: Broadcast, batch: pa.RecordBatch) -> np.ndarra
 
 
 def _reseat(prior: PitmanYor, key: int, weight: int, batch: pa.RecordBatch, roots: np.ndarray) -> list:
-    words, offsets = flatten(batch["words"])
-    counts, tables, tables_sum = (flatten(batch[name])[0] for name in ("counts", "tables", "tables_sum"))
+    (words, offsets), (counts, _), (tables, _) = (vector_values(batch[name]) for name in ("words", "counts", "tables"))
     context, all_tables = (batch[name].to_numpy()[owners(offsets)] for name in ("context", "all_tables"))
     tables = prior.draw_tables(counts, tables, all_tables, roots, combine(combine(context, ~key), words))
-    seats = lists(tables, offsets), lists(tables_sum + weight * tables, offsets), sums(counts - tables, offsets)
-    return [*batch.select([*KEY, "words", "counts", "rare"]).columns, *seats]
+    earlier_sum = vector_values(batch["tables_sum"])[0] if "tables_sum" in batch.schema.names else 0
+    sharing, shared = counts - tables, counts > tables
+    by_dish = pa.StructArray.from_arrays([words[shared], sharing[shared]], ["word", "as_dish"])
+    return [
+        *batch.select([*KEY, "words", "counts", "rare"]).columns,
+        vectors(tables, offsets),
+        vectors(earlier_sum + weight * tables, offsets),
+        sums(sharing, offsets),
+        lists(by_dish, offsets_of(shared)[offsets]),
+    ]
 
 
 def _tabulate(prior: PitmanYor, samples: int, batch: pa.RecordBatch, roots: np.ndarray) -> list:
     """The rows of a ``BigramModel``. The words that have ``counts`` come first in a row; the others follow once."""
-    (words, offsets), (repeats, repeat_offsets) = flatten(batch["words"]), flatten(batch["counts"])
+    (words, offsets), (repeats, repeat_offsets) = vector_values(batch["words"]), vector_values(batch["counts"])
     repeated = ranges(offsets[:-1], np.diff(repeat_offsets))
     counts, tables = np.ones(len(words), np.int64), np.ones(len(words))
-    counts[repeated], tables[repeated] = repeats, flatten(batch["tables_sum"])[0] / samples
+    counts[repeated], tables[repeated] = repeats, vector_values(batch["tables_sum"])[0] / samples
     opening = prior.strength + prior.discount * batch["all_tables"].to_numpy()
     gains = np.log10(1 + (counts - prior.discount * tables) / (opening[owners(offsets)] * roots)).astype(np.float32)
     weight = np.log10(batch["root"].to_numpy() * opening / (prior.strength + batch["count"].to_numpy()))
-    followers = lists(words.astype(np.int32), offsets), lists(gains, offsets)
+    followers = vectors(words.astype(np.int32), offsets), vectors(gains, offsets)
     return [*batch.select([*KEY, "count"]).columns, weight, np.diff(offsets_of(counts)[offsets]), *followers]

@@ -66,3 +66,14 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The column that ``string_bytes`` would take apart into ``data`` and ``offsets``."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def vectors(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Number lists as a binary column, which Spark copies whole where it would convert an array number by number."""
+    return binaries(np.ascontiguousarray(values).view(np.uint8), offsets * values.itemsize)
+
+
+def vector_values(column: pa.BinaryArray, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a column of ``vectors``. A null is empty."""
+    data, offsets = string_bytes(column)
+    return np.require(data.view(kind), requirements="A"), offsets // np.dtype(kind).itemsize
