@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from tillscope.llm.ragged import portions, runs
 
 # Temporaries take many times the size of their text, so this much of it keeps them near the processor's cache.
 SLICE_BYTES = 1 << 20
+# An Arrow batch is held three times over, outside the heap, so texts need a lower bound than Spark's 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 # Turns a batch into the columns of a result, in the order of the result's schema.
 BatchFunction = Callable[[pa.RecordBatch], Sequence[np.ndarray | pa.Array]]
@@ -38,8 +40,10 @@ def map_texts(docs: DataFrame, function: BatchFunction, schema: str, size: int =
     make = batch_maker(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (make(function(batch[rows])) for batch in batches for rows in slices(batch["text"], size))
+        yield from (make(function(batch[rows])) for batch in batches for rows in slices(batch["text"], size))
+        pa.default_memory_pool().release_unused()
 
+    _bound_batches(docs.sparkSession)
     return docs.mapInArrow(apply, schema)
 
 
@@ -54,7 +58,9 @@ def map_column(
         for values in batches:
             function = function or prepare()
             yield from (function(values[rows]) for rows in slices(values, size))
+        pa.default_memory_pool().release_unused()
 
+    _bound_batches(SparkSession.active())
     return apply(column)
 
 
@@ -77,6 +83,13 @@ def map_groups(
             if last:
                 yield make(function(batch[:last]))
         yield from (make(function(batch)) for batch in unfinished)
+        pa.default_memory_pool().release_unused()
 
     grouped = rows.repartition(tasks, key) if tasks else rows.repartition(key)
     return grouped.sortWithinPartitions(key, *order).mapInArrow(apply, schema)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Set ``BATCH_BYTES`` unless the session has its own bound. It stays set, since plans read it when they run."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

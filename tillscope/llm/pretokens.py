@@ -19,7 +19,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 # A larger slice of texts repeats more of its pieces. Each task also remembers this many merged pieces.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 CACHED_PIECES = 1 << 18
 CACHED_PIECE_BYTES = 64
 
