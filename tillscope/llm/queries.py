@@ -70,8 +70,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode the ids again, with the digests of both."""
-    codec = recipe.codec(spark, tokenizer_dir)
-    return codec.decode(codec.encode(_texts(spark, folder))).select(
+    coded = recipe.codec(spark, tokenizer_dir).round_trip(_texts(spark, folder))
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
