@@ -148,6 +148,7 @@ def test_probabilities_sum_to_one_and_no_route_changes_them(spark, request, monk
 
     request.getfixturevalue("no_broadcasts")
     monkeypatch.setattr(bigrams, "PART_WORDS", 16)
+    monkeypatch.setattr(bigrams, "MIN_SHARDS", 3)
     monkeypatch.setattr(bigrams, "SLICE_BYTES", 500)
     monkeypatch.setattr(perplexity, "MIN_SHARE_TOKENS", 20)
     rerouted = fit_pitman_yor(training, max_frequent=8, **sweeps)

@@ -2,7 +2,8 @@
 
 Tokens are 64-bit hashes of words with A-Z in lower case. One boundary token ends every text, and is also the context of
 the text's first token. So each token is a context exactly as often as it is counted. The followers of a frequent
-context are divided by hash into parts, so that no row or group grows with the corpus.
+context are divided by hash into parts, so that no row or group grows with the corpus. Most contexts are rare, so for a
+shuffle the parts are hashed into shards, and a slice of texts sends one row per shard (as in Brants et al., 2007).
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import batch_maker, map_texts
+from tillscope.llm.batches import batch_maker, map_texts, slices
 from tillscope.llm.frames import stage
-from tillscope.llm.ragged import lists, offsets_of, owners, runs, sums, vector_values, vectors
+from tillscope.llm.hashing import combine
+from tillscope.llm.ragged import lists, offsets_of, owners, ranges, runs, sums, vector_values, vectors
 from tillscope.llm.words import Words
 
 BOUNDARY = 0
 KEY = ["context", "part"]
 PART_WORDS = 16_384
+SHARD_TOKENS, MIN_SHARDS = 1 << 18, 2048
+SHARD_SCHEMA = "shard long, contexts binary, parts binary, lengths binary"
 # A larger slice of texts repeats more of its words, and so sends fewer rows to the shuffle.
 SLICE_BYTES = 8 << 20
 
@@ -48,6 +52,14 @@ class Vocabulary:
         most_followers = F.least("count", F.lit(self.n_words))
         return F.when(self.is_frequent(), F.ceil(most_followers / PART_WORDS)).otherwise(1).cast("int")
 
+    @property
+    def n_shards(self) -> int:
+        return max(self.n_tokens // SHARD_TOKENS, MIN_SHARDS)
+
+    def shard(self) -> Column:
+        """The shard of a ``context`` and ``part``, as ``sharded`` gives it."""
+        return F.pmod(F.shiftright("context", 8) + F.col("part"), F.lit(self.n_shards))
+
     def share_parts(self) -> Broadcast:
         return share(self.words.select("word", self.n_parts().alias("parts")).where("parts > 1"))
 
@@ -70,20 +82,22 @@ def count_bigrams(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``rare_singles`` and ``rare`` name those of either kind that are not frequent in the corpus.
     """
     frequent = share(vocabulary.words.where(vocabulary.is_frequent()).select("word", F.lit(True)))
-    partial_schema = "context long, part int, words binary, counts binary"
-    schema = f"{partial_schema}, singles binary, rare array<long>, rare_singles array<long>"
+    partial_schema = f"{SHARD_SCHEMA}, words binary, counts binary"
+    followers = "words binary, counts binary, singles binary, rare array<long>, rare_singles array<long>"
+    schema, n_shards = f"context long, part int, {followers}", vocabulary.n_shards
     make_partial, make = batch_maker(partial_schema), batch_maker(schema)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for batch in batches:
-            merged = make_partial(_merge_rows(pa.concat_batches([*unfinished, make_partial(batch.columns)])))
+        for batch in (whole[some] for whole in batches for some in slices(whole["words"], SLICE_BYTES)):
+            merged = make_partial(_merge_rows(n_shards, pa.concat_batches([*unfinished, make_partial(batch.columns)])))
             unfinished = [merged[-1:]]
             yield make(_sort_out(frequent, merged[:-1]))
         yield from (make(_sort_out(frequent, merged)) for merged in unfinished)
 
-    counted = map_texts(docs, partial(_count_followers, vocabulary.share_parts()), partial_schema, SLICE_BYTES)
-    return stage(counted.repartition(*KEY).sortWithinPartitions(*KEY).mapInArrow(add_up, schema))
+    count = partial(_count_followers, vocabulary.share_parts(), n_shards)
+    counted = map_texts(docs, count, partial_schema, SLICE_BYTES)
+    return stage(counted.repartition("shard").sortWithinPartitions("shard").mapInArrow(add_up, schema))
 
 
 def share(rows: DataFrame) -> Broadcast:
@@ -131,35 +145,54 @@ def by_context(
     return distinct[homes], rows - first_rows[homes], offsets, keys & (1 << item_bits) - 1
 
 
+def sharded(n_shards: int, context: np.ndarray, part: np.ndarray, offsets: np.ndarray, *values: np.ndarray) -> list:
+    """Lists by context and part as one row per shard, in order: the columns of ``SHARD_SCHEMA``, then ``values``."""
+    shards = ((context >> 8) + part) % n_shards
+    order = np.argsort(shards)
+    lengths, rows = np.diff(offsets)[order], runs(shards[order])
+    places, value_rows = ranges(offsets[order], lengths), offsets_of(lengths)[rows]
+    keys = (vectors(column, rows) for column in (context[order], part[order], lengths))
+    return [shards[order[rows[:-1]]], *keys, *(vectors(column[places], value_rows) for column in values)]
+
+
+def unsharded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts and parts in ``sharded`` rows, and the offsets of their lists."""
+    context, part, lengths = (vector_values(batch[name])[0] for name in ("contexts", "parts", "lengths"))
+    return context, part, offsets_of(lengths)
+
+
 def _count_tokens(batch: pa.RecordBatch) -> list:
     return pc.value_counts(tokenize(batch["text"])[0]).flatten()
 
 
-def _count_followers(parts: Broadcast, batch: pa.RecordBatch) -> list:
+def _count_followers(parts: Broadcast, n_shards: int, batch: pa.RecordBatch) -> list:
     tokens, _ = tokenize(batch["text"])
     distinct, places = numbered(tokens)
     context, part, offsets, followers = by_context(np.roll(tokens, 1), tokens, places, parts)
     edges = runs(followers, owners(offsets))
     offsets = np.searchsorted(edges, offsets)
-    return [context, part, vectors(distinct[followers[edges[:-1]]], offsets), vectors(np.diff(edges), offsets)]
+    return sharded(n_shards, context, part, offsets, distinct[followers[edges[:-1]]], np.diff(edges))
 
 
-def _merge_rows(batch: pa.RecordBatch) -> list:
-    """Add up the counts of consecutive rows of one context and part."""
-    groups = runs(batch["context"].to_numpy(), batch["part"].to_numpy())
-    (words, offsets), (counts, _) = vector_values(batch["words"]), vector_values(batch["counts"])
-    keys = owners(offsets[groups]) << 32 | numbered(words)[1]
+def _merge_rows(n_shards: int, batch: pa.RecordBatch) -> list:
+    """Add up the counts of equal bigrams."""
+    context, part, offsets = unsharded(batch)
+    words, counts = (vector_values(batch[name])[0] for name in ("words", "counts"))
+    homes = owners(offsets)
+    keys = numbered(combine(context, part))[1][homes] << 32 | numbered(words)[1]
     order = np.argsort(keys)
     edges = runs(keys[order])
-    merged = (words[order[edges[:-1]]], sums(counts[order], edges))
-    columns = (vectors(column, np.searchsorted(edges, offsets[groups])) for column in merged)
-    return [*batch.select(KEY).take(groups[:-1]).columns, *columns]
+    firsts = order[edges[:-1]]
+    offsets = runs(keys[firsts] >> 32)
+    homes = homes[firsts[offsets[:-1]]]
+    return sharded(n_shards, context[homes], part[homes], offsets, words[firsts], sums(counts[order], edges))
 
 
 def _sort_out(frequent: Broadcast, batch: pa.RecordBatch) -> list:
-    (words, offsets), (counts, _) = vector_values(batch["words"]), vector_values(batch["counts"])
+    context, part, offsets = unsharded(batch)
+    words, counts = (vector_values(batch[name])[0] for name in ("words", "counts"))
     rare, single = ~look_up(*frequent.value, words, False), counts == 1
     single_offsets = offsets_of(single)[offsets]
     repeats = (vectors(values[~single], offsets - single_offsets) for values in (words, counts))
     named = (lists(words[kept], offsets_of(kept)[offsets]) for kept in (rare & ~single, rare & single))
-    return [*batch.select(KEY).columns, *repeats, vectors(words[single], single_offsets), *named]
+    return [context, part, *repeats, vectors(words[single], single_offsets), *named]

@@ -1,7 +1,7 @@
 """Scoring texts with a bigram model that is too large to broadcast.
 
-The texts are inverted into lists of followers by context, and Spark sorts these lists behind the model's row for the
-same context. Tasks stream through them and sum by document. On a large corpus a task meets few tokens of any one
+The texts are inverted into lists of followers by context, and Spark sorts these lists behind the model's rows for the
+same shard. Tasks stream through them and sum by document. On a large corpus a task meets few tokens of any one
 document, so these sums are listed by block of documents for the shuffle back, and not sent as a row each.
 """
 
@@ -20,18 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import map_texts, slices
-from tillscope.llm.bigrams import KEY, SLICE_BYTES, Vocabulary, by_context, tokenize
+from tillscope.llm.bigrams import SHARD_SCHEMA, SLICE_BYTES, Vocabulary, by_context, sharded, tokenize, unsharded
 from tillscope.llm.frames import one_per_id, stage
-from tillscope.llm.hashing import mix
+from tillscope.llm.hashing import combine, mix
 from tillscope.llm.ragged import owners, runs, vector_values, vectors
 from tillscope.operators.layout import spread
 from tillscope.sources.scratch import stage_scope
 
 # The baseline is a unigram model that adds this to every count, also that of the unknown word.
 BASELINE_SMOOTHING = 0.5
-# A model row that serves over 1 / SHARES of the tokens is copied to several tasks. At most SHARES rows can.
+# A shard that serves over 1 / SHARES of the tokens is copied to several tasks. At most SHARES shards can.
 SHARES = 4096
-MIN_SHARE_TOKENS = 16_384
+MIN_SHARE_TOKENS = 1 << 18
 ROWS_PER_SUM = 1 << 21
 BLOCK_DOCUMENTS = 1024
 
@@ -73,40 +73,41 @@ def score_texts(docs: DataFrame, model: BigramModel, passes: int = 2) -> DataFra
         docs = one_per_id(docs.select("doc_id", "text"))
         score = partial(_score_by_block, baseline_total, math.log10(model.unknown), docs.count() // BLOCK_DOCUMENTS + 1)
         docs = spread(docs, "doc_id")
-        ways = (F.col("size") / max(vocabulary.n_tokens / SHARES, MIN_SHARE_TOKENS)).cast("int") + 1
-        hot = stage(model.table.select(*KEY, ways.alias("ways")).where("ways > 1"))
-        copied = model.table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("size")
-        salt = F.pmod(F.hash(F.substring("docs", 1, 8)), F.coalesce("ways", F.lit(1)))
+        table = model.table.withColumn("shard", vocabulary.shard())
+        ways = (F.sum("size") / max(vocabulary.n_tokens / SHARES, MIN_SHARE_TOKENS)).cast("int") + 1
+        hot = F.broadcast(stage(table.groupBy("shard").agg(ways.alias("ways")).where("ways > 1")))
+        copied = table.join(hot, "shard", "left").selectExpr("*", "explode(sequence(0, nvl(ways, 1) - 1)) AS salt")
         partial_sums = []
         for number in range(passes):
-            invert = partial(_invert, parts, number, passes)
-            asked = map_texts(docs, invert, "context long, part int, words binary, docs binary", SLICE_BYTES)
-            salted = asked.join(F.broadcast(hot), KEY, "left").withColumn("salt", salt).drop("ways")
+            invert = partial(_invert, parts, vocabulary.n_shards, number, passes)
+            asked = map_texts(docs, invert, f"{SHARD_SCHEMA}, words binary, docs binary", SLICE_BYTES)
+            salted = asked.join(hot, "shard", "left").selectExpr("*", "nvl(pmod(hash(docs), ways), 0) AS salt")
             rows = copied.where(F.pmod("context", F.lit(passes)) == number).unionByName(salted, True)
-            ordered = rows.repartition(*KEY, "salt").sortWithinPartitions(*KEY, F.isnull("count"))
+            model_first = F.expr("2 * shard + int(count IS NULL)")
+            ordered = rows.drop("size", "ways").repartition("shard", "salt").sortWithinPartitions(model_first)
             blocks = ordered.mapInArrow(score, "block long, " + ", ".join(f"{name} binary" for name in _SUMS))
             partial_sums.append(stage(blocks.repartition("block").mapInArrow(_sum_blocks, schema)))
         scores = spare(stage(reduce(DataFrame.union, partial_sums).groupBy("doc_id").agg(*totals)))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _invert(parts: Broadcast, number: int, passes: int, batch: pa.RecordBatch) -> list:
+def _invert(parts: Broadcast, n_shards: int, number: int, passes: int, batch: pa.RecordBatch) -> list:
     tokens, counts = tokenize(batch["text"])
     contexts = np.roll(tokens, 1)
     chosen = np.flatnonzero(contexts % passes == number)
     words, docs = tokens[chosen], np.repeat(batch["doc_id"].to_numpy().astype(np.int64), counts)[chosen]
     context, part, offsets, order = by_context(contexts[chosen], words, np.arange(len(chosen)), parts)
-    return [context, part, vectors(words[order].astype(np.int32), offsets), vectors(docs[order], offsets)]
+    return sharded(n_shards, context, part, offsets, words[order].astype(np.int32), docs[order])
 
 
 def _score_by_block(
     baseline_total: float, unknown_weight: float, n_blocks: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def scored_tokens() -> Iterator[pa.RecordBatch]:
-        last_model_row = []
+        last_shard = []
         for batch in (whole[some] for whole in batches for some in slices(whole["words"])):
-            model = pa.concat_batches([*last_model_row, batch.filter(batch["count"].is_valid())])
-            last_model_row = [model[-1:]]
+            model = pa.concat_batches([*last_shard, batch.filter(batch["count"].is_valid())])
+            last_shard = [model.filter(pc.equal(model["shard"], batch["shard"][-1]))]
             yield _score_tokens(baseline_total, unknown_weight, model, batch.filter(batch["count"].is_null()))
 
     for sums in _sum_by_document(scored_tokens()):
@@ -137,15 +138,12 @@ def _score_tokens(
     baseline_total: float, unknown_weight: float, model: pa.RecordBatch, asked: pa.RecordBatch
 ) -> pa.RecordBatch:
     """One row per token. A context or bigram that the ``model`` lacks gets the place -1, where the default stands."""
-    contexts = model["context"].to_numpy()
-    homes = pc.index_in(asked["context"], model["context"]).fill_null(-1).to_numpy().astype(np.int64)
-    (known, known_offsets), (words, offsets) = (vector_values(rows["words"], np.uint32) for rows in (model, asked))
-    rows, first_rows = owners(offsets), runs(contexts)
-    # A context's first row and a part number name a model row; the row and 32 bits of a word name a bigram.
-    model_keys = first_rows[owners(first_rows)] << 32 | model["part"].to_numpy()
-    model_rows = pc.index_in(homes << 32 | asked["part"].to_numpy(), pa.array(model_keys)).fill_null(-1).to_numpy()
-    seen = pa.array(owners(known_offsets) << 32 | known)
-    bigrams = pc.index_in(model_rows.astype(np.int64)[rows] << 32 | words, seen).fill_null(-1)
+    context, part, offsets = unsharded(asked)
+    model_keys = pa.array(combine(model["context"].to_numpy(), model["part"].to_numpy()))
+    homes = pc.index_in(combine(context, part), model_keys).fill_null(-1).to_numpy().astype(np.int64)
+    (known, known_offsets), (words, _) = (vector_values(rows["words"], np.uint32) for rows in (model, asked))
+    rows = owners(offsets)
+    bigrams = pc.index_in(homes[rows] << 32 | words, pa.array(owners(known_offsets) << 32 | known)).fill_null(-1)
     gains = np.append(vector_values(model["gains"], np.float32)[0], 0.0)[bigrams.to_numpy()]
     counts = np.append(model["count"].to_numpy(), 0)[homes]
     return pa.record_batch(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import batch_maker, slices
-from tillscope.llm.bigrams import KEY, SLICE_BYTES, Vocabulary, count_bigrams, count_words, look_up, share
+from tillscope.llm.bigrams import KEY, SLICE_BYTES, Vocabulary, count_bigrams, count_words, look_up, numbered, share
 from tillscope.llm.frames import stage
 from tillscope.llm.hashing import combine
 from tillscope.llm.perplexity import BigramModel
@@ -179,14 +179,16 @@ def _reseat(prior: PitmanYor, key: int, weight: int, batch: pa.RecordBatch, root
     context, all_tables = (batch[name].to_numpy()[owners(offsets)] for name in ("context", "all_tables"))
     tables = prior.draw_tables(counts, tables, all_tables, roots, combine(combine(context, ~key), words))
     earlier_sum = vector_values(batch["tables_sum"])[0] if "tables_sum" in batch.schema.names else 0
-    sharing, shared = counts - tables, counts > tables
-    by_dish = pa.StructArray.from_arrays([words[shared], sharing[shared]], ["word", "as_dish"])
+    # The customers who opened no table are summed by dish over the batch, and listed with its first row.
+    sharing = counts - tables
+    dishes, places = numbered(words[sharing > 0])
+    by_dish = pa.StructArray.from_arrays([dishes, np.bincount(places, sharing[sharing > 0])], ["word", "as_dish"])
     return [
         *batch.select([*KEY, "words", "counts", "rare"]).columns,
         vectors(tables, offsets),
         vectors(earlier_sum + weight * tables, offsets),
         sums(sharing, offsets),
-        lists(by_dish, offsets_of(shared)[offsets]),
+        lists(by_dish, np.sign(np.arange(len(offsets))) * len(by_dish)),
     ]
 
 
