@@ -92,7 +92,8 @@ def _extend(hits: DataFrame, window: int, block: int) -> DataFrame:
     later = lookup(hits, references, "anchor", spread_by="doc_id").where(
         "(doc_id, position) > (earliest.doc_id, earliest.position)"
     )
-    measured = evaluate_once(later, left=_agreeing_words("before"), right=_agreeing_words("after"))
+    left, right = _agreeing_words("before", block - 1), _agreeing_words("after", window - block)
+    measured = evaluate_once(later, left=left, right=right)
     stopped = (F.col("left") < _n_words(F.col("before"))) | (F.col("right") < _n_words(F.col("after")))
     unsettled = F.when(F.col("varied") & stopped, F.struct("anchor", "before", "after")).alias("unsettled")
     extended = stage(measured.select("doc_id", "position", "left", "right", unsettled))
@@ -104,28 +105,30 @@ def _extend(hits: DataFrame, window: int, block: int) -> DataFrame:
 
 def _settle(hits: DataFrame, window: int, block: int) -> DataFrame:
     """The repeats among the windows around ``hits`` that differ from those around the earliest block."""
-    split = hits.withColumns({side: _split(F.col(side)) for side in ("before", "after")})
-    lead, trail = F.col("lead"), window - block - F.col("lead")
-    fits = (lead <= F.size("before")) & (trail <= F.size("after"))
-    uncovered = (lead > F.col("left")) | (trail > F.col("right"))
-    around = split.withColumn("lead", F.explode(F.sequence(F.lit(0), F.lit(block - 1)))).where(fits & uncovered)
-    flanks = F.xxhash64(lead, F.slice("before", 1, lead), F.slice("after", 1, trail)).alias("flanks")
-    windows = stage(around.select("anchor", flanks, "doc_id", (F.col("position") - lead).alias("start")))
-    totals = F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")
-    repeated = stage(windows.groupBy("anchor", "flanks").agg(*totals).where("n > 1"))
-    later = lookup(windows, repeated, ["anchor", "flanks"], spread_by="doc_id").where("(doc_id, start) > first")
+    sized = evaluate_once(hits, n_before=_n_words(F.col("before")), n_after=_n_words(F.col("after")))
+    around = sized.selectExpr("*", f"explode(sequence(0, {block - 1})) AS lead").selectExpr(
+        "*", f"{window - block} - lead AS trail", "position - lead AS start"
+    )
+    open_windows = around.where("lead <= n_before AND trail <= n_after AND (lead > left OR trail > right)")
+    flanks = F.expr("xxhash64(anchor, lead, substring_index(before, ' ', lead), substring_index(after, ' ', trail))")
+    windows, key = open_windows.withColumn("flanks", flanks), ["anchor", "flanks"]
+    around_blocks = windows.where(F.col("position") % block == 0).groupBy(*key)
+    firsts = stage(around_blocks.agg(F.min(F.struct("doc_id", "start")).alias("first")))
+    later = windows.join(firsts.hint("shuffle_hash"), key).where("(doc_id, start) > first")
     return later.selectExpr("doc_id", "start", f"start + {window} AS end")
 
 
-def _agreeing_words(side: str) -> Column:
-    """For how many words, counted away from the block, a hit and the earliest block go on alike."""
+def _agreeing_words(side: str, reach: int) -> Column:
+    """For how many of ``reach`` words, counted away from the block, a hit and the earliest block go on alike."""
     own, reference = F.col(side), F.col("earliest")[side]
-    first_difference = F.array_position(F.zip_with(_split(own), _split(reference), F.equal_null), False)
-    return F.when(own == reference, _n_words(own)).otherwise(first_difference - 1).cast("int")
 
+    def bisect(agreeing: int, differing: int) -> Column:
+        if (middle := (agreeing + differing) // 2) == agreeing:
+            return F.lit(agreeing)
+        alike = F.substring_index(own, " ", middle) == F.substring_index(reference, " ", middle)
+        return F.when(alike, bisect(middle, differing)).otherwise(bisect(agreeing, middle))
 
-def _split(words: Column) -> Column:
-    return F.array_remove(F.split(words, " "), "")
+    return F.when(own == reference, _n_words(own)).otherwise(bisect(0, reach))
 
 
 def _n_words(words: Column) -> Column:
