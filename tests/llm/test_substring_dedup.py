@@ -51,6 +51,16 @@ def test_texts_full_of_partial_matches_and_false_hits(spark, no_broadcasts, monk
     assert sorted(remove_repeats(docs_of(spark, texts.items()), window, passes).collect()) == expected
 
 
+def test_texts_that_repeat_themselves_still_serve_as_sources_for_later_ones(spark):
+    draw, lists = random.Random(2), []
+    for period in range(1, 36):
+        looped = prose(draw, period) * (120 // period + 2)
+        start = draw.randrange(period)
+        lists += [prose(draw, period % 10) + edited(draw, looped, 1), prose(draw, 3) + looped[start : start + 20]]
+    texts = dict(enumerate(map(" ".join, lists)))
+    assert sorted(remove_repeats(docs_of(spark, texts.items())).collect()) == brute_force(texts, 20)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(docs_of(spark, [])).collect() == []
 

@@ -7,7 +7,8 @@ union is the maximal repeat.
 
 A hit meets one block only, however many equal blocks there are, so a passage in a third of all documents costs one row
 per occurrence. Those windows around a hit that its extension does not cover may still equal the surroundings of a later
-block; they are settled among themselves by aggregation.
+block; they are settled among themselves by aggregation. An echo, a hit that has the same surroundings as one further up
+in its own text, reaches as far as any extension could, and is not shuffled at all.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import map_texts
+from tillscope.llm.batches import BatchFunction, map_texts
 from tillscope.llm.frames import join_few, one_per_id, stage
-from tillscope.llm.hashing import rolling_hashes
+from tillscope.llm.hashing import combine, rolling_hashes
 from tillscope.llm.ragged import flatten, lists, offsets_of, owners, ranges, sums
 from tillscope.llm.words import Words
 from tillscope.operators.joins import lookup
-from tillscope.operators.layout import evaluate_once, spread
+from tillscope.operators.layout import spread
 from tillscope.sources.scratch import discard, stage_scope
 
 # The index is probed with the high 48 bits of a hash, which shrinks the largest shuffle. False hits extend to nothing.
-FINGERPRINT_MASK = -1 << 16
+SPARE_BITS = 16
+FINGERPRINT_MASK = -1 << SPARE_BITS
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, passes: int = 2) -> DataFrame:
@@ -51,11 +53,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, passes: int = 2) -> DataFr
     docs = spread(one_per_id(docs.select("doc_id", "text")), "doc_id")
     with stage_scope() as spare:
         touched = join_few(docs, _probe(docs, block, passes), "inner")
-        schema = "anchor long, doc_id long, position int, before string, after string"
+        schema = "anchor long, doc_id long, position int, n_before int, n_after int, before string, after string"
         hits = stage(map_texts(touched, partial(_surroundings, window, block), schema))
-        listed = F.collect_list(F.struct("start", "end")).alias("all")
-        spans = _extend(hits, window, block).groupBy("doc_id").agg(listed)
-        spans = spare(stage(spans.select("doc_id", "all.start", "all.end")))
+        edges = (F.collect_list(edge).alias(edge) for edge in ("start", "end"))
+        spans = spare(stage(_extend(hits, window, block).groupBy("doc_id").agg(*edges)))
     schema = "doc_id long, n_words long, n_removed long, repeats array<struct<start: int, end: int>>, kept_text string"
     return map_texts(join_few(docs, spans, "left"), _cut, schema)
 
@@ -63,19 +64,19 @@ def remove_repeats(docs: DataFrame, window: int = 20, passes: int = 2) -> DataFr
 def _probe(docs: DataFrame, block: int, passes: int) -> DataFrame:
     """For each document, the ``fingerprints`` with which it hits an indexed block, or at which others hit it."""
 
-    def stretches(step: int) -> DataFrame:
-        arrays = map_texts(docs, partial(_fingerprints, block, step), "doc_id long, fingerprints array<long>")
-        exploded = arrays.selectExpr("doc_id", "posexplode(fingerprints) AS (position, fingerprint)")
-        return exploded.selectExpr("fingerprint", "doc_id", f"position * {step} % {block} = 0 AS is_block")
+    def listed(function: BatchFunction, name: str) -> DataFrame:
+        arrays = map_texts(docs, function, "doc_id long, values array<long>")
+        return arrays.select("doc_id", F.explode("values").alias(name))
 
     entry = F.min("doc_id").alias("first_doc"), (F.count("*") > 1).alias("several")
-    index = stage(stretches(block).groupBy("fingerprint").agg(*entry))
+    index = stage(listed(partial(_blocks, block), "fingerprint").groupBy("fingerprint").agg(*entry))
     parts = []
     for number in range(passes):
-        in_pass = F.pmod(F.xxhash64("fingerprint"), F.lit(passes)) == number
+        probes = listed(partial(_probes, block, number, passes), "probe")
+        entries = index.where(F.pmod(F.shiftright("fingerprint", SPARE_BITS), F.lit(passes)) == number)
         # The probes stream past a hash table of the index, unsorted; Spark splits the partitions of hot passages.
-        matches = stretches(1).where(in_pass).join(index.where(in_pass).hint("shuffle_hash"), "fingerprint")
-        real = matches.where("(several OR NOT is_block) AND doc_id >= first_doc")
+        matches = probes.join(entries.hint("shuffle_hash"), F.expr("(probe & ~1) = fingerprint"))
+        real = matches.where("(several OR probe != fingerprint) AND doc_id >= first_doc")
         parts.append(stage(real.select("fingerprint", "doc_id", "first_doc")))
     ends = reduce(DataFrame.union, parts).selectExpr("explode(array(doc_id, first_doc)) AS doc_id", "fingerprint")
     touched = stage(ends.distinct().groupBy("doc_id").agg(F.collect_list("fingerprint").alias("fingerprints")))
@@ -86,17 +87,20 @@ def _probe(docs: DataFrame, block: int, passes: int) -> DataFrame:
 def _extend(hits: DataFrame, window: int, block: int) -> DataFrame:
     """Overlapping spans (doc_id, start, end) that together cover exactly the repeated windows."""
     surroundings = F.xxhash64("before", F.lit(0), "after")
-    earliest = F.min(F.struct("doc_id", "position", "before", "after")).alias("earliest")
+    earliest = F.min(F.struct("doc_id", "position", "before", "after"))
+    firsts = (earliest[name].alias(f"first_{name}") for name in ("doc_id", "position", "before", "after"))
     varied = (F.min(surroundings) != F.max(surroundings)).alias("varied")
-    references = stage(hits.where(F.col("position") % block == 0).groupBy("anchor").agg(earliest, varied))
-    later = lookup(hits, references, "anchor", spread_by="doc_id").where(
-        "(doc_id, position) > (earliest.doc_id, earliest.position)"
+    anchored = hits.where("anchor IS NOT NULL")
+    references = stage(anchored.where(F.col("position") % block == 0).groupBy("anchor").agg(*firsts, varied))
+    later = lookup(anchored, references, "anchor", spread_by="doc_id").where(
+        "doc_id > first_doc_id OR doc_id = first_doc_id AND position > first_position"
     )
     left, right = _agreeing_words("before", block - 1), _agreeing_words("after", window - block)
-    measured = evaluate_once(later, left=left, right=right)
-    stopped = (F.col("left") < _n_words(F.col("before"))) | (F.col("right") < _n_words(F.col("after")))
-    unsettled = F.when(F.col("varied") & stopped, F.struct("anchor", "before", "after")).alias("unsettled")
-    extended = stage(measured.select("doc_id", "position", "left", "right", unsettled))
+    differing = F.expr("varied AND (before != first_before OR after != first_after)")
+    unsettled = F.when(differing, F.struct("anchor", "n_before", "n_after", "before", "after")).alias("unsettled")
+    measured = later.select("doc_id", "position", left.alias("left"), right.alias("right"), unsettled)
+    echoes = hits.where("anchor IS NULL").selectExpr("doc_id", "position", "n_before AS left", "n_after AS right")
+    extended = stage(measured.unionByName(echoes, allowMissingColumns=True))
     discard(hits, references)
     long_enough = extended.where(F.col("left") + block + F.col("right") >= window)
     spans = long_enough.selectExpr("doc_id", "position - left AS start", f"position + {block} + right AS end")
@@ -105,8 +109,7 @@ def _extend(hits: DataFrame, window: int, block: int) -> DataFrame:
 
 def _settle(hits: DataFrame, window: int, block: int) -> DataFrame:
     """The repeats among the windows around ``hits`` that differ from those around the earliest block."""
-    sized = evaluate_once(hits, n_before=_n_words(F.col("before")), n_after=_n_words(F.col("after")))
-    around = sized.selectExpr("*", f"explode(sequence(0, {block - 1})) AS lead").selectExpr(
+    around = hits.selectExpr("*", f"explode(sequence(0, {block - 1})) AS lead").selectExpr(
         "*", f"{window - block} - lead AS trail", "position - lead AS start"
     )
     open_windows = around.where("lead <= n_before AND trail <= n_after AND (lead > left OR trail > right)")
@@ -120,7 +123,7 @@ def _settle(hits: DataFrame, window: int, block: int) -> DataFrame:
 
 def _agreeing_words(side: str, reach: int) -> Column:
     """For how many of ``reach`` words, counted away from the block, a hit and the earliest block go on alike."""
-    own, reference = F.col(side), F.col("earliest")[side]
+    own, reference = F.col(side), F.col(f"first_{side}")
 
     def bisect(agreeing: int, differing: int) -> Column:
         if (middle := (agreeing + differing) // 2) == agreeing:
@@ -128,11 +131,7 @@ def _agreeing_words(side: str, reach: int) -> Column:
         alike = F.substring_index(own, " ", middle) == F.substring_index(reference, " ", middle)
         return F.when(alike, bisect(middle, differing)).otherwise(bisect(agreeing, middle))
 
-    return F.when(own == reference, _n_words(own)).otherwise(bisect(0, reach))
-
-
-def _n_words(words: Column) -> Column:
-    return F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "))) + (words != "").cast("int")
+    return F.when(own == reference, F.col(f"n_{side}")).otherwise(bisect(0, reach))
 
 
 def _stretches(words: Words, block: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,25 +141,42 @@ def _stretches(words: Words, block: int, step: int) -> tuple[np.ndarray, np.ndar
     return rolling_hashes(words.hashes(), block)[firsts].view(np.int64), firsts, offsets_of(counts)
 
 
-def _fingerprints(block: int, step: int, batch: pa.RecordBatch) -> list:
-    hashes, _, offsets = _stretches(Words(batch["text"]), block, step)
+def _blocks(block: int, batch: pa.RecordBatch) -> list:
+    hashes, _, offsets = _stretches(Words(batch["text"]), block, block)
     return [batch["doc_id"], lists(hashes & FINGERPRINT_MASK, offsets)]
 
 
+def _probes(block: int, number: int, passes: int, batch: pa.RecordBatch) -> list:
+    """The fingerprints of all stretches that fall in one pass. Those that are not blocks have the lowest bit set."""
+    hashes, _, offsets = _stretches(Words(batch["text"]), block, 1)
+    probes = hashes & FINGERPRINT_MASK | 1
+    probes[ranges(offsets[:-1], (np.diff(offsets) + block - 1) // block, block)] -= 1
+    in_pass = np.flatnonzero((probes >> SPARE_BITS) % passes == number)
+    return [batch["doc_id"], lists(probes[in_pass], np.searchsorted(in_pass, offsets))]
+
+
 def _surroundings(window: int, block: int, batch: pa.RecordBatch) -> list:
-    """Each hit with the words before and after it, nearest first, as far as a window that it anchors can reach."""
+    """Each hit with the words before and after it, nearest first, as far as a window that it anchors can reach.
+
+    An echo has no anchor, and only the numbers of those words.
+    """
     words = Words(batch["text"])
     hashes, firsts, offsets = _stretches(words, block, 1)
-    hit = pc.is_in(hashes & FINGERPRINT_MASK, batch["fingerprints"].flatten()).to_numpy(zero_copy_only=False)
-    firsts, texts, strings = firsts[hit], owners(offsets)[hit], words.strings()
+    is_hit = pc.is_in(hashes & FINGERPRINT_MASK, batch["fingerprints"].flatten())
+    hits = np.flatnonzero(is_hit.to_numpy(zero_copy_only=False))
+    firsts, texts, strings = firsts[hits], owners(offsets)[hits], words.strings()
     positions = firsts - words.offsets[texts]
+    n_before, n_after = np.minimum(positions, block - 1), np.minimum(words.counts[texts] - positions, window) - block
+    # A hit's own stretch and the two at the far ends of its surroundings cover all of these.
+    keys = reduce(combine, (hashes[hits - n_before], hashes[hits + n_after], n_before, n_after, texts), hashes[hits])
+    novel = np.zeros(len(hits), bool)
+    novel[np.unique(keys, return_index=True)[1]] = True
 
     def joined(starts: np.ndarray, counts: np.ndarray, step: int) -> pa.Array:
         return pc.binary_join(lists(strings.take(ranges(starts, counts, step)), offsets_of(counts)), " ")
 
-    before = joined(firsts - 1, np.minimum(positions, block - 1), -1)
-    after = joined(firsts + block, np.minimum(words.counts[texts] - positions, window) - block, 1)
-    return [hashes[hit], batch["doc_id"].take(texts), positions, before, after]
+    sides = joined(firsts - 1, n_before * novel, -1), joined(firsts + block, n_after * novel, 1)
+    return [pa.array(hashes[hits], mask=~novel), batch["doc_id"].take(texts), positions, n_before, n_after, *sides]
 
 
 def _cut(batch: pa.RecordBatch) -> list:
