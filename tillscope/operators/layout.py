@@ -37,6 +37,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into every predicate that it pushes down. It cannot look
     through a generator, so each column is computed once per row.
     """
-    kept = [name for name in rows.columns if name not in columns]
+    replaced = {name.lower() for name in columns}
+    kept = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in replaced]
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*kept, F.inline(F.array(values)))
