@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.concurrency import run_together
 from tillscope.sources import runs
 from tillscope.sources.scratch import local_frame, materialize, new_folder, stage_scope
-from tillscope.sources.store import ConcurrentChange, Store, open_store
+from tillscope.sources.store import ConcurrentChange, Store, new_output, open_store
 
 
 def ids(store, name):
@@ -108,6 +108,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_results_without_an_output_go_to_the_warehouse_that_the_session_names(spark, tmp_path, monkeypatch):
+    # The warehouse of a running session cannot be changed, so its settings are stood in for.
+    settings = {"spark.sql.warehouse.dir": f"{tmp_path}/tables", "spark.checkpoint.dir": f"{tmp_path}/shared"}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default=None: settings[name])
+    first, second = str(new_output(spark)), str(new_output(spark))
+    assert first != second and first.startswith(f"file:{tmp_path}/tables/")
+    settings["spark.sql.warehouse.dir"] = f"file:{tmp_path}/spark-warehouse"
+    assert str(new_output(spark)).startswith(f"file:{tmp_path}/shared/")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,8 +24,7 @@ from tillscope.plans.outliers import is_flagged
 from tillscope.plans.register import store_status
 from tillscope.sources.runs import OUTLIER, run_for_request, run_results
 from tillscope.sources.schemas import TABLES
-from tillscope.sources.scratch import new_folder
-from tillscope.sources.store import Source, Store, open_store
+from tillscope.sources.store import Source, Store, new_output, open_store
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +66,7 @@ def bootstrap_store(spark: SparkSession, source: Source, output: str | None = No
     The job is then started once more, as a scheduler would, to confirm that it finds nothing left to do.
     """
     load = partial(load_rows, open_store(spark, source).table("invoice_lines"))
-    location = output or str(new_folder(spark, "output"))
+    location = output or str(new_output(spark))
     bootstrap(spark, location, load)
     if bootstrap(spark, location, load):
         logger.warning("the export is too small to make the store at %s ready", location)

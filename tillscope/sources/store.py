@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
@@ -40,6 +41,8 @@ COMMIT_ATTEMPTS = 10
 # A table, a JSON document, or a function that makes one; such functions run side by side.
 Content = DataFrame | dict | Callable[[], DataFrame | dict]
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed a dataset between this job's reading and replacing it."""
@@ -193,8 +196,20 @@ def open_store(spark: SparkSession, source: Source) -> Store:
 
 
 def output_store(spark: SparkSession, location: object | None) -> Store:
-    """The store that a job writes to: at ``location``, or else new in the session's shared folder."""
-    return Store(spark, location or new_folder(spark, "output"))
+    """The store that a job writes to: at ``location``, or else at a ``new_output``."""
+    return Store(spark, location or new_output(spark))
+
+
+def new_output(spark: SparkSession) -> Location:
+    """An unused path in the session's warehouse, where results outlast any clean-up of intermediate tables.
+
+    Spark's default warehouse is a folder on one machine, so a session that names none gets its shared folder instead.
+    """
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    is_default = str(warehouse).startswith("file:") and str(warehouse).endswith("/spark-warehouse")
+    location = new_folder(spark, "output") if is_default else warehouse / f"tillscope-{uuid.uuid4().hex}"
+    _log.info("no output was named, so the results go to %s", location)
+    return location
 
 
 def _format(name: str) -> str:
