@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import awkward_store
 from tests.support import write_tables
@@ -74,3 +74,20 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def reaching(monkeypatch: pytest.MonkeyPatch) -> Callable[[object, str, str], list]:
+    """Watches a step of a module; the returned list gains a column's values in the rows that the step is given."""
+
+    def watch(module: object, name: str, column: str) -> list:
+        step, seen = getattr(module, name), []
+
+        def watched(rows: DataFrame, *args: object, **options: object) -> object:
+            seen.extend(value for (value,) in rows.select(column).collect())
+            return step(rows, *args, **options)
+
+        monkeypatch.setattr(module, name, watched)
+        return seen
+
+    return watch

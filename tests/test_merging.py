@@ -12,6 +12,7 @@ from tillscope.jobs.association import append_mining_runs, mine_association_rule
 from tillscope.jobs.cleaning import REPORT
 from tillscope.jobs.cleaning_sql import CLEANING_REPORT_SQL, QUARANTINE_INVOICE_LINES_SQL
 from tillscope.jobs.evaluation import SUMMARY, evaluation_summary
+from tillscope.jobs.exports import export_dashboard_data
 from tillscope.jobs.load import QUARANTINE, InvalidLoad, load_rows, validate_sales
 from tillscope.jobs.merge import (
     BATCHES,
@@ -27,6 +28,7 @@ from tillscope.jobs.outliers import detect_outlier_transactions
 from tillscope.jobs.refresh import refresh, refresh_store
 from tillscope.jobs.release import release_quarantined_lines, release_rows
 from tillscope.jobs.segmentation import choose_segment_count, segment_customers
+from tillscope.operators import cleaning
 from tillscope.operators.constraints import RESULT_KEYS, SALES_KEYS
 from tillscope.plans.shared_sql import mining_of
 from tillscope.sources.schemas import TABLES
@@ -107,6 +109,36 @@ def test_a_merge_is_validated_and_leaves_untouched_files_unwritten(spark, make_s
         assert_rows(with_origin(store, table), expected)
 
 
+def test_a_merge_regroups_only_the_rows_that_share_a_line(spark, make_store, reaching):
+    store, regrouped = open_store(spark, make_store(**STORED)), reaching(cleaning, "outcome_of", "line_no")
+    further = [
+        (4, "1", " 10", "CUP", 5, "2024-3-1", 2.0, "7", "Norvessa"),
+        (5, "1", "10", "MUG", 2, "2024-3-2", 9.0, "7", None),
+        (6, "1", "12", None, None, "2024-3-1", 3.0, "7", None),
+        (7, "C5", "12", None, 1, "2024-3-1", 3.0, "7", None),
+    ]
+    merge_rows(export_of(spark, EXPORT + further), store)
+    assert sorted(regrouped) == [1, 4, 5]
+    items = store.table("transaction_items").where("transaction_id = '1'")
+    assert_rows(items.select("product_id", "quantity", "unit_price"), [("10", 7, 2.0), ("12", 0, 3.0)])
+    rejected = store.table(QUARANTINE).select("line_no", "reason", "duplicate_of")
+    assert_rows(rejected, [(4, "duplicate", 1), (7, "cancelled", None)])
+
+
+def test_a_full_filter_of_shared_lines_changes_no_result(spark, stores, monkeypatch):
+    monkeypatch.setattr(cleaning, "FILTER_WORDS", 1)
+    raw = open_store(spark, stores["small"]).table("invoice_lines")
+    lone, others = cleaning.split_lone_rows(raw)
+    outcome = cleaning.cleaning_outcome(others).unionByName(cleaning.lone_outcome(lone))
+    assert_rows(outcome, cleaning.cleaning_outcome(raw))
+
+
+def test_published_category_revenue_counts_an_item_once_per_header(spark, make_store, tmp_path):
+    source = make_store(**{**STORED, "transaction_headers": [(invoice, "8", OLD) for invoice in "1224"]})
+    export_dashboard_data(spark, source, str(tmp_path))
+    assert_rows(Store(spark, tmp_path).table("categories.json"), [("Home", 5.0)])
+
+
 def test_released_rows_join_their_invoice_and_leave_the_quarantine_once(spark, make_store, tmp_path):
     rows = [
         (1, "1", "10", "MUG", 2, "MAY  3, 2024 12:05 am", 1.5, "7", None),

@@ -20,12 +20,12 @@ from tillscope.functions.dates import minute_text
 from tillscope.functions.itemsets import display_order, listed_ids, parse_ids, rule_label
 from tillscope.jobs.evaluation import SUMMARY
 from tillscope.jobs.segmentation import CUSTOMER_MAP, MAP_COLUMNS, SCAN
-from tillscope.operators.joins import with_group_totals
+from tillscope.operators.joins import lookup, with_group_totals
 from tillscope.operators.rules import METRICS
 from tillscope.plans import outliers, register, rule_graph, sales, segments
 from tillscope.sources import runs
 from tillscope.sources.schemas import DOCUMENTS
-from tillscope.sources.scratch import local_frame
+from tillscope.sources.scratch import local_frame, materialize
 from tillscope.sources.store import Source, Store, open_store, output_store
 
 # The column of a dashboard document whose sum is reported, to compare with the store after reading back.
@@ -153,5 +153,11 @@ def _outlier_records(worst: DataFrame) -> DataFrame:
 
 
 def _category_records(store: Store) -> DataFrame:
-    lines = sales.sold_lines(store, F.col("category").isNotNull())
-    return lines.groupBy("category").agg(F.sum("line_total").alias("revenue"))
+    """Revenue of sold lines. Instead of all headers, the items meet the few ids that have none or several."""
+    items, headers, ids = store.table("transaction_items"), store.table("transaction_headers"), "transaction_id"
+    mentions = items.select(ids, F.lit(0).alias("n")).union(headers.select(ids, F.lit(1)))
+    irregular = materialize(mentions.groupBy(ids).agg(F.sum("n").alias("n_headers")).where("n_headers != 1"))
+    products = store.table("products").where(F.col("category").isNotNull())
+    listed = sales.listed_items(items.where(F.col(ids).isNotNull()), products, "category")
+    lines = lookup(listed, irregular, ids, "left", spread_by="product_id").fillna(1, "n_headers").where("n_headers > 0")
+    return lines.groupBy("category").agg(F.sum(F.col("line_total") * F.col("n_headers")).alias("revenue"))

@@ -61,7 +61,13 @@ def merge_rows(
 
 def batches_of(lines: DataFrame) -> dict[str, DataFrame]:
     """What materialized clean ``lines`` bring for each of the four tables."""
-    builds = [lambda derive=derive: materialize(derive(lines)) for derive in BATCHES.values()]
+
+    def batch(table: str) -> DataFrame:
+        rows = BATCHES[table](lines)
+        # The items are just columns of the lines, and are read from those.
+        return rows if table == "transaction_items" else materialize(rows, compact=True)
+
+    builds = [partial(batch, table) for table in BATCHES]
     return dict(zip(BATCHES, run_together(lines.sparkSession, builds), strict=True))
 
 

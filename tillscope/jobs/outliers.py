@@ -54,7 +54,8 @@ def _judged_transactions(store: Store, contamination: float, seed: int) -> DataF
     require_contamination(contamination)
     transactions = transaction_features(store.spark, store).select("transaction_id", *TRANSACTION_FEATURES)
     trees = grow_trees(transactions, "transaction_id", TRANSACTION_FEATURES, seed)
-    scored = materialize(with_raw_score(spread(transactions, "transaction_id"), TRANSACTION_FEATURES, trees))
+    dealt = spread(transactions, "transaction_id")
+    scored = materialize(with_raw_score(dealt, TRANSACTION_FEATURES, trees), compact=True)
     return with_verdict(scored, exact_quantile(scored, "raw_score", contamination))
 
 

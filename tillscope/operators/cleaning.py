@@ -17,7 +17,7 @@ from tillscope.functions.dates import fixed_format_date
 from tillscope.functions.products import is_charge
 from tillscope.functions.text import tidy_text
 from tillscope.operators.joins import lookup, split_hot
-from tillscope.operators.layout import evaluate_once
+from tillscope.operators.layout import evaluate_once, spread
 from tillscope.sources.schemas import EXPORT_FIELDS
 from tillscope.sources.scratch import materialize
 
@@ -25,6 +25,8 @@ FIELDS = tuple(EXPORT_FIELDS)
 LINE_KEY = ("invoice_no", "stock_code")
 TEXTS = tuple(name for name, kind in EXPORT_FIELDS.items() if kind == "string")
 DUPLICATE = "duplicate"
+# The most 64-bit words in the filter of ``split_lone_rows``, which bounds its broadcast.
+FILTER_WORDS = 1 << 20
 
 DateReader = Callable[[Column], Column]
 Step = Callable[[DataFrame], DataFrame]
@@ -98,6 +100,34 @@ def outcome_of(judged: DataFrame) -> DataFrame:
     return judged.groupBy(*LINE_KEY, "reason").agg(*_merged_fields(), *tallies)
 
 
+def split_lone_rows(raw: DataFrame, read_date: DateReader = fixed_format_date) -> tuple[DataFrame, DataFrame]:
+    """Tidied rows that are surely alone with their invoice and product, ``with_reason``, and all other tidied rows.
+
+    A lone row repeats none and merges with none, so it needs no shuffle. Only hashes are shuffled here, to make a Bloom
+    filter of the lines with several rows. A lone row that passes it by chance is among the others, which does no harm.
+    """
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return tidied(rows.select("line_no", *FIELDS), LINE_KEY).withColumn("hash", F.xxhash64(*LINE_KEY))
+
+    word = F.pmod("hash", F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in (40, 48, 56)))
+    recurring = keyed(raw).groupBy("hash").count().where("count > 1")
+    words = materialize(recurring.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    probed = keyed(spread(raw, "line_no")).join(F.broadcast(words), word == F.col("word"), "left")
+    is_lone = F.coalesce("bits", F.lit(0)).bitwiseAND(bits) != bits
+    marked = tidied(probed.select("line_no", *FIELDS, is_lone.alias("lone")), TEXTS[len(LINE_KEY) :])
+    rows = materialize(with_reason(marked, read_date), compact=True)
+    return rows.where("lone").drop("lone"), rows.where("NOT lone").select("line_no", *FIELDS)
+
+
+def lone_outcome(lone: DataFrame) -> DataFrame:
+    """What ``cleaning_outcome`` tells of the lone rows of ``split_lone_rows``."""
+    quantity, one = F.coalesce(F.col("quantity").cast("long"), F.lit(0)), F.lit(1).cast("long")
+    lines = lone.withColumns({"quantity": quantity, "invoice_date": F.col("parsed_date")})
+    return lines.select(*FIELDS, "reason", one.alias("n_rows"), one.alias("copies"))
+
+
 def lines_of(outcome: DataFrame) -> DataFrame:
     """The same rows as ``clean_lines`` gives."""
     return outcome.where(F.col("reason").isNull()).select(*FIELDS)

@@ -98,7 +98,7 @@ def with_derived_features(purchases: DataFrame, start: Column) -> DataFrame:
 
 def described_transactions(headers: DataFrame, items: DataFrame) -> DataFrame:
     """``TRANSACTION_FEATURES`` of every purchase by a known customer, and the ``first_sale`` among them."""
-    purchases = materialize(known_purchases(headers, basket_totals(items)))
+    purchases = materialize(known_purchases(headers, basket_totals(items)), compact=True)
     dated = with_totals(purchases, {"first_sale": F.min("invoice_date")})
     return with_derived_features(dated, F.col("first_sale"))
 
