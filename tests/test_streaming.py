@@ -86,6 +86,27 @@ def test_clean_lines_and_quarantine(run_with_stops, stores, store):
     assert_matches_sql(quarantine, stores["awkward"], QUARANTINE_INVOICE_LINES_SQL)
 
 
+@pytest.mark.parametrize(("max_keys", "expected"), [(100, [1, 2]), (0, [1, 2, 3, 4])], ids=["few copies", "too many"])
+def test_rows_without_a_copy_skip_the_join(spark, store, tmp_path_factory, monkeypatch, reaching, max_keys, expected):
+    monkeypatch.setattr(upserts, "MAX_BROADCAST_KEYS", max_keys)
+    sold = [("10", 2), ("10", 2), ("10", 3), ("11", None)]
+    rows = [(line, "1", code, "MUG", quantity, "2024-5-3", 2.0, "7") for line, (code, quantity) in enumerate(sold, 1)]
+    pq.write_table(arrow_table("invoice_lines", rows), (folder := tmp_path_factory.mktemp("arrivals")) / "0.parquet")
+    raw = spark.readStream.schema(TABLES["invoice_lines"]).parquet(str(folder))
+    joined = reaching(cleaning, "lookup", "line_no")
+    cleaning.maintain_clean_lines(raw, store).awaitTermination()
+    assert sorted(joined) == expected
+    assert_rows(store.reopened().table("clean_lines").select("stock_code", "quantity"), [("10", 5), ("11", 0)])
+    assert_rows(cleaning.current_quarantine(store).select("line_no", "duplicate_of"), [(2, 1)])
+
+
+def test_a_replay_lands_its_rows_without_shuffling_them(spark, store, make_store, tmp_path):
+    source = make_store(invoice_lines=[(number,) for number in range(30)])
+    replay(open_store(spark, source), "invoice_lines", store)
+    landed = sorted(pq.read_table(file)["line_no"].to_pylist() for file in (tmp_path / "landing").rglob("part-*"))
+    assert landed == [list(range(first, first + 10)) for first in (0, 10, 20)]
+
+
 def test_daily_revenue(run_with_stops, stores, origin, store):
     static = origin.table("transaction_headers"), origin.table("products")
     run_with_stops("transaction_items", lambda items: sales.maintain_daily_revenue(items, *static, store))

@@ -19,7 +19,7 @@ from tillscope.operators.joins import lookup, with_group_totals
 from tillscope.sources.scratch import materialize
 from tillscope.sources.store import Source, Store, open_store, output_store
 from tillscope.streaming.replay import replay
-from tillscope.streaming.upserts import LiveTable, follow
+from tillscope.streaming.upserts import LiveTable, follow, split_by_hash
 
 # These fields go by the lowest line that has them. Each is stored with that line, as a later batch may undercut it.
 FIRST_PRESENT = ("description", "invoice_date", "unit_price", "customer_id", "country")
@@ -35,6 +35,7 @@ CLEAN_LINES = LiveTable("clean_lines", LINE_KEY, _merged)
 # Every row that breaks a rule, with its reason, and every copy of a repeated row. Which copy is the first, and so no
 # duplicate, may change with any batch, and is left to ``current_quarantine``.
 DOUBTFUL_ROWS = LiveTable("quarantined_lines", ("line_no",))
+_IS_DOUBTFUL = "reason IS NOT NULL OR copies > 1"
 
 
 def maintain_clean_lines(
@@ -72,18 +73,25 @@ def stream_clean_invoice_lines(
 
 
 def _judged(read_date: DateReader, batch: DataFrame) -> DataFrame:
-    """The batch's rows with their reason, and with what came before: the new state, less the rows of this batch."""
-    is_row = F.isnull("copies")
-    before = batch.groupBy("digest").agg(
+    """The batch's rows with their reason, and with what came before: the new state, less the rows of this batch.
+
+    Nothing came before a row that has no copy, so only the others are grouped and joined with their state.
+    """
+    is_row, hashed = F.isnull("copies"), F.xxhash64("digest")
+    states = batch.where("copies > 1").select("digest", "line_no", "copies")
+    copied, lone = split_by_hash(batch.where(is_row).drop("copies"), hashed, states.select(hashed))
+    before = states.unionByName(copied, allowMissingColumns=True).groupBy("digest").agg(
         F.sum(F.coalesce("copies", F.lit(-1))).alias("earlier_copies"),
         F.bit_xor("line_no").alias("earlier_line"),
         F.min(F.when(is_row, F.col("line_no"))).alias("lowest_line"),
         F.max("copies").alias("copies"),
     )
     repeated = materialize(before.where("copies > 1"))
-    rows = lookup(batch.where(is_row).drop("copies"), repeated, "digest", "left", spread_by="line_no")
+    rows = lookup(copied, repeated, "digest", "left", spread_by="line_no").unionByName(lone, allowMissingColumns=True)
     is_lowest = F.isnull("copies") | (F.col("line_no") == F.col("lowest_line"))
-    return materialize(with_reason(rows.fillna(0, "earlier_copies").withColumn("is_lowest", is_lowest), read_date))
+    judged = with_reason(rows.fillna(0, "earlier_copies").withColumn("is_lowest", is_lowest), read_date)
+    # Digests do not compress, and only the quarantine keeps them.
+    return materialize(judged.withColumn("digest", F.when(F.expr(_IS_DOUBTFUL), F.col("digest"))), compact=True)
 
 
 def _line_changes(rows: DataFrame) -> DataFrame:
@@ -91,10 +99,10 @@ def _line_changes(rows: DataFrame) -> DataFrame:
     accepted = rows.where("is_lowest AND reason IS NULL").withColumn("invoice_date", F.col("parsed_date"))
     quantity = F.expr("if(earlier_copies = 0, nvl(quantity, 0), 0) AS quantity")
     lines = (F.when(F.col(name).isNotNull(), F.col("line_no")).alias(f"{name}_line") for name in FIRST_PRESENT)
-    return CLEAN_LINES.combined(accepted.select(*LINE_KEY, quantity, *FIRST_PRESENT, *lines))
+    return CLEAN_LINES.combined_batch(accepted.select(*LINE_KEY, quantity, *FIRST_PRESENT, *lines))
 
 
 def _doubtful_rows(rows: DataFrame) -> DataFrame:
     """A row that has been alone until now is entered along with its first repeat."""
     lines = F.expr("explode(if(is_lowest AND earlier_copies = 1, array(line_no, earlier_line), array(line_no)))")
-    return rows.where("reason IS NOT NULL OR copies > 1").select(lines.alias("line_no"), "digest", *FIELDS, "reason")
+    return rows.where(_IS_DOUBTFUL).select(lines.alias("line_no"), "digest", *FIELDS, "reason")

@@ -17,7 +17,7 @@ from tillscope.sources.store import Store
 
 BATCHES = 3
 MAX_BATCH_BYTES = 256 << 20
-# A batch takes whole files, and shuffled rows compress worse than their source, so files are cut well below a batch.
+# A batch takes whole files, and files of equally many rows differ in size, so files are cut well below a batch.
 FILES_PER_BATCH = 8
 SMALLEST_FILE_BYTES = 128 << 10
 
@@ -65,7 +65,7 @@ def _land(rows: DataFrame, landing: Location, store: Store, max_batch_bytes: int
     for_all_cores = BATCHES * max(1, min(cores, size // (BATCHES * SMALLEST_FILE_BYTES)))
     n_files = max(for_all_cores, math.ceil(FILES_PER_BATCH * size / max_batch_bytes))
     draft = store.location / "landing" / f"_draft-{uuid.uuid4().hex}"
-    rows.repartition(n_files, *rows.columns[:2]).write.parquet(str(draft))
+    rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / n_files))).parquet(str(draft))
     written = estimated_bytes(store.spark.read.schema(rows.schema).parquet(str(draft)))
     draft.rename(landing / f"{len(landing.names()):010d}")
     return min(max_batch_bytes, math.ceil(written / (BATCHES - 0.5)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillscope.sources.scratch import cached, stage_scope
+from tillscope.sources.scratch import cached, materialize, stage_scope
 from tillscope.sources.store import Store
 from tillscope.streaming.queries import start
 
@@ -40,7 +40,9 @@ class LiveTable:
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last batch that was applied."""
-        return self.combined(store.reopened().table(self.name)).drop("_batch")
+        changes = store.reopened().table(self.name)
+        # A key has one row per batch at most, so combining before the shuffle would sort and spill for next to nothing.
+        return self.combined(changes.repartition(*self.key) if self.combine else changes).drop("_batch")
 
     def combined(self, changes: DataFrame) -> DataFrame:
         """One row per key, in a form that can be combined with further changes."""
@@ -50,6 +52,13 @@ class LiveTable:
         merged = ((F.max(name) if name == "_batch" else self.combine(name)).alias(name) for name in values)
         return changes.groupBy(*self.key).agg(*merged).select(*changes.columns)
 
+    def combined_batch(self, changes: DataFrame) -> DataFrame:
+        """``combined`` for a materialized batch in which most keys come once; the rows of those are not shuffled."""
+        hashed = F.xxhash64(*self.key)
+        recurring = changes.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash")
+        shared, lone = split_by_hash(changes, hashed, materialize(recurring))
+        return self.combined(shared).unionByName(lone)
+
 
 Step = Callable[[DataFrame], DataFrame]
 # Per table, the function that turns a batch of updated rows into that table's changes.
@@ -68,6 +77,14 @@ def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
+def split_by_hash(rows: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``hashed`` may be in the one column of ``wanted``, and the rest."""
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows, rows.limit(0)
+    hashes, matches = F.broadcast(wanted.toDF("_wanted")), hashed == F.col("_wanted")
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+
+
 def follow(
     updates: DataFrame, store: Store, targets: Targets, every: str | None = None, prepare: Step = unchanged
 ) -> StreamingQuery:
