@@ -73,6 +73,14 @@ def test_hand_typed_dates(spark):
     assert apply(spark, expected, free_form_date(F.col(X)).date) == list(expected.values())
 
 
+def test_month_names_and_absent_times_are_read_without_a_failing_cast(spark, setting, monkeypatch):
+    # Spark builds an exception for each cast that fails, also where it then gives null. Here it is let through.
+    setting("spark.sql.ansi.enabled", "true")
+    monkeypatch.setattr(type(F.col(X)), "try_cast", type(F.col(X)).cast)
+    dates = apply(spark, ["25 May 2024", "May 25, 2024 12 am", "25.5.2024"], free_form_date(F.col(X)).date)
+    assert dates == [datetime(2024, 5, 25)] * 3
+
+
 def test_fixed_formats_come_before_hand_typed_ones(spark):
     dates = apply(spark, ["1/2/2024 9:00", "2 Jan 2024 9:00"], any_format_date(F.col(X)))
     assert dates == [datetime(2024, 1, 2, 9)] * 2

@@ -52,9 +52,8 @@ def free_form_date(text: Column) -> Column:
         # One replacement lists all seven groups in a common order; a group that did not match is empty.
         ordered = "|".join(f"${group}" for group in (*groups, 4, 5, 6, 7))
         parts = F.split(F.lower(F.regexp_replace(text, pattern, ordered)), r"\|")
-        readings.append(F.struct(F.lit(layout).alias("layout"), F.when(text.rlike(pattern), parts).alias("parts")))
-    dated = F.transform(F.array(*readings), lambda r: F.struct(r.layout.alias("layout"), _time(r.parts)))
-    return F.get(F.filter(dated, lambda reading: reading.date.isNotNull()), 0)
+        readings.append(F.when(text.rlike(pattern), _reading(layout, parts)))
+    return F.coalesce(*readings)
 
 
 def any_format_date(text: Column) -> Column:
@@ -77,13 +76,24 @@ def minute_text(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, 16)
 
 
+def _reading(layout: str, parts: Column) -> Column:
+    """The ``layout`` with the ``date`` that ``parts`` give, or null. Passed to a lambda, they are computed once."""
+    dated = F.transform(F.array(parts), lambda texts: F.struct(F.lit(layout).alias("layout"), _time(texts)))
+    return F.get(F.filter(dated, lambda reading: reading.date.isNotNull()), 0)
+
+
+def _number(part: Column) -> Column:
+    """The value of a part made of digits; null for a name or an empty one, where a failing cast would be very slow."""
+    return F.when((part >= "0") & (part < ":"), part.cast("int"))
+
+
 def _time(parts: Column) -> Column:
     """The time given by the texts of year, month, day, hour, minute, second and am/pm; some may be empty."""
-    year, month, day, hour, minute, second = (parts[place].try_cast("int") for place in range(6))
+    year, month, day, hour, minute, second = (_number(parts[place]) for place in range(6))
     named_month = F.array_position(F.lit([name[:3] for name in MONTHS]), F.substring(parts[1], 1, 3))
     afternoon = F.when(parts[6] == "pm", 12).otherwise(0)
     zero = F.lit(0)
     hour = F.when(parts[6] == "", F.coalesce(hour, zero)).when(hour.between(1, 12), hour % 12 + afternoon)
-    month = F.coalesce(month, named_month.cast("int"))
+    month = F.when(month.isNull(), named_month.cast("int")).when(month <= 12, month)
     clock = (hour, F.coalesce(minute, zero), F.coalesce(second, zero))
     return F.try_make_timestamp_ntz(year, month, day, *clock).alias("date")

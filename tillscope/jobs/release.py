@@ -31,13 +31,17 @@ def release_rows(store: Store, free_form_dates: bool = False) -> int:
     quarantine, context = store.table(QUARANTINE), store.table(RELEASE_CONTEXT)
     waiting = spread(quarantine.where("reason = 'bad_date'").select(*context.columns), "line_no")
     readable = materialize(cleaning.with_reason(waiting, read_date).where("reason IS NULL"))
-    invoices = materialize(_current_deliveries(readable, store))
-    released, beside = (lookup(rows, invoices, _DELIVERY, "semi", spread_by="line_no") for rows in (readable, context))
+    deliveries = materialize(readable.select(*_DELIVERY).distinct())
+    invoices = materialize(_current_deliveries(deliveries, store))
+    # Few deliveries are outdated, so leaving them out spares the rows a shuffle each time that they are read.
+    outdated = materialize(deliveries.join(invoices, _DELIVERY, "anti"))
+    released = lookup(readable, outdated, _DELIVERY, "anti", spread_by="line_no")
     if not (n_released := released.count()):
         return 0
 
-    rows = released.unionByName(cleaning.with_reason(beside, any_format_date))
-    lines = materialize(cleaning.lines_of(cleaning.outcome_of(rows)))
+    beside = lookup(context, invoices, _DELIVERY, "semi", spread_by="line_no")
+    rows = released.unionByName(materialize(cleaning.with_reason(beside, any_format_date)))
+    lines = materialize(cleaning.lines_of(cleaning.outcome_by_invoice(rows)))
     batches = batches_of(lines)
     validate_sales(batches)
     # Items that an earlier export delivered stay if these lines have no price, and so does their header.

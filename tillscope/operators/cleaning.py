@@ -100,6 +100,12 @@ def outcome_of(judged: DataFrame) -> DataFrame:
     return judged.groupBy(*LINE_KEY, "reason").agg(*_merged_fields(), *tallies)
 
 
+def outcome_by_invoice(judged: DataFrame) -> DataFrame:
+    """``outcome_of``, with the lines of every invoice but the hot ones left together for whatever comes next."""
+    ordinary, hot = split_hot(judged, ["invoice_no"])
+    return outcome_of(ordinary) if hot is None else outcome_of(ordinary).union(outcome_of(hot))
+
+
 def split_lone_rows(raw: DataFrame, read_date: DateReader = fixed_format_date) -> tuple[DataFrame, DataFrame]:
     """Tidied rows that are surely alone with their invoice and product, ``with_reason``, and all other tidied rows.
 
