@@ -37,7 +37,10 @@ _PLAIN_LAYOUTS = rf"(?i)\A(?:{'|'.join(_PLAIN_DAYS)})(?:(?: +|t){_CLOCK}(?: *[ap
 
 def fixed_format_date(text: Column) -> Column:
     """The time that trimmed ``text`` gives in one of the export formats; null for any other or unreal one."""
-    year_first = F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2")
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_time = F.substring_index(text, "/", -1)
+    reordered = F.concat(F.substring(year_time, 1, 4), F.lit("-"), month_day, F.substr(year_time, F.lit(5)))
+    year_first = F.when(text.contains("/"), reordered).otherwise(text)
     return F.when(text.rlike(_FIXED_FORMATS), year_first.try_cast("timestamp_ntz"))
 
 

@@ -59,27 +59,32 @@ RESULT_FOREIGN_KEYS = (
 
 
 def sales_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Check some sales tables, with one scan of each and one shuffle for all.
+    """Check some sales tables, with one shuffle for all. Two-column keys enter it only if their hashes repeat.
 
     One row per ``table`` that has rows or is pointed to: its distinct ``keys``, those that are ``repeated``, its rows
     that are ``incomplete``, and the rows of the other given tables that point to a key it lacks, as ``dangling``.
     """
+    roles = ("defined", "used", "cleared")
 
-    def mark(table: str, key: Sequence[str], defined: int, incomplete: str) -> str:
-        first, second, *_ = *key, "string(NULL)"
-        return f"struct({list(tables).index(table)}, {first}, {second}, {defined}, {1 - defined}, {incomplete})"
+    def mark(table: str, key: Sequence[str], role: str, incomplete: str = "false") -> str:
+        first, second, *_ = *key, "string(NULL)", "string(NULL)"
+        flags = ", ".join(f"{int(name == role)} AS {name}" for name in roles)
+        place = f"{list(tables).index(table)} AS number, string({first}) AS first, string({second}) AS second"
+        return f"struct({place}, {flags}, int({incomplete}) AS incomplete)"
 
     def marks(table: str) -> DataFrame:
         required = " OR ".join(f"{name} IS NULL" for name in (*SALES_KEYS[table], *SALES_REQUIRED.get(table, ())))
         links = (link for link in SALES_FOREIGN_KEYS if link.table == table and link.target in tables)
-        own = [mark(table, SALES_KEYS[table], 1, required), *(mark(k.target, [k.column], 0, "false") for k in links)]
-        kind = "struct<number: int, first: string, second: string, defined: int, used: int, incomplete: int>"
-        return tables[table].select(F.inline(F.array(*(F.expr(sql).cast(kind) for sql in own))))
+        rows, key = tables[table], SALES_KEYS[table]
+        cleared = len(key) > 1 and _hashes_differ(rows, key)
+        own = mark(table, (), "cleared", required) if cleared else mark(table, key, "defined", required)
+        pointers = (mark(link.target, [link.column], "used") for link in links)
+        return rows.select(F.inline(F.array(*map(F.expr, (own, *pointers)))))
 
-    sums = (F.sum(name).alias(name) for name in ("defined", "used", "incomplete"))
+    sums = (F.sum(name).alias(name) for name in (*roles, "incomplete"))
     per_key = reduce(DataFrame.union, map(marks, tables)).groupBy("number", "first", "second").agg(*sums)
     return per_key.groupBy(F.lit(list(tables))[F.col("number")].alias("table")).agg(
-        F.expr("count_if(defined > 0) AS keys"),
+        F.expr("count_if(defined > 0) + sum(cleared) AS keys"),
         F.expr("count_if(defined > 1) AS repeated"),
         F.expr("sum(incomplete) AS incomplete"),
         F.expr("sum(if(defined = 0 AND first IS NOT NULL, used, 0)) AS dangling"),
@@ -123,3 +128,8 @@ def orphan_counts(read: Callable[[str], DataFrame], foreign_keys: Iterable[Forei
         for i, name in enumerate(names)
     )
     return summary_rows(checked, summaries)
+
+
+def _hashes_differ(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether no two rows have the same hash of ``key``, which proves that no key repeats."""
+    return not rows.groupBy(F.xxhash64(*key)).count().where("count > 1").count()
